@@ -1,58 +1,46 @@
 """Average precision from a histogram, for score tables too large to sort."""
 
-import math
-
-from pyspark.ml.feature import Bucketizer
+import numpy as np
 from pyspark.sql import DataFrame
 
-from labtrail.operators.frames import aggregate, derive, named
-from labtrail.operators.groups import WHOLE_TABLE, Groups
-from labtrail.operators.scans import RunningSum
-from labtrail.storage.scratch import materialize
+from labtrail.evaluation.ranking import ranking_metrics
+from labtrail.operators.frames import aggregate, derive, local_table
 
-# Whatever the order inside a bin, each of its positives has a precision between these two.
-_LOWEST = "(true_positives - hits + 1) / (selected - hits + 1)"
-_HIGHEST = "try_divide(true_positives, selected - (size - hits))"
-_AS_TIED = "true_positives / selected"
+_SCHEMA = "students BIGINT, positives BIGINT, average_precision DOUBLE, error_bound DOUBLE"
 
 
-def estimate_average_precision(scores: DataFrame, bins: int = 4096) -> DataFrame:
-    """One row: `students`, `positives`, the estimated `average_precision` and its `error_bound`.
+def estimate_average_precision(
+    scores: DataFrame, tolerance: float = 0.005, bins: int = 2**14
+) -> DataFrame:
+    """One row: `students`, `positives`, `average_precision` and an `error_bound` within `tolerance`.
 
-    Bin edges are quantiles of the positives' scores, and each edge is a bin of its own, so big
-    groups of ties are exact. Every other bin holds about 1 / `bins` of the positives. That keeps
-    the error near (ln(bins) + 1) / bins, or 0.0023 by default, however the scores are spread. The
-    reported bound is worked out from the histogram and is certain.
+    One pass counts the students and positives in equal bins of `score` between 0 and 1. Only the
+    order inside each bin is lost, so its best and worst cases enclose the true value for certain.
+    If scores crowd so closely that those are too far apart, the exact value is computed instead.
     """
-    scores = materialize(scores.selectExpr("double(score) AS score", "label"))
-    binned = Bucketizer(
-        splits=_splits(scores, bins), inputCol="score", outputCol="bin", handleInvalid="keep"
-    ).transform(scores)
     histogram = aggregate(
-        derive(binned, {WHOLE_TABLE: "0", "bin": "-bin"}),
-        [WHOLE_TABLE, "bin"],
+        derive(scores, {"bin": f"width_bucket(score, 0, 1, {int(bins)})"}),
+        ["bin"],
         {"size": "count(*)", "hits": "sum(label)", "is_tied": "min(score) <=> max(score)"},
     )
-    ranked = (
-        Groups(materialize(histogram), (WHOLE_TABLE,))
-        .ordered(["bin"])
-        .scan({"selected": RunningSum("size"), "true_positives": RunningSum("hits")})
-    )
+    top_down = histogram.toArrow().sort_by([("bin", "descending")])
+    size, hits, is_tied = (top_down[name].to_numpy() for name in ("size", "hits", "is_tied"))
+    low, high = _bounds(size, hits, is_tied)
+    if (high - low) / 2 > tolerance:
+        return derive(ranking_metrics(scores), {"error_bound": "0D"}).drop("roc_auc")
+    estimate = (int(size.sum()), int(hits.sum()), (low + high) / 2, (high - low) / 2)
+    return local_table(scores.sparkSession, [estimate], _SCHEMA)
+
+
+def _bounds(size: np.ndarray, hits: np.ndarray, is_tied: np.ndarray) -> tuple[float, float]:
+    """The lowest and highest average precision that a histogram, best bin first, allows."""
+    found = hits > 0
+    selected, true_positives = size.cumsum()[found], hits.cumsum()[found]
+    size, hits, is_tied = size[found], hits[found], is_tied[found]
+    first_hit_after_all_misses = (true_positives - hits + 1) / (selected - hits + 1)
+    last_hit_before_any_miss = true_positives / (selected - size + hits)
     low, high = (
-        f"coalesce(try_divide(sum(hits * IF(is_tied, {_AS_TIED}, {bound})), sum(hits)), 0)"
-        for bound in (_LOWEST, _HIGHEST)
+        float(hits @ np.where(is_tied, true_positives / selected, precision) / max(hits.sum(), 1))
+        for precision in (first_hit_after_all_misses, last_hit_before_any_miss)
     )
-    totals = {
-        "students": "coalesce(sum(size), 0)",
-        "positives": "coalesce(sum(hits), 0)",
-        "average_precision": f"({low} + {high}) / 2",
-        "error_bound": f"({high} - {low}) / 2",
-    }
-    return ranked.rows.agg(*named(totals))
-
-
-def _splits(scores: DataFrame, bins: int) -> list[float]:
-    levels = ", ".join(f"{step / bins}D" for step in range(bins + 1))
-    quantiles = f"percentile_approx(score, array({levels}), {8 * bins})"
-    edges = scores.where("label = 1 AND NOT isnan(score)").selectExpr(quantiles).first()[0] or [0.0]
-    return sorted({-math.inf, *edges, *(math.nextafter(e, math.inf) for e in edges), math.inf})
+    return low, high

@@ -4,8 +4,6 @@ Statistics are SQL over the typed log, the columns of `with_calendar` and `Basel
 constant `as_of`, and the series that they list. An undefined feature is 0.
 """
 
-from functools import partial
-
 from labtrail.functions.statistics import (
     first_known,
     kurtosis,
@@ -68,7 +66,7 @@ GRADE_TREND = measures(
     ordered=True,
 )
 
-_LAST_THREE_GRADES = partial(series.rolling, column="grade", size=3)
+_LAST_THREE_GRADES = series.rolling("grade", 3)
 
 GRADE_MOMENTUM = measures(
     {"grade_momentum": series.momentum("grade", 3)}, inputs=("grade",), series=(_LAST_THREE_GRADES,)
@@ -101,16 +99,13 @@ GRADE_CHANGES = measures(
         "grade_pct_change_std": "stddev_samp(grade_pct_change)",
     },
     inputs=("grade",),
-    series=(
-        partial(series.changes, column="grade"),
-        partial(series.relative_changes, column="grade"),
-    ),
+    series=(series.changes("grade"), series.relative_changes("grade")),
 )
 
 GRADE_STREAKS = measures(
     {"max_improvement_streak": "max(grade_rises)", "max_decline_streak": "max(grade_falls)"},
     inputs=("grade",),
-    series=(partial(series.streaks, column="grade"),),
+    series=(series.streaks("grade"),),
 )
 
 DURATIONS = measures(
@@ -135,14 +130,14 @@ PACE = measures(
         "time_gap_hours_min": "min(completed_at_gap_hours)",
     },
     inputs=("completed_at",),
-    series=(partial(series.time_gaps, column="completed_at"),),
+    series=(series.time_gaps("completed_at"),),
 ) | measures(
     {
         "duration_diff_mean": "avg(duration_minutes_diff)",
         "duration_diff_std": "stddev_samp(duration_minutes_diff)",
     },
     inputs=("duration_minutes",),
-    series=(partial(series.changes, column="duration_minutes"),),
+    series=(series.changes("duration_minutes"),),
 )
 
 TOPICS = measures(

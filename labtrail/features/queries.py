@@ -47,16 +47,16 @@ def calendar_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_grades(spark: SparkSession, folder: str) -> DataFrame:
     """At each submission, the student's mean grade over 3 and 5 rows and deviation over 3."""
-    steps = [partial(series.rolling, column="grade", size=size) for size in (5, 3)]
+    frames = [series.rolling("grade", 3), series.rolling("grade", 5)]
     names = ("grade_roll_mean_3", "grade_roll_mean_5", "grade_roll_std_3")
-    return _per_submission(_grades(spark, folder), steps, {name: name for name in names})
+    return _per_submission(_grades(spark, folder), frames, {name: name for name in names})
 
 
 def cumulative_grades(spark: SparkSession, folder: str) -> DataFrame:
     """At each submission, the student's number of submissions and mean grade so far."""
     return _per_submission(
         _grades(spark, folder),
-        [partial(series.expanding_mean, column="grade")],
+        [series.expanding_mean("grade")],
         {"cumulative_submissions": POSITION, "cumulative_avg_grade": "grade_mean_so_far"},
     )
 
@@ -65,7 +65,7 @@ def grade_changes(spark: SparkSession, folder: str) -> DataFrame:
     """At each submission, the absolute and relative change from the student's previous grade."""
     return _per_submission(
         _grades(spark, folder),
-        [partial(step, column="grade") for step in (series.changes, series.relative_changes)],
+        [series.changes("grade"), series.relative_changes("grade")],
         {"grade_diff": "grade_diff", "grade_pct_change": "grade_pct_change"},
     )
 
@@ -75,10 +75,7 @@ def pace_changes(spark: SparkSession, folder: str) -> DataFrame:
     rows = with_durations(DataFolder(spark, folder).log())
     return _per_submission(
         rows.select(STUDENT, *SUBMISSION_ORDER, "duration_minutes"),
-        [
-            partial(series.time_gaps, column="completed_at"),
-            partial(series.changes, column="duration_minutes"),
-        ],
+        [series.time_gaps("completed_at"), series.changes("duration_minutes")],
         {"time_gap_hours": "completed_at_gap_hours", "duration_diff": "duration_minutes_diff"},
     )
 
@@ -230,13 +227,11 @@ def _grades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _per_submission(
-    log: DataFrame, steps: Sequence[series.Series], outputs: Mapping[str, str]
+    log: DataFrame, wanted: Sequence[series.Series], outputs: Mapping[str, str]
 ) -> DataFrame:
     def compute(groups: Groups) -> DataFrame:
-        groups = groups.ordered(SUBMISSION_ORDER)
-        for step in steps:
-            groups = step(groups)
-        return groups.rows.select("row_id", STUDENT, *named(outputs))
+        rows = series.with_series(groups.ordered(SUBMISSION_ORDER), wanted).rows
+        return rows.select("row_id", STUDENT, *named(outputs))
 
     return per_group(log.where(f"{STUDENT} IS NOT NULL"), [STUDENT], compute)
 

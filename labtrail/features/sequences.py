@@ -1,7 +1,6 @@
 """The sequence features for any keyed activity log, not just lab submissions."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -34,9 +33,6 @@ def sequence_features(
             "max_fall_streak": f"max({quoted(f'{value}_falls')})",
         },
         inputs=(value,),
-        series=(
-            partial(series.rolling, column=value, size=frame),
-            partial(series.streaks, column=value),
-        ),
+        series=(series.rolling(value, frame), series.streaks(value)),
     )
     return summarise(derive(events, {value: finite(f"double({column})")}), [key], wanted, order)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 
 from labtrail.functions.numbers import finite_or
 from labtrail.functions.times import hours_between
-from labtrail.operators import series
 from labtrail.operators.frames import aggregate, named
 from labtrail.operators.groups import Groups, per_group
 from labtrail.operators.scans import POSITION
+from labtrail.operators.series import full_frame_mean, rolling, with_series
 from labtrail.sources.layouts import STUDENT, SUBMISSION_ORDER
 
-_FULL_FRAME_MEAN = "IF(grade_roll_count_3 = 3, grade_roll_mean_3, NULL)"
+_FULL_FRAME_MEAN = full_frame_mean("grade", 3)
 
 # For each partial result: how a period's rows give it, and how the periods so far combine.
 _PARTIALS = {
@@ -47,7 +47,7 @@ def feature_snapshots(log: DataFrame, dates: Iterable[date]) -> DataFrame:
 
     def by_period(groups: Groups) -> DataFrame:
         # Rows that no snapshot sees sort last, so they change no position or frame before them.
-        framed = series.rolling(groups.ordered(SUBMISSION_ORDER), "grade", 3)
+        framed = with_series(groups.ordered(SUBMISSION_ORDER), [rolling("grade", 3)])
         seen = framed.derive({"period": period}).rows.where("period IS NOT NULL")
         return aggregate(seen, [STUDENT, "period"], {k: sql for k, (sql, _) in _PARTIALS.items()})
 

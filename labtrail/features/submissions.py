@@ -9,8 +9,8 @@ from labtrail.functions import times
 from labtrail.functions.literals import double_literal
 from labtrail.operators.frames import derive
 from labtrail.operators.groups import lookup
-from labtrail.operators.holistic import VALUE, median_of_counts, medians_of_counts, value_counts
-from labtrail.storage.scratch import LookupTable, lookup_table, materialize
+from labtrail.operators.holistic import VALUE, Distribution
+from labtrail.storage.scratch import LookupTable, lookup_table
 
 # Unfinished work is dated by its start.
 SUBMIT_TIME = "coalesce(completed_at, started_at)"
@@ -46,13 +46,15 @@ class DurationMedians:
     @classmethod
     def of(cls, log: DataFrame) -> Self:
         """A log's exact medians, from one pass. `overall` is taken after the fill by lab type."""
-        counts = materialize(value_counts(log, ["lab_type"], RAW_MINUTES))
-        typed = counts.where("lab_type IS NOT NULL")
-        by_lab_type = lookup_table(medians_of_counts(typed, ["lab_type"], "median_minutes"))
+        minutes = Distribution.of(log, ["lab_type"], RAW_MINUTES)
+        by_lab_type = lookup_table(
+            minutes.medians(["lab_type"], "median_minutes").where("lab_type IS NOT NULL")
+        )
         filled = derive(
-            lookup(counts, by_lab_type, ["lab_type"]), {VALUE: f"coalesce({VALUE}, median_minutes)"}
+            lookup(minutes.counts, by_lab_type, ["lab_type"]),
+            {VALUE: f"coalesce({VALUE}, median_minutes)"},
         )
-        return cls(by_lab_type, median_of_counts(filled) or 0.0)
+        return cls(by_lab_type, Distribution(filled, minutes.size).median() or 0.0)
 
 
 def with_durations(log: DataFrame, medians: DurationMedians | None = None) -> DataFrame:

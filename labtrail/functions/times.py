@@ -4,9 +4,13 @@ Times have no zone. Nothing here depends on the session's time zone, so no time
 by a daylight-saving shift. That rules out `timestamp_diff` and casts from zoned timestamps.
 """
 
-# The two accepted forms: "7/3/2024 21:05[:09]" and "7 March 2024 9:05 PM".
-_NUMERIC_FORM = r"\s*(\d\d?)/(\d\d?)/(?!0000)(\d{4})\s+(\d\d?:\d\d(?::\d\d)?)\s*"
-_WORDED_FORM = r"\s*(\d\d?)\s+([a-z]+)\s+(?!0000)(\d{4})\s+((?:0?[1-9]|1[0-2]):\d\d)\s+([ap]m)\s*"
+_MONTHS = "january,february,march,april,may,june,july,august,september,october,november,december"
+
+# The two accepted forms, "7/3/2024 21:05[:09]" and "7 March 2024 9:05 PM". Both capture the day,
+# month, year and clock time. Any other text matches the last alternative and captures nothing.
+_NUMERIC_FORM = r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})\s+(\d\d?:\d\d(?::\d\d)?)"
+_WORDED_FORM = r"(\d\d?)\s+([A-Za-z]+)\s+(?!0000)(\d{4})\s+((?:0?[1-9]|1[0-2]):\d\d)\s+[APap][Mm]"
+_WHOLE_TEXT = r"r'(?s)\A(?:\s*{}\s*|.*)\z'"
 
 UNKNOWN = -1
 
@@ -15,16 +19,22 @@ def parse_day_first(text: str) -> str:
     """The timestamp in a day-first text, judged value by value; null if there is none.
 
     Surrounding and repeated white space is ignored. A date alone, trailing text and impossible
-    dates or times give null, never an error.
+    dates or times give null, never an error. Both forms are rewritten in ISO order and cast, which
+    is several times faster than a datetime pattern.
     """
-    as_iso = rf"regexp_replace({text}, r'(?s)\A(?:{_NUMERIC_FORM}|.*)\z', '$3-$2-$1 $4')"
-    worded = rf"r'(?i)\A{_WORDED_FORM}\z'"
-    in_utc = f"regexp_replace({text}, {worded}, '$1 $2 $3 $4 $5Z')"
-    seconds = f"unix_seconds(try_to_timestamp({in_utc}, 'd MMMM yyyy h:mm aX'))"
+
+    def cast(form: str, iso: str) -> str:
+        pattern = _WHOLE_TEXT.format(form)
+        return f"try_cast(regexp_replace({text}, {pattern}, {iso}) AS TIMESTAMP_NTZ)"
+
+    month = f"find_in_set(lower(regexp_extract({text}, '[A-Za-z]+', 0)), '{_MONTHS}')"
+    numeric = cast(_NUMERIC_FORM, "'$3-$2-$1 $4'")
+    on_the_dial = cast(_WORDED_FORM, f"concat('$3-', {month}, '-$1 $4')")
+    # The dial's twelve is hour zero, and the afternoon starts twelve hours later.
+    half_days = f"int(contains(lower({text}), 'pm')) - int(contains({text}, '12:'))"
     return (
-        f"CASE WHEN contains({text}, '/') THEN try_cast({as_iso} AS TIMESTAMP_NTZ)"
-        f" WHEN {text} RLIKE {worded}"
-        f" THEN timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '1970-01-01 00:00:00') END"
+        f"CASE WHEN contains({text}, '/') THEN {numeric}"
+        f" WHEN contains({text}, ':') THEN timestampadd(HOUR, 12 * ({half_days}), {on_the_dial}) END"
     )
 
 

@@ -12,11 +12,13 @@ Both sides give the same answers, so which side a group lands on affects only sp
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labtrail.concurrency import concurrently
 from labtrail.functions.literals import quoted
 from labtrail.operators.frames import aggregate, derive, join_groups, union_all
 from labtrail.operators.scans import POSITION, SEGMENT_END, RunningSum, Scan
@@ -70,11 +72,8 @@ class Groups:
         return replace(self, rows=derive(self.rows, expressions))
 
     def scan(self, scans: Mapping[str, Scan]) -> Self:
-        """Add columns that depend on earlier rows. Names that are already there are kept."""
-        if self.window is None:
-            raise ValueError("Order the groups before scanning them.")
-        missing = {name: scan for name, scan in scans.items() if name not in self.rows.columns}
-        return self._scan(missing) if missing else self
+        """Add columns that depend on earlier rows. The groups must have been `ordered`."""
+        return self.derive({name: scan.within(self.window) for name, scan in scans.items()})
 
     def attach(self, table: DataFrame) -> Self:
         """Add the columns of a table that has at most one row per key."""
@@ -85,12 +84,12 @@ class Groups:
         expressions = {name: one_task_sql(statistic) for name, statistic in statistics.items()}
         return aggregate(self.rows, self.keys, expressions)
 
-    def _scan(self, scans: Mapping[str, Scan]) -> Self:
-        return self.derive({name: scan.within(self.window) for name, scan in scans.items()})
-
 
 class HeavyGroups(Groups):
-    """Rows whose groups are spread over many tasks."""
+    """Rows whose groups are spread over many tasks.
+
+    The only windows that span a group go over its segments, at most one per shuffle partition.
+    """
 
     def ordered(self, order: Sequence[str]) -> Self:
         """As for `Groups`. Rows that tie share a segment, so `order` should be unique."""
@@ -99,21 +98,30 @@ class HeavyGroups(Groups):
         stored = materialize(
             self.rows.repartitionByRange(*sort)
             .sortWithinPartitions(*sort)
-            .selectExpr(
-                "*",
-                f"spark_partition_id() AS {_SEGMENT}",
-                "monotonically_increasing_id() AS _ordinal",
-            )
-        )
-        sizes = aggregate(
-            stored, self._segment_keys, {SEGMENT_END: "count(*)", "_last_ordinal": "max(_ordinal)"}
+            .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
         )
+        # A segment is one group's part of one range, and goes by the id of its last row.
+        piece = (*self.keys, "_range")
+        sizes = aggregate(stored, piece, {_SEGMENT: "max(_id)", SEGMENT_END: "count(*)"})
         ends = derive(sizes, {SEGMENT_END: RunningSum(SEGMENT_END).within(self._across_segments)})
-        rows = derive(
-            self._with_segment_columns(stored, ends),
-            {POSITION: f"{SEGMENT_END} - (_last_ordinal - _ordinal)"},
-        ).drop("_ordinal", "_last_ordinal")
-        return replace(self, rows=rows, window=_window(self._segment_keys, [POSITION]))
+        placed = join_groups(stored, lookup_table(ends).rows, piece, "left")
+        rows = derive(placed, {POSITION: f"{SEGMENT_END} - ({_SEGMENT} - _id)"})
+        return replace(self, rows=rows.drop("_range", "_id"), window=_window([_SEGMENT], [POSITION]))
+
+    def scan(self, scans: Mapping[str, Scan]) -> Self:
+        """As for `Groups`. All the scans of a call share one extra pass, for their summaries."""
+        slots = {f"_carry_{index}": scan for index, scan in enumerate(scans.values())}
+        summaries = {slot: scan.summary() for slot, scan in slots.items()}
+        carries = {slot: scan.carry(slot, self._across_segments) for slot, scan in slots.items()}
+        segments = derive(aggregate(self.rows, (*self.keys, _SEGMENT), summaries), carries)
+        # The carries join after the window, so that they don't ride through its shuffle.
+        within = super().scan(scans).rows
+        rows = within.join(lookup_table(segments.drop(*self.keys)).rows, _SEGMENT, "left")
+        values = {
+            name: scan.combine(quoted(name), slot)
+            for name, (slot, scan) in zip(scans, slots.items())
+        }
+        return replace(self, rows=derive(rows, values).drop(*slots))
 
     def attach(self, table: DataFrame) -> Self:
         """As for `Groups`, but the table's rows travel to the heavy rows, which stay in place."""
@@ -124,54 +132,31 @@ class HeavyGroups(Groups):
     def aggregate(self, statistics: Mapping[str, Statistic]) -> DataFrame:
         """As for `Groups`. Each holistic statistic gets a plan of its own."""
         mergeable = {name: sql for name, sql in statistics.items() if isinstance(sql, str)}
+        plans = [
+            partial(statistic.across_tasks, self.rows, self.keys, name)
+            for name, statistic in statistics.items()
+            if name not in mergeable
+        ]
         result = aggregate(self.rows, self.keys, mergeable)
-        for name, statistic in statistics.items():
-            if name not in mergeable:
-                values = statistic.across_tasks(self.rows, self.keys, name)
-                result = join_groups(result, values, self.keys, "left")
-        return result.select(*map(quoted, (*self.keys, *statistics)))
-
-    def _scan(self, scans: Mapping[str, Scan]) -> Self:
-        slots = {f"_carry_{index}": scan for index, scan in enumerate(scans.values())}
-        summaries = aggregate(
-            self.rows, self._segment_keys, {slot: scan.summary() for slot, scan in slots.items()}
-        )
-        carries = derive(
-            summaries,
-            {slot: scan.carry(slot, self._across_segments) for slot, scan in slots.items()},
-        )
-        values = {
-            name: scan.combine(scan.within(self.window), slot)
-            for name, (slot, scan) in zip(scans, slots.items())
-        }
-        rows = derive(self._with_segment_columns(self.rows, carries), values)
-        return replace(self, rows=rows.drop(*slots))
-
-    def _with_segment_columns(self, rows: DataFrame, segments: DataFrame) -> DataFrame:
-        return join_groups(rows, lookup_table(segments).rows, self._segment_keys, "left")
-
-    @property
-    def _segment_keys(self) -> tuple[str, ...]:
-        return (*self.keys, _SEGMENT)
+        for values in concurrently(self.rows.sparkSession, plans):
+            result = join_groups(result, values, self.keys, "left")
+        return result.selectExpr(*map(quoted, (*self.keys, *statistics)))
 
     @property
     def _across_segments(self) -> str:
-        """A window over a group's segments: at most one row per shuffle partition."""
         return _window(self.keys, [_SEGMENT])
 
 
-def heavy_threshold(spark: SparkSession) -> int:
-    """The number of rows above which a group is spread over several tasks."""
-    return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-
-
-def split_groups(rows: DataFrame, keys: Sequence[str]) -> list[Groups]:
+def split_groups(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> list[Groups]:
     """The ordinary groups of `rows`, followed by the heavy ones if there are any.
 
-    `rows` is read more than once, so materialize it first if it is costly to compute.
+    `rows` is read more than once, so materialize it first if it is costly to compute. Where groups
+    are known to have `at_most` a harmless number of rows, the search for heavy ones is skipped.
     """
     keys = tuple(keys)
     threshold = heavy_threshold(rows.sparkSession)
+    if at_most is not None and at_most <= threshold:
+        return [Groups(rows, keys)]
     share = min(1.0, _DRAWS_AT_THRESHOLD / threshold)
     draws = aggregate(rows.select(*map(quoted, keys)).sample(share, 0), keys, {"_n": "count(*)"})
     heavy = lookup_table(draws.where(f"_n > {share * threshold}").drop("_n"))
@@ -183,15 +168,23 @@ def split_groups(rows: DataFrame, keys: Sequence[str]) -> list[Groups]:
     ]
 
 
+def heavy_threshold(spark: SparkSession) -> int:
+    """The number of rows above which a group is spread over several tasks."""
+    return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+
+
 def per_group(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[Groups], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[Groups], DataFrame],
+    at_most: int | None = None,
 ) -> DataFrame:
-    """Apply `compute` to all groups of `rows`. Without keys, the table is one heavy group."""
+    """Apply `compute` to each side of `split_groups`. Without keys, the table is one heavy group."""
     if keys:
-        sides = split_groups(rows, keys)
+        sides = split_groups(rows, keys, at_most)
     else:
         sides = [HeavyGroups(derive(rows, {WHOLE_TABLE: "0"}), (WHOLE_TABLE,))]
-    helpers = (POSITION, _SEGMENT, SEGMENT_END, *(() if keys else (WHOLE_TABLE,)))
+    helpers = (POSITION, _SEGMENT, SEGMENT_END, WHOLE_TABLE)
     return union_all(compute(side).drop(*helpers) for side in sides)
 
 

@@ -5,7 +5,8 @@ group spreads out, and a heavy value collapses before the shuffle.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -32,26 +33,39 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return aggregate(values, [*keys, VALUE], {COUNT: "count(*)"})
 
 
-def medians_of_counts(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Each group's exact median, from materialized `value_counts`.
+@dataclass(frozen=True)
+class Distribution:
+    """Stored `value_counts` of `size` rows, from which any number of exact medians can be read.
 
-    The two middle values are averaged. A group without a non-null value gets no row.
+    A median skips nulls and averages the two middle values.
     """
-    ordinary, *heavy = split_groups(counts.where(f"{VALUE} IS NOT NULL"), keys)
-    few_values = ordinary.aggregate({name: f"percentile({VALUE}, 0.5D, {COUNT})"})
-    return union_all([few_values, *(_middle_by_rank(side, name) for side in heavy)])
 
+    counts: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], value: str) -> Self:
+        """Count the values of an expression in each group, in one pass over `rows`."""
+        counts = materialize(value_counts(rows, keys, value))
+        return cls(counts, counts.count())
+
+    def medians(self, keys: Sequence[str], name: str) -> DataFrame:
+        """The median of each group that has a value."""
+        known = self.counts.where(f"{VALUE} IS NOT NULL")
+        ordinary, *heavy = split_groups(known, keys, at_most=self.size)
+        few_values = ordinary.aggregate({name: f"percentile({VALUE}, 0.5D, {COUNT})"})
+        return union_all([few_values, *(_middle_by_rank(side, name) for side in heavy)])
 
-def median_of_counts(counts: DataFrame) -> float | None:
-    """The exact median over all of materialized `value_counts`; None without a value."""
-    counts = counts.selectExpr(f"0 AS {WHOLE_TABLE}", VALUE, COUNT)
-    row = medians_of_counts(counts, [WHOLE_TABLE], "median").first()
-    return row["median"] if row else None
+    def median(self) -> float | None:
+        """The median over all groups together; None without a value."""
+        as_one_group = replace(self, counts=derive(self.counts, {WHOLE_TABLE: "0"}))
+        rows = as_one_group.medians([WHOLE_TABLE], "median").collect()
+        return rows[0]["median"] if rows else None
 
 
 def exact_median(rows: DataFrame, value: str) -> float | None:
     """The exact median of an expression over a whole table; None without a value."""
-    return median_of_counts(materialize(value_counts(rows, [], value)))
+    return Distribution.of(rows, [], value).median()
 
 
 def _middle_by_rank(counts: Groups, name: str) -> DataFrame:
@@ -72,7 +86,7 @@ class Median:
         return f"median({self.value})"
 
     def across_tasks(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        return medians_of_counts(materialize(value_counts(rows, keys, self.value)), keys, name)
+        return Distribution.of(rows, keys, self.value).medians(keys, name)
 
 
 @dataclass(frozen=True)

@@ -87,4 +87,5 @@ class Previous:
         return f"flatten(collect_list({summary}) OVER ({window} {frame}))"
 
     def combine(self, within: str, carry: str) -> str:
-        return f"coalesce({within}, try_element_at(map_from_entries({carry}), {POSITION}))"
+        index = f"int(array_position({carry}.reader, {POSITION})) - 1"
+        return f"coalesce({within}, get({carry}, {index}).value)"

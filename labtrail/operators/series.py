@@ -1,37 +1,62 @@
 """Row-by-row series over ordered groups: rolling frames, changes, gaps and streaks.
 
-Each step takes ordered `Groups` and a column name, and adds columns named after that column. Steps
-share the lags they have in common, and all of them run on one sort.
+Each function describes columns that are named after its input column, and `with_series` adds any
+number of them on one sort, computing the lags they have in common once.
 """
 
-from collections.abc import Callable
+from collections import ChainMap
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from itertools import zip_longest
 
 from labtrail.functions.literals import quoted
 from labtrail.functions.times import hours_between
 from labtrail.operators.groups import Groups
-from labtrail.operators.scans import POSITION, LastKnown, Previous, RunningSum
+from labtrail.operators.scans import POSITION, LastKnown, Previous, RunningSum, Scan
 
-Series = Callable[[Groups], Groups]
 
+@dataclass(frozen=True)
+class Series:
+    """`columns` as SQL over the results of `scans`, of which each set may read the sets before."""
 
-def rolling(groups: Groups, column: str, size: int) -> Groups:
-    """Add `<column>_roll_{count,mean,std}_<size>` over the row and the rows just before it.
+    columns: Mapping[str, str]
+    scans: tuple[Mapping[str, Scan], ...]
+
+
+def with_series(groups: Groups, series: Iterable[Series]) -> Groups:
+    """Add the columns of all `series` to ordered groups."""
+    series = list(series)
+    for scans in zip_longest(*(one.scans for one in series), fillvalue={}):
+        groups = groups.scan(ChainMap(*scans))
+    return groups.derive(ChainMap(*(one.columns for one in series)))
+
+
+def rolling(column: str, size: int) -> Series:
+    """`<column>_roll_{count,mean,std}_<size>`, over the row and the rows just before it.
 
     A null takes a place in the frame but is skipped. The mean of no values is null, and the sample
     deviation of fewer than two is 0.
     """
     if size < 2:
         raise ValueError("A rolling frame needs at least two rows.")
-    groups, lags = _with_lags(groups, column, size - 1)
-    frame = [quoted(column), *lags]
-    count, mean, std = (f"{column}_roll_{name}_{size}" for name in ("count", "mean", "std"))
-    known = " + ".join(f"int({value} IS NOT NULL)" for value in frame)
-    total = " + ".join(f"coalesce({value}, 0D)" for value in frame)
-    squares = " + ".join(f"coalesce(pow({value} - {quoted(mean)}, 2), 0)" for value in frame)
+    lags = _lags(column, size - 1)
+    frame = [quoted(name) for name in (column, *lags)]
+    count = " + ".join(f"int({value} IS NOT NULL)" for value in frame)
+    mean = f"try_divide({' + '.join(f'coalesce({value}, 0D)' for value in frame)}, {count})"
+    squares = " + ".join(f"coalesce(pow({value} - {mean}, 2), 0)" for value in frame)
     varies = f"least({', '.join(frame)}) < greatest({', '.join(frame)})"
-    return groups.derive({count: known, mean: f"try_divide({total}, {known})"}).derive(
-        {std: f"IF({varies}, sqrt(({squares}) / ({quoted(count)} - 1)), 0)"}
-    )
+    columns = {
+        f"{column}_roll_count_{size}": count,
+        f"{column}_roll_mean_{size}": mean,
+        f"{column}_roll_std_{size}": f"IF({varies}, sqrt(({squares}) / ({count} - 1)), 0)",
+    }
+    return Series(columns, (lags,))
+
+
+def full_frame_mean(column: str, size: int) -> str:
+    """SQL over `rolling` for the frame's mean where it has all `size` values; else null."""
+    count, mean = (quoted(f"{column}_roll_{name}_{size}") for name in ("count", "mean"))
+    return f"IF({count} = {size}, {mean}, NULL)"
 
 
 def momentum(column: str, size: int) -> str:
@@ -39,67 +64,64 @@ def momentum(column: str, size: int) -> str:
 
     It is null unless the group is longer than `size` and both frames are free of nulls.
     """
-    count, mean = (quoted(f"{column}_roll_{name}_{size}") for name in ("count", "mean"))
-    complete = f"IF({count} = {size}, {mean}, NULL)"
-    first = f"max(IF({POSITION} = {size}, {complete}, NULL))"
-    return f"IF(count(*) > {size}, max_by({complete}, {POSITION}) - {first}, NULL)"
+    mean = full_frame_mean(column, size)
+    first = f"max(IF({POSITION} = {size}, {mean}, NULL))"
+    return f"IF(count(*) > {size}, max_by({mean}, {POSITION}) - {first}, NULL)"
 
 
-def expanding_mean(groups: Groups, column: str) -> Groups:
-    """Add `<column>_mean_so_far`, which is null until the first non-null value."""
+def expanding_mean(column: str) -> Series:
+    """`<column>_mean_so_far`, which is null until the first non-null value."""
     total, count = f"_{column}_total", f"_{column}_count"
     sums = {
         total: RunningSum(f"coalesce({quoted(column)}, 0D)"),
         count: RunningSum(f"int({quoted(column)} IS NOT NULL)"),
     }
     mean = f"try_divide({quoted(total)}, {quoted(count)})"
-    return groups.scan(sums).derive({f"{column}_mean_so_far": mean})
+    return Series({f"{column}_mean_so_far": mean}, (sums,))
 
 
-def changes(groups: Groups, column: str) -> Groups:
-    """Add `<column>_diff`, the step from the previous row; 0 unless both values are known."""
-    groups, (previous,) = _with_lags(groups, column, 1)
-    return groups.derive({f"{column}_diff": f"coalesce({quoted(column)} - {previous}, 0)"})
+def changes(column: str) -> Series:
+    """`<column>_diff`, the step from the previous row; 0 unless both values are known."""
+    step = f"coalesce({quoted(column)} - {_previous(column)}, 0)"
+    return Series({f"{column}_diff": step}, (_lags(column, 1),))
 
 
-def relative_changes(groups: Groups, column: str, fill_forward: bool = True) -> Groups:
-    """Add `<column>_pct_change`, the fractional step from the previous value; 0 if undefined.
+def relative_changes(column: str, fill_forward: bool = True) -> Series:
+    """`<column>_pct_change`, the fractional step from the previous value; 0 if undefined.
 
     With `fill_forward` the step reaches back over nulls to the last known value.
     """
-    base = f"_{column}_known" if fill_forward else _lag_name(column, 1)
-    earlier = LastKnown(quoted(column)) if fill_forward else Previous(quoted(column))
-    change = f"coalesce(try_divide({quoted(column)}, {quoted(base)}) - 1, 0)"
-    return groups.scan({base: earlier}).derive({f"{column}_pct_change": change})
+    scans = {f"_{column}_known": LastKnown(quoted(column))} if fill_forward else _lags(column, 1)
+    (base,) = scans
+    step = f"coalesce(try_divide({quoted(column)}, {quoted(base)}) - 1, 0)"
+    return Series({f"{column}_pct_change": step}, (scans,))
 
 
-def time_gaps(groups: Groups, column: str) -> Groups:
-    """Add `<column>_gap_hours`, the hours since the previous row; 0 unless both are known."""
-    groups, (previous,) = _with_lags(groups, column, 1)
-    gap = f"coalesce({hours_between(previous, quoted(column))}, 0)"
-    return groups.derive({f"{column}_gap_hours": gap})
+def time_gaps(column: str) -> Series:
+    """`<column>_gap_hours`, the hours since the previous row; 0 unless both times are known."""
+    gap = f"coalesce({hours_between(_previous(column), quoted(column))}, 0)"
+    return Series({f"{column}_gap_hours": gap}, (_lags(column, 1),))
 
 
-def streaks(groups: Groups, column: str) -> Groups:
-    """Add `<column>_rises` and `<column>_falls`: how many steps in a row end at this row.
+def streaks(column: str) -> Series:
+    """`<column>_rises` and `<column>_falls`: how many such steps in a row end at this row.
 
     An equal value, or a null on either side, ends both kinds of run.
     """
-    groups, (previous,) = _with_lags(groups, column, 1)
     starts, lengths = {}, {}
     for name, comparison in ((f"{column}_rises", ">"), (f"{column}_falls", "<")):
-        continues = f"{quoted(column)} {comparison} {previous}"
+        continues = f"{quoted(column)} {comparison} {_previous(column)}"
         start = f"_{name}_since"
         starts[start] = LastKnown(f"IF({continues}, NULL, {POSITION})")
         lengths[name] = f"IF({continues}, {POSITION} - {quoted(start)}, 0)"
-    return groups.scan(starts).derive(lengths)
+    return Series(lengths, (_lags(column, 1), starts))
 
 
-def _with_lags(groups: Groups, column: str, depth: int) -> tuple[Groups, list[str]]:
+def _lags(column: str, depth: int) -> dict[str, Scan]:
     offsets = range(1, depth + 1)
-    lags = {_lag_name(column, offset): Previous(quoted(column), offset) for offset in offsets}
-    return groups.scan(lags), [quoted(name) for name in lags]
+    return {f"_{column}_lag_{offset}": Previous(quoted(column), offset) for offset in offsets}
 
 
-def _lag_name(column: str, offset: int) -> str:
-    return f"_{column}_lag_{offset}"
+def _previous(column: str) -> str:
+    (name,) = _lags(column, 1)
+    return quoted(name)

@@ -11,7 +11,7 @@ from labtrail.functions.numbers import finite_or
 from labtrail.operators.groups import Groups, Statistic, per_group
 from labtrail.operators.holistic import DistinctCount, Median, Mode
 from labtrail.operators.scans import POSITION
-from labtrail.operators.series import Series
+from labtrail.operators.series import Series, with_series
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ def summarise(
 
     Only the columns that the measures read are shuffled, and groups are sorted only if one asks.
     """
-    series = dict.fromkeys(step for measure in wanted.values() for step in measure.series)
+    series = [one for measure in wanted.values() for one in measure.series]
     is_ordered = bool(series) or any(measure.ordered for measure in wanted.values())
     if is_ordered and not order:
         raise ValueError("These statistics depend on the order of the rows; name it in `order`.")
@@ -55,9 +55,7 @@ def summarise(
 
     def compute(groups: Groups) -> DataFrame:
         if is_ordered:
-            groups = groups.ordered(order)
-        for step in series:
-            groups = step(groups)
+            groups = with_series(groups.ordered(order), series)
         return groups.aggregate({name: measure.statistic for name, measure in wanted.items()})
 
     # Fixed-size aggregates are reduced before the shuffle, so they need no guard against skew.
