@@ -13,8 +13,8 @@ def best_iterations(curves: DataFrame, by: Sequence[str], patiences: Sequence[in
 
     Only a strictly higher value becomes the best, and the first iteration counts as one. The
     search ends at `stop_iteration`, when `patience` iterations in a row bring no new best or the
-    curve runs out. Gives `by`, `patience`, `best_iteration`, `best_auc` and `stop_iteration`.
-    A curve is as long as the tree budget, so it fits one task.
+    curve runs out. Gives `by`, `patience`, `best_iteration`, `best_auc`, `stop_iteration` and the
+    `curve` up to there. A curve is no longer than the tree budget, so it fits one task.
     """
     keys = [*by, "patience"]
     window = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY iteration"
@@ -37,5 +37,6 @@ def best_iterations(curves: DataFrame, by: Sequence[str], patiences: Sequence[in
             "best_iteration": "max(best_so_far)",
             "best_auc": "max(roc_auc)",
             "stop_iteration": "max(iteration)",
+            "curve": "sort_array(collect_list(struct(iteration, roc_auc))).roc_auc",
         },
     )

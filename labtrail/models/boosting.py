@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labtrail.evaluation.early_stopping import best_iterations
 from labtrail.evaluation.ranking import ranking_metrics
-from labtrail.functions.literals import double_literal
 from labtrail.models.settings import Booster
 from labtrail.models.training_set import TrainingSet
-from labtrail.operators.frames import derive
+from labtrail.models.trees import first_trees, with_margins
+from labtrail.operators.frames import derive, union_all
 from labtrail.sources.layouts import STUDENT
 from labtrail.storage.files import read_json, write_json
-from labtrail.storage.scratch import checkpoint_folder, lookup_table, materialize
+from labtrail.storage.scratch import checkpoint_folder, materialize
 
 # Scoring tree by tree adds a column per tree, so long models are walked in stretches.
 TREES_PER_PASS = 50
@@ -74,14 +74,12 @@ def fit_fold(training: TrainingSet, booster: Booster, fold: int, seed: int) -> F
     while True:
         trees = min(2 * trees, booster.trees)
         model = _fit(training, booster, fold, seed, trees)
-        curve = lookup_table(_validation_curve(model, training, fold)).rows
-        choice = best_iterations(curve, [], [booster.patience]).first()
-        if choice is None:
-            return FoldModel(booster, fold, _first_trees(training.spark, model, 1), (None,))
-        best, stop = choice["best_iteration"], choice["stop_iteration"]
-        if stop - best >= booster.patience or trees == booster.trees:
-            areas = tuple(area for _, area in sorted(curve.collect())[:stop])
-            return FoldModel(booster, fold, _first_trees(training.spark, model, best), areas)
+        choice = best_iterations(_validation_curve(model, training, fold), [], [booster.patience])
+        # A fold without students has no curve at all.
+        best, curve = choice.select("best_iteration", "curve").first() or (1, [None])
+        if len(curve) - best >= booster.patience or trees == booster.trees:
+            kept = _probabilities_only(first_trees(training.spark, model, best))
+            return FoldModel(booster, fold, kept, tuple(curve))
 
 
 def _fit(
@@ -109,40 +107,17 @@ def _fit(
 
 def _validation_curve(model: GBTClassificationModel, training: TrainingSet, fold: int) -> DataFrame:
     """The held-out `roc_auc` of the model's first trees, for each `iteration`."""
-    stages = list(zip(model.trees, model.treeWeights))
-    rows = with_vectors(training.held_out(fold)).selectExpr("label", "features", "0D AS margin")
-    staged = None
-    for done in range(0, len(stages), TREES_PER_PASS):
-        steps = []
-        for index, (tree, weight) in enumerate(stages[done : done + TREES_PER_PASS]):
-            rows = tree.setPredictionCol(f"tree_{index}").transform(rows)
-            steps.append(f"{double_literal(weight)} * tree_{index}")
-        add_step = "(sums, step) -> array_append(sums, element_at(sums, -1) + step)"
-        margins = f"aggregate(array({', '.join(steps)}), array(margin), {add_step})"
-        rows = rows.selectExpr("label", "features", f"slice({margins}, 2, {len(steps)}) AS margins")
-        if len(stages) > TREES_PER_PASS:
+    trees = range(model.getNumTrees)
+    rows = with_vectors(training.held_out(fold)).select("label", "features")
+    stretches = []
+    for done in trees[::TREES_PER_PASS]:
+        start = "element_at(margins, -1)" if done else "0D"
+        rows = with_margins(rows, model, trees[done : done + TREES_PER_PASS], start)
+        if len(trees) > TREES_PER_PASS:
             rows = materialize(rows)
-        stretch = rows.selectExpr("label", "posexplode(margins) AS (index, score)").selectExpr(
-            f"{done} + index + 1 AS iteration", "label", "score"
-        )
-        staged = stretch if staged is None else staged.unionByName(stretch)
-        rows = rows.selectExpr("label", "features", "element_at(margins, -1) AS margin")
-    areas = ranking_metrics(staged, ["iteration"], largest_group=training.students)
-    return areas.select("iteration", "roc_auc")
-
-
-def _first_trees(
-    spark: SparkSession, model: GBTClassificationModel, count: int
-) -> GBTClassificationModel:
-    """The model cut down to its first trees. Only the JVM class has a constructor for that."""
-    if count == model.getNumTrees:
-        return model
-    fitted = model._java_obj
-    construct = getattr(spark.sparkContext._jvm, fitted.getClass().getName())
-    shortened = construct(
-        model.uid, fitted.trees()[:count], fitted.treeWeights()[:count], model.numFeatures
-    )
-    return _probabilities_only(GBTClassificationModel(shortened))
+        staged = rows.selectExpr("label", "posexplode(margins) AS (index, score)")
+        stretches.append(staged.selectExpr(f"{done} + index + 1 AS iteration", "label", "score"))
+    return ranking_metrics(union_all(stretches), ["iteration"], largest_group=training.students)
 
 
 def _probabilities_only(model: GBTClassificationModel) -> GBTClassificationModel:

@@ -20,7 +20,7 @@ from labtrail.storage.scratch import materialize
 
 # Each running fit caches its own binned copy of the training set. Lower this if memory is short.
 PARALLEL_FITS_SETTING = "spark.labtrail.parallelFits"
-DEFAULT_PARALLEL_FITS = 8
+DEFAULT_PARALLEL_FITS = 12
 
 
 @dataclass(frozen=True)

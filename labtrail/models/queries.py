@@ -17,7 +17,7 @@ from labtrail.features.students import (
 )
 from labtrail.models import training_set
 from labtrail.models.cross_validation import CrossValidation, build_training_set, cross_validate
-from labtrail.models.ensemble import train_ensemble
+from labtrail.models.ensemble import train_and_score
 from labtrail.models.resumable import ResumableTraining
 from labtrail.models.settings import QUICK, Settings
 from labtrail.models.training_set import TrainingSet, assign_folds, with_labels
@@ -116,8 +116,8 @@ def extra_feature_trial(spark: SparkSession, folder: str) -> DataFrame:
 def ensemble_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each test student's probability of passing, with the parts that it is made of."""
     data = DataFolder(spark, folder)
-    ensemble, _ = train_ensemble(data.log("train"), data.results(), QUICK, AS_OF)
-    return ensemble.score(ensemble.matrix(data.log("test"), AS_OF)).drop("submissions")
+    *_, scores = train_and_score(data.log("train"), data.results(), data.log("test"), QUICK, AS_OF)
+    return scores.drop("submissions")
 
 
 def resumable_training(spark: SparkSession, folder: str) -> DataFrame:

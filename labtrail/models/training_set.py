@@ -14,7 +14,9 @@ from labtrail.storage.files import read_json, write_json
 from labtrail.storage.scratch import materialize
 
 # Tree building is many short passes, so tasks any smaller would spend their time starting up.
-STUDENTS_PER_PARTITION = 50_000
+STUDENTS_PER_PARTITION = 20_000
+# Each task of a pass ships a histogram per tree node, so beyond this many the tasks grow instead.
+MAX_PARTITIONS = 20_000
 
 
 def students_of(log: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ class TrainingSet:
         Rows are placed and sorted by key, so row sampling doesn't depend on how the log is stored.
         """
         features, students = features_of(table), folds.count()
-        partitions = max(2, math.ceil(students / STUDENTS_PER_PARTITION))
+        partitions = max(2, _partitions(students))
         rows = as_matrix(table, features).join(folds, STUDENT).repartition(partitions, STUDENT)
         return cls(materialize(rows.sortWithinPartitions(STUDENT)), features, students)
 
@@ -99,7 +101,7 @@ class TrainingSet:
 
     def fitted_on(self, fold: int) -> DataFrame:
         """The students that a fold's models learn from."""
-        return self.rows.where(f"fold <> {fold}")
+        return self.rows.where(f"fold <> {fold}").coalesce(_partitions(self.students))
 
     def held_out(self, fold: int) -> DataFrame:
         """The students that a fold's models are judged on."""
@@ -115,3 +117,7 @@ class TrainingSet:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what `save` wrote."""
         return cls(spark.read.parquet(f"{folder}/rows"), **read_json(spark, f"{folder}/shape.json"))
+
+
+def _partitions(students: int) -> int:
+    return min(max(1, math.ceil(students / STUDENTS_PER_PARTITION)), MAX_PARTITIONS)

@@ -26,6 +26,7 @@ from labtrail.storage.scratch import LookupTable, lookup_table, materialize
 
 HEAVY_ROWS_SETTING = "spark.labtrail.heavyGroupRows"
 DEFAULT_HEAVY_ROWS = 50_000
+MAX_LISTED_GROUPS = 2_000
 # The constant key that makes a whole table one group.
 WHOLE_TABLE = "_table"
 
@@ -157,14 +158,24 @@ def split_groups(rows: DataFrame, keys: Sequence[str], at_most: int | None = Non
     threshold = heavy_threshold(rows.sparkSession)
     if at_most is not None and at_most <= threshold:
         return [Groups(rows, keys)]
+    # Groups go by a hash of their keys. A collision only sends an ordinary group the heavy way.
+    group = f"xxhash64({', '.join(map(quoted, keys))})"
     share = min(1.0, _DRAWS_AT_THRESHOLD / threshold)
-    draws = aggregate(rows.select(*map(quoted, keys)).sample(share, 0), keys, {"_n": "count(*)"})
-    heavy = lookup_table(draws.where(f"_n > {share * threshold}").drop("_n"))
-    if heavy.is_empty:
+    draws = rows.select(*map(quoted, keys)).sample(share, 0).selectExpr(f"{group} AS _group")
+    heavy = draws.groupBy("_group").count().where(f"count > {share * threshold}")
+    heaviest = heavy.orderBy(F.desc("count")).take(MAX_LISTED_GROUPS)
+    if not heaviest:
         return [Groups(rows, keys)]
+    # Unlike a join, a filter sinks to the scan, so neither side parses the other's rows.
+    is_listed = f"{group} IN ({', '.join(str(row['_group']) for row in heaviest)})"
+    ordinary, listed = rows.where(f"NOT {is_listed}"), rows.where(is_listed)
+    if len(heaviest) < MAX_LISTED_GROUPS:
+        return [Groups(ordinary, keys), HeavyGroups(listed, keys)]
+    # Each of the remaining heavy groups is a tiny share of the rows, so a join finds them evenly.
+    heavy, is_heavy = materialize(heavy), F.expr(f"{group} = _group")
     return [
-        Groups(join_groups(rows, heavy.rows, keys, "left_anti"), keys),
-        HeavyGroups(join_groups(rows, heavy.rows, keys, "left_semi"), keys),
+        Groups(ordinary.join(heavy, is_heavy, "left_anti"), keys),
+        HeavyGroups(ordinary.join(heavy, is_heavy, "left_semi").union(listed), keys),
     ]
 
 

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labtrail.concurrency import concurrently
 from labtrail.features.queries import AS_OF
-from labtrail.models.ensemble import train_ensemble
+from labtrail.models.ensemble import train_and_score
 from labtrail.models.settings import QUICK
 from labtrail.plans.saved_models import score_with_saved_models
 from labtrail.sources.folder import DataFolder
 from labtrail.sources.layouts import STUDENT
-from labtrail.storage.scratch import materialize, scratch_path
+from labtrail.storage.scratch import scratch_path
 
 
 def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,15 +18,8 @@ def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """
     data = DataFolder(spark, folder)
     test_log, models = data.log("test"), scratch_path(spark, "ensemble")
-    ensemble, _ = train_ensemble(data.log("train"), data.results(), QUICK, AS_OF)
-
-    def from_saved_copy() -> DataFrame:
-        ensemble.save(spark, models)
-        return score_with_saved_models(test_log, models, scratch_path(spark, "scores"), AS_OF)
-
-    def as_fitted() -> DataFrame:
-        scores = ensemble.score_log(test_log, AS_OF)
-        return materialize(scores.selectExpr(STUDENT, "probability AS probability_before_save"))
-
-    reloaded, before = concurrently(spark, [from_saved_copy, as_fitted])
+    ensemble, _, fitted = train_and_score(data.log("train"), data.results(), test_log, QUICK, AS_OF)
+    ensemble.save(spark, models)
+    reloaded = score_with_saved_models(test_log, models, scratch_path(spark, "scores"), AS_OF)
+    before = fitted.selectExpr(STUDENT, "probability AS probability_before_save")
     return reloaded.join(before, STUDENT)

@@ -1,5 +1,6 @@
 """The queries of this package restated in DuckDB SQL, which the tests compare them with."""
 
+from labtrail.features.catalog import MODEL_FEATURES
 from labtrail.features.duckdb_sql import matrix_cells
 from labtrail.sources.duckdb_sql import BOTH_LOGS, TEST_LOG, TRAIN_LOG
 
@@ -52,4 +53,5 @@ FROM (SELECT feature, avg(feature_value) AS train_mean, stddev_samp(feature_valu
       FROM {matrix_cells(TRAIN_LOG)} GROUP BY ALL)
 FULL JOIN (SELECT feature, avg(feature_value) AS test_mean, stddev_samp(feature_value) AS test_std
            FROM {matrix_cells(TEST_LOG)} GROUP BY ALL) USING (feature)
+FULL JOIN (SELECT unnest({list(MODEL_FEATURES)}) AS feature) USING (feature)
 """

@@ -82,17 +82,23 @@ class KeyedTable:
         snapshot, pending = _since_snapshot(versions)
         if self._compaction_is_due(snapshot, pending):
             kind = SNAPSHOT
-            content = self._overlay(snapshot, self._changes(pending).unionByName(content))
+            stored = _scan(self.spark, self.schema, snapshot)
+            content = self._overlay(stored, self._changes(pending).unionByName(content))
         with new_version(self.spark, self.location, kind, version) as folder:
             content.write.parquet(folder)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a version."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before a version.
+
+        `matching` holds key columns, and narrows the table to those values before any other work.
+        """
         versions = [v for v in self._versions() if before is None or v.number < before]
         snapshot, pending = _since_snapshot(versions)
-        if not pending:
-            return _scan(self.spark, self.schema, snapshot)
-        return self._overlay(snapshot, self._changes(pending))
+        stored, changes = _scan(self.spark, self.schema, snapshot), self._changes(pending)
+        if matching is not None:
+            stored = stored.join(matching, matching.columns, "left_semi").select(stored.columns)
+            changes = changes.join(matching, matching.columns, "left_semi")
+        return self._overlay(stored, changes) if pending else stored
 
     def _versions(self) -> list[Version]:
         return committed_versions(self.spark, self.location)
@@ -100,17 +106,16 @@ class KeyedTable:
     def _changes(self, versions: list[Version]) -> DataFrame:
         return _scan(self.spark, f"{self.schema}, {_CHANGE_COLUMNS}", versions)
 
-    def _overlay(self, snapshot: list[Version], changes: DataFrame) -> DataFrame:
+    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
         changed = (
             changes.withColumn("_age", F.row_number().over(newest_first))
             .where("_age = 1 AND NOT _removed")
             .drop("_age", "_version", "_removed")
         )
-        if not snapshot:
-            return changed
-        stored = _scan(self.spark, self.schema, snapshot)
-        return changed.unionByName(stored.join(changes, list(self.keys), "left_anti"))
+        return changed.unionByName(stored.join(changes, list(self.keys), "left_anti")).select(
+            stored.columns
+        )
 
     def _compaction_is_due(self, snapshot: list[Version], pending: list[Version]) -> bool:
         if (len(pending) + 1) % self.compact_every:
@@ -129,4 +134,6 @@ def _since_snapshot(versions: list[Version]) -> tuple[list[Version], list[Versio
 
 
 def _scan(spark: SparkSession, schema: str, versions: list[Version]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*(version.folder for version in versions))
+    rows = spark.read.schema(schema).parquet(*(version.folder for version in versions))
+    # Marked as empty, a part with no versions drops out of the plan along with its joins.
+    return rows if versions else rows.limit(0)

@@ -36,8 +36,7 @@ class FeatureUpserts(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         self._log.merge(batch, version)
         # A reassigned row also changes the student who held it before.
-        changed_rows = batch.select("row_id").distinct()
-        replaced = self._log.read(before=version).join(changed_rows, "row_id", "left_semi")
+        replaced = self._log.read(before=version, matching=batch.select("row_id").distinct())
         affected = materialize(
             batch.select(STUDENT).union(replaced.select(STUDENT)).dropna().distinct()
         )

@@ -28,7 +28,7 @@ class RecentForm(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         affected = batch.select(STUDENT).distinct()
-        stored = self._students.read(before=version).join(affected, STUDENT, "left_semi")
+        stored = self._students.read(before=version, matching=affected)
         candidates = _ends(batch).unionByName(stored.selectExpr(STUDENT, "explode(ends) AS entry"))
         merged = aggregate(candidates, [STUDENT], {"ends": "sort_array(collect_set(entry))"})
         self._students.upsert(_with_form(merged), version)

@@ -6,8 +6,8 @@ account costs no more than any other.
 
 from pyspark.sql import DataFrame
 
-from labtrail.features.submissions import SUBMIT_TIME, with_calendar
 from labtrail.features.students import student_features
+from labtrail.features.submissions import SUBMIT_TIME, with_calendar
 from labtrail.operators.frames import aggregate, derive
 from labtrail.sources.layouts import STUDENT, typed_log
 from labtrail.storage.incremental import KeyedTable
@@ -73,7 +73,7 @@ class DailyActivity(StreamJob):
         self._student_days.upsert(dated, version)
         touched = dated.select("activity_date").distinct()
         days = aggregate(
-            self._student_days.read().join(touched, "activity_date", "left_semi"),
+            self._student_days.read(matching=touched),
             ["activity_date"],
             {
                 "submissions": "sum(submissions)",
