@@ -63,6 +63,13 @@ def current_folder(spark: SparkSession, location: str) -> str:
     return versions[-1].folder
 
 
+def superseded_folders(spark: SparkSession, location: str) -> list[str]:
+    """The folders that the latest snapshot has made obsolete, for a retention job to act on."""
+    versions = committed_versions(spark, location)
+    latest = max((version.number for version in versions if version.kind == SNAPSHOT), default=0)
+    return [version.folder for version in versions if version.number < latest]
+
+
 def replace_table(rows: DataFrame, location: str) -> DataFrame:
     """Make `rows` the table at a location, in place of any earlier one, and return it as stored."""
     with new_version(rows.sparkSession, location) as folder:

@@ -9,9 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 SHARED_ACCOUNT = "shared"
-ODD_STUDENTS = [None, "", " ", "NA", "S1", "s1 ", 'a,"b"', "two\nlines", "～", "\U0001f600"]
-LAB_TYPES = ["inlab", "inlab", "prelab", "Prelab", "v2.0 `x`", "it's \\ ${a} 5%", "", "é", None]
-TOPICS = ["a", "b", "A", "a ", "", "é", "é", "x" * 3000, 'q,"\r\n"', None]
+ODD_STUDENTS = [None, "", " ", "NA", "S1", "s1 ", 'a,"b"', "two\nlines", "\uff5e", "\U0001f600"]
+LAB_TYPES = ["inlab", "inlab", "prelab", "Prelab", "v2.0 `x`", "it's \\ ${a} 5%", "", "\u00e9", None]
+TOPICS = ["a", "b", "A", "a ", "", "\u00e9", "e\u0301", "x" * 3000, 'q,"\r\n"', None]
 GRADES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -0.1, -1.0, 85.0, 10.0, 10.0, 0.0]
 BAD_TIMES = [None, "-", "", "31/04/2024 10:00", "12/03/2024", "1 Mar 2024 1:00 PM", "1/1/24 1:00"]
 # The hour that New York skips, and a time after the day of the report.
