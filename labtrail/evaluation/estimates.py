@@ -12,11 +12,11 @@ _SCHEMA = "students BIGINT, positives BIGINT, average_precision DOUBLE, error_bo
 def estimate_average_precision(
     scores: DataFrame, tolerance: float = 0.005, bins: int = 2**14
 ) -> DataFrame:
-    """One row: `students`, `positives`, `average_precision` and an `error_bound` within `tolerance`.
+    """One row: `students`, `positives`, `average_precision` and its `error_bound`.
 
     One pass counts the students and positives in equal bins of `score` between 0 and 1. Only the
     order inside each bin is lost, so its best and worst cases enclose the true value for certain.
-    If scores crowd so closely that those are too far apart, the exact value is computed instead.
+    If scores crowd so closely that the bound exceeds `tolerance`, the exact value is computed.
     """
     histogram = aggregate(
         derive(scores, {"bin": f"width_bucket(score, 0, 1, {int(bins)})"}),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from labtrail.evaluation.ranking import ranking_metrics
 from labtrail.functions.literals import quoted
-from labtrail.operators.frames import aggregate, derive, with_overall
+from labtrail.operators.frames import aggregate, derive, local_table, with_overall
 
 TIE_TOLERANCE = 1e-12
 
@@ -17,23 +17,27 @@ def search_blend_weights(scores: DataFrame, models: Sequence[str], steps: int =
     Gives one row per weighting, with `w1`, `w2`... in the order of `models`, and marks the winners
     with `is_best`. Weights stay whole numbers, so whole-number scores blend and tie exactly.
     """
+    spark = scores.sparkSession
     weights = [f"w{number}" for number in range(1, len(models) + 1)]
-    grid = ", ".join(
-        f"struct({', '.join(map(str, shares))})" for shares in _shares(steps, len(models))
-    )
+    shares = list(_shares(steps, len(models)))
+    grid = ", ".join(f"struct({', '.join(map(str, share))})" for share in shares)
     blend = " + ".join(f"{weight} * {quoted(model)}" for weight, model in zip(weights, models))
     # Students with the same scores collapse first. Adaptive execution sizes tasks by their input,
     # so the partition count is fixed here, where each row is about to become hundreds.
-    partitions = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     weighted = (
         aggregate(scores, [*models, "label"], {"alike": "count(*)"})
         .repartition(partitions, *map(quoted, models))
         .selectExpr("*", f"inline(array({grid})) AS ({', '.join(weights)})")
     )
     metrics = ranking_metrics(derive(weighted, {"score": blend}), weights, weight="alike")
-    trials = with_overall(
-        metrics.select(*weights, "average_precision"), {"highest": "max(average_precision)"}
+    # Every weighting gets its row, even with no students to measure it on.
+    measured = (
+        local_table(spark, shares, ", ".join(f"{weight} INT" for weight in weights))
+        .join(metrics, weights, "left")
+        .selectExpr(*weights, "coalesce(average_precision, 0) AS average_precision")
     )
+    trials = with_overall(measured, {"highest": "max(average_precision)"})
     is_best = f"average_precision >= highest - {TIE_TOLERANCE}"
     return derive(trials, {"is_best": is_best}).drop("highest")
 

@@ -93,8 +93,8 @@ GRADE_CHANGES = measures(
         "grade_diff_std": "stddev_samp(grade_diff)",
         "grade_diff_min": "min(grade_diff)",
         "grade_diff_max": "max(grade_diff)",
-        "grade_diff_pos_count": "count_if(grade_diff > 0)",
-        "grade_diff_neg_count": "count_if(grade_diff < 0)",
+        "grade_diff_pos_count": "sum(int(grade_diff > 0))",
+        "grade_diff_neg_count": "sum(int(grade_diff < 0))",
         "grade_pct_change_mean": "avg(grade_pct_change)",
         "grade_pct_change_std": "stddev_samp(grade_pct_change)",
     },

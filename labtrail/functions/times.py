@@ -32,10 +32,8 @@ def parse_day_first(text: str) -> str:
     on_the_dial = cast(_WORDED_FORM, f"concat('$3-', {month}, '-$1 $4')")
     # The dial's twelve is hour zero, and the afternoon starts twelve hours later.
     half_days = f"int(contains(lower({text}), 'pm')) - int(contains({text}, '12:'))"
-    return (
-        f"CASE WHEN contains({text}, '/') THEN {numeric}"
-        f" WHEN contains({text}, ':') THEN timestampadd(HOUR, 12 * ({half_days}), {on_the_dial}) END"
-    )
+    worded = f"timestampadd(HOUR, 12 * ({half_days}), {on_the_dial})"
+    return f"IF(contains({text}, '/'), {numeric}, IF(contains({text}, ':'), {worded}, NULL))"
 
 
 def seconds_between(start: str, end: str) -> str:

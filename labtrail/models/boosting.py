@@ -1,5 +1,6 @@
 """One gradient-boosted classifier on one fold, with early stopping on held-out ROC-AUC."""
 
+import math
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -61,20 +62,26 @@ def with_vectors(matrix: DataFrame) -> DataFrame:
     return matrix.withColumn("features", array_to_vector("feature_values"))
 
 
-def fit_fold(training: TrainingSet, booster: Booster, fold: int, seed: int) -> FoldModel:
+def fit_fold(training: TrainingSet, booster: Booster, fold: int, settings: Settings) -> FoldModel:
     """Fit a booster on the other folds and, if it has patience, keep its best number of trees.
 
     MLlib can neither watch ROC-AUC nor continue a model. So the fit starts at twice the patience
     and is redone at double the length until the search gives up or the budget is spent. The work
     then stays within a constant factor of the trees needed, instead of the whole budget.
     """
+    seed = settings.seed + fold
     if booster.patience is None:
         return FoldModel(booster, fold, _fit(training, booster, fold, seed, booster.trees))
     trees = booster.patience
     while True:
         trees = min(2 * trees, booster.trees)
         model = _fit(training, booster, fold, seed, trees)
-        choice = best_iterations(_validation_curve(model, training, fold), [], [booster.patience])
+        areas = ranking_metrics(
+            _staged_scores(model, training.held_out(fold)),
+            ["iteration"],
+            largest_group=math.ceil(training.students / settings.folds),
+        )
+        choice = best_iterations(areas, [], [booster.patience])
         # A fold without students has no curve at all.
         best, curve = choice.select("best_iteration", "curve").first() or (1, [None])
         if len(curve) - best >= booster.patience or trees == booster.trees:
@@ -94,21 +101,21 @@ def _fit(
         subsamplingRate=booster.row_share,
         featureSubsetStrategy=str(float(booster.feature_share)),
         minInstancesPerNode=booster.min_leaf_rows,
-        seed=seed + fold,
+        seed=seed,
     )
     rows = with_vectors(training.fitted_on(fold))
     if booster.weight_temperature:
         # Drawing from a hash of the key gives a row the same weight when its task is retried.
-        uniform = f"(shiftrightunsigned(xxhash64({STUDENT}, {seed + fold}L), 12) + 0.5D) / {2**52}"
+        uniform = f"(shiftrightunsigned(xxhash64({STUDENT}, {seed}L), 12) + 0.5D) / {2**52}"
         rows = derive(rows, {"weight": f"pow(-ln({uniform}), {booster.weight_temperature})"})
         classifier.setWeightCol("weight")
     return _probabilities_only(classifier.fit(rows))
 
 
-def _validation_curve(model: GBTClassificationModel, training: TrainingSet, fold: int) -> DataFrame:
-    """The held-out `roc_auc` of the model's first trees, for each `iteration`."""
+def _staged_scores(model: GBTClassificationModel, matrix: DataFrame) -> DataFrame:
+    """Each row's `label`, and its `score` after each `iteration` of the model."""
     trees = range(model.getNumTrees)
-    rows = with_vectors(training.held_out(fold)).select("label", "features")
+    rows = with_vectors(matrix).select("label", "features")
     stretches = []
     for done in trees[::TREES_PER_PASS]:
         start = "element_at(margins, -1)" if done else "0D"
@@ -117,7 +124,7 @@ def _validation_curve(model: GBTClassificationModel, training: TrainingSet, fold
             rows = materialize(rows)
         staged = rows.selectExpr("label", "posexplode(margins) AS (index, score)")
         stretches.append(staged.selectExpr(f"{done} + index + 1 AS iteration", "label", "score"))
-    return ranking_metrics(union_all(stretches), ["iteration"], largest_group=training.students)
+    return union_all(stretches)
 
 
 def _probabilities_only(model: GBTClassificationModel) -> GBTClassificationModel:

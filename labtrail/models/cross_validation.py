@@ -7,9 +7,10 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from labtrail.concurrency import concurrently
-from labtrail.evaluation.ranking import average_precision_by_fold
+from labtrail.evaluation.ranking import average_precision_by_fold, ranking_metrics
 from labtrail.features.baselines import Baselines
 from labtrail.features.students import student_features
+from labtrail.functions.literals import text_literal
 from labtrail.models.blending import with_blend
 from labtrail.models.boosting import FoldModel, fit_fold, with_vectors
 from labtrail.models.settings import Settings
@@ -55,6 +56,20 @@ class CrossValidation:
         scores = self.held_out_scores.withColumnRenamed("blend", "score")
         return average_precision_by_fold(scores, balance)
 
+    def model_comparison(self) -> DataFrame:
+        """The held-out metrics of each model and of the blend, as means and spreads over folds."""
+        columns = {booster.name: booster.column for booster in self.settings.boosters}
+        pairs = (f"{text_literal(name)}, {column}" for name, column in columns.items())
+        scores = self.held_out_scores.selectExpr(
+            "fold", "label", f"explode(map({', '.join(pairs)}, 'blend', blend)) AS (model, score)"
+        )
+        over_folds = {
+            f"{metric}_{name}": f"{function}({metric})"
+            for metric in ("average_precision", "roc_auc")
+            for name, function in (("mean", "avg"), ("std", "stddev_pop"))
+        }
+        return aggregate(ranking_metrics(scores, ["model", "fold"]), ["model"], over_folds)
+
     def validation_curves(self) -> DataFrame:
         """Held-out ROC-AUC by number of trees, for the models that stop early."""
         points = [
@@ -116,7 +131,7 @@ def build_training_set(
 def cross_validate(training: TrainingSet, settings: Settings) -> CrossValidation:
     """Fit each of the settings' models on each fold."""
     fits = [
-        partial(fit_fold, training, booster, fold, settings.seed)
+        partial(fit_fold, training, booster, fold, settings)
         for booster in settings.boosters
         for fold in range(settings.folds)
     ]

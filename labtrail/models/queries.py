@@ -65,6 +65,11 @@ def cross_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     return _cross_validate(spark, folder, QUICK).report()
 
 
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's held-out accuracy beside the blend's, to see whether blending pays."""
+    return _cross_validate(spark, folder, QUICK).model_comparison()
+
+
 def boost_large_leaves(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out probabilities of the classifier with large leaves and early stopping."""
     return _single_booster(spark, folder, "large_leaves")

@@ -90,6 +90,8 @@ class TrainingSet:
         Rows are placed and sorted by key, so row sampling doesn't depend on how the log is stored.
         """
         features, students = features_of(table), folds.count()
+        if students < 2:
+            raise ValueError(f"Training needs at least two students, and the log has {students}.")
         partitions = max(2, _partitions(students))
         rows = as_matrix(table, features).join(folds, STUDENT).repartition(partitions, STUDENT)
         return cls(materialize(rows.sortWithinPartitions(STUDENT)), features, students)

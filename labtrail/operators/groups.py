@@ -33,6 +33,8 @@ WHOLE_TABLE = "_table"
 # Group sizes are estimated from a sample that draws this many rows of a group at the threshold.
 # A group of twice that size is overlooked less than once in a billion times.
 _DRAWS_AT_THRESHOLD = 64
+# Windows place segments by hash. With many per task, the tasks come out about equally full.
+_SEGMENTS_PER_RANGE = 16
 _SEGMENT = "_segment"
 
 
@@ -89,31 +91,42 @@ class Groups:
 class HeavyGroups(Groups):
     """Rows whose groups are spread over many tasks.
 
-    The only windows that span a group go over its segments, at most one per shuffle partition.
+    The only windows that span a group go over its segments, a fixed number per shuffle partition.
     """
 
     def ordered(self, order: Sequence[str]) -> Self:
-        """As for `Groups`. Rows that tie share a segment, so `order` should be unique."""
+        """As for `Groups`. Rows that tie are sorted by one task, so `order` should be unique."""
         sort = [F.asc_nulls_last(quoted(column)) for column in (*self.keys, *order)]
+        in_ranges = self.rows.repartitionByRange(*sort).sortWithinPartitions(*sort)
         # Spark samples its range bounds anew for each run of a plan. Writing the rows fixes them.
-        stored = materialize(
-            self.rows.repartitionByRange(*sort)
-            .sortWithinPartitions(*sort)
-            .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
-        )
-        # A segment is one group's part of one range, and goes by the id of its last row.
+        place = {"_range": "spark_partition_id()", "_id": "monotonically_increasing_id()"}
+        stored = materialize(derive(in_ranges, place))
+
+        # A piece is one group's part of one range. Its ids are consecutive.
         piece = (*self.keys, "_range")
-        sizes = aggregate(stored, piece, {_SEGMENT: "max(_id)", SEGMENT_END: "count(*)"})
-        ends = derive(sizes, {SEGMENT_END: RunningSum(SEGMENT_END).within(self._across_segments)})
-        placed = join_groups(stored, lookup_table(ends).rows, piece, "left")
-        rows = derive(placed, {POSITION: f"{SEGMENT_END} - ({_SEGMENT} - _id)"})
-        return replace(self, rows=rows.drop("_range", "_id"), window=_window([_SEGMENT], [POSITION]))
+        pieces = derive(
+            aggregate(stored, piece, {"_size": "count(*)", "_last_id": "max(_id)"}),
+            {"_end": RunningSum("_size").within(_window(self.keys, ["_range"]))},
+        )
+        # Each piece is cut into segments from its end, and a segment goes by its last row's id.
+        to_piece_end = "(_last_id - _id)"
+        to_segment_end = f"{to_piece_end} % ceil(_size / {_SEGMENTS_PER_RANGE})"
+        rows = derive(
+            join_groups(stored, lookup_table(pieces).rows, piece, "left"),
+            {
+                POSITION: f"_end - {to_piece_end}",
+                SEGMENT_END: f"_end - {to_piece_end} + {to_segment_end}",
+                _SEGMENT: f"_id + {to_segment_end}",
+            },
+        ).drop(*place, "_size", "_last_id", "_end")
+        return replace(self, rows=rows, window=_window([_SEGMENT], [POSITION]))
 
     def scan(self, scans: Mapping[str, Scan]) -> Self:
         """As for `Groups`. All the scans of a call share one extra pass, for their summaries."""
         slots = {f"_carry_{index}": scan for index, scan in enumerate(scans.values())}
         summaries = {slot: scan.summary() for slot, scan in slots.items()}
-        carries = {slot: scan.carry(slot, self._across_segments) for slot, scan in slots.items()}
+        across_segments = _window(self.keys, [_SEGMENT])
+        carries = {slot: scan.carry(slot, across_segments) for slot, scan in slots.items()}
         segments = derive(aggregate(self.rows, (*self.keys, _SEGMENT), summaries), carries)
         # The carries join after the window, so that they don't ride through its shuffle.
         within = super().scan(scans).rows
@@ -143,10 +156,6 @@ class HeavyGroups(Groups):
             result = join_groups(result, values, self.keys, "left")
         return result.selectExpr(*map(quoted, (*self.keys, *statistics)))
 
-    @property
-    def _across_segments(self) -> str:
-        return _window(self.keys, [_SEGMENT])
-
 
 def split_groups(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> list[Groups]:
     """The ordinary groups of `rows`, followed by the heavy ones if there are any.
@@ -190,7 +199,7 @@ def per_group(
     compute: Callable[[Groups], DataFrame],
     at_most: int | None = None,
 ) -> DataFrame:
-    """Apply `compute` to each side of `split_groups`. Without keys, the table is one heavy group."""
+    """Apply `compute` to each side of `split_groups`. With no keys, all is one heavy group."""
     if keys:
         sides = split_groups(rows, keys, at_most)
     else:

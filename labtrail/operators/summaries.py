@@ -1,6 +1,6 @@
 """Reduce each group of a log to one row of declared statistics, in a single aggregation."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -64,11 +64,19 @@ def summarise(
         result = compute(Groups(rows, tuple(keys)))
     else:
         result = per_group(rows, keys, compute)
-    outputs = (
-        f"{finite_or(quoted(name), '0')} AS {quoted(name)}" if measure.zero_fill else quoted(name)
-        for name, measure in wanted.items()
+    return _zero_filled(result, {name for name, measure in wanted.items() if measure.zero_fill})
+
+
+def _zero_filled(table: DataFrame, names: Collection[str]) -> DataFrame:
+    def filled(column: str, kind: str) -> str:
+        return finite_or(column, "0") if kind in ("double", "float") else f"coalesce({column}, 0)"
+
+    return table.selectExpr(
+        *(
+            f"{filled(quoted(name), kind)} AS {quoted(name)}" if name in names else quoted(name)
+            for name, kind in table.dtypes
+        )
     )
-    return result.selectExpr(*map(quoted, keys), *outputs)
 
 
 StatisticBuilder = Callable[[str], Statistic]

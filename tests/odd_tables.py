@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 SHARED_ACCOUNT = "shared"
 ODD_STUDENTS = [None, "", " ", "NA", "S1", "s1 ", 'a,"b"', "two\nlines", "\uff5e", "\U0001f600"]
-LAB_TYPES = ["inlab", "inlab", "prelab", "Prelab", "v2.0 `x`", "it's \\ ${a} 5%", "", "\u00e9", None]
+LAB_TYPES = ["inlab", "prelab", "Prelab", "v2.0 `x`", "it's \\ ${a} 5%", "", "\u00e9", None]
 TOPICS = ["a", "b", "A", "a ", "", "\u00e9", "e\u0301", "x" * 3000, 'q,"\r\n"', None]
 GRADES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -0.1, -1.0, 85.0, 10.0, 10.0, 0.0]
 BAD_TIMES = [None, "-", "", "31/04/2024 10:00", "12/03/2024", "1 Mar 2024 1:00 PM", "1/1/24 1:00"]
@@ -77,9 +77,8 @@ def _log(chance: random.Random, students: list[str], rows: int) -> list[tuple]:
         records += [("ungraded", "-", None, math.nan, None, "feedback")] * 4
         records += [("backwards", "2/2/2024 9:00", "1/2/2024 9:00", -0.1, None, None)]
         records += [(None, "1/2/2024 9:00", "1/2/2024 9:30", 5.0, "a", "only unnamed")]
-        records += [
-            ("climber", None, f"{day}/4/2024 9:00", day / 4, "a", "on paper") for day in range(1, 31)
-        ]
+        for day in range(1, 31):
+            records.append(("climber", None, f"{day}/4/2024 9:00", day / 4, "a", "on paper"))
     row_ids = chance.sample(range(-100, 2 * len(records)), len(records))
     return [(row_id, *record) for row_id, record in zip(row_ids, records)]
 

@@ -77,7 +77,8 @@ def test_scans_hold_when_nothing_is_small_enough_to_list_or_broadcast(
 
 def test_lags_reach_across_segments_shorter_than_the_lag(spark, heavy):
     rows = spark.range(9).selectExpr("id", "id * id AS square")
-    lagged = per_group(rows, [], lambda g: g.ordered(["id"]).scan({"b": Previous("square", 5)}).rows)
+    scans = {"b": Previous("square", 5)}
+    lagged = per_group(rows, [], lambda groups: groups.ordered(["id"]).scan(scans).rows)
     assert column(lagged, "b", "id") == [None] * 5 + [0, 1, 4, 9]
 
 
@@ -112,9 +113,10 @@ def test_sampling_finds_a_heavy_group_at_the_default_threshold(spark):
 def test_a_heavy_group_spreads_even_if_all_its_times_are_equal(spark, heavy):
     rows = spark.range(8000).selectExpr("'one' AS key", "0 AS time", "id")
     _, split = split_groups(rows, ["key"])
-    segments = Counter(row._segment for row in split.ordered(["time", "id"]).rows.collect())
-    assert len(segments) == 8
-    assert max(segments.values()) < 1500
+    summed = split.ordered(["time", "id"]).scan({"total": RunningSum("id")}).rows
+    tasks = Counter(row[1] for row in summed.selectExpr("total", "spark_partition_id()").collect())
+    assert len(tasks) == 8
+    assert max(tasks.values()) < 8000 / 3
 
 
 def test_numbering_a_whole_table_gathers_nothing(spark, heavy):

@@ -42,7 +42,7 @@ def test_the_final_probability_averages_blend_and_stack(spark):
 def test_fold_predictions_reduce_to_held_out_values_and_averages(spark):
     predictions = local_table(
         spark,
-        [("s", fold, model, base + fold) for fold in range(3) for model, base in zip("ab", (0, 10))],
+        [("s", fold, model, 10 * i + fold) for fold in range(3) for i, model in enumerate("ab")],
         "student_pid STRING, fold INT, model STRING, probability DOUBLE",
     )
     folds = local_table(spark, [("s", 2)], "student_pid STRING, fold INT")
