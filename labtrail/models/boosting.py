@@ -4,15 +4,15 @@ import math
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from labtrail.evaluation.early_stopping import best_iterations
 from labtrail.evaluation.ranking import ranking_metrics
 from labtrail.models.settings import Booster, Settings
 from labtrail.models.training_set import TrainingSet
-from labtrail.models.trees import first_trees, with_margins
+from labtrail.models.trees import BoostedTrees
 from labtrail.operators.frames import derive, union_all
 from labtrail.sources.layouts import STUDENT
 from labtrail.storage.files import read_json, write_json
@@ -28,33 +28,22 @@ class FoldModel:
 
     booster: Booster
     fold: int
-    model: GBTClassificationModel
+    trees: BoostedTrees
     # Held-out ROC-AUC after 1, 2, 3... trees, as far as the search went. Empty if there was none.
     curve: tuple[float | None, ...] = ()
 
-    @property
-    def trees(self) -> int:
-        """The number of trees kept."""
-        return self.model.getNumTrees
-
-    def predict(self, vectors: DataFrame, column: str) -> DataFrame:
-        """Add the probability of passing to rows from `with_vectors`."""
-        scored = self.model.transform(vectors)
-        probability = vector_to_array("_probabilities")[1]
-        return scored.withColumn(column, probability).drop("_probabilities")
-
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def save(self, folder: str) -> None:
         """Write the model to a new folder."""
-        self.model.save(f"{folder}/trees")
+        self.trees.save(f"{folder}/trees")
         fit = {"booster": asdict(self.booster), "fold": self.fold, "curve": self.curve}
-        write_json(spark, f"{folder}/fit.json", fit)
+        write_json(self.trees.spark, f"{folder}/fit.json", fit)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what `save` wrote."""
         fit = read_json(spark, f"{folder}/fit.json")
-        model = GBTClassificationModel.load(f"{folder}/trees")
-        return cls(Booster(**fit["booster"]), fit["fold"], model, tuple(fit["curve"]))
+        trees = BoostedTrees.load(spark, f"{folder}/trees")
+        return cls(Booster(**fit["booster"]), fit["fold"], trees, tuple(fit["curve"]))
 
 
 def with_vectors(matrix: DataFrame) -> DataFrame:
@@ -85,13 +74,10 @@ def fit_fold(training: TrainingSet, booster: Booster, fold: int, settings: Setti
         # A fold without students has no curve at all.
         best, curve = choice.select("best_iteration", "curve").first() or (1, [None])
         if len(curve) - best >= booster.patience or trees == booster.trees:
-            kept = _probabilities_only(first_trees(training.spark, model, best))
-            return FoldModel(booster, fold, kept, tuple(curve))
+            return FoldModel(booster, fold, model.first(best), tuple(curve))
 
 
-def _fit(
-    training: TrainingSet, booster: Booster, fold: int, seed: int, trees: int
-) -> GBTClassificationModel:
+def _fit(training: TrainingSet, booster: Booster, fold: int, seed: int, trees: int) -> BoostedTrees:
     # With a checkpoint folder set, MLlib cuts the lineage of its residuals every few trees.
     checkpoint_folder(training.spark)
     classifier = GBTClassifier(
@@ -109,23 +95,19 @@ def _fit(
         uniform = f"(shiftrightunsigned(xxhash64({STUDENT}, {seed}L), 12) + 0.5D) / {2**52}"
         rows = derive(rows, {"weight": f"pow(-ln({uniform}), {booster.weight_temperature})"})
         classifier.setWeightCol("weight")
-    return _probabilities_only(classifier.fit(rows))
+    return BoostedTrees.fit(classifier, rows)
 
 
-def _staged_scores(model: GBTClassificationModel, matrix: DataFrame) -> DataFrame:
+def _staged_scores(model: BoostedTrees, matrix: DataFrame) -> DataFrame:
     """Each row's `label`, and its `score` after each `iteration` of the model."""
-    trees = range(model.getNumTrees)
+    trees = range(len(model))
     rows = with_vectors(matrix).select("label", "features")
     stretches = []
     for done in trees[::TREES_PER_PASS]:
         start = "element_at(margins, -1)" if done else "0D"
-        rows = with_margins(rows, model, trees[done : done + TREES_PER_PASS], start)
+        rows = model.with_margins(rows, trees[done : done + TREES_PER_PASS], start)
         if len(trees) > TREES_PER_PASS:
             rows = materialize(rows)
         staged = rows.selectExpr("label", "posexplode(margins) AS (index, score)")
         stretches.append(staged.selectExpr(f"{done} + index + 1 AS iteration", "label", "score"))
     return union_all(stretches)
-
-
-def _probabilities_only(model: GBTClassificationModel) -> GBTClassificationModel:
-    return model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_probabilities")

@@ -40,7 +40,7 @@ class CrossValidation:
             rows = with_vectors(self.training.held_out(fold))
             for model in self.models:
                 if model.fold == fold:
-                    rows = model.predict(rows, model.booster.column)
+                    rows = model.trees.with_probability(rows, model.booster.column)
             return rows.select(STUDENT, "label", "fold", *self.settings.blend_weights)
 
         scores = union_all(map(score_fold, range(self.settings.folds)))
@@ -72,11 +72,11 @@ class CrossValidation:
 
     def validation_curves(self) -> DataFrame:
         """Held-out ROC-AUC by number of trees, for the models that stop early."""
-        points = [
-            (model.booster.name, model.fold, trees, model.booster.trees, area, trees == kept)
-            for model, kept in ((model, model.trees) for model in self.models)
-            for trees, area in enumerate(model.curve, start=1)
-        ]
+        points = []
+        for model in self.models:
+            name, budget, kept = model.booster.name, model.booster.trees, len(model.trees)
+            for trees, area in enumerate(model.curve, start=1):
+                points.append((name, model.fold, trees, budget, area, trees == kept))
         return local_table(
             self.training.spark,
             points,
@@ -90,11 +90,9 @@ class CrossValidation:
         `importance_std` is its spread between fits, and `fits_using` counts those that split on it.
         """
         shares = [
-            (feature, model.booster.blend_weight, float(share))
+            (feature, model.booster.blend_weight, share)
             for model in self.models
-            for feature, share in zip(
-                self.training.features, model.model.featureImportances.toArray()
-            )
+            for feature, share in zip(self.training.features, model.trees.importances())
         ]
         by_feature = aggregate(
             local_table(self.training.spark, shares, "feature STRING, weight DOUBLE, share DOUBLE"),

@@ -144,7 +144,7 @@ def _cross_validate(spark: SparkSession, folder: str, settings: Settings) -> Cro
 def _single_booster(spark: SparkSession, folder: str, name: str) -> DataFrame:
     validation = _cross_validate(spark, folder, QUICK.only(name))
     (booster,) = validation.settings.boosters
-    kept = ", ".join(f"{model.fold}, {model.trees}" for model in validation.models)
+    kept = ", ".join(f"{model.fold}, {len(model.trees)}" for model in validation.models)
     return validation.held_out_scores.selectExpr(
         STUDENT,
         "label",

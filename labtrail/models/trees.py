@@ -1,37 +1,78 @@
-"""Access to the single trees of a boosted model, which early stopping needs.
+"""A fitted MLlib boosted-tree classifier, held by its JVM object.
 
-These go to the JVM objects: PySpark can't build a model from trees, and its wrapper costs a
-hundred gateway calls per tree.
+PySpark's own wrapper can't cut a model down to its first trees, which early stopping needs. It
+also wraps every tree as soon as it is made, which takes minutes for a long model. This is the
+only module that reaches past it.
 """
 
-from pyspark.ml.classification import GBTClassificationModel
+from dataclasses import dataclass
+from typing import Self
+
+from py4j.java_gateway import JavaObject
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from labtrail.functions.literals import double_literal
 
+_MODEL_CLASS = "org.apache.spark.ml.classification.GBTClassificationModel"
+_PROBABILITIES = "_probabilities"
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """A `GBTClassificationModel` that reads a `features` vector."""
+
+    spark: SparkSession
+    model: JavaObject
+
+    def __post_init__(self) -> None:
+        self.model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(_PROBABILITIES)
+
+    def __len__(self) -> int:
+        return self.model.getNumTrees()
+
+    @classmethod
+    def fit(cls, classifier: GBTClassifier, vectors: DataFrame) -> Self:
+        """Run MLlib's distributed training."""
+        return cls(vectors.sparkSession, classifier._fit_java(vectors))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read a model in MLlib's format."""
+        return cls(spark, getattr(spark.sparkContext._jvm, _MODEL_CLASS).load(folder))
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, in MLlib's format."""
+        self.model.save(folder)
+
+    def first(self, count: int) -> Self:
+        """A model of only the first `count` trees."""
+        shortened = getattr(self.spark.sparkContext._jvm, _MODEL_CLASS)(
+            self.model.uid(),
+            self.model.trees()[:count],
+            self.model.treeWeights()[:count],
+            self.model.numFeatures(),
+        )
+        return type(self)(self.spark, shortened)
+
+    def importances(self) -> list[float]:
+        """Each feature's share of the impurity gain of all splits."""
+        return list(self.model.featureImportances().toArray())
+
+    def with_probability(self, vectors: DataFrame, column: str) -> DataFrame:
+        """Add the probability of label 1."""
+        scored = DataFrame(self.model.transform(vectors._jdf), vectors.sparkSession)
+        return scored.withColumn(column, vector_to_array(_PROBABILITIES)[1]).drop(_PROBABILITIES)
 
-def with_margins(
-    vectors: DataFrame, model: GBTClassificationModel, trees: range, start: str
-) -> DataFrame:
-    """Set `margins`: the model's raw score after each of `trees`, counting on from SQL `start`."""
-    fitted, weights = model._java_obj.trees(), model._java_obj.treeWeights()
-    plan = vectors._jdf
-    for index in trees:
-        plan = fitted[index].setPredictionCol(f"_tree_{index}").transform(plan)
-    steps = ", ".join(f"{double_literal(weights[index])} * _tree_{index}" for index in trees)
-    add_step = "(sums, step) -> array_append(sums, element_at(sums, -1) + step)"
-    margins = f"slice(aggregate(array({steps}), array({start}), {add_step}), 2, {len(trees)})"
-    kept = [column for column in vectors.columns if column != "margins"]
-    return DataFrame(plan, vectors.sparkSession).selectExpr(*kept, f"{margins} AS margins")
-
-
-def first_trees(
-    spark: SparkSession, model: GBTClassificationModel, count: int
-) -> GBTClassificationModel:
-    """A model of only the first `count` trees."""
-    if count == model.getNumTrees:
-        return model
-    fitted = model._java_obj
-    construct = getattr(spark.sparkContext._jvm, fitted.getClass().getName())
-    trees, weights = fitted.trees()[:count], fitted.treeWeights()[:count]
-    return GBTClassificationModel(construct(model.uid, trees, weights, model.numFeatures))
+    def with_margins(self, vectors: DataFrame, trees: range, start: str) -> DataFrame:
+        """Set `margins`: the raw score after each of `trees`, counting on from SQL `start`."""
+        fitted, weights = self.model.trees(), self.model.treeWeights()
+        plan = vectors._jdf
+        for index in trees:
+            plan = fitted[index].setPredictionCol(f"_tree_{index}").transform(plan)
+        steps = ", ".join(f"{double_literal(weights[index])} * _tree_{index}" for index in trees)
+        add_step = "(sums, step) -> array_append(sums, element_at(sums, -1) + step)"
+        margins = f"slice(aggregate(array({steps}), array({start}), {add_step}), 2, {len(trees)})"
+        kept = [column for column in vectors.columns if column != "margins"]
+        return DataFrame(plan, vectors.sparkSession).selectExpr(*kept, f"{margins} AS margins")
