@@ -46,11 +46,11 @@ def union_tagged(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items())
 
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on keys the way `groupBy` compares them, with null equal to null."""
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join on keys the way `groupBy` compares them, with null equal to null."""
     renamed = {key: f"_key_{index}" for index, key in enumerate(keys)}
     condition = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), "left")
     return joined.drop(*renamed.values())
 
 

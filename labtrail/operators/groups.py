@@ -79,8 +79,8 @@ class Groups:
         return self.derive({name: scan.within(self.window) for name, scan in scans.items()})
 
     def attach(self, table: DataFrame) -> Self:
-        """Add the columns of a table that has at most one row per key."""
-        return replace(self, rows=join_groups(self.rows, table, self.keys, "left"))
+        """Left-join a table that has at most one row per key. A null key matches nothing."""
+        return replace(self, rows=self.rows.join(table, list(self.keys), "left"))
 
     def aggregate(self, statistics: Mapping[str, Statistic]) -> DataFrame:
         """One row per group: the keys, then the statistics."""
@@ -112,7 +112,7 @@ class HeavyGroups(Groups):
         to_piece_end = "(_last_id - _id)"
         to_segment_end = f"{to_piece_end} % ceil(_size / {_SEGMENTS_PER_RANGE})"
         rows = derive(
-            join_groups(stored, lookup_table(pieces).rows, piece, "left"),
+            join_groups(stored, lookup_table(pieces).rows, piece),
             {
                 POSITION: f"_end - {to_piece_end}",
                 SEGMENT_END: f"_end - {to_piece_end} + {to_segment_end}",
@@ -140,7 +140,7 @@ class HeavyGroups(Groups):
     def attach(self, table: DataFrame) -> Self:
         """As for `Groups`, but the table's rows travel to the heavy rows, which stay in place."""
         own_keys = aggregate(self.rows, self.keys, {})
-        matches = lookup_table(join_groups(table, own_keys, self.keys, "left_semi"))
+        matches = lookup_table(table.join(own_keys, list(self.keys), "left_semi"))
         return super().attach(matches.rows)
 
     def aggregate(self, statistics: Mapping[str, Statistic]) -> DataFrame:
@@ -153,7 +153,7 @@ class HeavyGroups(Groups):
         ]
         result = aggregate(self.rows, self.keys, mergeable)
         for values in concurrently(self.rows.sparkSession, plans):
-            result = join_groups(result, values, self.keys, "left")
+            result = join_groups(result, values, self.keys)
         return result.selectExpr(*map(quoted, (*self.keys, *statistics)))
 
 
@@ -219,11 +219,17 @@ def lookup(rows: DataFrame, table: DataFrame | LookupTable, keys: Sequence[str])
     """Left-join a table of any size with one row per key, however skewed the keys of `rows`."""
     if isinstance(table, LookupTable):
         if table.is_broadcast:
-            return join_groups(rows, table.rows, keys, "left")
+            return rows.join(table.rows, list(keys), "left")
         table = table.rows
     return per_group(rows, keys, lambda side: side.attach(table).rows)
 
 
+def rows_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in a table of distinct `keys`, however skewed the rows."""
+    marked = lookup(rows, derive(keys, {"_is_wanted": "true"}), keys.columns)
+    return marked.where("_is_wanted").drop("_is_wanted")
+
+
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     ordering = ", ".join(f"{quoted(column)} NULLS LAST" for column in order)
     return f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {ordering}"

@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from labtrail.functions.literals import quoted
-from labtrail.operators.frames import aggregate, derive, union_all
+from labtrail.operators.frames import aggregate, derive, join_groups, union_all
 from labtrail.operators.groups import (
     WHOLE_TABLE,
     Groups,
@@ -21,7 +21,7 @@ from labtrail.operators.groups import (
     split_groups,
 )
 from labtrail.operators.scans import RunningSum
-from labtrail.storage.scratch import materialize
+from labtrail.storage.scratch import lookup_table, materialize
 
 VALUE = "_value"
 COUNT = "_count"
@@ -72,8 +72,9 @@ def _middle_by_rank(counts: Groups, name: str) -> DataFrame:
     ranked = counts.ordered([VALUE]).scan({"_rank": RunningSum(COUNT)})
     lower = f"double(min(IF(2 * _rank >= _total, {VALUE}, NULL)))"
     upper = f"double(min(IF(2 * _rank > _total, {VALUE}, NULL)))"
-    totals = counts.aggregate({"_total": f"sum({COUNT})"})
-    return ranked.attach(totals).aggregate({name: f"{lower} / 2 + {upper} / 2"})
+    totals = lookup_table(counts.aggregate({"_total": f"sum({COUNT})"}))
+    rows = join_groups(ranked.rows, totals.rows, counts.keys)
+    return aggregate(rows, counts.keys, {name: f"{lower} / 2 + {upper} / 2"})
 
 
 @dataclass(frozen=True)

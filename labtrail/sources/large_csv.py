@@ -1,0 +1,88 @@
+"""Reading huge CSV files in parallel although their fields may hold line breaks.
+
+Spark gives such a file to one task, since a task that starts midway can't tell whether it is
+inside quotes. Counting settles that: a line is inside quotes if an odd number precede it. That
+costs a shuffle, so ordinary files are better left to Spark's CSV reader.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from labtrail.operators.frames import aggregate, derive
+from labtrail.operators.scans import RunningSum
+from labtrail.storage.files import total_bytes
+from labtrail.storage.scratch import lookup_table, materialize
+
+UNSPLIT_BYTES_SETTING = "spark.labtrail.csv.largestUnsplitBytes"
+DEFAULT_UNSPLIT_BYTES = 512 * 2**20
+
+_BLOCK = ["file_path", "file_block_start"]
+
+
+def without_quoted_fields(record: str) -> str:
+    """SQL for a record's text with every quoted field emptied."""
+    return rf"""regexp_replace({record}, r'(?<![^,])(?:"[^"]*+")++', '')"""
+
+
+def has_huge_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file at `path` is too large to leave to one task."""
+    limit = int(spark.conf.get(UNSPLIT_BYTES_SETTING, str(DEFAULT_UNSPLIT_BYTES)))
+    if total_bytes(spark, path) <= limit:
+        return False
+    sizes = spark.read.format("binaryFile").load(path).select("length")
+    return not sizes.where(f"length > {limit}").isEmpty()
+
+
+def read_in_blocks(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Every record but the empty ones: its text as `record`, and `field_0` up to `width` fields.
+
+    `file_block_start` and `file_ordinal` order the records of a `file_path`. A quote in the middle
+    of an unquoted field would upset the count, so one that stays unmatched stops the job.
+    """
+    place = "struct(file_block_start, file_ordinal)"
+    lines = _lines_with_quote_counts(spark, path)
+    is_whole = "unmatched = 0 AND unmatched_so_far % 2 = 0"
+    whole = lines.where(is_whole).selectExpr("file_path", f"{place} AS place", "line AS record")
+    # The lines from one unmatched quote to the next are one record.
+    spanning = aggregate(
+        derive(lines.where(f"NOT ({is_whole})"), {"span": "(unmatched_so_far + 1) DIV 2"}),
+        ["file_path", "span"],
+        {
+            "place": f"min({place})",
+            "text": f"array_join(sort_array(collect_list(struct({place}, line))).line, chr(10))",
+        },
+    ).selectExpr(
+        "file_path",
+        "place",
+        f"IF(contains({without_quoted_fields('text')}, '\"'),"
+        " raise_error(concat('Stray quote in ', file_path)), text) AS record",
+    )
+    schema = ", ".join(f"field_{index} STRING" for index in range(width))
+    fields = f"""from_csv(record, '{schema}', map('escape', '"', 'nullValue', '\\0'))"""
+    return (
+        derive(whole.union(spanning), {"record": "trim(TRAILING chr(13) FROM record)"})
+        .where("record <> ''")
+        .selectExpr("*", f"{fields} AS fields")
+        .selectExpr("file_path", "place.*", "record", "fields.*")
+    )
+
+
+def _lines_with_quote_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Each line, whether it has an `unmatched` quote, and how many lines of its file so far do."""
+    quotes = "octet_length(value) - octet_length(replace(value, '\"'))"
+    # Where Spark cuts blocks depends on the executors alive, so the lines are read only once.
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            "monotonically_increasing_id() AS file_ordinal",
+            "value AS line",
+            f"({quotes}) % 2 AS unmatched",
+        )
+    )
+    through_block = RunningSum("n").within("PARTITION BY file_path ORDER BY file_block_start")
+    blocks = aggregate(lines, _BLOCK, {"n": "sum(unmatched)"}).selectExpr(
+        *_BLOCK, f"{through_block} - n AS before_block"
+    )
+    in_block = f"PARTITION BY {', '.join(_BLOCK)} ORDER BY file_ordinal"
+    so_far = f"before_block + {RunningSum('unmatched').within(in_block)}"
+    return derive(lines.join(lookup_table(blocks).rows, _BLOCK), {"unmatched_so_far": so_far})

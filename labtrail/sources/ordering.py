@@ -16,23 +16,24 @@ def with_positions(log: DataFrame) -> DataFrame:
     Rows without a student come last and have no `student_position`. The running count that joins
     the students up goes over one row per student, not over the log.
     """
-
-    def rows_before(students: Groups) -> DataFrame:
-        counted = students.ordered([STUDENT]).scan({"through": RunningSum("submissions")})
-        return counted.rows.selectExpr(STUDENT, "through - submissions AS rows_before")
+    sizes = aggregate(log.where(f"{STUDENT} IS NOT NULL"), [STUDENT], {"submissions": "count(*)"})
+    students = materialize(per_group(sizes, [], _with_rows_through))
+    named_rows = students.selectExpr("coalesce(max(rows_through), 0)").first()[0]
+    positions = {
+        "log_position": f"coalesce(rows_through - submissions, {named_rows}) + {POSITION}",
+        "student_position": f"IF({STUDENT} IS NULL, NULL, {POSITION})",
+    }
 
     def number(groups: Groups) -> DataFrame:
-        positions = {
-            "log_position": f"rows_before + {POSITION}",
-            "student_position": f"IF({STUDENT} IS NULL, NULL, {POSITION})",
-        }
-        return groups.ordered(SUBMISSION_ORDER).attach(offsets).derive(positions).rows
+        return groups.ordered(SUBMISSION_ORDER).attach(students).derive(positions).rows
 
-    sizes = aggregate(log, [STUDENT], {"submissions": "count(*)"})
-    offsets = materialize(per_group(sizes, [], rows_before))
-    return per_group(log, [STUDENT], number).drop("rows_before")
+    return per_group(log, [STUDENT], number).select(*log.columns, *positions)
 
 
 def store_ordered_log(log: DataFrame, location: str) -> DataFrame:
     """Replace the table at a location with the log, sorted within and across its files."""
     return replace_table(with_positions(log).orderBy("log_position"), location)
+
+
+def _with_rows_through(students: Groups) -> DataFrame:
+    return students.ordered([STUDENT]).scan({"rows_through": RunningSum("submissions")}).rows

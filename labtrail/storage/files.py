@@ -19,6 +19,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or below the paths that match a glob pattern."""
+    file_system, path = hadoop_path(spark, pattern)
+    matches = file_system.globStatus(path) or ()
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a new file. It is an error if one exists."""
     file_system, path = hadoop_path(spark, location)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labtrail.storage.files import hadoop_path
+from labtrail.storage.files import total_bytes
 from labtrail.storage.versions import (
     CHANGES,
     SNAPSHOT,
@@ -113,9 +113,8 @@ class KeyedTable:
             .where("_age = 1 AND NOT _removed")
             .drop("_age", "_version", "_removed")
         )
-        return changed.unionByName(stored.join(changes, list(self.keys), "left_anti")).select(
-            stored.columns
-        )
+        untouched = stored.join(changes, list(self.keys), "left_anti")
+        return changed.unionByName(untouched).select(stored.columns)
 
     def _compaction_is_due(self, snapshot: list[Version], pending: list[Version]) -> bool:
         if (len(pending) + 1) % self.compact_every:
@@ -123,8 +122,7 @@ class KeyedTable:
         return self._size(pending) >= self._size(snapshot)
 
     def _size(self, versions: list[Version]) -> int:
-        paths = (hadoop_path(self.spark, version.folder) for version in versions)
-        return sum(system.getContentSummary(path).getLength() for system, path in paths)
+        return sum(total_bytes(self.spark, version.folder) for version in versions)
 
 
 def _since_snapshot(versions: list[Version]) -> tuple[list[Version], list[Version]]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from labtrail.features.students import student_features
+from labtrail.operators.groups import rows_of
 from labtrail.sources.layouts import STUDENT, typed_log
 from labtrail.sources.updates import StoredLog
 from labtrail.storage.incremental import KeyedTable
@@ -40,11 +41,8 @@ class FeatureUpserts(StreamJob):
         affected = materialize(
             batch.select(STUDENT).union(replaced.select(STUDENT)).dropna().distinct()
         )
-        rows = materialize(
-            typed_log(self._log.read().join(affected, STUDENT, "left_semi")).select(
-                "row_id", STUDENT, "started_at", "completed_at", "grade"
-            )
-        )
+        own_rows = typed_log(rows_of(self._log.read(), affected))
+        rows = materialize(own_rows.drop("topic", "lab_type"))
         left_without_rows = affected.join(rows.select(STUDENT).distinct(), STUDENT, "left_anti")
         self._students.upsert(student_features(rows, _FEATURES), version, left_without_rows)
 

@@ -19,7 +19,7 @@ class UpdateHistory(StreamJob):
         if low is None:
             return
         seen = self._table.read().where(f"update_id >= {low} AND update_id <= {high}")
-        fresh = batch.distinct().join(seen, "update_id", "left_anti")
+        fresh = batch.dropDuplicates(["update_id"]).join(seen, "update_id", "left_anti")
         self._table.append(typed_log(fresh, keep=["update_id", "changed_at", "row_id"]), version)
 
     def result(self) -> DataFrame:

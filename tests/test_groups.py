@@ -129,7 +129,7 @@ def test_numbering_a_whole_table_gathers_nothing(spark, heavy):
 def test_lookup_keeps_every_row(spark, rows, either_way):
     table = local_table(spark, [("huge", 1), (None, 2), ("light", 3)], "key STRING, code INT")
     codes = Counter(row.code for row in lookup(rows, table, ["key"]).collect())
-    assert codes == {1: 300, 2: 40, 3: 9, None: 14}
+    assert codes == {1: 300, 3: 9, None: 54}
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 101, 200])
