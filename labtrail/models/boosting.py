@@ -99,7 +99,7 @@ def _fit(training: TrainingSet, booster: Booster, fold: int, seed: int, trees: i
 
 
 def _staged_scores(model: BoostedTrees, matrix: DataFrame) -> DataFrame:
-    """Each row's `label`, and its `score` after each `iteration` of the model."""
+    """Each row's `label`, and its probability as `score` after each `iteration` of the model."""
     trees = range(len(model))
     rows = with_vectors(matrix).select("label", "features")
     stretches = []
@@ -108,6 +108,7 @@ def _staged_scores(model: BoostedTrees, matrix: DataFrame) -> DataFrame:
         rows = model.with_margins(rows, trees[done : done + TREES_PER_PASS], start)
         if len(trees) > TREES_PER_PASS:
             rows = materialize(rows)
-        staged = rows.selectExpr("label", "posexplode(margins) AS (index, score)")
-        stretches.append(staged.selectExpr(f"{done} + index + 1 AS iteration", "label", "score"))
-    return union_all(stretches)
+        staged = rows.selectExpr("label", "posexplode(margins) AS (index, margin)")
+        stretches.append(staged.selectExpr(f"{done} + index + 1 AS iteration", "label", "margin"))
+    # MLlib's own formula. Margins that differ only in their last bit may tie as probabilities.
+    return derive(union_all(stretches), {"score": "1 - 1 / (1 + exp(2 * margin))"})

@@ -27,6 +27,7 @@ class Booster:
         return f"p_{self.name}"
 
 
+# The three classifiers at their full budgets, with the weights of the blend.
 LARGE_LEAVES = Booster(
     "large_leaves",
     trees=4000,

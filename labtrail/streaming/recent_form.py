@@ -29,7 +29,7 @@ class RecentForm(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         affected = batch.select(STUDENT).distinct()
         stored = self._students.read(before=version, matching=affected)
-        candidates = _ends(batch).unionByName(stored.selectExpr(STUDENT, "explode(ends) AS entry"))
+        candidates = end_entries(batch).union(stored.selectExpr(STUDENT, "explode(ends) AS entry"))
         merged = aggregate(candidates, [STUDENT], {"ends": "sort_array(collect_set(entry))"})
         self._students.upsert(_with_form(merged), version)
 
@@ -45,7 +45,7 @@ class RecentForm(StreamJob):
         return self._keyed_table("students", schema, STUDENT)
 
 
-def _ends(entries: DataFrame) -> DataFrame:
+def end_entries(entries: DataFrame) -> DataFrame:
     """The entries that can matter. Spark applies each limit before the shuffle as well."""
 
     def leading(rows: DataFrame, direction: str, count: int) -> DataFrame:

@@ -19,6 +19,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
+            # A small young generation keeps the many tiny jobs from paging in the whole heap.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
             # A zone with daylight saving, so that any dependence on it shows.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -33,8 +35,9 @@ def small_folder() -> str:
 
 
 @pytest.fixture(scope="session")
-def medium_folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def cohort_folder(tmp_path_factory) -> str:
+    """Odd tables with enough students to learn from."""
+    return odd_tables.write_folder(tmp_path_factory.mktemp("cohort"), rows=10_000)
 
 
 @pytest.fixture(scope="session")

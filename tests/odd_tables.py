@@ -40,13 +40,13 @@ def write_folder(folder: Path, rows: int) -> str:
     write(
         "results_train",
         {"student_pid": _TEXT, "passed": pa.int32()},
-        [(key, chance.choice([1, 1, 1, 0, 0, None])) for key in _most_and_more(chance, everyone)],
+        [(key, _outcome(chance, key)) for key in _most_and_more(chance, everyone)],
     )
     listed = _most_and_more(chance, everyone) + [SHARED_ACCOUNT] * (rows // 20)
     write(
         "roster",
         {"roster_pos": pa.int64(), "student_id": _TEXT, "pass_placeholder": pa.float64()},
-        [(p, key, 0.5) for p, key in zip(chance.sample(range(-50, 900), len(listed)), listed)],
+        [(p, key, 0.5) for p, key in zip(chance.sample(range(-50, rows), len(listed)), listed)],
     )
     write(
         "events",
@@ -88,16 +88,27 @@ def _submission(chance: random.Random, students: list[str]) -> tuple:
     pool = [SHARED_ACCOUNT] if draw < 0.35 else ODD_STUDENTS if draw < 0.45 else students
     start = datetime(2024, 1, 15) + timedelta(hours=chance.randrange(0, 3100, 7))
     end = start + timedelta(seconds=chance.choice([0, -600, chance.randrange(20_000)]))
+    student = chance.choice(pool)
+    grade = int(600 * _ability(student) + chance.randrange(400)) / 100
     return (
-        chance.choice(pool),
+        student,
         _time_text(chance, start),
         _time_text(chance, end),
-        chance.choice(GRADES) if chance.random() < 0.25 else chance.randrange(1001) / 100,
+        chance.choice(GRADES) if chance.random() < 0.25 else grade,
         chance.choice(TOPICS),
         chance.choice(LAB_TYPES),
     )
 
 
+def _ability(student: str | None) -> float:
+    """A hidden trait between 0 and 1 that lifts both grades and the chance of passing."""
+    return random.Random(str(student)).random()
+
+
+def _outcome(chance: random.Random, student: str) -> int | None:
+    return None if chance.random() < 0.03 else int(chance.gauss(_ability(student), 0.2) > 0.3)
+
+
 def _time_text(chance: random.Random, time: datetime) -> str | None:
     if chance.random() < 0.2:
         return chance.choice(BAD_TIMES + ODD_TIMES)

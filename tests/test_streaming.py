@@ -1,5 +1,6 @@
 """Each streaming job ends at the batch answer, through a crash and a restart."""
 
+import re
 from datetime import datetime
 
 from labtrail.features.duckdb_sql import enriched, features
@@ -10,9 +11,9 @@ from labtrail.sources.folder import DataFolder
 from labtrail.sources.updates import SUBMISSION_SCHEMA, UPDATE_SCHEMA
 from labtrail.streaming.feature_upserts import FeatureUpserts
 from labtrail.streaming.ingest import UpdateHistory
-from labtrail.streaming.recent_form import RecentForm
+from labtrail.streaming.recent_form import RecentForm, end_entries
 from labtrail.streaming.totals import DailyActivity, GradeStats
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 from tests.unreliable_feed import feed_with_a_crash
 
 
@@ -40,6 +41,11 @@ def test_recent_form(spark, odd_folder, tmp_path):
     assert_same_rows(found, run_sql(odd_folder, sql))
 
 
+def test_recent_form_trims_a_student_before_the_shuffle(spark, odd_folder):
+    entries = RecentForm(spark, "unused").prepare(DataFolder(spark, odd_folder).raw_log())
+    assert len(re.findall("WindowGroupLimit.*Partial", physical_plan(end_entries(entries)))) == 3
+
+
 def test_daily_activity(spark, odd_folder, tmp_path):
     job, log = DailyActivity(spark, str(tmp_path / "job")), DataFolder(spark, odd_folder).raw_log()
     found = feed_with_a_crash(job, log, submission_feed, tmp_path)
