@@ -1,16 +1,27 @@
 """Sixteen optional features, made from a finished feature table without going back to the log."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from labtrail.functions.numbers import finite_or
 from labtrail.operators.frames import derive
 
-# Each product, and the feature that it multiplies the mean grade by.
+
+@dataclass(frozen=True)
+class Extra:
+    """A formula over finished features, which it names as `{0}`, `{1}`..."""
+
+    formula: str
+    inputs: tuple[str, ...]
+
+
 INTERACTIONS = {
-    "grade_eff_inter": "efficiency_score",
-    "grade_trend_inter": "grade_trend",
-    "volume_quality": "topic_count",
-    "consistent_high_performer": "grade_consistency",
+    "grade_eff_inter": Extra("{0} * {1}", ("grade_mean", "efficiency_score")),
+    "grade_trend_inter": Extra("{0} * {1}", ("grade_mean", "grade_trend")),
+    "volume_quality": Extra("{0} * {1}", ("grade_mean", "topic_count")),
+    "consistent_high_performer": Extra("{0} * {1}", ("grade_mean", "grade_consistency")),
 }
 # The features that get a square and a square root.
 POWERED = (
@@ -21,30 +32,20 @@ POWERED = (
     "topic_count",
     "grade_momentum",
 )
+POWERS = {
+    f"{feature}_{ending}": Extra(formula, (feature,))
+    for feature in POWERED
+    for ending, formula in (("sq", "pow({0}, 2)"), ("sqrt", "sqrt(abs({0}))"))
+}
+EXTRAS = INTERACTIONS | POWERS
 
 
-def with_interactions(table: DataFrame) -> DataFrame:
-    """Add the `INTERACTIONS` whose factors the table has."""
+def with_extras(table: DataFrame, extras: Mapping[str, Extra] = EXTRAS) -> DataFrame:
+    """Add `extras` to a feature table, skipping those whose inputs it lacks."""
     present = set(table.columns)
-    products = {
-        name: finite_or(f"grade_mean * {factor}", "0")
-        for name, factor in INTERACTIONS.items()
-        if {"grade_mean", factor} <= present
+    formulas = {
+        name: finite_or(extra.formula.format(*extra.inputs), "0")
+        for name, extra in extras.items()
+        if present.issuperset(extra.inputs)
     }
-    return derive(table, products)
-
-
-def with_powers(table: DataFrame) -> DataFrame:
-    """Add `_sq` and `_sqrt`, the root of the absolute value, for the `POWERED` features present."""
-    powers = {
-        f"{feature}_{ending}": finite_or(formula.format(feature), "0")
-        for feature in POWERED
-        if feature in table.columns
-        for ending, formula in (("sq", "pow({}, 2)"), ("sqrt", "sqrt(abs({}))"))
-    }
-    return derive(table, powers)
-
-
-def with_extras(table: DataFrame) -> DataFrame:
-    """Add both kinds of optional feature."""
-    return with_powers(with_interactions(table))
+    return derive(table, formulas)

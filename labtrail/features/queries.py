@@ -1,6 +1,6 @@
 """Feature tables for a data folder. Unless a query says otherwise, it reads the training log."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -175,13 +175,12 @@ def lab_type_pivot(spark: SparkSession, folder: str) -> DataFrame:
 
 def interaction_features(spark: SparkSession, folder: str) -> DataFrame:
     """For both cohorts, mean grade times efficiency, trend, volume and consistency."""
-    factors = ["grade_mean", *extras.INTERACTIONS.values()]
-    return _derived_for_cohorts(spark, folder, factors, extras.with_interactions)
+    return _per_cohort(spark, folder, extras.INTERACTIONS)
 
 
 def power_features(spark: SparkSession, folder: str) -> DataFrame:
     """For both cohorts, the squares and square roots of six key features."""
-    return _derived_for_cohorts(spark, folder, extras.POWERED, extras.with_powers)
+    return _per_cohort(spark, folder, extras.POWERS)
 
 
 def weekly_feature_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,15 +235,12 @@ def _per_submission(
     return per_group(log.where(f"{STUDENT} IS NOT NULL"), [STUDENT], compute)
 
 
-def _per_student(spark: SparkSession, folder: str, features: Iterable[str]) -> DataFrame:
-    return student_features(DataFolder(spark, folder).log(), features, AS_OF)
-
-
-def _derived_for_cohorts(
-    spark: SparkSession, folder: str, inputs: Sequence[str], step: Callable[[DataFrame], DataFrame]
+def _per_student(
+    spark: SparkSession, folder: str, features: Iterable[str], cohort: str = "train"
 ) -> DataFrame:
-    def build(cohort: str) -> DataFrame:
-        return student_features(DataFolder(spark, folder).log(cohort), inputs)
+    return student_features(DataFolder(spark, folder).log(cohort), features, AS_OF)
+
 
-    tables = concurrently(spark, [partial(build, cohort) for cohort in COHORTS])
-    return step(union_tagged("cohort", dict(zip(COHORTS, tables)))).drop(*inputs)
+def _per_cohort(spark: SparkSession, folder: str, features: Collection[str]) -> DataFrame:
+    builds = [partial(_per_student, spark, folder, features, cohort) for cohort in COHORTS]
+    return union_tagged("cohort", dict(zip(COHORTS, concurrently(spark, builds))))

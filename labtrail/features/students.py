@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from labtrail.features.baselines import Baselines
 from labtrail.features.catalog import DESCRIPTORS, MODEL_FEATURES
+from labtrail.features.extras import EXTRAS, with_extras
 from labtrail.features.lab_types import (
     column_name,
     feature_name,
@@ -20,9 +21,9 @@ from labtrail.operators.summaries import Measure, summarise
 from labtrail.sources.layouts import STUDENT, SUBMISSION_ORDER
 
 
-def model_features(log: DataFrame) -> list[str]:
-    """The features that a model trained on this log reads: 68, and up to two per lab type."""
-    return [*MODEL_FEATURES, *lab_type_features(log)]
+def model_features(log: DataFrame, extras: bool = False) -> list[str]:
+    """What a model trained on this log reads: 68 features, up to two per lab type, and `extras`."""
+    return [*MODEL_FEATURES, *lab_type_features(log), *(EXTRAS if extras else ())]
 
 
 def student_features(
@@ -39,13 +40,16 @@ def student_features(
 
     Recency is measured up to `as_of`, by default now. `baselines` default to the log's own.
     """
-    features = model_features(log) if features is None else features
+    features = model_features(log) if features is None else list(features)
     as_of = as_of or datetime.now()
-    wanted = {column_name(feature): _measure(feature) for feature in features}
+    extras = {name: EXTRAS[name] for name in features if name in EXTRAS}
+    needed = [*features, *(name for extra in extras.values() for name in extra.inputs)]
+    wanted = {column_name(name): _measure(name) for name in needed if name not in extras}
     inputs = {column for measure in wanted.values() for column in measure.inputs}
     baselines = baselines or Baselines.of(log, as_of, inputs)
     rows = derive(with_calendar(baselines.apply(log)), {"as_of": time_literal(as_of)})
-    return summarise(rows, [STUDENT], wanted, SUBMISSION_ORDER)
+    table = with_extras(summarise(rows, [STUDENT], wanted, SUBMISSION_ORDER), extras)
+    return table.selectExpr(STUDENT, *(quoted(column_name(name)) for name in features))
 
 
 def features_of(table: DataFrame) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from labtrail.concurrency import concurrently
 from labtrail.evaluation.ranking import average_precision_by_fold, ranking_metrics
 from labtrail.features.baselines import Baselines
-from labtrail.features.students import student_features
+from labtrail.features.students import model_features, student_features
 from labtrail.functions.literals import text_literal
 from labtrail.models.blending import with_blend
 from labtrail.models.boosting import FoldModel, fit_fold, with_vectors
@@ -120,7 +120,7 @@ def build_training_set(
 ) -> TrainingSet:
     """The features, labels and folds of a typed log's students."""
     parts = (
-        lambda: student_features(log, as_of=as_of, baselines=baselines),
+        lambda: student_features(log, model_features(log, settings.extras), as_of, baselines),
         lambda: assign_folds(log, results, settings.folds, settings.seed),
     )
     return TrainingSet.of(*concurrently(log.sparkSession, parts))

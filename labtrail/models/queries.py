@@ -5,8 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labtrail.concurrency import concurrently
-from labtrail.features.extras import with_extras
+from labtrail.features.extras import EXTRAS
 from labtrail.features.queries import AS_OF
 from labtrail.features.students import (
     as_cells,
@@ -99,14 +98,9 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def extra_feature_trial(spark: SparkSession, folder: str) -> DataFrame:
     """The blend's average precision per fold, without and with the sixteen optional features."""
     data = DataFolder(spark, folder)
-    parts = (
-        lambda: student_features(data.log(), as_of=AS_OF),
-        lambda: stratified_folds(spark, folder),
-    )
-    table, folds = concurrently(spark, parts)
-    extended = TrainingSet.of(with_extras(table), folds)
+    extended = build_training_set(data.log(), data.results(), replace(QUICK, extras=True), AS_OF)
     # The optional features come last, so the base matrix is a slice of the same stored rows.
-    features = features_of(table)
+    features = extended.features[: -len(EXTRAS)]
     narrowed = {"feature_values": f"slice(feature_values, 1, {len(features)})"}
     base = replace(extended, rows=derive(extended.rows, narrowed), features=features)
 

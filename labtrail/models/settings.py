@@ -57,6 +57,8 @@ class Settings:
     """Everything that decides how the ensemble is trained."""
 
     boosters: tuple[Booster, ...] = (LARGE_LEAVES, SUBSAMPLED, REWEIGHTED)
+    # Whether the models also read the sixteen interaction and power features.
+    extras: bool = False
     folds: int = 7
     # Shuffles the folds. The models of a fold are seeded with this plus the fold's number.
     seed: int = 42

@@ -132,6 +132,7 @@ def _since_snapshot(versions: list[Version]) -> tuple[list[Version], list[Versio
 
 
 def _scan(spark: SparkSession, schema: str, versions: list[Version]) -> DataFrame:
-    rows = spark.read.schema(schema).parquet(*(version.folder for version in versions))
-    # Marked as empty, a part with no versions drops out of the plan along with its joins.
-    return rows if versions else rows.limit(0)
+    if not versions:
+        # The limit tells the optimiser that this part is empty, so its joins drop out of the plan.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*(version.folder for version in versions))

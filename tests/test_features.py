@@ -156,6 +156,12 @@ def test_extras_skip_absent_inputs(spark):
     assert with_extras(spark.range(1)).columns == ["id"]
 
 
+def test_an_extra_can_be_asked_for_without_its_inputs(log):
+    table = student_features(log, ["volume_quality", "grade_count"])
+    assert table.columns == ["student_pid", "volume_quality", "grade_count"]
+    assert column(table, "volume_quality", "student_pid") == close_to([33, 17, 10, 21])
+
+
 def test_a_snapshot_equals_the_features_of_the_log_so_far(log):
     snapshots = feature_snapshots(log, [date(2024, 4, 7), date(2024, 3, 1), date(2024, 4, 3)])
     earlier = log.where("completed_at < TIMESTAMP_NTZ '2024-04-07'")

@@ -13,6 +13,8 @@ from labtrail.models.settings import QUICK
 from labtrail.plans import queries as plans
 from tests.support import pairwise_auc, run_sql
 
+pytestmark = pytest.mark.slow
+
 BETTER_THAN_CHANCE = 0.6
 
 
