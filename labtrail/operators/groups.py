@@ -157,14 +157,17 @@ class HeavyGroups(Groups):
         return result.selectExpr(*map(quoted, (*self.keys, *statistics)))
 
 
-def split_groups(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> list[Groups]:
+def split_groups(
+    rows: DataFrame, keys: Sequence[str], at_most: int | None = None, heavy_rows: int | None = None
+) -> list[Groups]:
     """The ordinary groups of `rows`, followed by the heavy ones if there are any.
 
     `rows` is read more than once, so materialize it first if it is costly to compute. Where groups
     are known to have `at_most` a harmless number of rows, the search for heavy ones is skipped.
+    `heavy_rows` takes the place of the session's threshold, for rows that are unusually wide.
     """
     keys = tuple(keys)
-    threshold = heavy_threshold(rows.sparkSession)
+    threshold = heavy_rows or heavy_threshold(rows.sparkSession)
     if at_most is not None and at_most <= threshold:
         return [Groups(rows, keys)]
     # Groups go by a hash of their keys. A collision only sends an ordinary group the heavy way.
@@ -194,11 +197,14 @@ def heavy_threshold(spark: SparkSession) -> int:
 
 
 def per_group(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[Groups], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[Groups], DataFrame],
+    heavy_rows: int | None = None,
 ) -> DataFrame:
     """Apply `compute` to each side of `split_groups`. With no keys, all is one heavy group."""
     if keys:
-        sides = split_groups(rows, keys)
+        sides = split_groups(rows, keys, heavy_rows=heavy_rows)
     else:
         sides = [HeavyGroups(derive(rows, {WHOLE_TABLE: "0"}), (WHOLE_TABLE,))]
     helpers = (POSITION, _SEGMENT, SEGMENT_END, WHOLE_TABLE)

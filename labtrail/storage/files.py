@@ -26,26 +26,36 @@ def total_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a new file. It is an error if one exists."""
     file_system, path = hadoop_path(spark, location)
     stream = file_system.create(path, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a new UTF-8 file."""
+    write_bytes(spark, location, text.encode())
+
+
 def write_json(spark: SparkSession, location: str, content: Any) -> None:
     """Write a new JSON file."""
     write_text(spark, location, json.dumps(content, indent=2))
 
 
-def read_json(spark: SparkSession, location: str) -> Any:
-    """Read a file that `write_json` wrote."""
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """Read a small file whole."""
     file_system, path = hadoop_path(spark, location)
     stream = file_system.open(path)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, location: str) -> Any:
+    """Read a file that `write_json` wrote."""
+    return json.loads(read_bytes(spark, location))

@@ -4,22 +4,30 @@ A written table cuts lineage and outlives any executor. Each application works i
 its own making, which is removed when the application exits.
 """
 
+import atexit
+import re
+import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from labtrail.functions.literals import quoted
 from labtrail.storage.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_SETTING = "spark.labtrail.maxBroadcastBytes"
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+# What a hash table spends on a row, besides its values.
+_ROW_OVERHEAD_BYTES = 24
 
 _application_folders: dict[tuple[str, str], str] = {}
 _folder_lock = threading.Lock()
@@ -31,9 +39,10 @@ def checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="labtrail-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -41,7 +50,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str = "table") -> str:
     """An unused path that lasts for the application, or the enclosing `temporary_tables`."""
-    return f"{_block_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get() or application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -57,35 +66,70 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them from a written table."""
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute `rows` once and return them from a table written with the given Parquet options."""
+    return _write(rows, scratch_path(rows.sparkSession), options)
+
+
+def result_of(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `job` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark)
+    with temporary_tables(spark):
+        return _write(job(), path, {})
 
 
 @dataclass(frozen=True)
 class LookupTable:
-    """One side of a join, computed once and measured. Made by `lookup_table`."""
+    """One side of a join, computed once and measured."""
 
     rows: DataFrame
     is_broadcast: bool
-    is_empty: bool
 
 
-def lookup_table(rows: DataFrame) -> LookupTable:
-    """Compute a table that is usually small, and broadcast it if its rows and bytes allow.
+@dataclass(frozen=True)
+class MeasuredTable:
+    """A written table with its number of rows and its size in memory. Made by `measure`."""
+
+    rows: DataFrame
+    count: int
+    size: int
+
+    @property
+    def for_join(self) -> LookupTable:
+        """The rows as one side of a join: broadcast if their size allows, and else shuffled."""
+        is_small = self.size <= _broadcast_limit(self.rows.sparkSession)
+        return LookupTable(F.broadcast(self.rows) if is_small else self.rows, is_small)
+
+
+def measure(rows: DataFrame) -> MeasuredTable:
+    """As `materialize`, but also count rows and bytes while they are written."""
+    totals = Observation()
+    size = F.expr(f"coalesce(sum({_row_bytes(rows)}), 0) AS size")
+    stored = materialize(rows.observe(totals, F.expr("count(*) AS count"), size))
+    return MeasuredTable(stored, **totals.get)
 
-    A larger one is written whole instead, and joins with it shuffle.
-    """
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return LookupTable(materialize(rows), is_broadcast=False, is_empty=False)
-    small = F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
-    return LookupTable(small, is_broadcast=True, is_empty=head.num_rows == 0)
 
+def lookup_table(rows: DataFrame) -> LookupTable:
+    """Compute a table that is usually small, and broadcast it if its size allows.
 
-def _application_folder(spark: SparkSession) -> str:
+    A short table of narrow rows is fetched without being written. The executors blank any row that
+    is wider than its share of the limit, so no more than the limit is ever fetched.
+    """
+    widest = _broadcast_limit(rows.sparkSession) // MAX_BROADCAST_ROWS
+    is_narrow = F.expr(f"{_row_bytes(rows)} <= {widest}")
+    blanked = [F.when(is_narrow, rows[quoted(name)]).alias(name) for name in rows.columns]
+    head = rows.select(is_narrow.alias("_is_narrow"), *blanked).limit(MAX_BROADCAST_ROWS + 1)
+    head = head.toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS:
+        return LookupTable(materialize(rows), is_broadcast=False)
+    if not head.column(0).to_numpy().all():
+        return measure(rows).for_join
+    fetched = rows.sparkSession.createDataFrame(head.remove_column(0), rows.schema)
+    return LookupTable(F.broadcast(fetched), is_broadcast=True)
+
+
+def application_folder(spark: SparkSession) -> str:
+    """The application's own subfolder of the shared folder."""
     with _folder_lock:
         shared = checkpoint_folder(spark)
         key = (spark.sparkContext.applicationId, shared)
@@ -96,3 +140,33 @@ def _application_folder(spark: SparkSession) -> str:
             file_system.deleteOnExit(path)
             _application_folders[key] = folder
         return _application_folders[key]
+
+
+def _write(rows: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
+def _row_bytes(rows: DataFrame) -> str:
+    values = [_value_bytes(quoted(field.name), field.dataType) for field in rows.schema]
+    return " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *values])
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    """SQL for about how many bytes a value takes in memory."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        fields = [_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind]
+        return " + ".join(["16", *fields])
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _value_bytes(f"map_entries({value})", ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        step = f"(_total, _item) -> _total + {_value_bytes('_item', kind.elementType)}"
+        return f"16 + coalesce(aggregate({value}, 0L, {step}), 0)"
+    return "8"
