@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labtrail.operators.groups import lookup
-from labtrail.storage.scratch import measure
+from labtrail.storage.scratch import MeasuredTable, measure
 
 
 def document_key(*content: str | Column) -> Column:
@@ -25,6 +25,32 @@ def is_held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def matched(rows: DataFrame, table: MeasuredTable, *keys: str) -> DataFrame:
+    """The inner join with a table that has one row per key, however skewed the keys of `rows`."""
+    side = table.for_join
+    if side.is_broadcast:
+        return rows.join(side.rows, list(keys))
+    marked = lookup(rows, side.rows.withColumn("_is_match", F.lit(True)), keys)
+    return marked.where("_is_match").drop("_is_match")
+
+
+def with_keepers(rows: DataFrame) -> DataFrame:
+    """Choose one row of each `group`: the first by `doc_key`, and then by the unique number `row`.
+
+    Adds the chosen row's id as `keep_id`, the `group_size`, and whether the row is the one `kept`.
+    """
+    own = F.struct("doc_key", "row")
+    groups = rows.groupBy("group").agg(F.min(own).alias("keeper"), F.count("*").alias("group_size"))
+    marked = lookup(rows, measure(groups.where("group_size > 1")).for_join, ["group"])
+    keeper = F.coalesce("keeper", own)
+    added = {
+        "keep_id": keeper["doc_key"]["doc_id"],
+        "group_size": F.coalesce("group_size", F.lit(1)),
+        "kept": keeper["row"] == F.col("row"),
+    }
+    return marked.withColumns(added).drop("keeper")
+
+
 def keep_documents(docs: DataFrame, verdicts: DataFrame, key: Column | None = None) -> DataFrame:
     """The rows of `docs` that `verdicts` keeps, with all their columns.
 

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labtrail.llm.documents import document_key, keep_documents
+from labtrail.llm.documents import document_key, keep_documents, matched, with_keepers
 from labtrail.llm.workers import Blocks, Columns, map_blocks
 from labtrail.operators.groups import lookup
 from labtrail.storage.scratch import MeasuredTable, materialize, measure, result_of
@@ -81,25 +81,9 @@ def _groups(texts: DataFrame, method: Fingerprinting) -> DataFrame:
         .drop("rows")
     )
     marked = materialize(lookup(prints, shared.for_join, ["n_bytes", "fingerprint"]))
-    suspects = marked.where("candidate IS NOT NULL")
-    members = _confirmed(texts, suspects, method)
-    groups = measure(
-        members.groupBy("group").agg(
-            F.min(F.struct("doc_key", "row")).alias("keeper"), F.count("*").alias("group_size")
-        )
+    return with_keepers(_confirmed(texts, marked, method)).select(
+        "doc_key.doc_id", "keep_id", "group_size", "kept", "text_sha256", "doc_key"
     )
-    grouped = lookup(members, groups.for_join, ["group"]).selectExpr(
-        "doc_key.doc_id",
-        "keeper.doc_key.doc_id AS keep_id",
-        "group_size",
-        "row = keeper.row AS kept",
-        "text_sha256",
-        "doc_key",
-    )
-    alone = marked.where("candidate IS NULL").selectExpr(
-        "doc_key.doc_id", "doc_key.doc_id AS keep_id", "1L", "true", "text_sha256", "doc_key"
-    )
-    return grouped.union(alone)
 
 
 def _fingerprints(texts: DataFrame, method: Fingerprinting) -> DataFrame:
@@ -132,25 +116,25 @@ def _fingerprints(texts: DataFrame, method: Fingerprinting) -> DataFrame:
     return both.withColumn("row", F.monotonically_increasing_id())
 
 
-def _confirmed(texts: DataFrame, suspects: DataFrame, method: Fingerprinting) -> DataFrame:
-    """`suspects` with a `group` that is equal exactly where the texts are."""
-    wanted = measure(suspects.select("doc_key", "candidate").distinct())
+def _confirmed(texts: DataFrame, marked: DataFrame, method: Fingerprinting) -> DataFrame:
+    """Compare the rows `marked` with the same `candidate`, and give equal texts one `group`."""
+    suspects = marked.where("candidate IS NOT NULL").select("doc_key", "candidate").distinct()
     keyed = texts.select(document_key().alias("doc_key"), "text")
-    fetched = lookup(keyed, wanted.for_join, ["doc_key"]).where("candidate IS NOT NULL")
+    fetched = matched(keyed, measure(suspects), "doc_key")
     chunks = _chunks(fetched.withColumn("text", normalised("text")), method)
     versions = chunks.select("candidate", "place", "text").distinct()
     disputes = measure(versions.groupBy("candidate", "place").count().where("count > 1"))
+    group = F.coalesce("candidate", "row")
     if not disputes.count:
-        return suspects.withColumn("group", F.col("candidate"))
-    told_apart = lookup(suspects, _versions_held(chunks, disputes).for_join, ["doc_key"])
-    return materialize(told_apart.withColumn("group", F.struct("candidate", "versions")))
+        return marked.withColumn("group", group)
+    told_apart = lookup(marked, _versions_held(chunks, disputes).for_join, ["doc_key"])
+    return materialize(told_apart.withColumn("group", F.struct(group, "versions")))
 
 
 def _versions_held(chunks: DataFrame, disputes: MeasuredTable) -> MeasuredTable:
     """For documents whose fingerprints collide, which version of each differing chunk they have."""
     chunk = ["candidate", "place", "text"]
-    differing = lookup(chunks, disputes.for_join, ["candidate", "place"]).where("count > 1")
-    differing = materialize(differing)
+    differing = materialize(matched(chunks, disputes, "candidate", "place"))
     versions = differing.select(*chunk).distinct()
     numbered = measure(versions.withColumn("version", F.monotonically_increasing_id()))
     held = F.array_sort(F.collect_set("version")).alias("versions")

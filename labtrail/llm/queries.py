@@ -4,8 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtrail.llm import bpe
+from labtrail.llm.attention import AttentionModel
+from labtrail.llm.chat import format_chats
+from labtrail.llm.documents import is_held_out
 from labtrail.llm.exact_dedup import find_exact_duplicates
+from labtrail.llm.language_model import fit_language_model, score_texts
+from labtrail.llm.licenses import fit_license_model, scan_licenses
+from labtrail.llm.near_dedup import find_near_duplicates
 from labtrail.llm.packing import pack_documents
+from labtrail.llm.quality_classifier import fit_quality_model, score_quality
 from labtrail.llm.quality_rules import apply_quality_rules
 from labtrail.llm.token_counts import count_tokens
 from labtrail.llm.vocabularies import tokenizer_path
@@ -17,6 +24,9 @@ END_OF_DOCUMENT = 2
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+# The number of folds, and the fold of documents that each model doesn't learn from.
+QUALITY_HOLDOUT = (4, 2)
+LANGUAGE_HOLDOUT = (10, 0)
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,16 +35,32 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_tokens(_documents(spark, folder), tokenizer, SEQUENCE_TOKENS)
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that stays."""
+    return find_near_duplicates(_documents(spark, folder)).drop("doc_key")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' CRC-32."""
-    return packing_manifest(_documents(spark, folder))
+    return pack_for_training(_documents(spark, folder)).drop("ids")
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """`pack_documents` with the standard tokenizer, and a checksum in place of a piece's ids."""
-    tokenizer = tokenizer_path(PACKING_TOKENIZER)
-    pieces = pack_documents(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, and whether its label was held out of training."""
+    docs = _documents(spark, folder)
+    scores = score_quality(docs, quality_model(docs, DataFolder(spark, folder).table("labels")))
+    return _with_held_out(scores, QUALITY_HOLDOUT)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in each document."""
+    docs = _documents(spark, folder)
+    return scan_licenses(docs, fit_license_model(docs))
+
+
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation in ChatML, after the cheapest repair of its roles."""
+    return format_chats(DataFolder(spark, folder).table("conversations"))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,5 +84,36 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return apply_quality_rules(_documents(spark, folder)).drop("doc_key")
 
 
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a suffix tree learnt from nine tenths of them."""
+    docs = _documents(spark, folder)
+    model = fit_language_model(docs.where(~is_held_out(*LANGUAGE_HOLDOUT)))
+    return _with_held_out(score_texts(docs, model), LANGUAGE_HOLDOUT)
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> AttentionModel:
+    """The quality classifier, fitted without the labels of the held-out fold."""
+    return fit_quality_model(docs, labels.where(~is_held_out(*QUALITY_HOLDOUT)))
+
+
+def pack_for_training(docs: DataFrame) -> DataFrame:
+    """`pack_documents` with the standard tokenizer and length, and a checksum of each piece."""
+    tokenizer = tokenizer_path(PACKING_TOKENIZER)
+    return pack_documents(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "ids",
+    )
+
+
+def _with_held_out(scores: DataFrame, holdout: tuple[int, int]) -> DataFrame:
+    return scores.select("doc_id", is_held_out(*holdout).alias("held_out"), *scores.columns[1:])
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return DataFolder(spark, folder).table("documents")

@@ -11,7 +11,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,6 +50,22 @@ def map_texts(
     return map_blocks(rows, extend, schema, block_bytes)
 
 
+def text_column(
+    spark: SparkSession, compute: Callable[[TextBlock], Columns], fields: str
+) -> Column:
+    """A struct of the `fields` that `compute` gives for `text`. Other columns stay in the JVM."""
+    ship_package(spark)
+    schema = StructType.fromDDL(fields)
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(texts: pa.Array) -> pa.Array:
+        blocks = _blocks([pa.record_batch({"text": texts})], BLOCK_BYTES)
+        results = [pa.RecordBatch.from_pydict(compute(block), arrow_schema) for block, _ in blocks]
+        return pa.concat_arrays([result.to_struct_array() for result in results])
+
+    return F.arrow_udf(run, schema)(_text_bytes())
+
+
 def map_blocks(
     rows: DataFrame,
     compute: Callable[[Blocks], Iterable[Columns]],
@@ -57,16 +73,8 @@ def map_blocks(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Give `compute` each partition as blocks of its `text` column, each beside its rows."""
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Blocks:
-        for batch in batches:
-            for part in slices(batch, pc.binary_length(batch["text"]).to_numpy(), block_bytes):
-                yield TextBlock(part["text"].to_pylist()), part
-
-    as_bytes = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    return map_batches(
-        rows.withColumn("text", as_bytes), lambda batches: compute(blocks(batches)), schema
-    )
+    as_bytes = rows.withColumn("text", _text_bytes())
+    return map_batches(as_bytes, lambda batches: compute(_blocks(batches, block_bytes)), schema)
 
 
 def map_batches(
@@ -109,3 +117,13 @@ def ship_package(spark: SparkSession) -> None:
         write_bytes(spark, location, content.getvalue())
         context.addPyFile(location)
         _shipped_to.add(context.applicationId)
+
+
+def _text_bytes() -> Column:
+    return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Blocks:
+    for batch in batches:
+        for part in slices(batch, pc.binary_length(batch["text"]).to_numpy(), block_bytes):
+            yield TextBlock(part["text"].to_pylist()), part

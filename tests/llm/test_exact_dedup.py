@@ -4,8 +4,11 @@ from hashlib import sha256
 
 import pytest
 
+from labtrail.llm import queries
+from labtrail.llm.duckdb_sql import EXACT_DUPLICATES_SQL
 from labtrail.llm.exact_dedup import Fingerprinting, drop_exact_duplicates, find_exact_duplicates
 from tests.llm import corpus
+from tests.support import assert_same_rows, run_sql
 
 LONG = corpus.prose(7, 3_000)
 ROWS = [
@@ -67,5 +70,10 @@ def test_dropping_leaves_one_whole_row_of_each_text(spark):
     assert corpus.unordered(left) == corpus.unordered(expected)
 
 
+def test_the_report_equals_its_sql(spark, small_folder):
+    expected = run_sql(small_folder, EXACT_DUPLICATES_SQL)
+    assert_same_rows(queries.exact_duplicates(spark, small_folder), expected)
+
+
 def test_an_empty_table_gives_no_rows(no_docs):
     assert drop_exact_duplicates(no_docs).collect() == []
