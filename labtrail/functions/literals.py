@@ -21,3 +21,8 @@ def double_literal(value: float | None) -> str:
 def time_literal(value: datetime) -> str:
     """The wall-clock reading of `value` as a timestamp without a zone."""
     return f"TIMESTAMP_NTZ '{value.replace(tzinfo=None).isoformat(' ')}'"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """An expression that computes `value` once, however often `body` uses it under `name`."""
+    return f"transform(array({value}), {name} -> {body})[0]"

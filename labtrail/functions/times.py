@@ -4,17 +4,75 @@ Times have no zone. Nothing here depends on the session's time zone, so no time
 by a daylight-saving shift. That rules out `timestamp_diff` and casts from zoned timestamps.
 """
 
+import re
+from collections.abc import Sequence
+
+from labtrail.functions.literals import text_literal
+
 _MONTHS = "january,february,march,april,may,june,july,august,september,october,november,december"
 
 # The two accepted forms, "7/3/2024 21:05[:09]" and "7 March 2024 9:05 PM". Both capture the day,
 # month, year and clock time. Any other text matches the last alternative and captures nothing.
 _NUMERIC_FORM = r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})\s+(\d\d?:\d\d(?::\d\d)?)"
 _WORDED_FORM = r"(\d\d?)\s+([A-Za-z]+)\s+(?!0000)(\d{4})\s+((?:0?[1-9]|1[0-2]):\d\d)\s+[APap][Mm]"
-_WHOLE_TEXT = r"r'(?s)\A(?:\s*{}\s*|.*)\z'"
+_WHOLE_TEXT = r"(?s)\A(?:\s*{}\s*|.*)\z"
+
+# The fields of a further format, each with the part of a time that it gives and what it matches.
+_FORMAT_FIELDS = {
+    "yyyy": ("year", r"(?!0000)\d{4}"),
+    "MM": ("month", r"\d\d"),
+    "M": ("month", r"\d\d?"),
+    "dd": ("day", r"\d\d"),
+    "d": ("day", r"\d\d?"),
+    "HH": ("hour", r"\d\d"),
+    "H": ("hour", r"\d\d?"),
+    "mm": ("minute", r"\d\d"),
+    "ss": ("second", r"\d\d"),
+    "SSS": ("fraction", r"\d{1,9}"),
+}
+# The parts of a time in ISO order, each with the mark before it.
+_ISO_MARKS = dict(year="", month="-", day="-", hour=" ", minute=":", second=":", fraction=".")
 
 UNKNOWN = -1
 
 
+def parse_time(text: str, formats: Sequence[str] = ()) -> str:
+    """The timestamp by `parse_day_first`, or else by the first of `formats` that reads the text."""
+    return f"coalesce({', '.join(_readings(text, formats))})"
+
+
+def time_format(text: str, formats: Sequence[str] = ()) -> str:
+    """Which format `parse_time` takes: 0 for the usual forms, from 1 for `formats`, else null."""
+    cases = (f"WHEN {time} IS NOT NULL THEN {n}" for n, time in enumerate(_readings(text, formats)))
+    return f"CASE {' '.join(cases)} END"
+
+
+def parse_format(text: str, pattern: str) -> str:
+    """The timestamp in a text of a pattern such as `yyyy-MM-dd'T'HH:mm:ss`; null if there is none.
+
+    The fields are yyyy, MM or M, dd or d, and optionally HH or H, mm, ss and SSS. Other letters go
+    in single quotes. White space and impossible times are treated as in `parse_day_first`. Spark's
+    own patterns would depend on the session's time zone, and raise errors on some near misses.
+    """
+    pieces, parts = [], []
+    for token, _ in re.findall(r"('[^']*'|([A-Za-z])\2*|\s+|.)", pattern.strip()):
+        if token in _FORMAT_FIELDS:
+            parts.append(_FORMAT_FIELDS[token][0])
+            pieces.append(f"({_FORMAT_FIELDS[token][1]})")
+        elif token.isascii() and token.isalpha():
+            raise ValueError(f"The time format {pattern!r} has the unknown field {token!r}.")
+        else:
+            pieces.append(r"\s+" if token.isspace() else re.escape(token.strip("'")))
+    if not {"year", "month", "day"} <= set(parts):
+        raise ValueError(f"The time format {pattern!r} lacks a year, a month or a day.")
+    iso = "".join(
+        mark + (f"${parts.index(part) + 1}" if part in parts else "00")
+        for part, mark in _ISO_MARKS.items()
+    )
+    whole = text_literal(_WHOLE_TEXT.format("".join(pieces)))
+    return f"try_cast(regexp_replace({text}, {whole}, '{iso}') AS TIMESTAMP_NTZ)"
+
+
 def parse_day_first(text: str) -> str:
     """The timestamp in a day-first text, judged value by value; null if there is none.
 
@@ -24,7 +82,7 @@ def parse_day_first(text: str) -> str:
     """
 
     def cast(form: str, iso: str) -> str:
-        pattern = _WHOLE_TEXT.format(form)
+        pattern = f"r'{_WHOLE_TEXT.format(form)}'"
         return f"try_cast(regexp_replace({text}, {pattern}, {iso}) AS TIMESTAMP_NTZ)"
 
     month = f"find_in_set(lower(regexp_extract({text}, '[A-Za-z]+', 0)), '{_MONTHS}')"
@@ -69,3 +127,7 @@ def is_weekend(weekday: str) -> str:
 def is_business_hours(hour: str, first: int = 9, last: int = 17) -> str:
     """1 from hour `first` to the end of hour `last`, on any day."""
     return f"int({hour} >= {first} AND {hour} <= {last})"
+
+
+def _readings(text: str, formats: Sequence[str]) -> list[str]:
+    return [parse_day_first(text), *(parse_format(text, pattern) for pattern in formats)]

@@ -1,5 +1,6 @@
 """The standard input tables, as Parquet under fixed names in one folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ COHORTS = ("train", "test")
 
 @dataclass(frozen=True)
 class DataFolder:
-    """A folder with `<table>.parquet` for each table."""
+    """A folder with `<table>.parquet` for each table. Its logs may have further `time_formats`."""
 
     spark: SparkSession
     location: str
+    time_formats: Sequence[str] = ()
 
     def table(self, name: str) -> DataFrame:
         """Any table of the folder, as stored."""
@@ -26,7 +28,7 @@ class DataFolder:
 
     def log(self, cohort: str = "train") -> DataFrame:
         """The typed submissions of a cohort."""
-        return typed_log(self.raw_log(cohort))
+        return typed_log(self.raw_log(cohort), time_formats=self.time_formats)
 
     def results(self) -> DataFrame:
         """Whether each training student passed."""

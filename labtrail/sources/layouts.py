@@ -1,13 +1,14 @@
 """The columns that each kind of input must have, and the names they may arrive under."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from labtrail.functions.literals import quoted
 from labtrail.functions.numbers import binary_label, finite, plain_decimal
-from labtrail.functions.times import parse_day_first
+from labtrail.functions.times import parse_time
 
 STUDENT = "student_pid"
 # A student's submissions go by completion, unfinished ones last, then by place in the source.
@@ -46,7 +47,7 @@ class Field:
 
 Layout = tuple[Field, ...]
 
-_TIME = {"type": "timestamp_ntz", "parse": parse_day_first}
+_TIME = {"type": "timestamp_ntz", "parse": parse_time}
 
 LOG: Layout = (
     Field(STUDENT, ("student_pid",), role="student"),
@@ -70,15 +71,26 @@ LABELS: Layout = (
 ROSTER: Layout = (Field("student_id", ("student_id",), role="student"),)
 
 
+def with_time_formats(layout: Layout, formats: Sequence[str]) -> Layout:
+    """The layout that also reads times in further formats, as `parse_time` does."""
+    parse = partial(parse_time, formats=formats)
+    return tuple(replace(f, parse=parse) if f.parse is parse_time else f for f in layout)
+
+
+def require_columns(columns: Sequence[str], layout: Layout, keep: Sequence[str] = ()) -> None:
+    """Raise `MissingColumnsError` unless `columns` has those in `keep` and the required fields."""
+    missing = [column for column in keep if column not in columns] + [
+        " or ".join(field.headers) for field in layout if field.role and not field.find(columns)
+    ]
+    if missing:
+        raise MissingColumnsError(f"Missing columns: {'; '.join(missing)}. Found {list(columns)}.")
+
+
 def conform(rows: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
     """The columns in `keep`, then the layout's fields under their own names and types."""
+    require_columns(rows.columns, layout, keep)
     types = dict(rows.dtypes)
-    sources = {field: field.find(list(types)) for field in layout}
-    missing = [column for column in keep if column not in types] + [
-        " or ".join(field.headers) for field, source in sources.items() if field.role and not source
-    ]
-    if missing:
-        raise MissingColumnsError(f"Missing columns: {'; '.join(missing)}. Found {list(types)}.")
+    sources = {field: field.find(rows.columns) for field in layout}
 
     def typed(field: Field, source: str | None) -> str:
         if source is None:
@@ -91,13 +103,16 @@ def conform(rows: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFr
     return rows.selectExpr(*keep, *fields)
 
 
-def typed_log(raw: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
+def typed_log(
+    raw: DataFrame, keep: Sequence[str] = ("row_id",), time_formats: Sequence[str] = ()
+) -> DataFrame:
     """A submission log as the jobs expect it: times parsed, and grades finite or null.
 
     Either header name of each time column is accepted. Without a topic column all rows share one
     topic, and without a lab type column none has a type. A log that is already typed is unchanged.
+    `time_formats` are tried in order on the times that aren't in one of the two usual forms.
     """
-    log = conform(raw, LOG, keep)
+    log = conform(raw, with_time_formats(LOG, time_formats), keep)
     return log.selectExpr(
         *(f"{finite(name)} AS {name}" if name == "grade" else name for name in log.columns)
     )

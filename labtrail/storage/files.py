@@ -3,7 +3,7 @@
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
@@ -19,6 +19,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The `file_path` of each file in Spark's own listing for a scan, empty ones too."""
+    spark = scan.sparkSession
+    as_sequence = spark.sparkContext._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray
+    return _path_table(spark, as_sequence(scan._jdf.inputFiles()))
+
+
+def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_path` of each non-empty file in a folder that Spark skips because of its name."""
+    file_system, pattern = hadoop_path(spark, f"{folder}/[_.]*")
+    found = [each for each in file_system.globStatus(pattern) or () if each.isFile()]
+    return _path_table(spark, [each.getPath().toUri().toString() for each in found if each.getLen()])
+
+
 def total_bytes(spark: SparkSession, pattern: str) -> int:
     """The size of all files at or below the paths that match a glob pattern."""
     file_system, path = hadoop_path(spark, pattern)
@@ -26,10 +40,10 @@ def total_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
-def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
-    """Write a new file. It is an error if one exists."""
+def write_bytes(spark: SparkSession, location: str, content: bytes, replace: bool = False) -> None:
+    """Write a file. Unless it is to `replace` one, it is an error if one exists."""
     file_system, path = hadoop_path(spark, location)
-    stream = file_system.create(path, False)
+    stream = file_system.create(path, replace)
     try:
         stream.write(bytearray(content))
     finally:
@@ -41,6 +55,11 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
     write_bytes(spark, location, text.encode())
 
 
+def overwrite_text(spark: SparkSession, location: str, text: str) -> None:
+    """Give a small UTF-8 file new content."""
+    write_bytes(spark, location, text.encode(), replace=True)
+
+
 def write_json(spark: SparkSession, location: str, content: Any) -> None:
     """Write a new JSON file."""
     write_text(spark, location, json.dumps(content, indent=2))
@@ -59,3 +78,11 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
 def read_json(spark: SparkSession, location: str) -> Any:
     """Read a file that `write_json` wrote."""
     return json.loads(read_bytes(spark, location))
+
+
+def _path_table(spark: SparkSession, paths: Any) -> DataFrame:
+    """A list of paths as a table, without a trip through Python if it is in the JVM."""
+    strings = spark.sparkContext._jvm.org.apache.spark.sql.Encoders.STRING()
+    table = DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
+    # A listing spells a location without a host as "file:///a", and scanned rows carry "file:/a".
+    return table.selectExpr("replace(value, ':///', ':/') AS file_path")

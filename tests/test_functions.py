@@ -9,7 +9,7 @@ import pytest
 from labtrail.features.lab_types import column_name, feature_name
 from labtrail.functions.literals import double_literal, text_literal
 from labtrail.functions.numbers import binary_label, finite, plain_decimal
-from labtrail.functions.times import hours_between, parse_day_first
+from labtrail.functions.times import hours_between, parse_day_first, parse_format
 from labtrail.operators.frames import local_table
 from tests.support import column, settings
 
@@ -108,3 +108,24 @@ def test_column_names_differ_even_without_case():
 @pytest.mark.parametrize("value", [0.1 + 0.2, -5e-324, math.inf, None])
 def test_double_literals_are_exact(spark, value):
     assert spark.sql(f"SELECT {double_literal(value)}").first()[0] == value
+
+
+def test_a_further_format_reads_only_whole_possible_times(spark):
+    texts = {
+        " 2024-03-10T2:30:09.25\n": datetime(2024, 3, 10, 2, 30, 9, 250_000),
+        "2024-03-10T02:30:09x25": None,
+        "2024-3-10T02:30:09.25": None,
+        "2023-02-29T02:30:09.25": None,
+        "2024-03-10T24:00:00.0": None,
+        "0000-03-10T02:30:09.25": None,
+        "2024-03-10T02:30:09.25Z": None,
+    }
+    rows = local_table(spark, enumerate(texts), "place INT, text STRING")
+    time = parse_format("text", "yyyy-MM-dd'T'H:mm:ss.SSS")
+    assert column(rows.selectExpr("place", f"{time} AS time"), "time", "place") == [*texts.values()]
+
+
+@pytest.mark.parametrize("pattern", ["yyyy-MM", "yy-MM-dd", "yyyy-MM-ddTHH"])
+def test_an_unusable_format_is_refused(pattern):
+    with pytest.raises(ValueError, match="time format"):
+        parse_format("text", pattern)
