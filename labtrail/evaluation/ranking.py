@@ -87,8 +87,7 @@ def _over_thresholds(
     def compute(groups: Groups) -> DataFrame:
         return finish(groups.ordered(["_descending"]).scan(running))
 
-    if not by:
-        return per_group(thresholds, by, compute)
-    if largest_group is not None and largest_group <= heavy_threshold(scores.sparkSession):
-        return compute(Groups(thresholds, tuple(by)))
-    return per_group(materialize(thresholds), by, compute)
+    is_small = largest_group is not None and largest_group <= heavy_threshold(scores.sparkSession)
+    if is_small:
+        return per_group(thresholds, by, compute, largest_group)
+    return per_group(materialize(thresholds) if by else thresholds, by, compute)

@@ -2,28 +2,20 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import datetime
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from labtrail.concurrency import concurrently
+from labtrail.features.profile import LogProfile
 from labtrail.features.submissions import DurationMedians, with_durations
-from labtrail.functions.literals import double_literal, time_literal
-from labtrail.functions.times import hours_between
-from labtrail.operators.frames import aggregate, derive
-from labtrail.operators.holistic import exact_median
-from labtrail.sources.layouts import STUDENT
+from labtrail.functions.literals import double_literal
+from labtrail.operators.frames import derive
 from labtrail.storage.files import read_json, write_json
 from labtrail.storage.scratch import lookup_table
 
-BASELINE_COLUMNS = ("duration_minutes", "median_grade", "median_recency_hours")
-
-
-def recency(log: DataFrame, as_of: datetime) -> DataFrame:
-    """Each student's `known_hours` from their last completion to `as_of`; null without one."""
-    hours = hours_between("max(completed_at)", time_literal(as_of))
-    return aggregate(log.where(f"{STUDENT} IS NOT NULL"), [STUDENT], {"known_hours": hours})
+BASELINE_COLUMNS = ("duration_minutes", "median_grade")
 
 
 @dataclass(frozen=True)
@@ -35,27 +27,23 @@ class Baselines:
     median_recency_hours: float | None = None
 
     @classmethod
-    def of(
-        cls, log: DataFrame, as_of: datetime, columns: Collection[str] = BASELINE_COLUMNS
-    ) -> Self:
-        """The exact medians behind `columns`. Rows without a student count, except for recency."""
-        tasks = {
-            "duration_minutes": lambda: DurationMedians.of(log),
-            "median_grade": lambda: exact_median(log, "grade"),
-            "median_recency_hours": lambda: exact_median(recency(log, as_of), "known_hours"),
-        }
-        needed = {name: task for name, task in tasks.items() if name in columns}
-        return cls(**dict(zip(needed, concurrently(log.sparkSession, needed.values()))))
+    def of(cls, profile: LogProfile, columns: Collection[str] = BASELINE_COLUMNS) -> Self:
+        """The exact medians behind `columns`, over all rows, with or without a student.
+
+        That of recency is over students, so `build_features` adds it.
+        """
+        tasks = {}
+        if "duration_minutes" in columns:
+            tasks["duration_minutes"] = partial(DurationMedians.of, profile.durations)
+        if "median_grade" in columns:
+            tasks["median_grade"] = profile.grades.median
+        return cls(**dict(zip(tasks, concurrently(profile.log.sparkSession, tasks.values()))))
 
     def apply(self, log: DataFrame) -> DataFrame:
         """Add the `BASELINE_COLUMNS` to a log, which need not be the one they came from."""
         if self.duration_minutes:
             log = with_durations(log, self.duration_minutes)
-        constants = {
-            "median_grade": double_literal(self.median_grade),
-            "median_recency_hours": double_literal(self.median_recency_hours),
-        }
-        return derive(log, constants)
+        return derive(log, {"median_grade": double_literal(self.median_grade)})
 
     def save(self, folder: str) -> None:
         """Write a full set of medians to a new folder."""

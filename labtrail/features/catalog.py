@@ -14,10 +14,13 @@ from labtrail.functions.statistics import (
 )
 from labtrail.functions.times import hours_between
 from labtrail.operators import series
-from labtrail.operators.holistic import DistinctCount, Formula, Median
+from labtrail.operators.groups import Formula
+from labtrail.operators.holistic import DistinctCount, Median
 from labtrail.operators.scans import POSITION
 from labtrail.operators.summaries import Measure, measures
 
+RECENCY = "time_since_last_hours"
+
 _SPAN_HOURS = hours_between("min(started_at)", "max(completed_at)")
 _IDLE_HOURS = hours_between("max(completed_at)", "max(as_of)")
 
@@ -180,8 +183,10 @@ ACTIVITY = measures(
     },
     inputs=("started_at", "completed_at", "grade"),
 ) | measures(
-    {"time_since_last_hours": f"coalesce({_IDLE_HOURS}, max(median_recency_hours))"},
-    inputs=("completed_at", "as_of", "median_recency_hours"),
+    # A student without a completion gets the median of the others, once that is known.
+    {RECENCY: _IDLE_HOURS},
+    inputs=("completed_at", "as_of"),
+    zero_fill=False,
 )
 
 # The 68 inputs that every model has, in matrix order. Those per lab type follow them.

@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from labtrail.features.baselines import recency
 from labtrail.features.submissions import RAW_MINUTES
-from labtrail.functions.literals import double_literal
+from labtrail.functions.literals import double_literal, time_literal
 from labtrail.functions.sketches import estimated_distinct, estimated_median
+from labtrail.functions.times import hours_between
 from labtrail.operators.frames import aggregate, derive
 from labtrail.sources.layouts import STUDENT
 from labtrail.storage.scratch import materialize
@@ -43,8 +43,9 @@ def estimated_student_stats(log: DataFrame) -> DataFrame:
 
 def recency_with_estimated_fill(log: DataFrame, as_of: datetime) -> DataFrame:
     """Each student's recency. Those without a completion share an estimate of its median."""
+    hours = {"known_hours": hours_between("max(completed_at)", time_literal(as_of))}
     # A sketch may differ between runs, so it is read once and the same value goes to every row.
-    students = materialize(recency(log, as_of))
+    students = materialize(aggregate(log.where(f"{STUDENT} IS NOT NULL"), [STUDENT], hours))
     estimate = students.selectExpr(estimated_median("known_hours")).first()[0]
     filled = f"coalesce(known_hours, {double_literal(estimate)}, 0)"
     return derive(students, {"time_since_last_hours": filled})

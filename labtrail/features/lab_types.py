@@ -6,7 +6,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 
 from labtrail.functions.literals import text_literal
-from labtrail.operators.frames import aggregate
+from labtrail.functions.numbers import finite_or
+from labtrail.operators.frames import aggregate, derive
+from labtrail.operators.holistic import Pivot
 from labtrail.operators.summaries import Measure
 from labtrail.sources.layouts import STUDENT
 
@@ -14,14 +16,28 @@ MEAN_PREFIX = "avg_grade_"
 COUNT_PREFIX = "count_"
 WIDTH_SETTING = "spark.sql.pivotMaxValues"
 
+# Each student's grades are first gathered in one map by lab type, from which features are read.
+BY_LAB_TYPE = "_by_lab_type"
+TYPED_GRADE = {
+    "_typed_grade": (
+        "IF(lab_type IS NULL OR grade IS NULL, NULL, struct(lab_type AS label, grade AS number))"
+    )
+}
+GRADES_BY_LAB_TYPE = Measure(Pivot(*TYPED_GRADE), inputs=(*TYPED_GRADE,), zero_fill=False)
+
 
 def lab_type_features(log: DataFrame) -> list[str]:
     """A log's feature names: a mean for each lab type that has a grade, then a count for each.
 
     Each becomes a column, so Spark's limit on the width of a pivot applies; beyond it this fails.
     """
-    limit = int(log.sparkSession.conf.get(WIDTH_SETTING))
-    typed = log.where(f"{STUDENT} IS NOT NULL AND lab_type IS NOT NULL")
+    return features_for_grades(log.where(f"{STUDENT} IS NOT NULL"))
+
+
+def features_for_grades(grades: DataFrame) -> list[str]:
+    """As `lab_type_features`, from the `lab_type` and `grade` of the rows that have a student."""
+    limit = int(grades.sparkSession.conf.get(WIDTH_SETTING))
+    typed = grades.where("lab_type IS NOT NULL")
     found = aggregate(typed, ["lab_type"], {"grades": "count(grade)"}).limit(limit + 1).collect()
     if len(found) > limit:
         raise ValueError(f"The log has more than {limit} lab types. Raise {WIDTH_SETTING}.")
@@ -29,16 +45,21 @@ def lab_type_features(log: DataFrame) -> list[str]:
     return means + sorted(COUNT_PREFIX + row["lab_type"] for row in found)
 
 
-def lab_type_measure(feature: str) -> Measure | None:
-    """The measure behind a name from `lab_type_features`; None for any other name."""
-    for prefix, function in ((MEAN_PREFIX, "avg"), (COUNT_PREFIX, "count")):
+def lab_type_cell(feature: str) -> str | None:
+    """SQL that reads a feature of `lab_type_features` from `BY_LAB_TYPE`; None for other names."""
+    for prefix, field in ((MEAN_PREFIX, "mean"), (COUNT_PREFIX, "count")):
         if feature.startswith(prefix):
             lab_type = text_literal(feature.removeprefix(prefix))
-            statistic = f"{function}(IF(lab_type = {lab_type}, grade, NULL))"
-            return Measure(statistic, inputs=("lab_type", "grade"))
+            return f"coalesce({BY_LAB_TYPE}[{lab_type}].{field}, 0)"
     return None
 
 
+def with_finite_means(table: DataFrame) -> DataFrame:
+    """Make a mean in `BY_LAB_TYPE` 0 where its sum has overflowed."""
+    cell = f"named_struct('mean', {finite_or('cell.mean', '0')}, 'count', cell.count)"
+    return derive(table, {BY_LAB_TYPE: f"transform_values({BY_LAB_TYPE}, (_, cell) -> {cell})"})
+
+
 def column_name(feature: str) -> str:
     """The column that holds a feature.
 

@@ -80,9 +80,12 @@ def pace_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def all_student_features(spark: SparkSession, folder: str) -> DataFrame:
+def all_student_features(
+    spark: SparkSession, folder: str, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """The 68 features that every model reads, in one row per student."""
-    return _per_student(spark, folder, catalog.MODEL_FEATURES)
+    log = DataFolder(spark, folder, time_formats).log()
+    return student_features(log, catalog.MODEL_FEATURES, AS_OF)
 
 
 def grade_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,29 +1,40 @@
-"""The feature table: one row per student, from one shuffle and one sort of the log."""
+"""The feature table: one row per student, from one shuffle and one sort of the log.
+
+The log is read three times: for its profile, for a sample of its keys, and for the table itself.
+"""
 
 from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from labtrail.features import lab_types
 from labtrail.features.baselines import Baselines
-from labtrail.features.catalog import DESCRIPTORS, MODEL_FEATURES
+from labtrail.features.catalog import DESCRIPTORS, MODEL_FEATURES, RECENCY
 from labtrail.features.extras import EXTRAS, with_extras
-from labtrail.features.lab_types import (
-    column_name,
-    feature_name,
-    lab_type_features,
-    lab_type_measure,
-)
-from labtrail.features.submissions import with_calendar
-from labtrail.functions.literals import quoted, text_literal, time_literal
+from labtrail.features.lab_types import column_name, feature_name, lab_type_cell
+from labtrail.features.profile import LogProfile
+from labtrail.features.submissions import CALENDAR_COLUMNS, with_calendar
+from labtrail.functions.literals import double_literal, quoted, text_literal, time_literal
 from labtrail.operators.frames import derive
+from labtrail.operators.holistic import exact_median
 from labtrail.operators.summaries import Measure, summarise
 from labtrail.sources.layouts import STUDENT, SUBMISSION_ORDER
+from labtrail.storage.scratch import materialize
+
+
+@dataclass(frozen=True)
+class FeatureTable:
+    """A log's features, and the medians that went into them."""
+
+    rows: DataFrame
+    baselines: Baselines
 
 
 def model_features(log: DataFrame, extras: bool = False) -> list[str]:
     """What a model trained on this log reads: 68 features, up to two per lab type, and `extras`."""
-    return [*MODEL_FEATURES, *lab_type_features(log), *(EXTRAS if extras else ())]
+    return _with_fixed_features(lab_types.lab_type_features(log), extras)
 
 
 def student_features(
@@ -40,16 +51,43 @@ def student_features(
 
     Recency is measured up to `as_of`, by default now. `baselines` default to the log's own.
     """
-    features = model_features(log) if features is None else list(features)
-    as_of = as_of or datetime.now()
-    extras = {name: EXTRAS[name] for name in features if name in EXTRAS}
-    needed = [*features, *(name for extra in extras.values() for name in extra.inputs)]
-    wanted = {column_name(name): _measure(name) for name in needed if name not in extras}
+    return build_features(log, features, as_of, baselines).rows
+
+
+def build_features(
+    log: DataFrame,
+    features: Iterable[str] | None = None,
+    as_of: datetime | None = None,
+    baselines: Baselines | None = None,
+    extras: bool = False,
+) -> FeatureTable:
+    """As `student_features`, with the baselines used. `extras` extends the default `features`."""
+    profile = LogProfile(log) if features is None else None
+    if profile:
+        found = lab_types.features_for_grades(profile.students_grades)
+        features = _with_fixed_features(found, extras)
+    outputs = {name: lab_type_cell(name) for name in features}
+    formulas = {name: EXTRAS[name] for name in outputs if name in EXTRAS}
+    needed = [name for name, cell in outputs.items() if not cell and name not in formulas]
+    needed += [name for formula in formulas.values() for name in formula.inputs]
+    wanted = {name: _measure(name) for name in needed}
+    if any(outputs.values()):
+        wanted[lab_types.BY_LAB_TYPE] = lab_types.GRADES_BY_LAB_TYPE
+
     inputs = {column for measure in wanted.values() for column in measure.inputs}
-    baselines = baselines or Baselines.of(log, as_of, inputs)
-    rows = derive(with_calendar(baselines.apply(log)), {"as_of": time_literal(as_of)})
-    table = with_extras(summarise(rows, [STUDENT], wanted, SUBMISSION_ORDER), extras)
-    return table.selectExpr(STUDENT, *(quoted(column_name(name)) for name in features))
+    used = baselines or Baselines.of(profile or LogProfile(log, "duration_minutes" in inputs), inputs)
+    rows = _submissions(used.apply(log), inputs, as_of or datetime.now())
+    table = summarise(rows, [STUDENT], wanted, SUBMISSION_ORDER)
+    if any(outputs.values()):
+        table = lab_types.with_finite_means(table)
+    if RECENCY in wanted:
+        if baselines is None:
+            table = materialize(table)
+            used = replace(used, median_recency_hours=exact_median(table, RECENCY))
+        median = double_literal(used.median_recency_hours)
+        table = derive(table, {RECENCY: f"coalesce({RECENCY}, {median}, 0)"})
+    columns = (f"{cell or name} AS {quoted(column_name(name))}" for name, cell in outputs.items())
+    return FeatureTable(with_extras(table, formulas).selectExpr(STUDENT, *columns), used)
 
 
 def features_of(table: DataFrame) -> list[str]:
@@ -80,8 +118,20 @@ def as_cells(matrix: DataFrame, features: Iterable[str]) -> DataFrame:
     )
 
 
+def _with_fixed_features(per_lab_type: list[str], extras: bool) -> list[str]:
+    return [*MODEL_FEATURES, *per_lab_type, *(EXTRAS if extras else ())]
+
+
+def _submissions(log: DataFrame, inputs: set[str], as_of: datetime) -> DataFrame:
+    """Add those of `inputs` that are derived from a single submission."""
+    if inputs.intersection(CALENDAR_COLUMNS):
+        log = with_calendar(log)
+    derived = {"as_of": time_literal(as_of), **lab_types.TYPED_GRADE}
+    return derive(log, {name: sql for name, sql in derived.items() if name in inputs})
+
+
 def _measure(feature: str) -> Measure:
-    measure = MODEL_FEATURES.get(feature) or DESCRIPTORS.get(feature) or lab_type_measure(feature)
+    measure = MODEL_FEATURES.get(feature) or DESCRIPTORS.get(feature)
     if measure is None:
         raise ValueError(f"There is no feature called {feature!r}.")
     return measure

@@ -27,6 +27,7 @@ CALENDAR_FLAGS = {
     "is_weekend": times.is_weekend("day_of_week"),
     "is_business_hours": times.is_business_hours("hour_submit"),
 }
+CALENDAR_COLUMNS = (*CALENDAR_PARTS, *CALENDAR_FLAGS, "is_time_missing")
 
 
 def with_calendar(log: DataFrame) -> DataFrame:
@@ -44,9 +45,8 @@ class DurationMedians:
     overall: float
 
     @classmethod
-    def of(cls, log: DataFrame) -> Self:
-        """A log's exact medians, from one pass. `overall` is taken after the fill by lab type."""
-        minutes = Distribution.of(log, ["lab_type"], RAW_MINUTES)
+    def of(cls, minutes: Distribution) -> Self:
+        """The exact medians of durations by `lab_type`. `overall` is taken after their fill."""
         by_lab_type = lookup_table(
             minutes.medians(["lab_type"], "median_minutes").where("lab_type IS NOT NULL")
         )
@@ -59,7 +59,7 @@ class DurationMedians:
 
 def with_durations(log: DataFrame, medians: DurationMedians | None = None) -> DataFrame:
     """Add `raw_minutes`, which may be null or negative, and the filled `duration_minutes`."""
-    medians = medians or DurationMedians.of(log)
+    medians = medians or DurationMedians.of(Distribution.of(log, ["lab_type"], RAW_MINUTES))
     rows = lookup(derive(log, {"raw_minutes": RAW_MINUTES}), medians.by_lab_type, ["lab_type"])
     filled = f"coalesce(raw_minutes, median_minutes, {double_literal(medians.overall)})"
     return derive(rows, {"duration_minutes": filled}).drop("median_minutes")

@@ -10,17 +10,16 @@ that are too heavy for that, then runs the same computation on two sides:
 Both sides give the same answers, so which side a group lands on affects only speed.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtrail.concurrency import concurrently
 from labtrail.functions.literals import quoted
-from labtrail.operators.frames import aggregate, derive, join_groups, union_all
+from labtrail.operators.frames import aggregate, derive, join_groups, named, union_all
 from labtrail.operators.scans import POSITION, SEGMENT_END, RunningSum, Scan
 from labtrail.storage.scratch import LookupTable, lookup_table, materialize
 
@@ -39,16 +38,33 @@ _SEGMENT = "_segment"
 
 
 class Holistic(Protocol):
-    """An aggregate whose state grows with the group, such as an exact median."""
+    """An aggregate whose state grows with the group, such as an exact median, of SQL `value`."""
+
+    value: str
 
     def in_one_task(self) -> str:
         """The SQL aggregate, for groups that fit a task."""
 
-    def across_tasks(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        """The keys and the result under `name`, computed without gathering any group."""
+    @classmethod
+    def across_tasks(
+        cls, rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Self]
+    ) -> list[DataFrame]:
+        """Tables of the keys and the `wanted` results, computed without gathering any group."""
+
+
+@dataclass(frozen=True)
+class Formula:
+    """Arithmetic over other statistics, holistic or not, which `sql` names as `{0}`, `{1}`..."""
+
+    sql: str
+    operands: tuple[str | Holistic, ...]
+
+    def in_one_task(self) -> str:
+        """The SQL aggregate, for groups that fit a task."""
+        return self.sql.format(*map(one_task_sql, self.operands))
 
 
-Statistic = str | Holistic
+Statistic = str | Holistic | Formula
 
 
 def one_task_sql(statistic: Statistic) -> str:
@@ -88,12 +104,16 @@ class Groups:
         return aggregate(self.rows, self.keys, expressions)
 
 
+@dataclass(frozen=True)
 class HeavyGroups(Groups):
     """Rows whose groups are spread over many tasks.
 
     The only windows that span a group go over its segments, a fixed number per shuffle partition.
     """
 
+    # Once the rows are ordered, the columns that can be read from their table without any join.
+    stored: DataFrame | None = None
+
     def ordered(self, order: Sequence[str]) -> Self:
         """As for `Groups`. Rows that tie are sorted by one task, so `order` should be unique."""
         sort = [F.asc_nulls_last(quoted(column)) for column in (*self.keys, *order)]
@@ -119,7 +139,12 @@ class HeavyGroups(Groups):
                 _SEGMENT: f"_id + {to_segment_end}",
             },
         ).drop(*place, "_size", "_last_id", "_end")
-        return replace(self, rows=rows, window=_window([_SEGMENT], [POSITION]))
+        return replace(self, rows=rows, window=_window([_SEGMENT], [POSITION]), stored=stored)
+
+    def derive(self, expressions: Mapping[str, str]) -> Self:
+        """As for `Groups`."""
+        stored = None if self.stored is None else self.stored.drop(*expressions)
+        return replace(super().derive(expressions), stored=stored)
 
     def scan(self, scans: Mapping[str, Scan]) -> Self:
         """As for `Groups`. All the scans of a call share one extra pass, for their summaries."""
@@ -144,17 +169,28 @@ class HeavyGroups(Groups):
         return super().attach(matches.rows)
 
     def aggregate(self, statistics: Mapping[str, Statistic]) -> DataFrame:
-        """As for `Groups`. Each holistic statistic gets a plan of its own."""
-        mergeable = {name: sql for name, sql in statistics.items() if isinstance(sql, str)}
-        plans = [
-            partial(statistic.across_tasks, self.rows, self.keys, name)
-            for name, statistic in statistics.items()
-            if name not in mergeable
-        ]
-        result = aggregate(self.rows, self.keys, mergeable)
-        for values in concurrently(self.rows.sparkSession, plans):
-            result = join_groups(result, values, self.keys)
-        return result.selectExpr(*map(quoted, (*self.keys, *statistics)))
+        """As for `Groups`. Holistic statistics of one kind share their passes over the rows."""
+        slots: dict[str | Holistic, str] = {}
+
+        def sql(statistic: Statistic) -> str:
+            if isinstance(statistic, Formula):
+                return statistic.sql.format(*map(sql, statistic.operands))
+            return slots.setdefault(statistic, f"_statistic_{len(slots)}")
+
+        outputs = {name: sql(statistic) for name, statistic in statistics.items()}
+        by_kind: dict[type, dict] = defaultdict(dict)
+        for statistic, slot in slots.items():
+            by_kind[type(statistic)][slot] = statistic
+        result = aggregate(self.rows, self.keys, by_kind.pop(str, {}))
+        for kind, wanted in by_kind.items():
+            for values in kind.across_tasks(self._rows_for(wanted.values()), self.keys, wanted):
+                result = join_groups(result, values, self.keys)
+        return result.select(*map(quoted, self.keys), *named(outputs))
+
+    def _rows_for(self, statistics: Iterable[Holistic]) -> DataFrame:
+        at_hand = () if self.stored is None else self.stored.columns
+        is_stored = all(statistic.value.strip("`") in at_hand for statistic in statistics)
+        return self.stored if is_stored else self.rows
 
 
 def split_groups(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> list[Groups]:
@@ -194,22 +230,35 @@ def heavy_threshold(spark: SparkSession) -> int:
 
 
 def per_group(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[Groups], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[Groups], DataFrame],
+    at_most: int | None = None,
 ) -> DataFrame:
-    """Apply `compute` to each side of `split_groups`. With no keys, all is one heavy group."""
-    if keys:
-        sides = split_groups(rows, keys)
+    """Apply `compute` to each side of `split_groups`. With no keys, all is one group."""
+    if not keys:
+        rows = derive(rows, {WHOLE_TABLE: "0"})
+    if keys or at_most is not None:
+        sides = split_groups(rows, keys or [WHOLE_TABLE], at_most)
     else:
-        sides = [HeavyGroups(derive(rows, {WHOLE_TABLE: "0"}), (WHOLE_TABLE,))]
+        sides = [HeavyGroups(rows, (WHOLE_TABLE,))]
     helpers = (POSITION, _SEGMENT, SEGMENT_END, WHOLE_TABLE)
     return union_all(compute(side).drop(*helpers) for side in sides)
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    keys: Sequence[str] = (),
+    at_most: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group, or of the whole table, from 1 without gaps."""
-    return per_group(rows, keys, lambda side: side.ordered(order).derive({name: POSITION}).rows)
+
+    def number(side: Groups) -> DataFrame:
+        return side.ordered(order).derive({name: POSITION}).rows
+
+    return per_group(rows, keys, number, at_most)
 
 
 def lookup(rows: DataFrame, table: DataFrame | LookupTable, keys: Sequence[str]) -> DataFrame:
@@ -223,8 +272,8 @@ def lookup(rows: DataFrame, table: DataFrame | LookupTable, keys: Sequence[str])
 
 def rows_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is in a table of distinct `keys`, however skewed the rows."""
-    marked = lookup(rows, derive(keys, {"_is_wanted": "true"}), keys.columns)
-    return marked.where("_is_wanted").drop("_is_wanted")
+    marked = lookup(rows, lookup_table(derive(keys, {"_is_wanted": "true"})), keys.columns)
+    return marked.where("_is_wanted").select(*map(quoted, rows.columns))
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:

@@ -1,27 +1,20 @@
-"""Exact medians, distinct counts and modes for groups of any size.
+"""Exact medians, distinct counts, modes and pivots for groups of any size.
 
 Across tasks, each starts by counting rows per group and value. That shuffles by both, so a heavy
 group spreads out, and a heavy value collapses before the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
 
-from labtrail.functions.literals import quoted
+from labtrail.functions.literals import let, quoted
 from labtrail.operators.frames import aggregate, derive, join_groups, union_all
-from labtrail.operators.groups import (
-    WHOLE_TABLE,
-    Groups,
-    HeavyGroups,
-    Statistic,
-    one_task_sql,
-    split_groups,
-)
+from labtrail.operators.groups import WHOLE_TABLE, Groups, split_groups
 from labtrail.operators.scans import RunningSum
-from labtrail.storage.scratch import lookup_table, materialize
+from labtrail.storage.scratch import lookup_table, measure
 
 VALUE = "_value"
 COUNT = "_count"
@@ -46,8 +39,8 @@ class Distribution:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], value: str) -> Self:
         """Count the values of an expression in each group, in one pass over `rows`."""
-        counts = materialize(value_counts(rows, keys, value))
-        return cls(counts, counts.count())
+        counts = measure(value_counts(rows, keys, value))
+        return cls(counts.rows, counts.count)
 
     def medians(self, keys: Sequence[str], name: str) -> DataFrame:
         """The median of each group that has a value."""
@@ -86,8 +79,14 @@ class Median:
     def in_one_task(self) -> str:
         return f"median({self.value})"
 
-    def across_tasks(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        return Distribution.of(rows, keys, self.value).medians(keys, name)
+    @classmethod
+    def across_tasks(
+        cls, rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Self]
+    ) -> list[DataFrame]:
+        pairs = ", ".join(f"'{name}', double({each.value})" for name, each in wanted.items())
+        stacked = rows.selectExpr(*map(quoted, keys), f"stack({len(wanted)}, {pairs}) AS (_of, _x)")
+        medians = Distribution.of(stacked, [*keys, "_of"], "_x").medians([*keys, "_of"], "_x")
+        return [aggregate(medians, keys, {n: f"max(IF(_of = '{n}', _x, NULL))" for n in wanted})]
 
 
 @dataclass(frozen=True)
@@ -100,8 +99,14 @@ class DistinctCount:
         # count(DISTINCT) would make every aggregate beside it group by the value first.
         return f"bigint(size(collect_set({self.value})))"
 
-    def across_tasks(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        return aggregate(value_counts(rows, keys, self.value), keys, {name: f"count({VALUE})"})
+    @classmethod
+    def across_tasks(
+        cls, rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Self]
+    ) -> list[DataFrame]:
+        return [
+            aggregate(value_counts(rows, keys, each.value), keys, {name: f"count({VALUE})"})
+            for name, each in wanted.items()
+        ]
 
 
 @dataclass(frozen=True)
@@ -113,23 +118,46 @@ class Mode:
     def in_one_task(self) -> str:
         return f"mode({self.value}, true)"
 
-    def across_tasks(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        counts = value_counts(rows, keys, self.value).where(f"{VALUE} IS NOT NULL")
-        ranked = derive(counts, {"_preference": f"struct(-{COUNT}, {VALUE})"})
-        return aggregate(ranked, keys, {name: f"min_by({VALUE}, _preference)"})
+    @classmethod
+    def across_tasks(
+        cls, rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Self]
+    ) -> list[DataFrame]:
+        first = f"min_by({VALUE}, IF({VALUE} IS NULL, NULL, struct(-{COUNT}, {VALUE})))"
+        return [
+            aggregate(value_counts(rows, keys, each.value), keys, {name: first})
+            for name, each in wanted.items()
+        ]
 
 
 @dataclass(frozen=True)
-class Formula:
-    """Arithmetic over other statistics, holistic or not, which `sql` names as `{0}`, `{1}`..."""
+class Pivot:
+    """A map from each `label` to the `mean` and `count` of its `number`s, over non-null structs.
 
-    sql: str
-    operands: tuple[Statistic, ...]
+    Unlike a conditional aggregate per label, this costs the same however many labels there are.
+    """
+
+    value: str
 
     def in_one_task(self) -> str:
-        return self.sql.format(*map(one_task_sql, self.operands))
+        begins_run = "(pair, place) -> IF(pair.label <=> get(pairs, place - 1).label, NULL, place)"
+        starts = f"array_compact(transform(pairs, {begins_run}))"
+        length = "coalesce(get(starts, run + 1), size(pairs)) - start"
+        mean = "aggregate(own, 0D, (sum, pair) -> sum + pair.number) / size(own)"
+        entry = f"struct(own[0].label, named_struct('mean', {mean}, 'count', bigint(size(own))))"
+        entry = let("own", f"slice(pairs, start + 1, {length})", entry)
+        entries = let("starts", starts, f"transform(starts, (start, run) -> {entry})")
+        return let("pairs", f"sort_array(collect_list({self.value}))", f"map_from_entries({entries})")
 
-    def across_tasks(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        operands = {f"_operand_{index}": operand for index, operand in enumerate(self.operands)}
-        values = HeavyGroups(rows, tuple(keys)).aggregate(operands)
-        return derive(values, {name: self.sql.format(*operands)}).drop(*operands)
+    @classmethod
+    def across_tasks(
+        cls, rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Self]
+    ) -> list[DataFrame]:
+        cell = "named_struct('mean', avg(number), 'count', count(*))"
+        cells = "map_from_entries(collect_list(IF(label IS NULL, NULL, struct(label, cell))))"
+        tables = []
+        for name, each in wanted.items():
+            fields = (f"{each.value}.{field} AS {field}" for field in ("label", "number"))
+            pairs = rows.selectExpr(*map(quoted, keys), *fields)
+            by_label = aggregate(pairs, [*keys, "label"], {"cell": cell})
+            tables.append(aggregate(by_label, keys, {name: cells}))
+        return tables

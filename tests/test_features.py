@@ -2,18 +2,28 @@
 
 import math
 import re
+import statistics
 from datetime import date, datetime
 
 import pytest
 
 from labtrail.features import queries
 from labtrail.features.baselines import Baselines
+from labtrail.features.catalog import MODEL_FEATURES
 from labtrail.features.extras import with_extras
 from labtrail.features.lab_types import WIDTH_SETTING
+from labtrail.features.sequences import sequence_features
 from labtrail.features.snapshots import feature_snapshots
-from labtrail.features.students import as_matrix, features_of, model_features, student_features
+from labtrail.features.students import (
+    as_matrix,
+    build_features,
+    features_of,
+    model_features,
+    student_features,
+)
 from labtrail.features.submissions import with_calendar, with_durations
 from labtrail.operators.frames import local_table
+from labtrail.operators.groups import HEAVY_ROWS_SETTING
 from labtrail.sources.folder import DataFolder
 from labtrail.sources.layouts import MissingColumnsError, typed_log
 from labtrail.sources.updates import SUBMISSION_SCHEMA
@@ -63,7 +73,55 @@ FEATURES = {
     "avg_submission_rate_per_day": [0.87538, 0.96, 0, 2.706767],
     "avg_grade_pre": [6.5, 5, 0, 7],
     "count_in": [4, 0, 0, 0],
+    "grade_first": [4, 2, 10, 7],
+    "early_performance": [4, 2, 10, 7],
+    "late_performance": [5, 7, 10, 7],
+    "performance_range": [9, 6, 0, 0],
+    "improvement_rate": [-2.228571, 0, 0, 0],
+    "grade_cv": [0.605565, 0.557436, 0, 0],
+    "efficiency_score": [33 / 205, 17 / 290, 10 / 36, 21 / 56],
+    "missing_time_rate": [1 / 7, 0, 1 / 2, 0],
+    "cumulative_submissions_last": [6, 4, 1, 3],
+    "cumulative_avg_grade_last": [5.5, 5.666667, 10, 7],
+    "duration_minutes_median": [35, 45, 36, 30],
+    "topic_count": [6, 3, 1, 3],
+    "topic_nunique": [3, 2, 1, 1],
+    "day_of_week_mode": [0, 2, -1, 4],
 }
+_GAP_MINUTES = [[0, 1979, 1681, 3299, 1441, 0], [0, 1470, 0, 1570], [0], [0, 100, 66]]
+_ROLLING_VARIANCES = [[0, 2, 19 / 3, 3, 27, 61 / 3], [0, 0, 18, 0.5], [0], [0, 0, 0]]
+# The other features are plain statistics of these series, by student and in their order.
+SERIES = {
+    "grade": [[4, 6, 9, 9, 0, 5], [2, 8, 7], [10], [7, 7, 7]],
+    "grade_diff": [[0, 2, 3, 0, -9, 5], [0, 0, 0, -1], [0], [0, 0, 0]],
+    "grade_pct_change": [[0, 0.5, 0.5, 0, -1, 0], [0, 0, 3, -0.125], [0], [0, 0, 0]],
+    "grade_roll_mean_3": [[4, 5, 19 / 3, 8, 6, 14 / 3], [2, 2, 5, 7.5], [10], [7, 7, 7]],
+    "grade_roll_std_3": [[variance**0.5 for variance in own] for own in _ROLLING_VARIANCES],
+    "duration_minutes": [DURATIONS[:6], DURATIONS[6:10], DURATIONS[10:11], DURATIONS[11:]],
+    "duration_diff": [[0, -10, 40, -50, 30, 5], [0, 30, -10, 140], [0], [0, 40, 6]],
+    "time_gap_hours": [[minutes / 60 for minutes in own] for own in _GAP_MINUTES],
+    "hour_submit": [[9, 17, 22, 4, 5, 18], [10, 10, 10, 13], [-1], [11, 13, 14]],
+    "day_of_week": [[0, 1, 2, 5, 6, 0], [1, 2, 2, 3], [-1], [4, 4, 4]],
+    "is_night": [[0, 0, 1, 1, 0, 0], [0] * 4, [1], [0] * 3],
+    "is_weekend": [[0, 0, 0, 1, 1, 0], [0] * 4, [0], [0] * 3],
+    "is_business_hours": [[1, 1, 0, 0, 0, 0], [1] * 4, [0], [1] * 3],
+    "is_time_missing": [[0, 0, 0, 0, 0, 1], [0] * 4, [1], [0] * 3],
+}
+
+
+def plain_statistics(values):
+    mean, spread = statistics.mean(values), statistics.pstdev(values)
+    return {
+        "mean": mean,
+        "sum": sum(values),
+        "min": min(values),
+        "max": max(values),
+        "last": values[-1],
+        "std": statistics.stdev(values) if spread else 0,
+        "skew": statistics.mean(((value - mean) / spread) ** 3 for value in values) if spread else 0,
+        "pos_count": sum(value > 0 for value in values),
+        "neg_count": sum(value < 0 for value in values),
+    }
 
 
 @pytest.fixture
@@ -91,12 +149,31 @@ def test_durations_with_too_many_lab_types_to_broadcast(log, monkeypatch):
 
 def test_values_of_students(log):
     students = sorted(student_features(log, as_of=AS_OF).collect())
-    for name, expected in FEATURES.items():
-        assert [row[name] for row in students] == close_to(expected), name
+    expected = {
+        f"{name}_{statistic}": [plain_statistics(values)[statistic] for values in by_student]
+        for name, by_student in SERIES.items()
+        for statistic in plain_statistics([0])
+    } | FEATURES
+    for name in {*MODEL_FEATURES, *FEATURES}:
+        assert [row[name] for row in students] == close_to(expected[name]), name
     assert len(students[0]) == 1 + 68 + 2 * 3
     assert all(math.isfinite(value) for row in students for value in row[1:])
 
 
+def test_the_last_lab_type_skips_rows_without_one(log):
+    table = student_features(log, ["last_lab_type"])
+    assert column(table, "last_lab_type", "student_pid") == ["in", "pre", "post", "pre"]
+
+
+def test_sequence_features_of_another_kind_of_log(spark):
+    values = {1: [1, 2, 4, 3, 5], 2: [6, math.nan, 2], None: [9]}
+    rows = [(user, time, value) for user, own in values.items() for time, value in enumerate(own)]
+    events = local_table(spark, reversed(rows), "user INT, time INT, value DOUBLE")
+    first, second = sorted(sequence_features(events, "user", ["time"], "value").collect())
+    assert tuple(first) == close_to((1, 5, 3, 5, 0.9, 4 - 7 / 3, 2, 1))
+    assert tuple(second) == (2, 3, 4, 2, 0, 0, 0, 0)
+
+
 def test_storage_order_does_not_matter(log):
     scattered = log.orderBy("grade").repartition(5, "topic")
     assert_same_rows(student_features(scattered, as_of=AS_OF), student_features(log, as_of=AS_OF))
@@ -128,7 +205,7 @@ def test_another_log_takes_the_training_columns(log):
 
 
 def test_frozen_medians_make_students_independent(spark, log, tmp_path):
-    Baselines.of(log, AS_OF).save(str(tmp_path))
+    build_features(log, as_of=AS_OF).baselines.save(str(tmp_path))
     frozen, features = Baselines.load(spark, str(tmp_path)), model_features(log)
     alone = student_features(log.where("student_pid = 'C'"), features, AS_OF, frozen)
     assert_same_rows(alone, student_features(log, features, AS_OF).where("student_pid = 'C'"))
@@ -172,8 +249,28 @@ def test_a_snapshot_equals_the_features_of_the_log_so_far(log):
     assert snapshots.count() == 2 + 3
 
 
+@pytest.mark.parametrize("heavy_rows, passes, jobs", [(50_000, 3, 25), (300, 5, 60)])
+def test_the_whole_job_reads_the_log_a_few_times(spark, heavy_rows, passes, jobs):
+    rows = LOG + [(number, *LOG[number % 6][1:]) for number in range(100, 1000)]
+    raw, context = local_table(spark, rows, SUBMISSION_SCHEMA), spark.sparkContext
+    rows_read, group = context.accumulator(0), f"features-{heavy_rows}"
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    context.setJobGroup(group, "")
+    with settings(spark, {HEAVY_ROWS_SETTING: str(heavy_rows)}):
+        student_features(typed_log(raw.mapInArrow(counted, raw.schema)), as_of=AS_OF).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_read.value == passes * len(rows)
+    assert len(context.statusTracker().getJobIdsForGroup(group)) <= jobs
+
+
 def test_all_features_take_one_shuffle_and_one_sort(spark, small_folder):
-    plan = physical_plan(student_features(DataFolder(spark, small_folder).log(), as_of=AS_OF))
+    log = DataFolder(spark, small_folder).log()
+    plan = physical_plan(student_features(log, None, AS_OF, build_features(log).baselines))
     assert len(re.findall(r"- Exchange ", plan)) == 1
     assert len(re.findall(r"- Sort ", plan)) == 1
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
