@@ -2,137 +2,196 @@
 
 A write may name its version, as a stream does with its batch number. Writing a version that is
 already committed does nothing, which makes a replayed batch harmless.
+
+A table consists of a few parts, which each version lists. Small parts are merged like the digits of
+a counter, so their number grows only with the logarithm of the writes. A large part is a folder per
+hash bucket of the column that rows are looked up by, and a lookup opens only its own buckets.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import KW_ONLY, asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from labtrail.storage.files import total_bytes
+from labtrail.operators.frames import local_table
+from labtrail.operators.groups import rows_of
+from labtrail.storage.files import matching_paths, read_json, write_json
+from labtrail.storage.scratch import measure, temporary_tables
 from labtrail.storage.versions import (
     CHANGES,
     SNAPSHOT,
-    Version,
     committed_versions,
+    latest_version,
     new_version,
     next_number,
 )
 
-_CHANGE_COLUMNS = "_version BIGINT, _removed BOOLEAN"
+# A part of n rows has about sqrt(n / this) buckets, so buckets grow in both size and number.
+ROWS_PER_SQUARED_BUCKET = 128
+_MOST_BUCKETS = 2**16
+_PARTS_FILE = "_parts.json"
 
 
 @dataclass(frozen=True)
-class AppendTable:
-    """A table to which rows are only added. `schema` is DDL text."""
+class _Part:
+    """What one version wrote. It is the merger of `level` generations of earlier parts."""
+
+    folder: str
+    level: int
+    rows: int
+    buckets: int
+
+
+@dataclass(frozen=True)
+class _Table:
+    """`schema` is DDL text, and `lookup_by` the column by which a read can skip most rows."""
 
     spark: SparkSession
     location: str
     schema: str
+    _: KW_ONLY
+    lookup_by: str | None = None
+    compact_every: int = 8
+
+    def next_version(self) -> int:
+        """The number after the last committed version; 0 for a table never written."""
+        return next_number(self.spark, self.location)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither a read nor a replay of the last write needs any more."""
+        versions = committed_versions(self.spark, self.location)
+        needed = {p.folder for version in versions[-2:] for p in self._parts(version.number + 1)}
+        return [v.folder for v in versions if v.folder.rpartition("/")[2] not in needed]
+
+    def _parts(self, before: int | None = None) -> list[_Part]:
+        """The parts in force, oldest first."""
+        latest = latest_version(self.spark, self.location, before)
+        listed = read_json(self.spark, f"{latest.folder}/{_PARTS_FILE}") if latest else []
+        return [_Part(**part) for part in listed]
+
+    def _next_merger(self, parts: list[_Part]) -> tuple[int, int]:
+        """How many of `parts` the next write leaves as they are, and the level of its own."""
+        levels, level, others = [part.level for part in parts], 0, self.compact_every - 1
+        while levels and levels[-others:] == [level] * others:
+            levels, level = levels[:-others], level + 1
+        return len(levels), level
+
+    def _write(self, rows: DataFrame, version: int, left: list[_Part], level: int) -> None:
+        """Commit a version whose parts are those `left`, and then `rows`."""
+        kind = CHANGES if left else SNAPSHOT
+        with (
+            temporary_tables(self.spark),
+            new_version(self.spark, self.location, kind, version) as folder,
+        ):
+            stored = measure(rows)
+            doublings = int(math.log2(max(stored.count / ROWS_PER_SQUARED_BUCKET, 1)) / 2)
+            buckets = min(2**doublings, _MOST_BUCKETS) if self.lookup_by else 1
+            if buckets == 1:
+                stored.rows.write.parquet(folder)
+            else:
+                # Rebalancing spreads the bucket of a very frequent value over several tasks.
+                dealt = stored.rows.withColumn("bucket", self._bucket(buckets))
+                dealt.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+            own = _Part(folder.rpartition("/")[2], level, stored.count, buckets)
+            write_json(self.spark, f"{folder}/{_PARTS_FILE}", [*map(asdict, left), asdict(own)])
+
+    def _scan(self, parts: list[_Part], schema: str, matching: DataFrame | None) -> DataFrame:
+        folders, wanted = [], None
+        for part in parts:
+            folder = f"{self.location}/{part.folder}"
+            if matching is None or part.buckets == 1 or self.lookup_by not in matching.columns:
+                folders.append(folder)
+                continue
+            if wanted is None:
+                wanted = matching.select(self._bucket(_MOST_BUCKETS)).distinct().collect()
+            own = ",".join({str(bucket % part.buckets) for (bucket,) in wanted})
+            folders += matching_paths(self.spark, f"{folder}/bucket={{{own}}}")
+        if not folders:
+            return local_table(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        return rows if matching is None else rows_of(rows, matching)
+
+    def _bucket(self, buckets: int) -> Column:
+        kind = StructType.fromDDL(self.schema)[self.lookup_by].dataType
+        return F.pmod(F.xxhash64(F.col(self.lookup_by).cast(kind)), F.lit(buckets))
+
+
+class AppendTable(_Table):
+    """A table to which rows are only added."""
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add `rows` as `version`."""
-        if version >= next_number(committed_versions(self.spark, self.location)):
-            with new_version(self.spark, self.location, CHANGES, version) as folder:
-                rows.write.parquet(folder)
+        if version >= self.next_version():
+            parts = self._parts()
+            left, level = self._next_merger(parts)
+            merged = self._scan(parts[left:], self.schema, None).unionByName(rows)
+            self._write(merged, version, parts[:left], level)
 
-    def read(self) -> DataFrame:
-        """All rows added so far."""
-        return _scan(self.spark, self.schema, committed_versions(self.spark, self.location))
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows added so far, or those with the distinct values in `matching`."""
+        return self._scan(self._parts(), self.schema, matching)
 
 
 @dataclass(frozen=True)
-class KeyedTable:
+class KeyedTable(_Table):
     """A table with one row per non-null key, under upserts and removals.
 
-    An upsert writes only its own rows, and a read lays them over the last snapshot. Every
-    `compact_every` upserts, changes that have outgrown the snapshot are folded into a new one, so
-    the cost of rewriting stays in proportion to what was upserted.
+    An upsert writes only its own rows, and a read lays the later parts over the first. Once they
+    have outgrown it, all are folded into one, so the cost of rewriting stays in proportion to what
+    was upserted. `lookup_by` must be one of the keys.
     """
 
-    spark: SparkSession
-    location: str
-    schema: str
     keys: tuple[str, ...]
-    compact_every: int = 16
-
-    def next_version(self) -> int:
-        """The number after the last committed version; 0 for a table never written."""
-        return next_number(self._versions())
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        with new_version(self.spark, self.location) as folder:
-            rows.write.parquet(folder)
+        self._write(rows, self.next_version(), [], 0)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None
     ) -> None:
         """Replace or add `rows` and drop the keys in `removed`. A key may appear only once."""
-        versions = self._versions()
-        if version is None:
-            version = next_number(versions)
-        elif version < next_number(versions):
+        due = self.next_version()
+        version = due if version is None else version
+        if version < due:
             return
+        parts = self._parts()
+        if not parts:
+            return self._write(rows, version, [], 0)
         changes = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             removals = removed.select(*self.keys).withColumn("_removed", F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        kind, content = CHANGES, changes.selectExpr("*", f"{version}L AS _version")
-        snapshot, pending = _since_snapshot(versions)
-        if self._compaction_is_due(snapshot, pending):
-            kind = SNAPSHOT
-            stored = _scan(self.spark, self.schema, snapshot)
-            content = self._overlay(stored, self._changes(pending).unionByName(content))
-        with new_version(self.spark, self.location, kind, version) as folder:
-            content.write.parquet(folder)
+        changes = changes.selectExpr("*", f"{version}L AS _version")
+
+        first, *later = parts
+        left, level = self._next_merger(later)
+        if level and sum(part.rows for part in later) >= first.rows:
+            stored = self._scan([first], self.schema, None)
+            whole = self._overlay(stored, self._changes(later).unionByName(changes))
+            return self._write(whole, version, [], 0)
+        if level:
+            changes = self._newest(self._changes(later[left:]).unionByName(changes))
+        self._write(changes, version, [first, *later[:left]], level)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a version.
 
-        `matching` holds key columns, and narrows the table to those values before any other work.
+        `matching` holds distinct values of key columns, and narrows the table to them at once.
         """
-        versions = [v for v in self._versions() if before is None or v.number < before]
-        snapshot, pending = _since_snapshot(versions)
-        stored, changes = _scan(self.spark, self.schema, snapshot), self._changes(pending)
-        if matching is not None:
-            stored = stored.join(matching, matching.columns, "left_semi").select(stored.columns)
-            changes = changes.join(matching, matching.columns, "left_semi")
-        return self._overlay(stored, changes) if pending else stored
+        parts = self._parts(before)
+        stored = self._scan(parts[:1], self.schema, matching)
+        return self._overlay(stored, self._changes(parts[1:], matching)) if parts[1:] else stored
 
-    def _versions(self) -> list[Version]:
-        return committed_versions(self.spark, self.location)
+    def _changes(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
+        return self._scan(parts, f"{self.schema}, _version BIGINT, _removed BOOLEAN", matching)
 
-    def _changes(self, versions: list[Version]) -> DataFrame:
-        return _scan(self.spark, f"{self.schema}, {_CHANGE_COLUMNS}", versions)
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        changed = (
-            changes.withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1 AND NOT _removed")
-            .drop("_age", "_version", "_removed")
-        )
-        untouched = stored.join(changes, list(self.keys), "left_anti")
-        return changed.unionByName(untouched).select(stored.columns)
-
-    def _compaction_is_due(self, snapshot: list[Version], pending: list[Version]) -> bool:
-        if (len(pending) + 1) % self.compact_every:
-            return False
-        return self._size(pending) >= self._size(snapshot)
-
-    def _size(self, versions: list[Version]) -> int:
-        return sum(total_bytes(self.spark, version.folder) for version in versions)
-
-
-def _since_snapshot(versions: list[Version]) -> tuple[list[Version], list[Version]]:
-    """The last snapshot, if there is one, and the changes after it."""
-    snapshot = [version for version in versions if version.kind == SNAPSHOT][-1:]
-    return snapshot, [version for version in versions if version.number >= next_number(snapshot)]
-
-
-def _scan(spark: SparkSession, schema: str, versions: list[Version]) -> DataFrame:
-    if not versions:
-        # The limit tells the optimiser that this part is empty, so its joins drop out of the plan.
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*(version.folder for version in versions))
+        changed = self._newest(changes).where("NOT _removed").select(stored.columns)
+        return changed.unionByName(stored.join(changes, list(self.keys), "left_anti"))

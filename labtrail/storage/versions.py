@@ -12,12 +12,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labtrail.storage.files import matching_paths, write_text
+from labtrail.storage.files import hadoop_path, matching_paths, write_text
 
 COMMIT_MARKER = "_COMMITTED"
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 
+_FOLDERS = "v[0-9]*-*-*"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -30,17 +32,25 @@ class Version:
 
 def committed_versions(spark: SparkSession, location: str) -> list[Version]:
     """The finished writes at a location, oldest first."""
-    versions = []
-    for marker in matching_paths(spark, f"{location}/v[0-9]*-*-*/{COMMIT_MARKER}"):
-        folder = marker.rpartition("/")[0]
-        number, kind, _ = folder.rpartition("/v")[2].split("-")
-        versions.append(Version(int(number), kind, folder))
-    return versions
+    markers = matching_paths(spark, f"{location}/{_FOLDERS}/{COMMIT_MARKER}")
+    return [_version_in(marker.rpartition("/")[0]) for marker in markers]
+
+
+def latest_version(spark: SparkSession, location: str, before: int | None = None) -> Version | None:
+    """The last finished write, or the last `before` a number. Older folders aren't opened."""
+    file_system, pattern = hadoop_path(spark, f"{location}/{_FOLDERS}")
+    for status in reversed(file_system.globStatus(pattern) or ()):
+        version = _version_in(status.getPath().toString())
+        is_early_enough = before is None or version.number < before
+        if is_early_enough and file_system.exists(status.getPath().suffix(f"/{COMMIT_MARKER}")):
+            return version
+    return None
 
 
-def next_number(versions: list[Version]) -> int:
-    """The number of the version that follows `versions`."""
-    return versions[-1].number + 1 if versions else 0
+def next_number(spark: SparkSession, location: str) -> int:
+    """The number after that of the last finished write; 0 if there is none."""
+    latest = latest_version(spark, location)
+    return latest.number + 1 if latest else 0
 
 
 @contextmanager
@@ -49,7 +59,7 @@ def new_version(
 ) -> Iterator[str]:
     """Yield a folder to write to, and commit it if the block ends without an error."""
     if number is None:
-        number = next_number(committed_versions(spark, location))
+        number = next_number(spark, location)
     folder = f"{location}/v{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
     yield folder
     write_text(spark, f"{folder}/{COMMIT_MARKER}", "")
@@ -57,10 +67,10 @@ def new_version(
 
 def current_folder(spark: SparkSession, location: str) -> str:
     """The folder of the output in force at a location."""
-    versions = committed_versions(spark, location)
-    if not versions:
+    latest = latest_version(spark, location)
+    if latest is None:
         raise FileNotFoundError(f"Nothing has been written to {location}.")
-    return versions[-1].folder
+    return latest.folder
 
 
 def superseded_folders(spark: SparkSession, location: str) -> list[str]:
@@ -80,3 +90,8 @@ def replace_table(rows: DataFrame, location: str) -> DataFrame:
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """The table that `replace_table` last wrote to a location."""
     return spark.read.parquet(current_folder(spark, location))
+
+
+def _version_in(folder: str) -> Version:
+    number, kind, _ = folder.rpartition("/v")[2].split("-")
+    return Version(int(number), kind, folder)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from labtrail.features.students import student_features
-from labtrail.operators.groups import rows_of
 from labtrail.sources.layouts import STUDENT, typed_log
 from labtrail.sources.updates import StoredLog
 from labtrail.storage.incremental import KeyedTable
@@ -18,31 +17,38 @@ _FEATURES = {
     "grade_last": "DOUBLE",
     "grade_trend": "DOUBLE",
 }
+# What those features need of a submission.
+_GRADES = {STUDENT: "STRING", "row_id": "BIGINT", "completed_at": "TIMESTAMP_NTZ", "grade": "DOUBLE"}
 
 
 class FeatureUpserts(StreamJob):
     """Keeps the log and each student's grade features current under a feed of updates.
 
     A maximum or a trend can't take back a row. So each batch is merged into the stored log, and
-    the students it touches are computed afresh from their rows there.
+    the students it touches are computed afresh. The log is stored by row and its grades again by
+    student, so a batch reads only the buckets of its own rows and students.
     """
 
     def initialise(self, raw_log: DataFrame) -> None:
         """Store the log that the feed starts from, and its features, unless that has been done."""
         if not self._log.exists():
             self._log.store(raw_log)
+        if self._grades.next_version() == 0:
+            self._grades.replace(_grades_in(self._log.read()))
         if self._students.next_version() == 0:
-            self._students.replace(student_features(typed_log(self._log.read()), _FEATURES))
+            self._students.replace(student_features(self._grades.read(), _FEATURES))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self._log.merge(batch, version)
+        touched, key = batch.select("row_id").distinct(), [STUDENT, "row_id"]
+        current = materialize(_grades_in(self._log.read(matching=touched)))
+        earlier = self._log.read(before=version, matching=touched).select(key).dropna()
         # A reassigned row also changes the student who held it before.
-        replaced = self._log.read(before=version, matching=batch.select("row_id").distinct())
-        affected = materialize(
-            batch.select(STUDENT).union(replaced.select(STUDENT)).dropna().distinct()
-        )
-        own_rows = typed_log(rows_of(self._log.read(), affected))
-        rows = materialize(own_rows.drop("topic", "lab_type"))
+        reassigned = materialize(earlier.join(current, key, "left_anti"))
+        self._grades.upsert(current, version, reassigned)
+
+        affected = materialize(current.select(STUDENT).union(reassigned.select(STUDENT)).distinct())
+        rows = materialize(self._grades.read(matching=affected))
         left_without_rows = affected.join(rows.select(STUDENT).distinct(), STUDENT, "left_anti")
         self._students.upsert(student_features(rows, _FEATURES), version, left_without_rows)
 
@@ -53,7 +59,18 @@ class FeatureUpserts(StreamJob):
     def _log(self) -> StoredLog:
         return StoredLog(self.spark, f"{self.location}/log")
 
+    @property
+    def _grades(self) -> KeyedTable:
+        return self._keyed_table("grades", _schema(_GRADES), STUDENT, "row_id")
+
     @property
     def _students(self) -> KeyedTable:
-        columns = ", ".join(f"{name} {kind}" for name, kind in _FEATURES.items())
-        return self._keyed_table("students", f"{STUDENT} STRING, {columns}", STUDENT)
+        return self._keyed_table("students", _schema({STUDENT: "STRING"} | _FEATURES), STUDENT)
+
+
+def _grades_in(raw_log: DataFrame) -> DataFrame:
+    return typed_log(raw_log).where(f"{STUDENT} IS NOT NULL").select(*_GRADES)
+
+
+def _schema(columns: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())

@@ -2,6 +2,12 @@
 
 import re
 from datetime import datetime
+from pathlib import Path
+from types import SimpleNamespace
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameReader
 
 from labtrail.features.duckdb_sql import enriched, features
 from labtrail.operators.frames import local_table
@@ -11,6 +17,7 @@ from labtrail.sources.folder import DataFolder
 from labtrail.sources.updates import SUBMISSION_SCHEMA, UPDATE_SCHEMA
 from labtrail.streaming.feature_upserts import FeatureUpserts
 from labtrail.streaming.ingest import UpdateHistory
+from labtrail.streaming.pass_scores import PassScores
 from labtrail.streaming.recent_form import RecentForm, end_entries
 from labtrail.streaming.totals import DailyActivity, GradeStats
 from tests.support import assert_same_rows, physical_plan, run_sql
@@ -20,14 +27,20 @@ from tests.unreliable_feed import feed_with_a_crash
 def test_update_history(spark, odd_folder, tmp_path):
     job = UpdateHistory(spark, str(tmp_path / "job"))
     found = feed_with_a_crash(job, DataFolder(spark, odd_folder).updates(), update_feed, tmp_path)
-    sql = f"SELECT DISTINCT {', '.join(found.columns)} FROM {typed('lab_report_updates')}"
+    sql = f"""
+        SELECT DISTINCT update_id, changed_at, row_id, student_pid, started_at, completed_at, grade,
+               topic, lab_type
+        FROM {typed("lab_report_updates")}"""
     assert_same_rows(found, run_sql(odd_folder, sql))
 
 
 def test_grade_stats(spark, odd_folder, tmp_path):
     job, log = GradeStats(spark, str(tmp_path / "job")), DataFolder(spark, odd_folder).raw_log()
     found = feed_with_a_crash(job, log, submission_feed, tmp_path)
-    sql = f"SELECT {', '.join(found.columns)} FROM {features(TRAIN_LOG)}"
+    sql = f"""
+        SELECT student_pid, submissions, grade_count, grade_mean, grade_min, grade_max, grade_std,
+               is_time_missing_sum, last_completed
+        FROM {features(TRAIN_LOG)}"""
     assert_same_rows(found, run_sql(odd_folder, sql))
 
 
@@ -62,7 +75,9 @@ def test_feature_upserts(spark, odd_folder, tmp_path, heavy):
     job.initialise(data.raw_log("test"))
     feed_with_a_crash(job, data.updates(), update_feed, tmp_path)
     job.initialise(data.raw_log("test"))
-    sql = f"SELECT {', '.join(job.result().columns)} FROM {features(typed(f'({MERGED_LOG_SQL})'))}"
+    sql = f"""
+        SELECT student_pid, submissions, grade_count, grade_mean, grade_max, grade_last, grade_trend
+        FROM {features(typed(f"({MERGED_LOG_SQL})"))}"""
     assert_same_rows(job.result(), run_sql(odd_folder, sql))
 
 
@@ -78,3 +93,38 @@ def test_a_student_whose_only_row_is_reassigned_disappears(spark, tmp_path):
         local_table(spark, [update], UPDATE_SCHEMA).write.mode("append").parquet(feed)
         job.catch_up(update_feed(spark, feed))
         assert job.result().select("student_pid", "grade_mean").collect() == [("after", 6.0)]
+
+
+@pytest.mark.parametrize("kind", [FeatureUpserts, PassScores, DailyActivity])
+def test_a_small_batch_reads_a_small_share_of_what_is_stored(spark, tmp_path, monkeypatch, kind):
+    history = spark.range(40_000).selectExpr(
+        "id AS row_id",
+        "'s' || id % 9973 AS student_pid",
+        "'-' AS started",
+        "(id % 28 + 1) || '/' || (id % 11 + 1) || '/2024 10:00' AS completed_on",
+        "5D AS grade",
+        "'t' AS topic",
+        "'inlab' AS lab_type",
+    )
+    counting = SimpleNamespace(
+        score_log=lambda log, *_, frozen: log.groupBy("student_pid")
+        .count()
+        .selectExpr("student_pid", "count AS submissions", "0.5D AS probability")
+    )
+    job = kind(spark, str(tmp_path), *((counting, None) if kind is PassScores else ()))
+    if kind is FeatureUpserts:
+        job.initialise(history)
+    else:
+        job.apply(job.prepare(history), 1)
+
+    opened, read = [], DataFrameReader.parquet
+
+    def recording(reader, *folders, **options):
+        opened.extend(Path(f.removeprefix("file:")) for f in folders if str(tmp_path) in f)
+        return read(reader, *folders, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    change = ("*", "1L AS update_id", "TIMESTAMP_NTZ '2024-06-01' AS changed_at")
+    job.apply(job.prepare(history.where("row_id = 7").selectExpr(*change)), 2)
+    files = [file for folder in opened for file in folder.rglob("*.parquet")]
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in files) < 0.3 * 40_000
