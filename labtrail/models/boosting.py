@@ -1,6 +1,7 @@
 """One gradient-boosted classifier on one fold, with early stopping on held-out ROC-AUC."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -13,10 +14,10 @@ from labtrail.evaluation.ranking import ranking_metrics
 from labtrail.models.settings import Booster, Settings
 from labtrail.models.training_set import TrainingSet
 from labtrail.models.trees import BoostedTrees
-from labtrail.operators.frames import derive, union_all
+from labtrail.operators.frames import derive, local_table
 from labtrail.sources.layouts import STUDENT
 from labtrail.storage.files import read_json, write_json
-from labtrail.storage.scratch import checkpoint_folder, materialize
+from labtrail.storage.scratch import checkpoint_folder, temporary_tables
 
 # Scoring tree by tree adds a column per tree, so long models are walked in stretches.
 TREES_PER_PASS = 50
@@ -54,27 +55,45 @@ def with_vectors(matrix: DataFrame) -> DataFrame:
 def fit_fold(training: TrainingSet, booster: Booster, fold: int, settings: Settings) -> FoldModel:
     """Fit a booster on the other folds and, if it has patience, keep its best number of trees.
 
-    MLlib can neither watch ROC-AUC nor continue a model. So the fit starts at twice the patience
-    and is redone at double the length until the search gives up or the budget is spent. The work
-    then stays within a constant factor of the trees needed, instead of the whole budget.
+    MLlib can neither watch ROC-AUC nor continue a model. So the fit starts at twice the patience,
+    and is redone at three times the length until the search gives up or the budget is spent. A
+    longer fit begins with the same trees, so the search goes on where it was.
     """
     seed = settings.seed + fold
     if booster.patience is None:
         return FoldModel(booster, fold, _fit(training, booster, fold, seed, booster.trees))
-    trees = booster.patience
-    while True:
-        trees = min(2 * trees, booster.trees)
+    held_out, fold_size = training.held_out(fold), math.ceil(training.students / settings.folds)
+    curve = []
+    for trees in _fit_lengths(booster):
         model = _fit(training, booster, fold, seed, trees)
-        areas = ranking_metrics(
-            _staged_scores(model, training.held_out(fold)),
-            ["iteration"],
-            largest_group=math.ceil(training.students / settings.folds),
-        )
-        choice = best_iterations(areas, [], [booster.patience])
-        # A fold without students has no curve at all.
-        best, curve = choice.select("best_iteration", "curve").first() or (1, [None])
-        if len(curve) - best >= booster.patience or trees == booster.trees:
-            return FoldModel(booster, fold, model.first(best), tuple(curve))
+        for done in range(len(curve), trees, TREES_PER_PASS):
+            stretch = range(done, min(done + TREES_PER_PASS, trees))
+            with temporary_tables(training.spark):
+                scores = _staged_scores(model, held_out, stretch)
+                best, curve = _extended(curve, scores, fold_size, booster.patience)
+            if len(curve) - best >= booster.patience:
+                return FoldModel(booster, fold, model.first(best), tuple(curve))
+    return FoldModel(booster, fold, model.first(best), tuple(curve))
+
+
+def _fit_lengths(booster: Booster) -> Iterator[int]:
+    """Growing numbers of trees, which add up to less than 1.75 times the budget."""
+    trees = 2 * booster.patience
+    while 2 * trees <= booster.trees:
+        yield trees
+        trees *= 3
+    yield booster.trees
+
+
+def _extended(
+    curve: list[float | None], scores: DataFrame, students: int, patience: int
+) -> tuple[int, list[float | None]]:
+    """The best iteration, and the curve as far as patience lasts, after some more `scores`."""
+    areas = ranking_metrics(scores, ["iteration"], largest_group=students)
+    known = local_table(scores.sparkSession, enumerate(curve, 1), "iteration INT, roc_auc DOUBLE")
+    choice = best_iterations(known.union(areas.select(known.columns)), [], [patience])
+    # A fold without students has no curve at all.
+    return choice.select("best_iteration", "curve").first() or (1, [None])
 
 
 def _fit(training: TrainingSet, booster: Booster, fold: int, seed: int, trees: int) -> BoostedTrees:
@@ -87,6 +106,7 @@ def _fit(training: TrainingSet, booster: Booster, fold: int, seed: int, trees: i
         subsamplingRate=booster.row_share,
         featureSubsetStrategy=str(float(booster.feature_share)),
         minInstancesPerNode=booster.min_leaf_rows,
+        minInfoGain=booster.min_split_gain,
         seed=seed,
     )
     rows = with_vectors(training.fitted_on(fold))
@@ -98,17 +118,10 @@ def _fit(training: TrainingSet, booster: Booster, fold: int, seed: int, trees: i
     return BoostedTrees.fit(classifier, rows)
 
 
-def _staged_scores(model: BoostedTrees, matrix: DataFrame) -> DataFrame:
-    """Each row's `label`, and its probability as `score` after each `iteration` of the model."""
-    trees = range(len(model))
-    rows = with_vectors(matrix).select("label", "features")
-    stretches = []
-    for done in trees[::TREES_PER_PASS]:
-        start = "element_at(margins, -1)" if done else "0D"
-        rows = model.with_margins(rows, trees[done : done + TREES_PER_PASS], start)
-        if len(trees) > TREES_PER_PASS:
-            rows = materialize(rows)
-        staged = rows.selectExpr("label", "posexplode(margins) AS (index, margin)")
-        stretches.append(staged.selectExpr(f"{done} + index + 1 AS iteration", "label", "margin"))
+def _staged_scores(model: BoostedTrees, matrix: DataFrame, trees: range) -> DataFrame:
+    """Each row's `label`, and its probability as `score` after each `iteration` of a stretch."""
+    rows = model.with_margins(with_vectors(matrix).select("label", "features"), trees)
     # MLlib's own formula. Margins that differ only in their last bit may tie as probabilities.
-    return derive(union_all(stretches), {"score": "1 - 1 / (1 + exp(2 * margin))"})
+    return rows.selectExpr("label", "posexplode(margins) AS (index, margin)").selectExpr(
+        f"{trees.start} + index + 1 AS iteration", "label", "1 - 1 / (1 + exp(2 * margin)) AS score"
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from labtrail.concurrency import concurrently
 from labtrail.evaluation.ranking import average_precision_by_fold, ranking_metrics
 from labtrail.features.baselines import Baselines
-from labtrail.features.students import model_features, student_features
+from labtrail.features.students import build_features
 from labtrail.functions.literals import text_literal
 from labtrail.models.blending import with_blend
 from labtrail.models.boosting import FoldModel, fit_fold, with_vectors
@@ -56,19 +56,23 @@ class CrossValidation:
         scores = self.held_out_scores.withColumnRenamed("blend", "score")
         return average_precision_by_fold(scores, balance)
 
-    def model_comparison(self) -> DataFrame:
-        """The held-out metrics of each model and of the blend, as means and spreads over folds."""
+    def metrics_by_fold(self) -> DataFrame:
+        """The held-out `ranking_metrics` for each `fold` and `model`, of which `blend` is one."""
         columns = {booster.name: booster.column for booster in self.settings.boosters}
         pairs = (f"{text_literal(name)}, {column}" for name, column in columns.items())
         scores = self.held_out_scores.selectExpr(
             "fold", "label", f"explode(map({', '.join(pairs)}, 'blend', blend)) AS (model, score)"
         )
+        return ranking_metrics(scores, ["model", "fold"], largest_group=self.training.students)
+
+    def model_comparison(self) -> DataFrame:
+        """The held-out metrics of each model and of the blend, as means and spreads over folds."""
         over_folds = {
             f"{metric}_{name}": f"{function}({metric})"
             for metric in ("average_precision", "roc_auc")
             for name, function in (("mean", "avg"), ("std", "stddev_pop"))
         }
-        return aggregate(ranking_metrics(scores, ["model", "fold"]), ["model"], over_folds)
+        return aggregate(self.metrics_by_fold(), ["model"], over_folds)
 
     def validation_curves(self) -> DataFrame:
         """Held-out ROC-AUC by number of trees, for the models that stop early."""
@@ -112,18 +116,12 @@ def parallel_fits(training: TrainingSet) -> int:
 
 
 def build_training_set(
-    log: DataFrame,
-    results: DataFrame,
-    settings: Settings,
-    as_of: datetime,
-    baselines: Baselines | None = None,
-) -> TrainingSet:
-    """The features, labels and folds of a typed log's students."""
-    parts = (
-        lambda: student_features(log, model_features(log, settings.extras), as_of, baselines),
-        lambda: assign_folds(log, results, settings.folds, settings.seed),
-    )
-    return TrainingSet.of(*concurrently(log.sparkSession, parts))
+    log: DataFrame, results: DataFrame, settings: Settings, as_of: datetime
+) -> tuple[TrainingSet, Baselines]:
+    """The features, labels and folds of a typed log's students, and the log's medians."""
+    table = build_features(log, as_of=as_of, extras=settings.extras)
+    folds = assign_folds(table.rows, results, settings.folds, settings.seed)
+    return TrainingSet.of(table.rows, folds), table.baselines
 
 
 def cross_validate(training: TrainingSet, settings: Settings) -> CrossValidation:

@@ -1,7 +1,10 @@
-"""Training and scoring on a data folder, with the `QUICK` tree budget."""
+"""Training and scoring on a data folder.
 
+Each query that fits models takes `settings`, such as `STANDARD.with_budget(trees=200, rate=0.05)`.
+"""
+
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,16 +17,19 @@ from labtrail.features.students import (
     model_features,
     student_features,
 )
-from labtrail.models import training_set
+from labtrail.functions.literals import quoted
+from labtrail.models import explanation, selection, training_set
 from labtrail.models.cross_validation import CrossValidation, build_training_set, cross_validate
-from labtrail.models.ensemble import train_and_score
+from labtrail.models.ensemble import scoring_matrix, train_and_score, train_ensemble
 from labtrail.models.resumable import ResumableTraining
-from labtrail.models.settings import QUICK, Settings
+from labtrail.models.search import search_settings
+from labtrail.models.settings import EXPLORATORY, STANDARD, Settings
 from labtrail.models.training_set import TrainingSet, assign_folds, with_labels
-from labtrail.operators.frames import derive, union_tagged
-from labtrail.sources.folder import DataFolder
+from labtrail.operators.frames import derive, local_table, union_tagged
+from labtrail.sources.folder import COHORTS, DataFolder
 from labtrail.sources.layouts import STUDENT
-from labtrail.storage.scratch import scratch_path
+from labtrail.storage.scratch import measure, scratch_path
+from labtrail.storage.versions import replace_table
 
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,10 +38,10 @@ def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     return training_set.class_balance(data.log("train"), data.log("test"), data.results())
 
 
-def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
+def stratified_folds(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
     """The training students, labelled and shuffled into seven folds of equal class balance."""
     data = DataFolder(spark, folder)
-    return assign_folds(data.log(), data.results(), QUICK.folds, QUICK.seed)
+    return assign_folds(data.log(), data.results(), settings.folds, settings.seed)
 
 
 def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,89 +60,146 @@ def scoring_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return as_cells(as_matrix(table, features), features)
 
 
-def out_of_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
+def out_of_fold_scores(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Each training student's probabilities from the three models that never saw them."""
-    return _cross_validate(spark, folder, QUICK).held_out_scores
+    return _cross_validate(spark, folder, settings).held_out_scores
 
 
-def cross_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+def cross_validation_report(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The held-out blend's average precision, per fold and overall."""
-    return _cross_validate(spark, folder, QUICK).report()
+    return _cross_validate(spark, folder, settings).report()
 
 
-def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def model_comparison(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
     """Each model's held-out accuracy beside the blend's, to see whether blending pays."""
-    return _cross_validate(spark, folder, QUICK).model_comparison()
+    return _cross_validate(spark, folder, settings).model_comparison()
 
 
-def boost_large_leaves(spark: SparkSession, folder: str) -> DataFrame:
+def boost_large_leaves(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Held-out probabilities of the classifier with large leaves and early stopping."""
-    return _single_booster(spark, folder, "large_leaves")
+    return _single_booster(spark, folder, settings.only("large_leaves"))
 
 
-def boost_subsampled(spark: SparkSession, folder: str) -> DataFrame:
+def boost_subsampled(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
     """Held-out probabilities of the classifier that samples hardest and never stops early."""
-    return _single_booster(spark, folder, "subsampled")
+    return _single_booster(spark, folder, settings.only("subsampled"))
 
 
-def boost_reweighted(spark: SparkSession, folder: str) -> DataFrame:
+def boost_reweighted(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
     """Held-out probabilities of the classifier with random row weights and early stopping."""
-    return _single_booster(spark, folder, "reweighted")
+    return _single_booster(spark, folder, settings.only("reweighted"))
 
 
-def boosting_validation_curve(spark: SparkSession, folder: str) -> DataFrame:
+def boosting_validation_curve(
+    spark: SparkSession, folder: str, settings: Settings = EXPLORATORY
+) -> DataFrame:
     """Held-out ROC-AUC tree by tree for the early-stopped classifiers, to choose a tree budget."""
-    settings = QUICK.only("large_leaves", "reweighted")
+    settings = settings.only("large_leaves", "reweighted")
     return _cross_validate(spark, folder, settings).validation_curves()
 
 
-def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The features, ranked by how much the fold models rely on them."""
-    return _cross_validate(spark, folder, QUICK).feature_importance()
+    return _cross_validate(spark, folder, settings).feature_importance()
 
 
-def extra_feature_trial(spark: SparkSession, folder: str) -> DataFrame:
+def extra_feature_trial(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The blend's average precision per fold, without and with the sixteen optional features."""
-    data = DataFolder(spark, folder)
-    extended = build_training_set(data.log(), data.results(), replace(QUICK, extras=True), AS_OF)
+    extended = _training_set(spark, folder, replace(settings, extras=True))
     # The optional features come last, so the base matrix is a slice of the same stored rows.
     features = extended.features[: -len(EXTRAS)]
     narrowed = {"feature_values": f"slice(feature_values, 1, {len(features)})"}
     base = replace(extended, rows=derive(extended.rows, narrowed), features=features)
 
     def trial(training: TrainingSet) -> DataFrame:
-        report = cross_validate(training, QUICK).report()
+        report = cross_validate(training, settings).report()
         count = f"{len(training.features)} AS feature_count"
         return report.selectExpr("fold", count, "students", "positives", "average_precision")
 
     return union_tagged("feature_set", {"base": trial(base), "extended": trial(extended)})
 
 
-def ensemble_scores(spark: SparkSession, folder: str) -> DataFrame:
+def ensemble_scores(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
     """Each test student's probability of passing, with the parts that it is made of."""
     data = DataFolder(spark, folder)
-    *_, scores = train_and_score(data.log("train"), data.results(), data.log("test"), QUICK, AS_OF)
+    train_log, test_log = map(data.log, COHORTS)
+    *_, scores = train_and_score(train_log, data.results(), test_log, settings, AS_OF)
     return scores.drop("submissions")
 
 
-def resumable_training(spark: SparkSession, folder: str) -> DataFrame:
+def resumable_training(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Cross-validate in two sittings, and report which of them fitted each stored model."""
     data = DataFolder(spark, folder)
     location = scratch_path(spark, "training")
-    build = partial(build_training_set, data.log(), data.results(), QUICK, AS_OF)
-    ResumableTraining(spark, location, QUICK).run(build, max_fits=QUICK.folds)
-    restarted = ResumableTraining(spark, location, QUICK)
-    restarted.run(build)
-    return restarted.report()
+    for max_fits in (settings.folds, None):
+        sitting = ResumableTraining(spark, location, settings)
+        sitting.prepare(data.log(), data.results(), AS_OF)
+        sitting.run(max_fits)
+    return sitting.report()
 
 
-def _cross_validate(spark: SparkSession, folder: str, settings: Settings) -> CrossValidation:
+def explain_scores(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+    """Why each test student scores as they do: every feature's part of the log-odds of passing."""
+    data = DataFolder(spark, folder)
+    ensemble, _ = train_ensemble(data.log("train"), data.results(), settings, AS_OF)
+    matrix = scoring_matrix(data.log("test"), ensemble.features, AS_OF)
+    return explanation.explain_scores(ensemble, matrix)
+
+
+def boosting_settings_search(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = STANDARD,
+    depths: Sequence[int] = (2, 4),
+    split_gains: Sequence[float] = (0.0, 0.01),
+) -> DataFrame:
+    """The classifier with large leaves, cross-validated for each depth and minimum split gain."""
+    (booster,) = settings.only("large_leaves").boosters
+    training = _training_set(spark, folder, settings)
+    return search_settings(training, booster, settings, depths, split_gains)
+
+
+def select_features(
+    spark: SparkSession, folder: str, max_correlation: float = 0.95, output: str | None = None
+) -> DataFrame:
+    """Which features are constant, redundant or kept.
+
+    Both cohorts' tables of the kept features replace those at `<output>/train` and `<output>/test`.
+    """
+    data, output = DataFolder(spark, folder), output or scratch_path(spark, "selected-features")
+    table = student_features(data.log("train"), as_of=AS_OF)
+    features, train = features_of(table), measure(with_labels(table, data.results()))
+    matrix = as_matrix(train.rows, features, keep=["label"])
+    choices = selection.choose_features(matrix, features, max_correlation) if train.count else []
+    kept = [choice.feature for choice in choices if choice.status == selection.KEPT]
+    test = replace_table(student_features(data.log("test"), kept, AS_OF), f"{output}/test")
+    replace_table(train.rows.select(*map(quoted, test.columns), "label"), f"{output}/train")
+    return local_table(spark, choices, selection.CHOICE_SCHEMA)
+
+
+def _training_set(spark: SparkSession, folder: str, settings: Settings) -> TrainingSet:
     data = DataFolder(spark, folder)
-    return cross_validate(build_training_set(data.log(), data.results(), settings, AS_OF), settings)
+    return build_training_set(data.log(), data.results(), settings, AS_OF)[0]
+
+
+def _cross_validate(spark: SparkSession, folder: str, settings: Settings) -> CrossValidation:
+    return cross_validate(_training_set(spark, folder, settings), settings)
 
 
-def _single_booster(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    validation = _cross_validate(spark, folder, QUICK.only(name))
+def _single_booster(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
+    validation = _cross_validate(spark, folder, settings)
     (booster,) = validation.settings.boosters
     kept = ", ".join(f"{model.fold}, {len(model.trees)}" for model in validation.models)
     return validation.held_out_scores.selectExpr(

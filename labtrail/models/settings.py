@@ -16,6 +16,8 @@ class Booster:
     row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf_rows: int = 1
+    # The least by which a split must lower the variance of the residuals in its node.
+    min_split_gain: float = 0.0
     # Each row is weighted by a unit exponential draw to this power, so 0 weights all alike.
     weight_temperature: float = 0.0
     # Trees without a better held-out ROC-AUC after which to give up. None keeps all trees.
@@ -84,5 +86,8 @@ class Settings:
 
 # Every tree level is a pass over the cluster, so training time goes with the number of trees.
 FULL = Settings()
-STANDARD = FULL.with_budget(trees=100, rate=0.05)
+# Held-out ROC-AUC has levelled off by this budget on logs of some ten thousand students.
+STANDARD = FULL.with_budget(trees=24, rate=0.2)
+# Long enough to show where it levels off on another log.
+EXPLORATORY = FULL.with_budget(trees=60, rate=0.2)
 QUICK = FULL.with_budget(trees=8, rate=0.2)

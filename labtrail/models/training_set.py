@@ -11,12 +11,13 @@ from labtrail.operators.frames import aggregate, derive, union_all
 from labtrail.operators.groups import number_rows
 from labtrail.sources.layouts import LABELS, STUDENT, conform
 from labtrail.storage.files import read_json, write_json
-from labtrail.storage.scratch import materialize
+from labtrail.storage.scratch import materialize, measure
 
 # Tree building is many short passes, so tasks any smaller would spend their time starting up.
 STUDENTS_PER_PARTITION = 20_000
 # Each task of a pass ships a histogram per tree node, so beyond this many the tasks grow instead.
 MAX_PARTITIONS = 20_000
+MIN_STUDENTS = 2
 
 
 def students_of(log: DataFrame) -> DataFrame:
@@ -44,14 +45,14 @@ def with_folds(labelled: DataFrame, folds: int, seed: int) -> DataFrame:
     """
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds.")
-    shuffled = materialize(derive(labelled, {"_draw": f"xxhash64({int(seed)}L, {STUDENT})"}))
-    dealt = number_rows(shuffled, ["_draw", STUDENT], "_turn", keys=["label"])
+    shuffled = measure(derive(labelled, {"_draw": f"xxhash64({int(seed)}L, {STUDENT})"}))
+    dealt = number_rows(shuffled.rows, ["_draw", STUDENT], "_turn", ["label"], shuffled.count)
     fold = f"int(pmod(IF(label = 1, -_turn, _turn - 1), {int(folds)}))"
     return derive(dealt, {"fold": fold}).drop("_draw", "_turn")
 
 
 def assign_folds(log: DataFrame, results: DataFrame, folds: int, seed: int) -> DataFrame:
-    """Each student of a log with their `label` and `fold`."""
+    """Each student of a log, or of its feature table, with their `label` and `fold`."""
     return with_folds(with_labels(students_of(log), results), folds, seed)
 
 
@@ -90,7 +91,7 @@ class TrainingSet:
         Rows are placed and sorted by key, so row sampling doesn't depend on how the log is stored.
         """
         features, students = features_of(table), folds.count()
-        if students < 2:
+        if students < MIN_STUDENTS:
             raise ValueError(f"Training needs at least two students, and the log has {students}.")
         partitions = max(2, _partitions(students))
         rows = as_matrix(table, features).join(folds, STUDENT).repartition(partitions, STUDENT)

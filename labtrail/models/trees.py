@@ -6,19 +6,33 @@ only module that reaches past it.
 """
 
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labtrail.functions.literals import double_literal
+from labtrail.storage.scratch import scratch_path, temporary_tables
 
 _MODEL_CLASS = "org.apache.spark.ml.classification.GBTClassificationModel"
 _PROBABILITIES = "_probabilities"
 
 
+class Node(NamedTuple):
+    """A node of a tree, with what it would add to the `log_odds` if it were a leaf.
+
+    A split has the numbers of its two `children`, the place of its `feature`, and its `gain`.
+    """
+
+    log_odds: float
+    children: tuple[int, ...]
+    feature: int
+    gain: float
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """A `GBTClassificationModel` that reads a `features` vector."""
@@ -65,14 +79,38 @@ class BoostedTrees:
         scored = DataFrame(self.model.transform(vectors._jdf), vectors.sparkSession)
         return scored.withColumn(column, vector_to_array(_PROBABILITIES)[1]).drop(_PROBABILITIES)
 
-    def with_margins(self, vectors: DataFrame, trees: range, start: str) -> DataFrame:
-        """Set `margins`: the raw score after each of `trees`, counting on from SQL `start`."""
+    def nodes(self) -> list[list[Node]]:
+        """Each tree's nodes, root first. They are read from a saved copy, all in one go."""
+        with temporary_tables(self.spark):
+            folder = scratch_path(self.spark, "model")
+            self.save(folder)
+            rows = self.spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
+        weights = list(self.model.treeWeights())
+        trees = [[] for _ in weights]
+        for row in sorted(rows, key=lambda row: row.id):
+            log_odds = 2 * weights[row.treeID] * row.prediction
+            children = (row.leftChild, row.rightChild) if row.leftChild >= 0 else ()
+            trees[row.treeID].append(Node(log_odds, children, row.split.featureIndex, row.gain))
+        return trees
+
+    def with_leaves(self, vectors: DataFrame, column: str) -> DataFrame:
+        """Add the number of the leaf that each tree sends a row to, counted from the left."""
+        model = self.first(len(self)).model.setProbabilityCol("").setLeafCol(column)
+        rows = DataFrame(model.transform(vectors._jdf), vectors.sparkSession)
+        return rows.withColumn(column, vector_to_array(column).cast("array<int>"))
+
+    def with_margins(self, vectors: DataFrame, trees: range) -> DataFrame:
+        """Add `margins`: the raw score after each of `trees` and all the trees before it."""
         fitted, weights = self.model.trees(), self.model.treeWeights()
-        plan = vectors._jdf
+        plan, start = vectors._jdf, F.lit(0.0)
+        if trees.start:
+            earlier = self.first(trees.start).model.setProbabilityCol("")
+            plan = earlier.setRawPredictionCol("_raw").transform(plan)
+            start = vector_to_array("_raw")[1]
         for index in trees:
             plan = fitted[index].setPredictionCol(f"_tree_{index}").transform(plan)
         steps = ", ".join(f"{double_literal(weights[index])} * _tree_{index}" for index in trees)
         add_step = "(sums, step) -> array_append(sums, element_at(sums, -1) + step)"
-        margins = f"slice(aggregate(array({steps}), array({start}), {add_step}), 2, {len(trees)})"
-        kept = [column for column in vectors.columns if column != "margins"]
-        return DataFrame(plan, vectors.sparkSession).selectExpr(*kept, f"{margins} AS margins")
+        margins = f"slice(aggregate(array({steps}), array(_start), {add_step}), 2, {len(trees)})"
+        rows = DataFrame(plan, vectors.sparkSession).withColumn("_start", start)
+        return rows.selectExpr(*vectors.columns, f"{margins} AS margins")

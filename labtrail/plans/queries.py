@@ -1,25 +1,45 @@
 """End-to-end jobs on a data folder."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labtrail.features.queries import AS_OF
 from labtrail.models.ensemble import train_and_score
-from labtrail.models.settings import QUICK
+from labtrail.models.settings import STANDARD, Settings
+from labtrail.plans.backtest import backtest
 from labtrail.plans.saved_models import score_with_saved_models
 from labtrail.sources.folder import DataFolder
 from labtrail.sources.layouts import STUDENT
 from labtrail.storage.scratch import scratch_path
 
+# Four and nine weeks into the term, and the day after it.
+CUTOFFS = (date(2024, 2, 12), date(2024, 3, 18), date(2024, 5, 20))
+
 
-def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def saved_model_scoring(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Train and save the ensemble, then score the test log from the saved copy alone.
 
     The probability from the ensemble as fitted is shown beside it, to confirm that nothing is lost.
     """
     data = DataFolder(spark, folder)
     test_log, models = data.log("test"), scratch_path(spark, "ensemble")
-    ensemble, _, fitted = train_and_score(data.log("train"), data.results(), test_log, QUICK, AS_OF)
+    ensemble, _, fitted = train_and_score(data.log(), data.results(), test_log, settings, AS_OF)
     ensemble.save(spark, models)
     reloaded = score_with_saved_models(test_log, models, scratch_path(spark, "scores"), AS_OF)
     before = fitted.selectExpr(STUDENT, "probability AS probability_before_save")
     return reloaded.join(before, STUDENT)
+
+
+def early_warning_backtest(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = STANDARD,
+    cutoffs: Sequence[date] = CUTOFFS,
+) -> DataFrame:
+    """Held-out probabilities and their average precision, from the log as of each cut-off."""
+    data = DataFolder(spark, folder)
+    return backtest(data.log(), data.results(), cutoffs, settings.only("subsampled"))

@@ -4,6 +4,7 @@ They run with two folds here. How folds are dealt for any number is tested on it
 """
 
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pytest
@@ -11,7 +12,8 @@ import pytest
 from labtrail.models import queries
 from labtrail.models.settings import QUICK
 from labtrail.plans import queries as plans
-from tests.support import pairwise_auc, run_sql
+from labtrail.sources.duckdb_sql import TRAIN_LOG
+from tests.support import pairwise_auc, plain_average_precision, run_sql
 
 pytestmark = pytest.mark.slow
 
@@ -19,10 +21,11 @@ BETTER_THAN_CHANCE = 0.6
 
 
 @pytest.fixture
-def run(spark, cohort_folder, monkeypatch):
-    for module in (queries, plans):
-        monkeypatch.setattr(module, "QUICK", replace(QUICK, folds=2))
-    return lambda query: query(spark, cohort_folder).toArrow().to_pandas()
+def run(spark, cohort_folder):
+    def run_query(query, **options):
+        return query(spark, cohort_folder, replace(QUICK, folds=2), **options).toArrow().to_pandas()
+
+    return run_query
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +81,20 @@ def test_resumable_training(run):
     rows = run(queries.resumable_training)
     assert sorted(rows.fitted_in_run) == [1, 1, 2, 2, 2, 2]
     assert rows.roc_auc.min() > BETTER_THAN_CHANCE
+
+
+def test_a_backtest_sees_only_what_was_completed_before_its_cutoff(run, cohort_folder):
+    cutoff = date(2024, 3, 10)
+    rows = run(plans.early_warning_backtest, cutoffs=[cutoff, date(1, 1, 1)]).sort_values("student_pid")
+    sql = f"""
+        WITH seen AS (FROM {TRAIN_LOG} WHERE completed_at < '{cutoff}')
+        SELECT student_pid, count(*) AS submissions,
+               coalesce(avg(grade) - (SELECT median(grade) FROM seen), 0) AS grade_vs_median,
+               date_diff('second', max(completed_at), TIMESTAMP '{cutoff}') / 3600
+                   AS time_since_last_hours
+        FROM seen WHERE student_pid IS NOT NULL GROUP BY student_pid"""
+    expected = run_sql(cohort_folder, sql).to_pandas().sort_values("student_pid")
+    assert list(rows.student_pid) == list(expected.pop("student_pid"))
+    assert np.allclose(rows[expected.columns], expected)
+    assert np.allclose(rows.average_precision, plain_average_precision(rows.label, rows.probability))
+    assert pairwise_auc(rows.label, rows.probability) > BETTER_THAN_CHANCE
