@@ -122,7 +122,7 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> M
         if not buckets.count:
             return roots
         hopeful = matched(entries, buckets, "bucket").where(similarity.can_reach("share", "best"))
-        entries, linked = _compare(_with_pivots(hopeful, pivots), bags, similarity)
+        entries, linked = _compare(_with_pivots(materialize(hopeful), pivots), bags, similarity)
         roots, buckets = combined(roots, linked), _open_buckets(entries)
 
 

@@ -6,10 +6,12 @@ stays in memory there while the cell's pivots stream past. No row is ever made f
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import chain, groupby, islice, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +19,14 @@ from pyspark.sql import functions as F
 from labtrail.llm.shingles import Bag, probability_jaccard
 from labtrail.llm.workers import Columns, map_batches
 from labtrail.operators.groups import lookup
-from labtrail.storage.scratch import MeasuredTable, measure
+from labtrail.storage.scratch import MeasuredTable, materialize, measure
 
 # Sums of fractions may fall just short of a similarity that is met exactly.
 TOLERANCE = 1e-9
 # A bucket is dealt into cells of about this many texts.
 _CELL_TEXTS = 128
+# For a pivot with this many texts waiting, screening them together is cheaper than one by one.
+_SCREENED_FROM = 8
 _LINKS_PER_BATCH = 10_000
 
 
@@ -42,14 +46,15 @@ def verified_links(requests: DataFrame, bags: MeasuredTable, threshold: float) -
     A request names a `node`, its `group`, the `size` of one of its buckets, and its `partners`
     there, each with node and group. `bags` has the `hashes` and `weights` of every node involved.
     """
-    home = F.min(F.struct(F.array_min("partners.node"), F.ceil(F.col("size") / _CELL_TEXTS)))
-    part = F.pmod(F.xxhash64("node"), F.col("home.col2"))
+    # Texts of one cluster mostly agree on their smallest partner and on this rounded number.
+    cells = F.expr(f"bigint(pow(2, ceil(log2(ceil(max(size) / {_CELL_TEXTS}))))) AS cells")
+    cell = F.xxhash64(F.array_min("partners.node"), F.pmod(F.xxhash64("node"), F.col("cells")))
     # A node has one request per band at most, and each has a bounded number of partners.
     partners = F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners")
-    waiting = (
+    waiting = materialize(
         requests.groupBy("node", "group")
-        .agg(home.alias("home"), partners)
-        .select(F.xxhash64("home", part).alias("cell"), "node", "group", "partners")
+        .agg(cells, partners)
+        .select(cell.alias("cell"), "node", "group", "partners")
     )
     pivots = waiting.groupBy("cell").agg(partners).select("cell", F.inline("partners"))
     waiting = waiting.withColumn("waits_for", F.col("partners.node")).drop("partners")
@@ -76,9 +81,50 @@ def _visitors(batch: pa.RecordBatch) -> Iterator[_Visitor]:
     return map(_Visitor, *(batch[name].to_pylist() for name in _Visitor._fields[:-1]), bags)
 
 
-def _cell_links(cell: Iterable[_Visitor], threshold: float) -> Iterator[tuple[int, int]]:
+class _Cell:
+    """The texts that wait in a cell. All of them arrive before the first pivot."""
+
+    def __init__(self) -> None:
+        self._texts: list[_Visitor] = []
+        self._waiting: dict[int, list[int]] = defaultdict(list)
+
+    def admit(self, text: _Visitor) -> None:
+        place = len(self._texts)
+        self._texts.append(text)
+        for pivot in text.waits_for:
+            self._waiting[pivot].append(place)
+
+    def contenders(self, pivot: _Visitor, least: float) -> list[_Visitor]:
+        """The texts that wait for a pivot, less any that share too little weight with it."""
+        places = np.array(self._waiting.pop(pivot.node))
+        if len(places) >= _SCREENED_FROM:
+            own, pivots = (shares[places] for shares in self._shares(pivot.bag))
+            places = places[own * pivots >= least * (own + pivots - own * pivots)]
+        return [self._texts[place] for place in places]
+
+    def _shares(self, bag: Bag) -> list[np.ndarray]:
+        """For each text, the share of its own weight and of the bag's on their common shingles."""
+        hashes, owners, shares = self._index
+        starts = np.searchsorted(hashes, bag.hashes)
+        counts = np.searchsorted(hashes, bag.hashes, "right") - starts
+        hits = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        both = (shares[hits], np.repeat(bag.weights / bag.weights.sum(), counts))
+        return [np.bincount(owners[hits], each, len(self._texts)) for each in both]
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All texts' shingles in order, each with its text and its share of that text's weight."""
+        hashes, weights = zip(*(text.bag for text in self._texts))
+        owners = np.repeat(np.arange(len(hashes)), list(map(len, hashes)))
+        shares = np.concatenate([each / each.sum() for each in weights])
+        hashes = np.concatenate(hashes)
+        order = np.argsort(hashes)
+        return hashes[order], owners[order], shares[order]
+
+
+def _cell_links(visitors: Iterable[_Visitor], threshold: float) -> Iterator[tuple[int, int]]:
     """A spanning forest of one cell's similar pairs. Groups already linked aren't compared."""
-    waiting: dict[int, list[_Visitor]] = defaultdict(list)
+    cell, least = _Cell(), threshold - TOLERANCE
     parents: dict[int, int] = {}
 
     def root(group: int) -> int:
@@ -86,13 +132,12 @@ def _cell_links(cell: Iterable[_Visitor], threshold: float) -> Iterator[tuple[in
             group = parents[group]
         return group
 
-    for visitor in cell:
+    for visitor in visitors:
         if visitor.waits_for is not None:
-            for pivot in visitor.waits_for:
-                waiting[pivot].append(visitor)
+            cell.admit(visitor)
             continue
-        for other in waiting.pop(visitor.node):
+        for other in cell.contenders(visitor, least):
             low, high = sorted((root(visitor.group), root(other.group)))
-            if low != high and probability_jaccard(visitor.bag, other.bag) >= threshold - TOLERANCE:
+            if low != high and probability_jaccard(visitor.bag, other.bag) >= least:
                 parents[high] = low
                 yield low, high
