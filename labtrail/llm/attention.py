@@ -90,7 +90,8 @@ class AttentionModel:
         """Score the non-empty bags that `offsets` mark among `passages`."""
         starts, sizes = offsets[:-1], np.diff(offsets)
         encoded = np.tanh(self._apply("encode", passages))
-        signal, gate = np.tanh(self._apply("signal", encoded)), _sigmoid(self._apply("gate", encoded))
+        signal = np.tanh(self._apply("signal", encoded))
+        gate = _sigmoid(self._apply("gate", encoded))
         energy = self._apply("attend", signal * gate)
         raised = np.exp(energy - np.repeat(np.maximum.reduceat(energy, starts), sizes, axis=0))
         attention = raised / np.repeat(np.add.reduceat(raised, starts), sizes, axis=0)
@@ -108,7 +109,8 @@ class AttentionModel:
         at_pooled = self._back("classify", at_classify)[owners]
         at_attend = attention * (at_pooled * (encoded - pooled[owners])).sum(axis=1, keepdims=True)
         at_gated = self._back("attend", at_attend)
-        at_signal, at_gate = at_gated * gate * (1 - signal**2), at_gated * signal * gate * (1 - gate)
+        at_signal = at_gated * gate * (1 - signal**2)
+        at_gate = at_gated * signal * gate * (1 - gate)
         through_attention = self._back("signal", at_signal) + self._back("gate", at_gate)
         at_encode = (attention * at_pooled + through_attention) * (1 - encoded**2)
         inputs_and_errors = {

@@ -125,14 +125,16 @@ def _with_states(parts: DataFrame, costs: Costs, fan_in: int) -> DataFrame:
         .agg(_in_order("part", "step").alias("steps"))
         .withColumnRenamed("group", "part")
     )
-    states = _map_rows(_with_states(groups, costs, fan_in), hand_down, "part long, entry int, exit int")
+    groups = _with_states(groups, costs, fan_in)
+    states = _map_rows(groups, hand_down, "part long, entry int, exit int")
     return lookup(parts, measure(states).for_join, ["conversation", "part"])
 
 
 def _cheapest(steps: np.ndarray, part: dict, costs: Costs) -> tuple[list[int], float]:
     is_last = part["exit"] is None
     forced = np.array([0 if state == part["exit"] else np.inf for state in repair.STATES])
-    return repair.cheapest_path(steps, part["entry"] or START, costs.closing() if is_last else forced)
+    last_costs = costs.closing() if is_last else forced
+    return repair.cheapest_path(steps, part["entry"] or START, last_costs)
 
 
 def _rendered(part: dict, roles: Sequence[int], template: ChatTemplate, costs: Costs) -> dict:

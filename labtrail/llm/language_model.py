@@ -76,7 +76,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         }
 
     columns = "n_tokens long, n_frequent long, log_counts double, gain double, depths long"
-    partial = map_texts(docs.select("doc_id", "text"), score_frequent, f"{columns}, rare array<long>")
+    texts = docs.select("doc_id", "text")
+    partial = map_texts(texts, score_frequent, f"{columns}, rare array<long>")
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
     rare = lookup(partial.select("row", F.explode("rare").alias("key")), model.rare_tokens, ["key"])
     seen = rare.groupBy("row").agg(
@@ -84,7 +85,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
     log_counts = F.col("log_counts") + F.zeroifnull("extra")
     base_score = log_counts - F.col("n_tokens") * math.log10(tree.smoothed_total)
-    return partial.drop("rare").join(seen, "row", "left").select(
+    scored = partial.drop("rare").join(seen, "row", "left")
+    return scored.select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.zeroifnull("n_seen")).alias("n_known"),

@@ -100,7 +100,7 @@ PHRASINGS = (
 
 # Made-up sentences that share words with notices but grant nothing.
 LOOKALIKES = (
-    "The driver's license was suspended under the terms of the ruling.",
+    "The pilot's license was suspended under the terms of the ruling.",
     "They studied at MIT before the software was released.",
     "The Apache helicopter is available to the general public as a model.",
     "All seats are reserved, and human rights are the subject of this work.",

@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtrail.functions.literals import double_literal, text_literal
+from labtrail.functions.literals import double_literal, let, text_literal
 from labtrail.llm.license_templates import FAMILIES, FUNCTION_WORDS, LOOKALIKES, PHRASINGS, Family
 from labtrail.storage.scratch import materialize
 
@@ -28,7 +28,7 @@ UNKNOWN = "unknown"
 # The share of a template's n-grams that a paragraph must have to confirm a prediction.
 CONFIRMING_SHARE = 0.75
 
-# A paragraph ends at a blank line, or at a line break after a sentence, so wrapped lines stay whole.
+# A paragraph ends at a blank line, or at a line break after a sentence. Wrapped lines stay whole.
 _PARAGRAPHS = r"split(coalesce(text, ''), r'\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[ \t\r]*\n))')"
 _WORDS = r"split(lower({}), r'[^\p{{L}}\p{{N}}]+')"
 _EXAMPLES_PER_CLASS = 240
@@ -68,15 +68,16 @@ class LicenseModel:
         """SQL for the logit of all licence families together."""
         families = f"slice({logits}, 2, {len(self.classes) - 1})"
         shifted = f"aggregate({families}, 0D, (sum, logit) -> sum + exp(logit - top))"
-        return _let("top", f"array_max({families})", f"top + ln({shifted})")
+        return let("top", f"array_max({families})", f"top + ln({shifted})")
 
     def unknown_probability(self, logits: str) -> str:
         """SQL for the calibrated probability that a paragraph is no known notice."""
         slope, intercept = map(double_literal, self.calibration)
-        return f"1 / (1 + exp(-{slope} * ({logits}[0] - {self.family_total(logits)}) - {intercept}))"
+        margin = f"{logits}[0] - {self.family_total(logits)}"
+        return f"1 / (1 + exp(-{slope} * ({margin}) - {intercept}))"
 
     def similarity(self, ngrams: str, label: str | None = None) -> str:
-        """SQL for the largest share of a template's n-grams that is present, in one class or any."""
+        """SQL for the largest share present of any template's n-grams, or of one class's."""
         templates = _constant(self.templates, "array<array<array<string>>>")
         chosen = f"{templates}[{label}]" if label else f"flatten({templates})"
         share = f"size(array_intersect(template, {ngrams})) / size(template)"
@@ -93,7 +94,7 @@ class LicenseModel:
             f" 'template_share', {self.similarity(ngrams, 'label')}"
         )
         label = f"int(array_position({families}, array_max({families})))"
-        return _let("label", label, f"named_struct({fields})")
+        return let("label", label, f"named_struct({fields})")
 
 
 def fit_license_model(
@@ -113,23 +114,25 @@ def fit_license_model(
         [phrasing.format(name) for name in names for phrasing in PHRASINGS] + [*notices] * 4
         for names, notices in families.values()
     ]
-    templates = _template_ngrams(spark, [(), *(names + notices for names, notices in families.values())])
-    known = {ngram for group in _template_ngrams(spark, wordings) for each in group for ngram in each}
+    texts = [(), *(names + notices for names, notices in families.values())]
+    templates, worded = _template_ngrams(spark, texts), _template_ngrams(spark, wordings)
+    known = {ngram for group in worded for ngrams in group for ngram in ngrams}
     model = LicenseModel([UNKNOWN, *families], templates, sorted(known))
 
     prose = materialize(_prose(docs, model, sample_docs, max_paragraphs))
     examples = _notices(spark, wordings, model, prose, max_paragraphs).unionByName(
         prose.selectExpr("0 AS label", "ngrams", "xxhash64(slot) AS draw")
     )
-    examples = materialize(examples.repartition(_TRAINING_TASKS, "draw").sortWithinPartitions("draw"))
-    examples, is_held_out = examples.coalesce(_TRAINING_TASKS), F.expr(f"pmod(draw, {_HELD_OUT}) = 0")
+    in_order = examples.repartition(_TRAINING_TASKS, "draw").sortWithinPartitions("draw")
+    examples = materialize(in_order).coalesce(_TRAINING_TASKS)
+    is_held_out = F.expr(f"pmod(draw, {_HELD_OUT}) = 0")
     return _calibrated(_fitted(model, examples.where(~is_held_out)), examples.where(is_held_out))
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, min_probability: float = 0.5) -> DataFrame:
     """One row per input row, after classifying every paragraph of its text.
 
-    `findings` lists each `paragraph` (from 0) with a `family` of at least `min_probability`, and its
+    `findings` lists each `paragraph` (from 0) with a `family` of at least `min_probability` and its
     `template_share`. `licenses` are the confirmed families in alphabetical order. `license` is the
     likeliest of them, with its `probability`; among equals it is the earliest.
 
@@ -137,16 +140,15 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_probability: float =
     probability. Null and repeated ids pass through, and an empty table gives no rows.
     """
     ngrams = model.ngrams(_WORDS.format("paragraph"))
-    described = f"transform({_PARAGRAPHS}, (paragraph, n) -> named_struct('n', n, 'ngrams', {ngrams}))"
+    describe = f"(paragraph, n) -> named_struct('n', n, 'ngrams', {ngrams})"
+    described = f"transform({_PARAGRAPHS}, {describe})"
     # A paragraph without a known n-gram has only the intercepts, and no template could confirm it.
-    finding = _let("logits", model.logits("p.ngrams"), model.finding("p.n", "p.ngrams", "logits"))
+    finding = let("logits", model.logits("p.ngrams"), model.finding("p.n", "p.ngrams", "logits"))
     classified = f"transform(filter({described}, p -> size(p.ngrams) > 0), p -> {finding})"
     by_probability = "f -> named_struct('doubt', -f.probability, 'finding', f)"
+    is_likely = f"f -> f.probability >= {double_literal(min_probability)}"
     return (
-        docs.selectExpr(
-            "doc_id",
-            f"filter({classified}, f -> f.probability >= {double_literal(min_probability)}) AS findings",
-        )
+        docs.selectExpr("doc_id", f"filter({classified}, {is_likely}) AS findings")
         .selectExpr("*", f"filter(findings, f -> f.template_share >= {CONFIRMING_SHARE}) AS sure")
         .selectExpr("*", f"array_min(transform(sure, {by_probability})).finding AS best")
         .selectExpr(
@@ -164,7 +166,8 @@ def _template_ngrams(spark: SparkSession, groups: Sequence[Sequence[str]]) -> li
     ngrams = _ngrams(_WORDS.format("text"), f"NOT {_is_in('word', ['', *sorted(FUNCTION_WORDS)])}")
     whole = f"filter({ngrams}, ngram -> ngram = trim(ngram))"
     texts = _constant(groups, "array<array<string>>")
-    return spark.sql(f"SELECT transform({texts}, texts -> transform(texts, text -> {whole}))").first()[0]
+    each = f"transform({texts}, texts -> transform(texts, text -> {whole}))"
+    return spark.sql(f"SELECT {each}").first()[0]
 
 
 def _prose(docs: DataFrame, model: LicenseModel, sample_docs: int, slots: int) -> DataFrame:
@@ -188,7 +191,7 @@ def _notices(
 ) -> DataFrame:
     """Variations of each class's wordings. One that has lost what names its family is left out."""
     own = f"{_constant(wordings, 'array<array<string>>')}[label]"
-    text = _let("own", own, "own[int(id % size(own))]")
+    text = let("own", own, "own[int(id % size(own))]")
     is_left = f"(word, place) -> pmod(xxhash64(id, place), {_WORD_DROPOUT}) > 0"
     varied = (
         spark.range(0, len(wordings) * _EXAMPLES_PER_CLASS, numPartitions=_TRAINING_TASKS)
@@ -217,9 +220,10 @@ def _fitted(model: LicenseModel, examples: DataFrame) -> LicenseModel:
 
 
 def _calibrated(model: LicenseModel, examples: DataFrame) -> LicenseModel:
-    margin = _let("logits", model.logits("ngrams"), f"logits[0] - {model.family_total('logits')}")
+    margin = let("logits", model.logits("ngrams"), f"logits[0] - {model.family_total('logits')}")
     margins = examples.select(
-        F.expr("int(label = 0) AS label"), array_to_vector(F.array(F.expr(margin))).alias("features")
+        F.expr("int(label = 0) AS label"),
+        array_to_vector(F.array(F.expr(margin))).alias("features"),
     )
     fit = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4).fit(margins)
     return replace(model, calibration=(float(fit.coefficients[0]), fit.intercept))
@@ -229,12 +233,7 @@ def _ngrams(words: str, is_wanted: str) -> str:
     """SQL for each `word` that `is_wanted` and the pairs that it is part of, each once."""
     around = "word, get(words, place - 1) || ' ' || word, word || ' ' || get(words, place + 1)"
     each = f"transform(words, (word, place) -> IF({is_wanted}, array({around}), array()))"
-    return _let("words", words, f"array_distinct(flatten({each}))")
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """SQL that computes `value` once, however often `body` names it."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    return let("words", words, f"array_distinct(flatten({each}))")
 
 
 def _is_in(value: str, texts: Iterable[str]) -> str:

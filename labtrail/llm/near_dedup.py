@@ -184,7 +184,7 @@ def _entries_in(buckets: MeasuredTable, entries: DataFrame) -> DataFrame:
 
 
 def _with_shares(entries: DataFrame, bags: MeasuredTable) -> tuple[DataFrame, MeasuredTable]:
-    """Give entries the `share` of their weight that other groups have too. Also keeps their bags."""
+    """The entries with the `share` of their weight that other groups have too, and their bags."""
     bags = measure(matched(bags.rows, measure(entries.select("node", "group").distinct()), "node"))
     total = "aggregate(weights, 0D, (sum, weight) -> sum + weight) AS total"
     shingles = bags.rows.selectExpr("*", total).selectExpr(

@@ -33,7 +33,7 @@ FEATURE_COUNT = len(_KINDS) + 8 + _WORD_BUCKETS
 def passage_features(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """A row of features per passage, and the offsets of the texts among those rows.
 
-    A text is cut evenly, into passages of at most `PASSAGE_WORDS`. One without words is one passage.
+    A text is cut evenly into passages of at most `PASSAGE_WORDS`. One without words is one passage.
     """
     words = block.words()
     counts = np.maximum(-(-words.per_text // PASSAGE_WORDS), 1)

@@ -59,7 +59,7 @@ def fit_quality_model(
 def score_quality(
     docs: DataFrame, model: AttentionModel, threshold: float = ACCEPTING_SCORE
 ) -> DataFrame:
-    """One row per input row: `doc_id`, a `score` from 0 to 1, and `predicted`, 1 from `threshold` up.
+    """One row per input row: `doc_id`, a `score` from 0 to 1, and `predicted` (1 from `threshold`).
 
     Of the text's `n_passages`, `key_passage` (from 0, the first among equals) got the most
     attention, `key_attention`. A null or empty text is scored as one passage without words, and

@@ -60,7 +60,7 @@ class Rules:
 def apply_quality_rules(
     docs: DataFrame, host_column: str = "source", rules: Rules = Rules()
 ) -> DataFrame:
-    """One row per input row: its measures, its host's shrunk failure rate, and whether it is `kept`.
+    """One row per input row: its measures, its host's shrunk failure rate, and if it is `kept`.
 
     The `MEASURES` count words, their code points, `SYMBOLS`, lines with a word that equal an
     earlier line, and words in five-word runs that the text has more than once. A document is kept
@@ -103,7 +103,7 @@ def host_of(column: str) -> Column:
 
 
 def host_verdicts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per `host`: `documents`, `failures`, the posterior `host_failure_rate` and `host_rejected`."""
+    """Per `host`: `documents`, `failures`, the shrunk `host_failure_rate` and `host_rejected`."""
     hosts = materialize(
         measured.where("host IS NOT NULL")
         .groupBy("host")

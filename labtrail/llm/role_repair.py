@@ -75,7 +75,7 @@ def chained(steps: Sequence[np.ndarray]) -> np.ndarray:
 def cheapest_path(
     steps: Sequence[np.ndarray], entry: int, last_costs: np.ndarray
 ) -> tuple[list[int], float]:
-    """The state after each step, and the total cost. Of equal paths, the lowest states come first."""
+    """The state after each step, and the total cost. Of equal paths, lower states come first."""
     to_go = [last_costs]
     for step in reversed(steps):
         to_go.append((step + to_go[-1]).min(axis=1))

@@ -181,7 +181,7 @@ class SuffixTree:
     def _keys(
         self, contexts: np.ndarray, runs: np.ndarray, symbols: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Where a token's context and its run are both frequent, and the longer runs' keys there."""
+        """Where both a token's context and its run are frequent, and the longer runs' keys."""
         places = np.flatnonzero((contexts != _UNLISTED) & (runs != _UNLISTED))
         return places, contexts[places] * len(self.runs[0].keys) + symbols[places]
 

@@ -39,7 +39,7 @@ def map_texts(
     added: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Replace `text` by the columns declared in `added`, of which `compute` gives a value a text."""
+    """Replace `text` by the columns declared in `added`, which `compute` gives for each text."""
     carried = rows.drop("text").schema
 
     def extend(blocks: Blocks) -> Iterator[Columns]:

@@ -30,7 +30,8 @@ def test_broken_id_lists_decode_as_in_the_library(spark, path):
     halves = library_ids("🙂é日")
     lists = [[], halves[:1], halves[1:], halves[::-1], [50256, 64], [64, 60_000, 65]]
     rows = [*enumerate(lists), (10, None), (11, [64, None, -5, 65])]
-    found = dict(bpe.decode(spark.createDataFrame(rows, "doc_id int, ids array<int>"), path).collect())
+    encoded = spark.createDataFrame(rows, "doc_id int, ids array<int>")
+    found = dict(bpe.decode(encoded, path).collect())
     library = tokenizers.Tokenizer.from_file(path)
     expected = [library.decode(ids, skip_special_tokens=False) for ids in lists]
     assert found == dict(enumerate(expected)) | {10: "", 11: "ab"}

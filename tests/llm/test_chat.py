@@ -71,7 +71,7 @@ def checked_costs(chats, patterns, costs):
     "costs, part_turns", [(Costs(), 1024), (Costs(merge=5, insert=2, relabel=1), 2)]
 )
 def test_repairs_cost_the_least_possible(spark, costs, part_turns):
-    patterns = ["".join(roles) for size in range(1, 6) for roles in product(NAMES, repeat=size)][::3]
+    patterns = ["".join(roles) for n in range(1, 6) for roles in product(NAMES, repeat=n)][::3]
     chats = format_chats(turns_of(spark, patterns), costs=costs, part_turns=part_turns)
     assert list(checked_costs(chats, patterns, costs)) == [least_cost(p, costs) for p in patterns]
 
@@ -80,7 +80,8 @@ def test_a_huge_conversation_is_repaired_in_parts_as_well_as_whole(spark, nothin
     patterns = ["".join(random.Random(0).choices("uuuaaas?", k=500)), "ua"]
     whole, split = (format_chats(turns_of(spark, patterns), part_turns=n) for n in (1024, 16))
     assert split.count() == 33
-    assert list(checked_costs(split, patterns, Costs())) == list(checked_costs(whole, patterns, Costs()))
+    in_parts, at_once = (list(checked_costs(chats, patterns, Costs())) for chats in (split, whole))
+    assert in_parts == at_once
 
 
 def test_odd_turns_are_rendered_as_documented(spark):

@@ -46,7 +46,7 @@ def model(sample_docs):
 
 
 def test_unseen_wordings_get_their_family(spark, model):
-    texts = [f"{corpus.prose(n, 30)}.\n{notice}\n\n{corpus.prose(n)}" for n, notice in enumerate(HELD_OUT)]
+    texts = [f"{corpus.prose(1, 30)}.\n{notice}\n\n{corpus.prose(2)}" for notice in HELD_OUT]
     found = by_key(scan_licenses(corpus.documents(spark, enumerate(texts)), model), "doc_id")
     assert {notice: found[number].license for number, notice in enumerate(HELD_OUT)} == HELD_OUT
 

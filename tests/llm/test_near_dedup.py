@@ -90,7 +90,7 @@ def test_components_of_paths_stars_and_random_links(spark):
     links += [(draw.randrange(100, 200), draw.randrange(100, 200)) for _ in range(60)]
     found = connected_components(spark.createDataFrame(links, "first long, second long"))
     roots = plain_components(range(200), links)
-    assert dict(found.rows.collect()) == {node: root for node, root in roots.items() if node != root}
+    assert dict(found.rows.collect()) == {n: root for n, root in roots.items() if n != root}
 
 
 def test_an_empty_table_gives_no_rows(no_docs):

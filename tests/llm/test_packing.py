@@ -99,7 +99,8 @@ def test_odd_rows_are_packed_whole(odd_docs, path):
 
     expected = np.full((max(piece.sequence_id for piece in pieces) + 1, 300), 7, "<u4")
     for piece in pieces:
-        expected[piece.sequence_id, piece.offset :][: piece.length] = np.frombuffer(piece.ids, "<u4")
+        stretch = slice(piece.offset, piece.offset + piece.length)
+        expected[piece.sequence_id, stretch] = np.frombuffer(piece.ids, "<u4")
     sequences = assemble_sequences(table, pad_id=7, capacity=300).orderBy("sequence_id").collect()
     assert b"".join(sequence.ids for sequence in sequences) == expected.tobytes()
 

@@ -20,7 +20,8 @@ PLANTED = {
 def write_folder(spark, folder, rows):
     corpus.with_clashes(corpus.documents(spark, rows)).write.parquet(f"{folder}/documents.parquet")
     labels = [(key, int(key not in PLANTED["quality_classifier"])) for key, _ in rows]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

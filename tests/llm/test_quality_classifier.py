@@ -50,12 +50,14 @@ def test_attention_finds_the_one_bad_passage_of_held_out_texts(docs, model):
 
 def test_odd_rows_are_scored_by_their_text_alone(odd_docs, model):
     def alone(text):
-        return round(float(model.run(*passage_features(TextBlock([(text or "").encode()]))).scores[0]), 6)
+        (score,) = model.run(*passage_features(TextBlock([(text or "").encode()]))).scores
+        return round(float(score), 6)
 
     found = score_quality(odd_docs, model).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found)
     expected = [(key, alone(text)) for key, text in corpus.odd_rows()]
-    assert corpus.unordered((r.doc_id, round(r.score, 6)) for r in found) == corpus.unordered(expected)
+    scores = [(row.doc_id, round(row.score, 6)) for row in found]
+    assert corpus.unordered(scores) == corpus.unordered(expected)
     assert max(row.n_passages for row in found) == 40_000 // PASSAGE_WORDS
 
 
@@ -69,7 +71,8 @@ def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
     model = AttentionModel.untrained(5, Training(hidden_units=4, attention_units=3))
     model.layers["classify"] += draw.normal(size=(5, 1))
-    passages, offsets, labels = draw.normal(size=(7, 5)), np.array([0, 1, 4, 7]), np.array([1, 0, 1])
+    passages = draw.normal(size=(7, 5))
+    offsets, labels = np.array([0, 1, 4, 7]), np.array([1, 0, 1])
 
     def loss():
         scores = model.run(passages, offsets).scores

@@ -75,7 +75,8 @@ def test_only_a_host_with_enough_evidence_loses_its_good_pages(spark, nothing_is
 
 def test_filtering_keeps_whole_rows_and_their_repeats(spark):
     shared = corpus.prose(1)
-    twins = [(-1, shared, "site1.example")] * 2 + [(-1, shared, "spam.example"), (None, shared, None)]
+    hosts = ["site1.example", "site1.example", "spam.example"]
+    twins = [*((-1, shared, host) for host in hosts), (None, shared, None)]
     rows = hosted_rows() + twins
     docs = corpus.with_clashes(corpus.documents(spark, rows))
     kept = filter_by_rules(docs)

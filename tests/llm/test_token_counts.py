@@ -17,7 +17,11 @@ def expected_counts(rows, name, limit):
 
 @pytest.mark.parametrize(
     "name, slots",
-    [(queries.COUNTING_TOKENIZER, 2**16), (queries.PACKING_TOKENIZER, 7), (queries.BYTE_TOKENIZER, 1)],
+    [
+        (queries.COUNTING_TOKENIZER, 2**16),
+        (queries.PACKING_TOKENIZER, 7),
+        (queries.BYTE_TOKENIZER, 1),
+    ],
 )
 def test_counts_are_the_librarys_whatever_the_table_holds(odd_docs, name, slots):
     counts = count_tokens(odd_docs, tokenizer_path(name), limit=1, table_slots=slots)
