@@ -75,7 +75,8 @@ def build_features(
         wanted[lab_types.BY_LAB_TYPE] = lab_types.GRADES_BY_LAB_TYPE
 
     inputs = {column for measure in wanted.values() for column in measure.inputs}
-    used = baselines or Baselines.of(profile or LogProfile(log, "duration_minutes" in inputs), inputs)
+    profile = profile or LogProfile(log, with_durations="duration_minutes" in inputs)
+    used = baselines or Baselines.of(profile, inputs)
     rows = _submissions(used.apply(log), inputs, as_of or datetime.now())
     table = summarise(rows, [STUDENT], wanted, SUBMISSION_ORDER)
     if any(outputs.values()):

@@ -53,7 +53,7 @@ def explain_scores(ensemble: Ensemble, matrix: DataFrame) -> DataFrame:
         [STUDENT],
         {"moves": "map_from_entries(collect_list(struct(feature, move)))", "total": "sum(move)"},
     )
-    scores = ensemble.score(matrix.selectExpr(STUDENT, "feature_values", "feature_values AS values"))
+    scores = ensemble.score(matrix.selectExpr("*", "feature_values AS values"))
     explained = scores.selectExpr(STUDENT, "values AS feature_values", "probability")
     base_value = double_literal(sum(weight * nodes[0].log_odds for weight, nodes in trees))
     return as_cells(explained.join(students, STUDENT, "left"), ensemble.features).selectExpr(

@@ -73,7 +73,8 @@ def _correlations(matrix: DataFrame, width: int) -> np.ndarray:
             f"(values[{place}] - {double_literal(low)}) / {double_literal(span)}"
             for place, low, span in varying
         )
-        vectors = rows.select(array_to_vector(F.expr(f"array({', '.join(scaled)})")).alias("scaled"))
+        vector = array_to_vector(F.array(*map(F.expr, scaled)))
+        (among_varying,) = Correlation.corr(rows.select(vector.alias("scaled")), "scaled").first()
         places = [row.place for row in varying]
-        correlations[np.ix_(places, places)] = Correlation.corr(vectors, "scaled").first()[0].toArray()
+        correlations[np.ix_(places, places)] = among_varying.toArray()
     return correlations

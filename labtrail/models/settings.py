@@ -86,8 +86,8 @@ class Settings:
 
 # Every tree level is a pass over the cluster, so training time goes with the number of trees.
 FULL = Settings()
-# Held-out ROC-AUC has levelled off by this budget on logs of some ten thousand students.
-STANDARD = FULL.with_budget(trees=24, rate=0.2)
-# Long enough to show where it levels off on another log.
-EXPLORATORY = FULL.with_budget(trees=60, rate=0.2)
+# On a log of 15,000 students, held-out ROC-AUC peaks after 5 to 16 trees at this rate, then falls.
+STANDARD = FULL.with_budget(trees=16, rate=0.2)
+# Long enough to show where it peaks on another log.
+EXPLORATORY = FULL.with_budget(trees=40, rate=0.2)
 QUICK = FULL.with_budget(trees=8, rate=0.2)

@@ -84,7 +84,8 @@ class BoostedTrees:
         with temporary_tables(self.spark):
             folder = scratch_path(self.spark, "model")
             self.save(folder)
-            rows = self.spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
+            saved = self.spark.read.parquet(f"{folder}/data")
+            rows = saved.select("treeID", "nodeData.*").collect()
         weights = list(self.model.treeWeights())
         trees = [[] for _ in weights]
         for row in sorted(rows, key=lambda row: row.id):

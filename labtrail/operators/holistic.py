@@ -146,7 +146,8 @@ class Pivot:
         entry = f"struct(own[0].label, named_struct('mean', {mean}, 'count', bigint(size(own))))"
         entry = let("own", f"slice(pairs, start + 1, {length})", entry)
         entries = let("starts", starts, f"transform(starts, (start, run) -> {entry})")
-        return let("pairs", f"sort_array(collect_list({self.value}))", f"map_from_entries({entries})")
+        pairs = f"sort_array(collect_list({self.value}))"
+        return let("pairs", pairs, f"map_from_entries({entries})")
 
     @classmethod
     def across_tasks(

@@ -30,7 +30,8 @@ def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_path` of each non-empty file in a folder that Spark skips because of its name."""
     file_system, pattern = hadoop_path(spark, f"{folder}/[_.]*")
     found = [each for each in file_system.globStatus(pattern) or () if each.isFile()]
-    return _path_table(spark, [each.getPath().toUri().toString() for each in found if each.getLen()])
+    paths = [each.getPath().toUri().toString() for each in found if each.getLen()]
+    return _path_table(spark, paths)
 
 
 def total_bytes(spark: SparkSession, pattern: str) -> int:

@@ -18,7 +18,12 @@ _FEATURES = {
     "grade_trend": "DOUBLE",
 }
 # What those features need of a submission.
-_GRADES = {STUDENT: "STRING", "row_id": "BIGINT", "completed_at": "TIMESTAMP_NTZ", "grade": "DOUBLE"}
+_GRADES = {
+    STUDENT: "STRING",
+    "row_id": "BIGINT",
+    "completed_at": "TIMESTAMP_NTZ",
+    "grade": "DOUBLE",
+}
 
 
 class FeatureUpserts(StreamJob):

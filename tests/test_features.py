@@ -118,7 +118,7 @@ def plain_statistics(values):
         "max": max(values),
         "last": values[-1],
         "std": statistics.stdev(values) if spread else 0,
-        "skew": statistics.mean(((value - mean) / spread) ** 3 for value in values) if spread else 0,
+        "skew": statistics.mean(((x - mean) / spread) ** 3 for x in values) if spread else 0,
         "pos_count": sum(value > 0 for value in values),
         "neg_count": sum(value < 0 for value in values),
     }

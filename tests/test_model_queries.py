@@ -85,7 +85,8 @@ def test_resumable_training(run):
 
 def test_a_backtest_sees_only_what_was_completed_before_its_cutoff(run, cohort_folder):
     cutoff = date(2024, 3, 10)
-    rows = run(plans.early_warning_backtest, cutoffs=[cutoff, date(1, 1, 1)]).sort_values("student_pid")
+    rows = run(plans.early_warning_backtest, cutoffs=[cutoff, date(1, 1, 1)])
+    rows = rows.sort_values("student_pid")
     sql = f"""
         WITH seen AS (FROM {TRAIN_LOG} WHERE completed_at < '{cutoff}')
         SELECT student_pid, count(*) AS submissions,
@@ -96,5 +97,6 @@ def test_a_backtest_sees_only_what_was_completed_before_its_cutoff(run, cohort_f
     expected = run_sql(cohort_folder, sql).to_pandas().sort_values("student_pid")
     assert list(rows.student_pid) == list(expected.pop("student_pid"))
     assert np.allclose(rows[expected.columns], expected)
-    assert np.allclose(rows.average_precision, plain_average_precision(rows.label, rows.probability))
+    precision = plain_average_precision(rows.label, rows.probability)
+    assert np.allclose(rows.average_precision, precision)
     assert pairwise_auc(rows.label, rows.probability) > BETTER_THAN_CHANCE
