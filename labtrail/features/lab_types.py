@@ -1,11 +1,12 @@
 """Features whose names come from the data: each student's grades per lab type."""
 
 import re
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from labtrail.functions.literals import text_literal
+from labtrail.functions.literals import json_literal
 from labtrail.functions.numbers import finite_or
 from labtrail.operators.frames import aggregate, derive
 from labtrail.operators.holistic import Pivot
@@ -45,19 +46,24 @@ def features_for_grades(grades: DataFrame) -> list[str]:
     return means + sorted(COUNT_PREFIX + row["lab_type"] for row in found)
 
 
-def lab_type_cell(feature: str) -> str | None:
-    """SQL that reads a feature of `lab_type_features` from `BY_LAB_TYPE`; None for other names."""
-    for prefix, field in ((MEAN_PREFIX, "mean"), (COUNT_PREFIX, "count")):
-        if feature.startswith(prefix):
-            lab_type = text_literal(feature.removeprefix(prefix))
-            return f"coalesce({BY_LAB_TYPE}[{lab_type}].{field}, 0)"
-    return None
+def is_lab_type_feature(feature: str) -> bool:
+    """Whether a name is of the kind that `lab_type_features` gives."""
+    return feature.startswith((MEAN_PREFIX, COUNT_PREFIX))
+
 
+def spread_lab_types(table: DataFrame, features: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """Lay out `BY_LAB_TYPE` as a vector of means and one of counts, and say where each feature is.
 
-def with_finite_means(table: DataFrame) -> DataFrame:
-    """Make a mean in `BY_LAB_TYPE` 0 where its sum has overflowed."""
-    cell = f"named_struct('mean', {finite_or('cell.mean', '0')}, 'count', cell.count)"
-    return derive(table, {BY_LAB_TYPE: f"transform_values({BY_LAB_TYPE}, (_, cell) -> {cell})"})
+    An element of a vector is far less code for Spark to generate than a lookup in a map.
+    """
+    vectors, places = {}, {}
+    for prefix, field in ((MEAN_PREFIX, "mean"), (COUNT_PREFIX, "count")):
+        own = [feature for feature in features if feature.startswith(prefix)]
+        types = json_literal([feature.removeprefix(prefix) for feature in own], "array<string>")
+        values = f"transform({types}, type -> {BY_LAB_TYPE}[type].{field})"
+        vectors[f"_{field}s"] = f"transform({values}, value -> {finite_or('value', '0')})"
+        places |= {feature: f"get(_{field}s, {place})" for place, feature in enumerate(own)}
+    return derive(table, vectors), places
 
 
 def column_name(feature: str) -> str:

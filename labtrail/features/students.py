@@ -13,10 +13,10 @@ from labtrail.features import lab_types
 from labtrail.features.baselines import Baselines
 from labtrail.features.catalog import DESCRIPTORS, MODEL_FEATURES, RECENCY
 from labtrail.features.extras import EXTRAS, with_extras
-from labtrail.features.lab_types import column_name, feature_name, lab_type_cell
+from labtrail.features.lab_types import column_name, feature_name, is_lab_type_feature
 from labtrail.features.profile import LogProfile
 from labtrail.features.submissions import CALENDAR_COLUMNS, with_calendar
-from labtrail.functions.literals import double_literal, quoted, text_literal, time_literal
+from labtrail.functions.literals import double_literal, json_literal, quoted, time_literal
 from labtrail.operators.frames import derive
 from labtrail.operators.holistic import exact_median
 from labtrail.operators.summaries import Measure, summarise
@@ -66,12 +66,13 @@ def build_features(
     if profile:
         found = lab_types.features_for_grades(profile.students_grades)
         features = _with_fixed_features(found, extras)
-    outputs = {name: lab_type_cell(name) for name in features}
-    formulas = {name: EXTRAS[name] for name in outputs if name in EXTRAS}
-    needed = [name for name, cell in outputs.items() if not cell and name not in formulas]
+    features = list(dict.fromkeys(features))
+    per_lab_type = list(filter(is_lab_type_feature, features))
+    formulas = {name: EXTRAS[name] for name in features if name in EXTRAS}
+    needed = [name for name in features if not is_lab_type_feature(name) and name not in formulas]
     needed += [name for formula in formulas.values() for name in formula.inputs]
     wanted = {name: _measure(name) for name in needed}
-    if any(outputs.values()):
+    if per_lab_type:
         wanted[lab_types.BY_LAB_TYPE] = lab_types.GRADES_BY_LAB_TYPE
 
     inputs = {column for measure in wanted.values() for column in measure.inputs}
@@ -79,15 +80,14 @@ def build_features(
     used = baselines or Baselines.of(profile, inputs)
     rows = _submissions(used.apply(log), inputs, as_of or datetime.now())
     table = summarise(rows, [STUDENT], wanted, SUBMISSION_ORDER)
-    if any(outputs.values()):
-        table = lab_types.with_finite_means(table)
     if RECENCY in wanted:
         if baselines is None:
             table = materialize(table)
             used = replace(used, median_recency_hours=exact_median(table, RECENCY))
         median = double_literal(used.median_recency_hours)
         table = derive(table, {RECENCY: f"coalesce({RECENCY}, {median}, 0)"})
-    columns = (f"{cell or name} AS {quoted(column_name(name))}" for name, cell in outputs.items())
+    table, places = lab_types.spread_lab_types(table, per_lab_type) if per_lab_type else (table, {})
+    columns = (f"{places.get(name, name)} AS {quoted(column_name(name))}" for name in features)
     return FeatureTable(with_extras(table, formulas).selectExpr(STUDENT, *columns), used)
 
 
@@ -99,17 +99,14 @@ def features_of(table: DataFrame) -> list[str]:
 def as_matrix(table: DataFrame, features: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
     """Each student's `feature_values` in the order of `features`; absent or null ones are 0."""
     present = set(table.columns)
-    values = (
-        f"coalesce(double({quoted(column)}), 0)" if column in present else "0D"
-        for column in map(column_name, features)
-    )
-    array = f"CAST(array({', '.join(values)}) AS ARRAY<DOUBLE>)"
+    values = (quoted(name) if name in present else "NULL" for name in map(column_name, features))
+    array = f"transform(CAST(array({', '.join(values)}) AS ARRAY<DOUBLE>), x -> coalesce(x, 0))"
     return table.selectExpr(STUDENT, *keep, f"{array} AS feature_values")
 
 
 def as_cells(matrix: DataFrame, features: Iterable[str]) -> DataFrame:
     """A matrix in long form: one row per student and feature, with any other columns kept."""
-    names = f"CAST(array({', '.join(map(text_literal, features))}) AS ARRAY<STRING>)"
+    names = json_literal(list(features), "array<string>")
     others = [column for column in matrix.columns if column not in (STUDENT, "feature_values")]
     cells = matrix.selectExpr(
         STUDENT, "posexplode(feature_values) AS (feature_index, feature_value)", *others

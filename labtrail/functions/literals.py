@@ -1,6 +1,8 @@
 """Names and Python values as Spark SQL text."""
 
+import json
 from datetime import datetime
+from typing import Any
 
 
 def quoted(name: str) -> str:
@@ -23,6 +25,11 @@ def time_literal(value: datetime) -> str:
     return f"TIMESTAMP_NTZ '{value.replace(tzinfo=None).isoformat(' ')}'"
 
 
+def json_literal(value: Any, sql_type: str) -> str:
+    """A constant list or map of any size, which Spark parses and folds as a single expression."""
+    return f"from_json({text_literal(json.dumps(value))}, '{sql_type}')"
+
+
 def let(name: str, value: str, body: str) -> str:
     """An expression that computes `value` once, however often `body` uses it under `name`."""
     return f"transform(array({value}), {name} -> {body})[0]"
