@@ -9,10 +9,8 @@ Training uses Spark ML. The scan is one SQL expression over each text, with the
 so it needs no shuffle, and no Python runs on the executors.
 """
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Any
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -20,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtrail.functions.literals import double_literal, let, text_literal
+from labtrail.functions.literals import double_literal, json_literal, let, text_literal
 from labtrail.llm.license_templates import FAMILIES, FUNCTION_WORDS, LOOKALIKES, PHRASINGS, Family
 from labtrail.storage.scratch import materialize
 
@@ -60,9 +58,10 @@ class LicenseModel:
 
     def logits(self, ngrams: str) -> str:
         """SQL for the array of each class's logit."""
-        weights = _constant(dict(zip(self.vocabulary, self.weights)), "map<string, array<double>>")
+        by_ngram = dict(zip(self.vocabulary, self.weights))
+        weights = json_literal(by_ngram, "map<string, array<double>>")
         add = f"(sums, ngram) -> zip_with(sums, {weights}[ngram], (sum, weight) -> sum + weight)"
-        return f"aggregate({ngrams}, {_constant(self.intercepts, 'array<double>')}, {add})"
+        return f"aggregate({ngrams}, {json_literal(self.intercepts, 'array<double>')}, {add})"
 
     def family_total(self, logits: str) -> str:
         """SQL for the logit of all licence families together."""
@@ -78,7 +77,7 @@ class LicenseModel:
 
     def similarity(self, ngrams: str, label: str | None = None) -> str:
         """SQL for the largest share present of any template's n-grams, or of one class's."""
-        templates = _constant(self.templates, "array<array<array<string>>>")
+        templates = json_literal(self.templates, "array<array<array<string>>>")
         chosen = f"{templates}[{label}]" if label else f"flatten({templates})"
         share = f"size(array_intersect(template, {ngrams})) / size(template)"
         return f"coalesce(array_max(transform({chosen}, template -> {share})), 0D)"
@@ -89,7 +88,7 @@ class LicenseModel:
         among_families = f"exp({logits}[label] - {self.family_total(logits)})"
         fields = (
             f"'paragraph', {place},"
-            f" 'family', {_constant(self.classes, 'array<string>')}[label],"
+            f" 'family', {json_literal(self.classes, 'array<string>')}[label],"
             f" 'probability', (1 - {self.unknown_probability(logits)}) * {among_families},"
             f" 'template_share', {self.similarity(ngrams, 'label')}"
         )
@@ -165,7 +164,7 @@ def _template_ngrams(spark: SparkSession, groups: Sequence[Sequence[str]]) -> li
     """The n-grams of each text of each group, by the same SQL that the scan uses."""
     ngrams = _ngrams(_WORDS.format("text"), f"NOT {_is_in('word', ['', *sorted(FUNCTION_WORDS)])}")
     whole = f"filter({ngrams}, ngram -> ngram = trim(ngram))"
-    texts = _constant(groups, "array<array<string>>")
+    texts = json_literal(groups, "array<array<string>>")
     each = f"transform({texts}, texts -> transform(texts, text -> {whole}))"
     return spark.sql(f"SELECT {each}").first()[0]
 
@@ -190,7 +189,7 @@ def _notices(
     slots: int,
 ) -> DataFrame:
     """Variations of each class's wordings. One that has lost what names its family is left out."""
-    own = f"{_constant(wordings, 'array<array<string>>')}[label]"
+    own = f"{json_literal(wordings, 'array<array<string>>')}[label]"
     text = let("own", own, "own[int(id % size(own))]")
     is_left = f"(word, place) -> pmod(xxhash64(id, place), {_WORD_DROPOUT}) > 0"
     varied = (
@@ -238,7 +237,3 @@ def _ngrams(words: str, is_wanted: str) -> str:
 
 def _is_in(value: str, texts: Iterable[str]) -> str:
     return f"{value} IN ({', '.join(map(text_literal, texts))})"
-
-
-def _constant(value: Any, sql_type: str) -> str:
-    return f"from_json({text_literal(json.dumps(value))}, '{sql_type}')"
