@@ -7,6 +7,7 @@ leaves. What each leaf credits to whom is fixed, so students are joined with tha
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,7 @@ from labtrail.concurrency import concurrently
 from labtrail.features.students import as_cells
 from labtrail.functions.literals import double_literal
 from labtrail.models.boosting import with_vectors
-from labtrail.models.ensemble import Ensemble
+from labtrail.models.ensemble import Ensemble, scoring_matrix
 from labtrail.models.trees import Node
 from labtrail.operators.frames import aggregate, local_table
 from labtrail.operators.groups import lookup
@@ -22,6 +23,11 @@ from labtrail.sources.layouts import STUDENT
 from labtrail.storage.scratch import measure
 
 
+def explain_log(ensemble: Ensemble, log: DataFrame, as_of: datetime) -> DataFrame:
+    """`explain_scores` for the students of a typed log."""
+    return explain_scores(ensemble, scoring_matrix(log, ensemble.features, as_of))
+
+
 def explain_scores(ensemble: Ensemble, matrix: DataFrame) -> DataFrame:
     """One row per student and feature of a scoring matrix, with the feature's `contribution`.
 

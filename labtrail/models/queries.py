@@ -18,9 +18,10 @@ from labtrail.features.students import (
     student_features,
 )
 from labtrail.functions.literals import quoted
-from labtrail.models import explanation, selection, training_set
+from labtrail.models import selection, training_set
 from labtrail.models.cross_validation import CrossValidation, build_training_set, cross_validate
-from labtrail.models.ensemble import scoring_matrix, train_and_score, train_ensemble
+from labtrail.models.ensemble import train_and_score, train_ensemble
+from labtrail.models.explanation import explain_log
 from labtrail.models.resumable import ResumableTraining
 from labtrail.models.search import search_settings
 from labtrail.models.settings import EXPLORATORY, STANDARD, Settings
@@ -154,8 +155,7 @@ def explain_scores(spark: SparkSession, folder: str, settings: Settings = STANDA
     """Why each test student scores as they do: every feature's part of the log-odds of passing."""
     data = DataFolder(spark, folder)
     ensemble, _ = train_ensemble(data.log("train"), data.results(), settings, AS_OF)
-    matrix = scoring_matrix(data.log("test"), ensemble.features, AS_OF)
-    return explanation.explain_scores(ensemble, matrix)
+    return explain_log(ensemble, data.log("test"), AS_OF)
 
 
 def boosting_settings_search(

@@ -69,6 +69,12 @@ def test_scores_of_a_second_log(run, cohort_folder, passed, query):
     assert pairwise_auc(rows.student_pid.isin(passed), rows.probability) > BETTER_THAN_CHANCE
 
 
+def test_explain_scores(run, cohort_folder):
+    cells = run(queries.explain_scores).groupby("student_pid")
+    assert sorted(cells.groups) == students(cohort_folder, "test")
+    assert cells.log_odds.first().rank().corr(cells.probability.first().rank()) > 0.9
+
+
 def test_extra_feature_trial(run):
     base, extended = (rows for _, rows in run(queries.extra_feature_trial).groupby("feature_set"))
     assert set(extended.feature_count) == set(base.feature_count + 16)
