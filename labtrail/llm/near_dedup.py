@@ -148,20 +148,17 @@ def _compare(
     entries: DataFrame, bags: MeasuredTable, similarity: Similarity
 ) -> tuple[DataFrame, MeasuredTable | None]:
     """Compare entries with their `pivots`. Returns the other entries, and the groups' new roots."""
-    is_partner = (
-        "pivot.group <> group AND (NOT is_pivot OR pivot.node < node)"
-        f" AND {similarity.can_reach('share', 'pivot.share')}"
-    )
-    partners = f"filter(pivots, pivot -> {is_partner})"
-    entries = entries.selectExpr("*", "array_contains(pivots.node, node) AS is_pivot")
-    requests = entries.selectExpr(
-        "node",
-        "group",
-        "size",
-        f"transform({partners}, p -> named_struct('node', p.node, 'group', p.group)) AS partners",
-    ).where("cardinality(partners) > 0")
+    is_pivot = "array_contains(pivots.node, node)"
+    # Of two pivots, only the later asks for the other.
+    offered = f"IF({is_pivot}, filter(pivots, p -> p.node < node), pivots)"
+    is_in_reach = similarity.can_reach("share", "p.share")
+    hopeful = f"filter({offered}, p -> p.group <> group AND {is_in_reach})"
+    partners = f"transform({hopeful}, p -> named_struct('node', p.node, 'group', p.group))"
+    # Unlike a filter on its size, a generator doesn't make Spark compute the list twice.
+    if_any = f"explode(filter(array({partners}), list -> size(list) > 0)) AS partners"
+    requests = entries.selectExpr("node", "group", "size", if_any)
     roots = connected_components(verified_links(requests, bags, similarity.threshold))
-    others = entries.where("NOT is_pivot").select("bucket", "node", "group", "share")
+    others = entries.where(f"NOT {is_pivot}").select("bucket", "node", "group", "share")
     return materialize(relabelled(others, "group", roots)), roots
 
 
