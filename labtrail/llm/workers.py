@@ -25,6 +25,8 @@ from labtrail.storage.scratch import application_folder
 BLOCK_BYTES = 2**20
 # Each row counts as this much more, so that a block of tiny texts is bounded as well.
 _ROW_BYTES = 256
+# Batches are copied several times on their way to Python. Spark's own limit for one is 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 Columns = Mapping[str, Any]
 Blocks = Iterator[tuple[TextBlock, pa.RecordBatch]]
@@ -54,7 +56,7 @@ def text_column(
     spark: SparkSession, compute: Callable[[TextBlock], Columns], fields: str
 ) -> Column:
     """A struct of the `fields` that `compute` gives for `text`. Other columns stay in the JVM."""
-    ship_package(spark)
+    _prepare_workers(spark)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
@@ -83,7 +85,7 @@ def map_batches(
     schema: str | StructType,
 ) -> DataFrame:
     """`mapInArrow` for functions of this package that yield their columns by name."""
-    ship_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -102,7 +104,14 @@ def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.
         yield batch.slice(start, end - start)
 
 
-def ship_package(spark: SparkSession) -> None:
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and ask for small batches unless the session has chosen their size."""
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let Python workers import labtrail where it isn't installed. Acts once per application."""
     context, package = spark.sparkContext, Path(labtrail.__file__).parent
     with _shipping_lock:
