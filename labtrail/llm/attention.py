@@ -26,7 +26,9 @@ class Training:
     hidden_units: int = 24
     attention_units: int = 12
     steps: int = 800
+    # A step takes this many bags, or fewer once they have this many passages.
     batch_bags: int = 64
+    batch_passages: int = 2_048
     learning_rate: float = 0.02
     weight_decay: float = 2e-4
     seed: int = 0
@@ -71,12 +73,12 @@ class AttentionModel:
         """Minimize the log loss of the bags' labels with Adam, at a rate that falls to zero."""
         model = cls.untrained(bags[0].shape[1], training)
         means, squares = dict.fromkeys(model.layers, 0.0), dict.fromkeys(model.layers, 0.0)
-        draw = np.random.default_rng(training.seed)
+        draw, sizes = np.random.default_rng(training.seed), np.array([len(bag) for bag in bags])
         for step in range(1, training.steps + 1):
             chosen = draw.choice(len(bags), min(training.batch_bags, len(bags)), replace=False)
-            batch = [bags[number] for number in chosen]
-            offsets = offsets_of([len(bag) for bag in batch])
-            gradients = model.gradients(np.concatenate(batch), offsets, labels[chosen])
+            chosen = chosen[offsets_of(sizes[chosen])[:-1] < training.batch_passages]
+            passages = np.concatenate([bags[number] for number in chosen])
+            gradients = model.gradients(passages, offsets_of(sizes[chosen]), labels[chosen])
             rate = training.learning_rate * (1 - (step - 1) / training.steps)
             rate *= (1 - _SQUARE_MOMENTUM**step) ** 0.5 / (1 - _MOMENTUM**step)
             for name, layer in model.layers.items():

@@ -27,13 +27,14 @@ def fit_quality_model(
     labels: DataFrame,
     max_docs: int = 8_000,
     max_passages: int = 200_000,
+    max_doc_passages: int = 2_000,
     training: Training = Training(),
 ) -> AttentionModel:
     """Learn from `labels`, which has `doc_id` and a `quality` of 1 (good) or 0.
 
-    At most `max_docs` labelled documents with `max_passages` in all are drawn, each of them whole.
-    Other labels and null ids are ignored, and the labels of one id are averaged. Without any
-    example, the model gives every text a score of 0.95.
+    At most `max_docs` labelled documents with `max_passages` in all are drawn, each of them whole,
+    from those of up to `max_doc_passages`. Other labels and null ids are ignored, and the labels of
+    one id are averaged. Without any example, the model gives every text a score of 0.95.
     """
     usable = labels.where(F.col("quality").isin(0, 1))
     per_id = usable.groupBy("doc_id").agg(F.avg("quality").alias("label"))
@@ -42,7 +43,7 @@ def fit_quality_model(
     labelled = matched(docs.select("doc_id", "text"), drawn, "doc_id")
     examples = labelled.select(F.xxhash64("doc_id", "text").alias("draw"), "label", "text")
     encoded = map_texts(examples, _encode, "passages long, features binary")
-    encoded = materialize(encoded.dropDuplicates(["draw"]))
+    encoded = materialize(encoded.where(f"passages <= {max_doc_passages}").dropDuplicates(["draw"]))
 
     sizes = encoded.select("draw", "passages").orderBy("draw").take(max_docs)
     chosen = ", ".join(map(str, _within(sizes, max_passages)))
