@@ -97,7 +97,7 @@ class MeasuredTable:
     @property
     def for_join(self) -> LookupTable:
         """The rows as one side of a join: broadcast if their size allows, and else shuffled."""
-        is_small = self.size <= _broadcast_limit(self.rows.sparkSession)
+        is_small = self.size <= broadcast_limit(self.rows.sparkSession)
         return LookupTable(F.broadcast(self.rows) if is_small else self.rows, is_small)
 
 
@@ -115,7 +115,7 @@ def lookup_table(rows: DataFrame) -> LookupTable:
     A short table of narrow rows is fetched without being written. The executors blank any row that
     is wider than its share of the limit, so no more than the limit is ever fetched.
     """
-    widest = _broadcast_limit(rows.sparkSession) // MAX_BROADCAST_ROWS
+    widest = broadcast_limit(rows.sparkSession) // MAX_BROADCAST_ROWS
     is_narrow = F.expr(f"{_row_bytes(rows)} <= {widest}")
     blanked = [F.when(is_narrow, rows[quoted(name)]).alias(name) for name in rows.columns]
     head = rows.select(is_narrow.alias("_is_narrow"), *blanked).limit(MAX_BROADCAST_ROWS + 1)
@@ -128,6 +128,11 @@ def lookup_table(rows: DataFrame) -> LookupTable:
     return LookupTable(F.broadcast(fetched), is_broadcast=True)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a broadcast table may take in memory."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
 def application_folder(spark: SparkSession) -> str:
     """The application's own subfolder of the shared folder."""
     with _folder_lock:
@@ -147,10 +152,6 @@ def _write(rows: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
-
-
 def _row_bytes(rows: DataFrame) -> str:
     values = [_value_bytes(quoted(field.name), field.dataType) for field in rows.schema]
     return " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *values])
