@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labtrail.llm.sieve import sift
 from labtrail.operators.groups import lookup
 from labtrail.storage.scratch import MeasuredTable, measure
 
@@ -34,6 +35,17 @@ def matched(rows: DataFrame, table: MeasuredTable, *keys: str) -> DataFrame:
     return marked.where("_is_match").drop("_is_match")
 
 
+def fetch(rows: DataFrame, table: MeasuredTable, key: str) -> DataFrame:
+    """As `matched`, where few of the `rows` match. Most of the others are dropped unshuffled."""
+    return matched(sift(rows, table, key).likely, table, key)
+
+
+def annotate(rows: DataFrame, table: MeasuredTable, key: str) -> DataFrame:
+    """The left join with a table that few of the `rows` match. Most of the others stay in place."""
+    likely, others = sift(rows, table, key)
+    return lookup(likely, table.for_join, [key]).unionByName(others, allowMissingColumns=True)
+
+
 def with_keepers(rows: DataFrame) -> DataFrame:
     """Choose one row of each `group`: the first by `doc_key`, and then by the unique number `row`.
 
@@ -55,8 +67,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame, key: Column | None = No
     """The rows of `docs` that `verdicts` keeps, with all their columns.
 
     `verdicts` has `doc_key` and `kept` for each row. If it keeps some rows of a key but not all,
-    one of them stays. Only the keys that lose rows are joined, so texts move only if those are
-    too many to broadcast.
+    one of them stays. Only the keys that lose rows are joined.
     """
     exceptions = measure(
         verdicts.groupBy("doc_key")
@@ -66,7 +77,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame, key: Column | None = No
     )
     key = document_key() if key is None else key
     wrapped = docs.select(key.alias("doc_key"), F.struct("*").alias("row"))
-    marked = lookup(wrapped, exceptions.for_join, ["doc_key"])
+    marked = annotate(wrapped, exceptions, "doc_key")
     kept = marked.where("keeps_one IS NULL")
     if not exceptions.rows.where("keeps_one").isEmpty():
         kept = kept.union(marked.where("keeps_one").dropDuplicates(["doc_key"]))

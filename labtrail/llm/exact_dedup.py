@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labtrail.llm.documents import document_key, keep_documents, matched, with_keepers
+from labtrail.llm.documents import document_key, fetch, keep_documents, matched, with_keepers
 from labtrail.llm.workers import Blocks, Columns, map_blocks
 from labtrail.operators.groups import lookup
 from labtrail.storage.scratch import MeasuredTable, materialize, measure, result_of
@@ -120,7 +120,7 @@ def _confirmed(texts: DataFrame, marked: DataFrame, method: Fingerprinting) -> D
     """Compare the rows `marked` with the same `candidate`, and give equal texts one `group`."""
     suspects = marked.where("candidate IS NOT NULL").select("doc_key", "candidate").distinct()
     keyed = texts.select(document_key().alias("doc_key"), "text")
-    fetched = matched(keyed, measure(suspects), "doc_key")
+    fetched = fetch(keyed, measure(suspects), "doc_key")
     chunks = _chunks(fetched.withColumn("text", normalised("text")), method)
     versions = chunks.select("candidate", "place", "text").distinct()
     disputes = measure(versions.groupBy("candidate", "place").count().where("count > 1"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from labtrail.llm.blocks import TextBlock, lists_of
 from labtrail.llm.components import combined, connected_components, relabelled
-from labtrail.llm.documents import document_key, keep_documents, matched, with_keepers
+from labtrail.llm.documents import document_key, fetch, keep_documents, matched, with_keepers
 from labtrail.llm.shingles import Shingles
 from labtrail.llm.verification import TOLERANCE, verified_links
 from labtrail.llm.workers import Columns, map_texts
@@ -110,7 +110,7 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> M
     shared = measure(sizes.where("size > 1"))
     if not shared.count:
         return None
-    entries = materialize(matched(entries, shared, "bucket"))
+    entries = materialize(fetch(entries, shared, "bucket"))
     bags = _bags(nodes.join(entries.select("node").distinct(), "node"), texts, similarity)
     entries, roots = _compare(entries.selectExpr("*", first_pivot), bags, similarity)
 
@@ -137,7 +137,7 @@ def _bags(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Measure
         }
 
     wanted = measure(nodes.select("doc_key", "node", "has_copies"))
-    fetched = materialize(matched(texts, wanted, "doc_key"))
+    fetched = materialize(fetch(texts, wanted, "doc_key"))
     # A repeated row shares its key, and so is fetched along with the node's own.
     once = fetched.where("NOT has_copies").union(fetched.where("has_copies").distinct())
     added = "hashes array<long>, weights array<int>"
