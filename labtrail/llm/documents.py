@@ -8,16 +8,15 @@ from labtrail.operators.groups import lookup
 from labtrail.storage.scratch import MeasuredTable, measure
 
 
-def document_key(*content: str | Column) -> Column:
+def document_key() -> Column:
     """What tells documents apart even if ids are null or repeated: the id and a hash of the text.
 
-    The key is never null and sorts by id, null ids last. Only repeated rows share one. Name more
-    `content` where a result depends on more than the text.
+    The key is never null and sorts by id, null ids last. Only repeated rows share one.
     """
     return F.struct(
         F.col("doc_id").isNull().alias("lacks_id"),
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(F.coalesce("text", F.lit("")), *content).alias("content"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("content"),
     )
 
 
@@ -63,7 +62,7 @@ def with_keepers(rows: DataFrame) -> DataFrame:
     return marked.withColumns(added).drop("keeper")
 
 
-def keep_documents(docs: DataFrame, verdicts: DataFrame, key: Column | None = None) -> DataFrame:
+def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs` that `verdicts` keeps, with all their columns.
 
     `verdicts` has `doc_key` and `kept` for each row. If it keeps some rows of a key but not all,
@@ -75,8 +74,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame, key: Column | None = No
         .where("NOT keeps_all")
         .drop("keeps_all")
     )
-    key = document_key() if key is None else key
-    wrapped = docs.select(key.alias("doc_key"), F.struct("*").alias("row"))
+    wrapped = docs.select(document_key().alias("doc_key"), F.struct("*").alias("row"))
     marked = annotate(wrapped, exceptions, "doc_key")
     kept = marked.where("keeps_one IS NULL")
     if not exceptions.rows.where("keeps_one").isEmpty():

@@ -4,6 +4,7 @@ Failures are counted per host. A beta prior, fitted to all hosts' counts, shrink
 towards the usual one, so that a few bad pages don't condemn a small host.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labtrail.functions.literals import quoted
-from labtrail.llm.blocks import TextBlock
-from labtrail.llm.documents import document_key, keep_documents
+from labtrail.llm.blocks import Spans, TextBlock
+from labtrail.llm.documents import annotate
 from labtrail.llm.repetition import codes_within_texts, in_repeated_windows, is_repeat
-from labtrail.llm.workers import Columns, map_texts
+from labtrail.llm.workers import Columns, map_texts, text_column
 from labtrail.operators.groups import lookup
 from labtrail.storage.scratch import materialize, measure
 
@@ -40,10 +41,10 @@ class Rules:
     mean_word_length: tuple[float, float] = (2.0, 15.0)
     max_host_failure_rate: float = 0.5
 
-    def fails_base(self) -> Column:
+    def fails_base(self, measure_of: Callable[[str], Column] = F.col) -> Column:
         """Whether a measured document is too short or too repetitive."""
-        words = F.col("n_words")
-        is_repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * words
+        words = measure_of("n_words")
+        is_repetitive = 100 * measure_of("n_repeat_words") > self.max_repeat_percent * words
         return (words < self.min_words) | is_repetitive
 
     def fails_any(self) -> Column:
@@ -70,9 +71,8 @@ def apply_quality_rules(
     own, with a null `host_failure_rate`. Null and repeated ids pass through, each row counting for
     its host. A rate equal to its limit passes. An empty table gives no rows.
     """
-    host = host_of(host_column)
-    rows = docs.select("doc_id", host.alias("host"), document_key(host).alias("doc_key"), "text")
-    measured = materialize(map_texts(rows, _measure, ", ".join(f"{m} long" for m in MEASURES)))
+    rows = docs.select("doc_id", host_of(host_column).alias("host"), "text")
+    measured = materialize(_measured(rows))
     verdicts = measure(host_verdicts(measured, rules).drop("documents", "failures"))
     is_rejected = F.coalesce("host_rejected", F.lit(False))
     return lookup(measured, verdicts.for_join, ["host"]).select(
@@ -83,16 +83,25 @@ def apply_quality_rules(
         "host",
         "host_failure_rate",
         is_rejected.alias("host_rejected"),
-        "doc_key",
     )
 
 
 def filter_by_rules(
     docs: DataFrame, host_column: str = "source", rules: Rules = Rules()
 ) -> DataFrame:
-    """The rows that `apply_quality_rules` keeps, with all their columns."""
-    verdicts = apply_quality_rules(docs, host_column, rules)
-    return keep_documents(docs, verdicts, document_key(host_of(host_column)))
+    """The rows that `apply_quality_rules` keeps, with all their columns.
+
+    Only the rejected hosts are joined back. The base rules are applied anew to each text where it
+    lies, since joining a verdict per document would shuffle the texts of a large corpus.
+    """
+    host = host_of(host_column).alias("host")
+    verdicts = host_verdicts(_measured(docs.select(host, "text")), rules)
+    rejected = measure(verdicts.where("host_rejected").select("host", "host_rejected"))
+    marked = annotate(docs.select(host, F.struct("*").alias("row")), rejected, "host")
+    accepted = marked.where("host_rejected IS NULL").select("row.*")
+    fields = "n_words long, n_repeat_words long"
+    base = text_column(docs.sparkSession, lambda block: _base_measures(block.words()), fields)
+    return accepted.where(~rules.fails_base(base.getField))
 
 
 def host_of(column: str) -> Column:
@@ -134,16 +143,23 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean, min(max(strength, weakest), strongest)
 
 
-def _measure(block: TextBlock) -> Columns:
+def _measured(rows: DataFrame) -> DataFrame:
+    return map_texts(rows, _measures, ", ".join(f"{name} long" for name in MEASURES))
+
+
+def _base_measures(words: Spans) -> Columns:
+    repeats = in_repeated_windows(words, codes_within_texts(words), REPEAT_WINDOW)
+    return {"n_words": words.per_text, "n_repeat_words": words.total(repeats)}
+
+
+def _measures(block: TextBlock) -> Columns:
     words, lines = block.words(), block.runs(block.data != ord("\n"))
     first_word, end_word = np.searchsorted(words.starts, [lines.starts, lines.ends])
     lines = lines[end_word > first_word]
-    repeats = in_repeated_windows(words, codes_within_texts(words), REPEAT_WINDOW)
     continuation_bytes = block.count(block.data & 0xC0 == 0x80)
     return {
-        "n_words": words.per_text,
+        **_base_measures(words),
         "word_chars": words.total(words.lengths) - continuation_bytes,
         "n_symbols": block.count(_IS_SYMBOL.take(block.data)),
         "n_dup_lines": lines.total(is_repeat(codes_within_texts(lines))),
-        "n_repeat_words": words.total(repeats),
     }

@@ -81,7 +81,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's rule measures, and whether it and its source pass."""
-    return apply_quality_rules(_documents(spark, folder)).drop("doc_key")
+    return apply_quality_rules(_documents(spark, folder))
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:

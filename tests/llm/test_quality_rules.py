@@ -11,7 +11,9 @@ from labtrail.llm.quality_rules import (
     filter_by_rules,
     host_of,
 )
+from labtrail.storage.scratch import materialize
 from tests.llm import corpus
+from tests.support import physical_plan
 
 COLUMNS = ["doc_id", *MEASURES, "base_failed"]
 
@@ -73,7 +75,9 @@ def test_only_a_host_with_enough_evidence_loses_its_good_pages(spark, nothing_is
     assert rates[None] is None
 
 
-def test_filtering_keeps_whole_rows_and_their_repeats(spark):
+@pytest.mark.parametrize("plan", ["spark", "nothing_is_small"])
+def test_filtering_keeps_whole_rows_and_their_repeats(spark, request, plan):
+    request.getfixturevalue(plan)
     shared = corpus.prose(1)
     hosts = ["site1.example", "site1.example", "spam.example"]
     twins = [*((-1, shared, host) for host in hosts), (None, shared, None)]
@@ -85,6 +89,13 @@ def test_filtering_keeps_whole_rows_and_their_repeats(spark):
     assert corpus.unordered(row[:3] for row in kept.collect()) == corpus.unordered(expected)
 
 
+def test_filtering_odd_rows_moves_no_text(odd_docs, nothing_is_small):
+    kept = filter_by_rules(materialize(odd_docs))
+    assert "hashpartitioning" not in physical_plan(kept)
+    expected = [row for row in corpus.odd_rows() if not brute_force(*row)[-1]]
+    assert corpus.unordered(row[:2] for row in kept.collect()) == corpus.unordered(expected)
+
+
 def test_the_prior_recovers_the_spread_of_the_true_rates(spark):
     draw = np.random.default_rng(0)
     sizes = draw.integers(1, 60, 5_000)
