@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One run of the feature job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Boosting runs thousands of short stages. Each allocates a whole broadcast block, and each
+    # sort or aggregate a whole page, which by default are 4 MB and up to 64 MB.
+    "spark.broadcast.blockSize": "512k",
+    "spark.buffer.pageSize": "4m",
     # Streaming state has an entry per student, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
