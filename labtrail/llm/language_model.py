@@ -1,53 +1,68 @@
 """Learn a probabilistic suffix tree from a corpus, and score texts with it.
 
 All counts are exact and cover every training text. The tree grows by one depth per pass, and a pass
-counts only runs whose two shorter parts are frequent. The tree has a bounded size and is broadcast.
-The vocabulary grows with the corpus, so it stays a table, and only rare tokens are joined with it.
+counts only runs whose two shorter parts may be frequent. The tree and the vocabulary grow with the
+corpus, so they stay tables. Their most frequent runs are broadcast, and the others are joined. How
+many are broadcast affects only speed.
 
-Tokens go by 64-bit hashes. Among ten billion distinct words, a few pairs would share their counts.
+Tokens and runs go by 64-bit hashes. Among ten billion, a few pairs would share their counts.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtrail.llm.blocks import TextBlock, lists_of, offsets_of
-from labtrail.llm.suffix_tree import SuffixTree, Tokens, TreeSettings
+from labtrail.llm.key_filter import KeyFilter
+from labtrail.llm.suffix_tree import Level, SuffixTree, Tokens, TreeSettings, run_keys, score_terms
 from labtrail.llm.workers import Blocks, Columns, map_blocks, map_texts
 from labtrail.operators.groups import lookup
-from labtrail.storage.scratch import materialize
+from labtrail.storage.scratch import broadcast_limit, materialize, result_of, temporary_shuffles
 
 # A task merges this many keys before it hands their counts to Spark.
 _MERGED_KEYS = 2**21
+# Runs are summed by ranges of their keys, with one range for this many training tokens.
+_RANGE_TOKENS = 2**18
+# What a broadcast term takes in memory, with its entry in the index.
+_TERM_BYTES = 48
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The tree, and the `key` and `count` of every training token that is too rare for it."""
+    """The tree's totals, and the table of its `score_terms`."""
 
     tree: SuffixTree
-    rare_tokens: DataFrame
+    terms: DataFrame
 
 
 def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> LanguageModel:
     """Learn from the whole `text` of every row, repeated ones too. A null text is an empty one."""
-    texts, context = docs.select("text"), docs.sparkSession.sparkContext
-    vocabulary = materialize(_count(texts, lambda tokens: tokens.hashes))
-    totals = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    is_frequent = F.col("count") >= settings.frequent_from(totals[0])
-    keys, counts = _fetch(vocabulary.where(is_frequent))
-    tree = SuffixTree(settings, *totals).with_tokens(keys, counts)
-    while len(keys) and len(tree.depths) < settings.max_depth:
-        shared = context.broadcast(tree)
-        runs = _count(texts, lambda tokens, shared=shared: shared.value.longer_runs(tokens))
-        keys, counts = _fetch(runs.where(is_frequent))
-        tree = tree.deepened(keys, counts) if len(keys) else tree
-        shared.unpersist()
-    return LanguageModel(tree, vocabulary.where(~is_frequent))
+    texts, tree = docs.select("text"), None
+
+    def grow() -> DataFrame:
+        nonlocal tree
+        vocabulary = materialize(_count_tokens(texts))
+        totals = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+        tree = SuffixTree(settings, *totals)
+        level, levels = tree.root(vocabulary), []
+        while len(levels) < settings.max_depth:
+            counted = _frequent_runs(texts, tree, level)
+            if counted.isEmpty():
+                break
+            level = tree.deepened(level, counted)
+            levels.append(level)
+        tree = replace(tree, states_by_depth=tuple(level.states.count() for level in levels))
+        return score_terms(vocabulary, levels)
+
+    with temporary_shuffles(docs.sparkSession):
+        terms = result_of(docs.sparkSession, grow)
+    return LanguageModel(tree, terms)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -59,66 +74,139 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model that has learnt from nothing takes all tokens for the one unseen token, and scores 0.
     """
     tree, added = model.tree, model.tree.settings.added_count
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-
-    def score_frequent(block: TextBlock) -> Columns:
-        tokens = Tokens.of(block)
-        counts, gains, depths = shared.value.predict(tokens)
-        starts, is_rare = tokens.offsets[:-1], counts == 0
+    longest, context = len(tree.states_by_depth) + 1, docs.sparkSession.sparkContext
+    with temporary_shuffles(docs.sparkSession):
+        hot_terms, rare_terms = _hot_and_rare(model.terms)
+        shared = context.broadcast(hot_terms.toArrow().to_pandas().set_index("key"))
+        known = context.broadcast(KeyFilter.of(model.terms))
+
+    def score_hot(block: TextBlock) -> Columns:
+        tokens, hot = Tokens.of(block), shared.value
+        runs = list(tokens.runs(longest))
+        is_likely = [tokens.has_run(n) & known.value.may_hold(run) for n, run in enumerate(runs, 1)]
+        likely = np.flatnonzero(np.column_stack(is_likely))
+        keys = np.column_stack(runs).ravel()[likely]
+        offsets = np.searchsorted(likely, tokens.offsets * longest)
+        places = hot.index.get_indexer(keys)
+        is_hot = places >= 0
+        owners, places = np.repeat(np.arange(len(block)), np.diff(offsets))[is_hot], places[is_hot]
+        is_token = hot["is_token"].to_numpy()[places]
+        counts = hot["count"].to_numpy()[places[is_token]]
         return {
             "n_tokens": np.diff(tokens.offsets),
-            "n_frequent": np.add.reduceat(~is_rare, starts, dtype=np.int64),
-            # Rare tokens count as unseen here, until the vocabulary says otherwise.
-            "log_counts": np.add.reduceat(np.log10(counts + added), starts),
-            "gain": np.add.reduceat(gains, starts),
-            "depths": np.add.reduceat(depths, starts),
-            "rare": lists_of(tokens.hashes[is_rare], offsets_of(is_rare)[tokens.offsets]),
+            "n_known": np.bincount(owners[is_token], minlength=len(block)),
+            "seen": np.bincount(owners[is_token], np.log10(1 + counts / added), len(block)),
+            "gain": np.bincount(owners, hot["gain"].to_numpy()[places], len(block)),
+            "depth": np.bincount(owners, hot["depth"].to_numpy()[places], len(block)),
+            "rare": lists_of(keys[~is_hot], offsets_of(~is_hot)[offsets]),
         }
 
-    columns = "n_tokens long, n_frequent long, log_counts double, gain double, depths long"
+    columns = "n_tokens long, n_known long, seen double, gain double, depth double"
     texts = docs.select("doc_id", "text")
-    partial = map_texts(texts, score_frequent, f"{columns}, rare array<long>")
+    partial = map_texts(texts, score_hot, f"{columns}, rare array<long>")
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-    rare = lookup(partial.select("row", F.explode("rare").alias("key")), model.rare_tokens, ["key"])
-    seen = rare.groupBy("row").agg(
-        F.count("count").alias("n_seen"), F.sum(F.log10(1 + F.col("count") / added)).alias("extra")
-    )
-    log_counts = F.col("log_counts") + F.zeroifnull("extra")
-    base_score = log_counts - F.col("n_tokens") * math.log10(tree.smoothed_total)
-    scored = partial.drop("rare").join(seen, "row", "left")
+    rare = lookup(partial.select("row", F.explode("rare").alias("key")), rare_terms, ["key"])
+    sums = {
+        "n_known": F.count_if("is_token"),
+        "seen": F.sum(F.when(F.col("is_token"), F.log10(1 + F.col("count") / added))),
+        "gain": F.sum("gain"),
+        "depth": F.sum("depth"),
+    }
+    rest = rare.groupBy("row").agg(*(value.alias(f"rare_{name}") for name, value in sums.items()))
+    whole = {name: F.col(name) + F.zeroifnull(f"rare_{name}") for name in sums}
+    # Every token starts as an unseen one, and `seen` is what the training counts add to that.
+    base_score = whole["seen"] + F.col("n_tokens") * math.log10(added / tree.smoothed_total)
+    scored = partial.drop("rare").join(rest, "row", "left")
     return scored.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_frequent") + F.zeroifnull("n_seen")).alias("n_known"),
+        whole["n_known"].alias("n_known"),
         F.lit(tree.train_tokens).cast("long").alias("train_tokens"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
-        (F.col("depths") / F.col("n_tokens")).alias("mean_depth"),
+        (base_score + whole["gain"]).alias("score"),
+        (whole["depth"] / F.col("n_tokens")).alias("mean_depth"),
     )
 
 
-def _count(texts: DataFrame, keys_of: Callable[[Tokens], np.ndarray]) -> DataFrame:
-    """The `count` of each `key` over all texts."""
+def _hot_and_rare(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The most frequent terms that fit the broadcast limit, and all the others."""
+    band = F.floor(8 * F.log2("count"))
+    room = broadcast_limit(terms.sparkSession) // _TERM_BYTES
+    for number, size in sorted(terms.groupBy(band).count().collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return terms.where(band > number), terms.where(band <= number)
+    return terms, terms.where("false")
+
+
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """The `count` of each token's `key` over all texts."""
 
     def tally(blocks: Blocks) -> Iterator[Columns]:
-        waiting = []
-        for block, _ in blocks:
-            waiting.append(keys_of(Tokens.of(block)))
-            if sum(map(len, waiting)) >= _MERGED_KEYS:
-                yield _merged(waiting)
-                waiting = []
-        if waiting:
-            yield _merged(waiting)
+        for keys in _gathered(blocks, lambda tokens: tokens.hashes):
+            yield dict(zip(("key", "count"), np.unique(keys, return_counts=True)))
 
     tallies = map_blocks(texts, tally, "key long, count long")
     return tallies.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _merged(keys: list[np.ndarray]) -> Columns:
-    return dict(zip(("key", "count"), np.unique(np.concatenate(keys), return_counts=True)))
+def _frequent_runs(texts: DataFrame, tree: SuffixTree, shorter: Level) -> DataFrame:
+    """The `key`, `context`, `suffix` and `count` of every frequent run that is one token longer.
 
+    Most runs occur once, and a row for each would be costly, so they travel as arrays by range.
+    """
+    length, min_count = shorter.length, tree.settings.min_count
+    ranges = tree.train_tokens // _RANGE_TOKENS + 1
+    frequent = texts.sparkSession.sparkContext.broadcast(KeyFilter.of(shorter.runs))
+
+    def candidates(tokens: Tokens) -> np.ndarray:
+        *_, keys = tokens.runs(length)
+        is_likely = frequent.value.may_hold(keys)
+        ends = np.flatnonzero(tokens.has_run(length + 1) & is_likely & np.roll(is_likely, 1))
+        return np.stack([keys[ends - 1], keys[ends]])
 
-def _fetch(frequent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts that each make up a least share of the tokens, which bounds their number."""
-    table = frequent.toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["count"].to_numpy()
+    def tally(blocks: Blocks) -> Iterator[Columns]:
+        for contexts, suffixes in _gathered(blocks, candidates):
+            runs = _summed(contexts, suffixes, np.ones_like(contexts))
+            numbers, sizes = np.unique((runs.pop("key") >> 32) * ranges >> 32, return_counts=True)
+            lists = {name: lists_of(values, offsets_of(sizes)) for name, values in runs.items()}
+            yield {"range": numbers, **lists}
+
+    def keep_frequent(tallies: pa.Table) -> pa.Table:
+        lists = tallies.select(["context", "suffix", "count"]).columns
+        runs = pa.table(_summed(*(part.combine_chunks().flatten().to_numpy() for part in lists)))
+        return runs.filter(runs["count"].to_numpy() >= min_count)
+
+    arrays = "range long, context array<long>, suffix array<long>, count array<long>"
+    by_range = map_blocks(texts, tally, arrays).groupBy("range")
+    columns = "key long, context long, suffix long, count long"
+    counted = materialize(by_range.applyInArrow(keep_frequent, columns))
+    frequent.unpersist()
+    return counted
+
+
+def _gathered(blocks: Blocks, keys_of: Callable[[Tokens], np.ndarray]) -> Iterator[np.ndarray]:
+    """The keys of several blocks at a time, joined along their last axis."""
+    waiting = []
+    for block, _ in blocks:
+        waiting.append(keys_of(Tokens.of(block)))
+        if sum(keys.shape[-1] for keys in waiting) >= _MERGED_KEYS:
+            joined, waiting = np.hstack(waiting), []
+            yield joined
+    if waiting:
+        yield np.hstack(waiting)
+
+
+def _summed(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> dict:
+    """Each distinct run with the sum of its counts, in the order of the keys."""
+    keys = run_keys(contexts, suffixes)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    first = order[starts]
+    return {
+        "key": keys[starts],
+        "context": contexts[first],
+        "suffix": suffixes[first],
+        "count": np.add.reduceat(counts[order], starts),
+    }

@@ -1,47 +1,48 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as arrays.
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as tables.
 
 The root predicts a token by its smoothed frequency. Every frequent run of tokens is a candidate
 context. It becomes a state of the tree only if what follows it diverges from what its longest
 suffix among the states predicts. A state's counts are smoothed towards that suffix, and successors
 too rare to be listed share the remaining probability in the suffix's proportions.
+
+A token's probability is thus the root's, times a factor for each state on the way to its longest.
+Each factor belongs to one run, so a text's log probability is a sum over the runs that occur in it.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+import sys
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
-import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from labtrail.llm.blocks import TextBlock
+from labtrail.llm.blocks import TextBlock, mix
+from labtrail.operators.frames import union_all
+from labtrail.operators.groups import lookup
+from labtrail.storage.scratch import materialize
 
 # The token after a text's last word. It is also the context of a text's first token.
 END = 0
-# Stands for a token or a run that the tree doesn't list. Arrays end in a spare entry for it.
-_UNLISTED = -1
+_CONTEXT_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """Which contexts are considered and kept, and how their counts are smoothed.
 
-    A run is frequent if it makes up `min_share` of the training tokens and occurs `min_count`
-    times. So a depth lists at most 1 / `min_share` runs, however large the corpus is. A state's
+    A run is frequent if it occurs `min_count` times, however large the corpus is. A state's
     successors diverge by at least `min_divergence` nats, and by more than chance explains.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 5
     min_divergence: float = 0.02
     suffix_weight: float = 50.0
     added_count: float = 0.1
 
-    def frequent_from(self, train_tokens: int) -> int:
-        """The count from which a run is frequent."""
-        return max(self.min_count, math.ceil(self.min_share * train_tokens))
-
 
 class Tokens(NamedTuple):
     """The 64-bit hashes of a block's tokens, and the offsets of its texts among them."""
@@ -56,136 +57,137 @@ class Tokens(NamedTuple):
         hashes = np.insert(words.hashes().view(np.int64), words.offsets[1:], END)
         return cls(hashes, words.offsets + np.arange(len(block) + 1))
 
+    def runs(self, longest: int) -> Iterator[np.ndarray]:
+        """Length by length, the key of the run that ends in each token, where it `has_run`."""
+        keys = self.hashes
+        yield keys
+        for _ in range(1, longest):
+            keys = run_keys(np.roll(keys, 1), keys)
+            yield keys
 
-class Predictions(NamedTuple):
-    """Per token: its training count if frequent and else 0, the log10 of how much likelier its
-    state makes it than the root does, and the length of that state's context."""
+    def has_run(self, length: int) -> np.ndarray:
+        """Which tokens end a run of a length. Only the single token `END` comes before a text."""
+        starts = np.repeat(self.offsets[:-1], np.diff(self.offsets))
+        return np.arange(len(self.hashes)) - starts >= length - 2
 
-    counts: np.ndarray
-    gains: np.ndarray
-    depths: np.ndarray
 
+def run_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The 64-bit hash of each run, from those of the run without its last and its first token."""
+    scaled = (contexts.view(np.uint64) + np.uint64(1)) * _CONTEXT_FACTOR
+    return mix(scaled + suffixes.view(np.uint64)).view(np.int64)
 
-@dataclass(frozen=True)
-class _Runs:
-    """The frequent runs of one length. A key is a context's place and its successor's, as one."""
 
-    keys: pd.Index
-    counts: np.ndarray
-    # The probability of a run's last token after the others, and the place of the run's suffix.
-    probabilities: np.ndarray
-    suffixes: np.ndarray
+class Level(NamedTuple):
+    """The frequent runs of one length, and the tested contexts that they continue.
 
+    A run has a `key`, a `suffix`, a `count`, the `probability` of its last token after the others,
+    and the log10 `gain` of being listed. A context's `gain_of_others` is null unless it is a state.
+    Its `depth` is the length of the longest state that it ends in, and `below` is its suffix's.
+    """
 
-@dataclass(frozen=True)
-class _Depth:
-    """Which contexts of one length are states, and the log10 factors that they apply."""
+    length: int
+    runs: DataFrame
+    contexts: DataFrame | None = None
 
-    is_state: np.ndarray
-    gain_of_listed: np.ndarray
-    gain_of_others: np.ndarray
+    @property
+    def states(self) -> DataFrame:
+        """The contexts that passed the divergence test."""
+        return self.contexts.where("gain_of_others IS NOT NULL")
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The frequent runs by length, single tokens first, and the contexts that predict them."""
+    """The totals of a tree, and how its levels follow from the counts of frequent runs."""
 
     settings: TreeSettings
     train_tokens: int
     distinct_tokens: int
-    runs: tuple[_Runs, ...] = ()
-    depths: tuple[_Depth, ...] = ()
+    # How many contexts of each length, from 1, passed the divergence test.
+    states_by_depth: tuple[int, ...] = ()
 
     @property
     def smoothed_total(self) -> float:
         """What the root divides by. All tokens unseen in training count as one more."""
         return self.train_tokens + self.settings.added_count * (self.distinct_tokens + 1)
 
-    @property
-    def states_by_depth(self) -> list[int]:
-        """How many contexts of each length, from 1, passed the divergence test."""
-        return [int(depth.is_state.sum()) for depth in self.depths]
-
-    def with_tokens(self, hashes: np.ndarray, counts: np.ndarray) -> Self:
-        """The root, given the frequent tokens."""
-        probabilities = (counts + self.settings.added_count) / self.smoothed_total
-        tokens = _Runs(pd.Index(hashes), counts, probabilities, np.zeros_like(counts))
-        return replace(self, runs=(tokens,))
-
-    def longer_runs(self, tokens: Tokens) -> np.ndarray:
-        """The key of each run, one token longer than the longest, that might be frequent."""
-        symbols = runs = self.runs[0].keys.get_indexer(tokens.hashes)
-        for _, runs in self._walk(tokens, symbols):
-            pass
-        return self._keys(self._contexts(tokens, runs, len(self.runs)), runs, symbols)[1]
-
-    def deepened(self, keys: np.ndarray, counts: np.ndarray) -> Self:
-        """Test the longest runs as contexts, given the frequent ones among `longer_runs`."""
-        shorter, weight = self.runs[-1], self.settings.suffix_weight
-        contexts, symbols = np.divmod(keys, len(self.runs[0].keys))
-        suffix_keys = shorter.suffixes[contexts] * len(self.runs[0].keys) + symbols
-        suffixes = shorter.keys.get_indexer(suffix_keys) if self.depths else symbols
-        expected, totals = shorter.probabilities[suffixes], shorter.counts
-
-        def per_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(contexts, values, minlength=len(totals))
-
-        other_counts = totals - per_context(counts)
-        other_expected = np.maximum(1 - per_context(expected), np.finfo(float).eps)
-        evidence = per_context(_surprise(counts, totals[contexts] * expected))
-        evidence += _surprise(other_counts, totals * other_expected)
+    def root(self, vocabulary: DataFrame) -> Level:
+        """The first level, given the `key` and `count` of every token."""
+        frequent = vocabulary.where(F.col("count") >= self.settings.min_count)
+        probability = (F.col("count") + self.settings.added_count) / self.smoothed_total
+        return Level(1, frequent.withColumn("probability", probability))
+
+    def deepened(self, shorter: Level, counted: DataFrame) -> Level:
+        """The next level, given the `key`, `context`, `suffix` and `count` of its runs."""
+        suffixes = shorter.runs.selectExpr("key AS suffix", "probability AS expected")
+        listed = materialize(lookup(counted, suffixes, ["suffix"]))
+        level = Level(shorter.length + 1, listed, materialize(self._tested(shorter, listed)))
+
+        weight, expected = self.settings.suffix_weight, F.col("expected")
+        smoothed = (F.col("count") + weight * expected) / (F.col("total") + weight)
+        states = level.states.select("context", "total", "gain_of_others")
+        runs = lookup(listed, states, ["context"]).select(
+            "key",
+            "suffix",
+            "count",
+            F.coalesce(smoothed, expected).alias("probability"),
+            F.zeroifnull(F.log10(smoothed / expected) - F.col("gain_of_others")).alias("gain"),
+        )
+        return level._replace(runs=materialize(runs))
+
+    def _tested(self, shorter: Level, listed: DataFrame) -> DataFrame:
+        """Test each of the shorter runs that has a `listed` successor as a context."""
+        successors = listed.groupBy("context").agg(
+            F.expr("count(*) AS successors"),
+            F.expr("sum(count) AS listed"),
+            F.expr("sum(expected) AS expected"),
+            F.expr("sum(count * ln(count / expected)) AS surprise"),
+        )
+        totals = shorter.runs.withColumnsRenamed({"key": "context", "count": "total"})
+        contexts = successors.join(totals, "context")
+        if shorter.contexts is None:
+            contexts = contexts.withColumn("below", F.lit(0))
+        else:
+            depths = shorter.contexts.selectExpr("context AS suffix", "depth AS below")
+            contexts = lookup(materialize(contexts), depths, ["suffix"])
+
+        total, weight = F.col("total"), self.settings.suffix_weight
+        others = total - F.col("listed")
+        other_expected = F.greatest(1 - F.col("expected"), F.lit(sys.float_info.epsilon))
+        # The log-likelihood ratio, which is the divergence times the total.
+        evidence = F.col("surprise") - F.col("listed") * F.ln(total)
+        evidence += others * F.ln(F.greatest(others, F.lit(1)) / (total * other_expected))
         # The Bayesian information criterion charges this much for the listed successors.
-        charge = per_context(np.ones(len(keys))) * math.log(self.train_tokens) / 2
-        is_state = (charge > 0) & (evidence > charge)
-        is_state &= evidence >= self.settings.min_divergence * totals
-
-        smoothed = (counts + weight * expected) / (totals[contexts] + weight)
-        probabilities = np.where(is_state[contexts], smoothed, expected)
-        others = np.where(is_state, (other_counts / other_expected + weight) / (totals + weight), 1)
-        depth = _Depth(
-            np.append(is_state, False),
-            np.append(np.log10(probabilities / expected), 0),
-            np.append(np.log10(others), 0),
+        charge = F.col("successors") * math.log(self.train_tokens) / 2
+        is_state = (evidence > charge) & (evidence >= self.settings.min_divergence * total)
+        factor = (others / other_expected + weight) / (total + weight)
+        return contexts.select(
+            "context",
+            "total",
+            "below",
+            F.when(is_state, shorter.length).otherwise(F.col("below")).alias("depth"),
+            F.when(is_state, F.log10(factor)).alias("gain_of_others"),
+        )
+
+
+def score_terms(vocabulary: DataFrame, levels: Sequence[Level]) -> DataFrame:
+    """The `key` and `count` of each run that bears on a score, and what one occurrence adds.
+
+    That is a log10 `gain` over the root, and the `depth` by which the next token's state is longer.
+    `levels` are those below the root. Every token of the vocabulary is there, marked `is_token`.
+    """
+    terms = [vocabulary.selectExpr("key", "count", "true AS is_token", "0D AS gain", "0 AS depth")]
+    for level in levels:
+        listed = "key", "count", "false AS is_token", "gain", "0 AS depth"
+        state = "context AS key", "total AS count", "false AS is_token", "gain_of_others AS gain"
+        terms.append(level.runs.where("gain <> 0").selectExpr(*listed))
+        terms.append(level.states.selectExpr(*state, "depth - below AS depth"))
+    return (
+        union_all(terms)
+        .groupBy("key")
+        .agg(
+            F.max("count").alias("count"),
+            F.bool_or("is_token").alias("is_token"),
+            F.sum("gain").alias("gain"),
+            F.max("depth").alias("depth"),
         )
-        runs = _Runs(pd.Index(keys), counts, probabilities, suffixes)
-        return replace(self, runs=(*self.runs, runs), depths=(*self.depths, depth))
-
-    def predict(self, tokens: Tokens) -> Predictions:
-        """Descend to each token's longest state. The factors on the way multiply to its own."""
-        symbols = self.runs[0].keys.get_indexer(tokens.hashes)
-        gains, depths = np.zeros(len(symbols)), np.zeros(len(symbols), np.int64)
-        for length, (contexts, runs) in enumerate(self._walk(tokens, symbols), 1):
-            depth = self.depths[length - 1]
-            is_listed = runs != _UNLISTED
-            gains += np.where(is_listed, depth.gain_of_listed[runs], depth.gain_of_others[contexts])
-            depths[depth.is_state[contexts]] = length
-        return Predictions(np.append(self.runs[0].counts, 0)[symbols], gains, depths)
-
-    def _walk(self, tokens: Tokens, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Depth by depth, the place of each token's context, and of that context with the token."""
-        runs = symbols
-        for length, longer in enumerate(self.runs[1:], 1):
-            contexts = self._contexts(tokens, runs, length)
-            places, keys = self._keys(contexts, runs, symbols)
-            runs = np.full(len(symbols), _UNLISTED)
-            runs[places] = longer.keys.get_indexer(keys)
-            yield contexts, runs
-
-    def _contexts(self, tokens: Tokens, runs: np.ndarray, length: int) -> np.ndarray:
-        """The run before each token. Only the single token `END` comes before a text."""
-        contexts = np.roll(runs, 1)
-        if length > 1:
-            contexts[tokens.offsets[:-1]] = _UNLISTED
-        return contexts
-
-    def _keys(
-        self, contexts: np.ndarray, runs: np.ndarray, symbols: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Where both a token's context and its run are frequent, and the longer runs' keys."""
-        places = np.flatnonzero((contexts != _UNLISTED) & (runs != _UNLISTED))
-        return places, contexts[places] * len(self.runs[0].keys) + symbols[places]
-
-
-def _surprise(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """A count's term of the log-likelihood ratio, which is the divergence times the total."""
-    return observed * np.log(np.maximum(observed, 1) / expected)
+    )

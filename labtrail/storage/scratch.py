@@ -28,6 +28,7 @@ MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 # What a hash table spends on a row, besides its values.
 _ROW_OVERHEAD_BYTES = 24
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _folder_lock = threading.Lock()
@@ -66,6 +67,19 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def temporary_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as it ends, unless the session has its own say."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute `rows` once and return them from a table written with the given Parquet options."""
     return _write(rows, scratch_path(rows.sparkSession), options)
