@@ -1,127 +1,167 @@
-"""One gradient-boosted classifier on one fold, with early stopping on held-out ROC-AUC."""
+"""Newton boosting of many classifiers side by side, around MLlib's regression trees.
+
+One stored table holds each student's feature bins and their margin, the log-odds so far, under
+every model. A step brings all margins up to date in one pass. From them, one query measures all
+held-out ROC-AUCs, and MLlib finds a tree for each model that is still growing. No tree is fitted
+twice, and none after patience has run out.
+"""
 
 import math
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass
-from typing import Self
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from labtrail.evaluation.early_stopping import best_iterations
+from labtrail.concurrency import concurrently
 from labtrail.evaluation.ranking import ranking_metrics
-from labtrail.models.settings import Booster, Settings
+from labtrail.functions.literals import double_literal, json_literal
+from labtrail.models.binning import Bins
+from labtrail.models.draws import DRAW_TYPE, draw_for, drawn_weight, seed_of
+from labtrail.models.fold_model import FoldModel
+from labtrail.models.penalties import regularised
+from labtrail.models.regression_tree import TreeLearner
+from labtrail.models.settings import Booster
 from labtrail.models.training_set import TrainingSet
-from labtrail.models.trees import BoostedTrees
-from labtrail.operators.frames import derive, local_table
+from labtrail.models.trees import (
+    ROUTES_TYPE,
+    BoostedTrees,
+    Tree,
+    add_leaf_values,
+    as_routes,
+    logistic,
+)
+from labtrail.operators.frames import derive
 from labtrail.sources.layouts import STUDENT
-from labtrail.storage.files import read_json, write_json
-from labtrail.storage.scratch import checkpoint_folder, temporary_tables
-
-# Scoring tree by tree adds a column per tree, so long models are walked in stretches.
-TREES_PER_PASS = 50
-
+from labtrail.storage.scratch import RollingTable, temporary_tables
 
-@dataclass(frozen=True)
-class FoldModel:
-    """A classifier fitted on all folds but one."""
+# Trees that are fitted at once, so that the tail of one's pass doesn't idle the cluster.
+PARALLEL_FITS_SETTING = "spark.labtrail.parallelFits"
+DEFAULT_PARALLEL_FITS = 12
+# The floor keeps the Newton target of a student finite whose probability has reached 0 or 1.
+_HESSIAN = "greatest(p * (1 - p), 1e-12D)"
 
-    booster: Booster
-    fold: int
-    trees: BoostedTrees
-    # Held-out ROC-AUC after 1, 2, 3... trees, as far as the search went. Empty if there was none.
-    curve: tuple[float | None, ...] = ()
+Models = tuple[FoldModel, ...]
 
-    def save(self, folder: str) -> None:
-        """Write the model to a new folder."""
-        self.trees.save(f"{folder}/trees")
-        fit = {"booster": asdict(self.booster), "fold": self.fold, "curve": self.curve}
-        write_json(self.trees.spark, f"{folder}/fit.json", fit)
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        """Read what `save` wrote."""
-        fit = read_json(spark, f"{folder}/fit.json")
-        trees = BoostedTrees.load(spark, f"{folder}/trees")
-        return cls(Booster(**fit["booster"]), fit["fold"], trees, tuple(fit["curve"]))
+def new_models(training: TrainingSet, slots: Sequence[tuple[Booster, int]]) -> Models:
+    """A model without trees for each booster and fold. It gives the other folds' pass rate."""
+    counts = training.rows.groupBy("fold", "label").count().collect()
 
+    def base_value(held_out: int) -> float:
+        students = [0.5, 0.5]
+        for fold, label, count in counts:
+            students[label] += count if fold != held_out else 0
+        return math.log(students[1] / students[0])
 
-def with_vectors(matrix: DataFrame) -> DataFrame:
-    """Add the `features` vector that MLlib reads."""
-    return matrix.withColumn("features", array_to_vector("feature_values"))
+    return tuple(FoldModel(each, fold, BoostedTrees(base_value(fold))) for each, fold in slots)
 
 
-def fit_fold(training: TrainingSet, booster: Booster, fold: int, settings: Settings) -> FoldModel:
-    """Fit a booster on the other folds and, if it has patience, keep its best number of trees.
+def boost(
+    training: TrainingSet,
+    models: Sequence[FoldModel],
+    seed: int,
+    after_step: Callable[[Models], None] = lambda models: None,
+) -> Models:
+    """Grow new or partly grown models until each is finished, and return them in the same order.
 
-    MLlib can neither watch ROC-AUC nor continue a model. So the fit starts at twice the patience,
-    and is redone at three times the length until the search gives up or the budget is spent. A
-    longer fit begins with the same trees, so the search goes on where it was.
+    A model comes out the same alone or beside others, and in one call or in several. `after_step`
+    sees all models after each further tree; any of them can be saved then and continued later.
     """
-    seed = settings.seed + fold
-    if booster.patience is None:
-        return FoldModel(booster, fold, _fit(training, booster, fold, seed, booster.trees))
-    held_out, fold_size = training.held_out(fold), math.ceil(training.students / settings.folds)
-    curve = []
-    for trees in _fit_lengths(booster):
-        model = _fit(training, booster, fold, seed, trees)
-        for done in range(len(curve), trees, TREES_PER_PASS):
-            stretch = range(done, min(done + TREES_PER_PASS, trees))
-            with temporary_tables(training.spark):
-                scores = _staged_scores(model, held_out, stretch)
-                best, curve = _extended(curve, scores, fold_size, booster.patience)
-            if len(curve) - best >= booster.patience:
-                return FoldModel(booster, fold, model.first(best), tuple(curve))
-    return FoldModel(booster, fold, model.first(best), tuple(curve))
-
-
-def _fit_lengths(booster: Booster) -> Iterator[int]:
-    """Growing numbers of trees, which add up to less than 1.75 times the budget."""
-    trees = 2 * booster.patience
-    while 2 * trees <= booster.trees:
-        yield trees
-        trees *= 3
-    yield booster.trees
-
-
-def _extended(
-    curve: list[float | None], scores: DataFrame, students: int, patience: int
-) -> tuple[int, list[float | None]]:
-    """The best iteration, and the curve as far as patience lasts, after some more `scores`."""
-    areas = ranking_metrics(scores, ["iteration"], largest_group=students)
-    known = local_table(scores.sparkSession, enumerate(curve, 1), "iteration INT, roc_auc DOUBLE")
-    choice = best_iterations(known.union(areas.select(known.columns)), [], [patience])
-    # A fold without students has no curve at all.
-    return choice.select("best_iteration", "curve").first() or (1, [None])
-
-
-def _fit(training: TrainingSet, booster: Booster, fold: int, seed: int, trees: int) -> BoostedTrees:
-    # With a checkpoint folder set, MLlib cuts the lineage of its residuals every few trees.
-    checkpoint_folder(training.spark)
-    classifier = GBTClassifier(
-        maxIter=trees,
-        stepSize=booster.rate,
-        maxDepth=booster.depth,
-        subsamplingRate=booster.row_share,
-        featureSubsetStrategy=str(float(booster.feature_share)),
-        minInstancesPerNode=booster.min_leaf_rows,
-        minInfoGain=booster.min_split_gain,
-        seed=seed,
-    )
-    rows = with_vectors(training.fitted_on(fold))
-    if booster.weight_temperature:
-        # Drawing from a hash of the key gives a row the same weight when its task is retried.
-        uniform = f"(shiftrightunsigned(xxhash64({STUDENT}, {seed}L), 12) + 0.5D) / {2**52}"
-        rows = derive(rows, {"weight": f"pow(-ln({uniform}), {booster.weight_temperature})"})
-        classifier.setWeightCol("weight")
-    return BoostedTrees.fit(classifier, rows)
-
-
-def _staged_scores(model: BoostedTrees, matrix: DataFrame, trees: range) -> DataFrame:
-    """Each row's `label`, and its probability as `score` after each `iteration` of a stretch."""
-    rows = model.with_margins(with_vectors(matrix).select("label", "features"), trees)
-    # MLlib's own formula. Margins that differ only in their last bit may tie as probabilities.
-    return rows.selectExpr("label", "posexplode(margins) AS (index, margin)").selectExpr(
-        f"{trees.start} + index + 1 AS iteration", "label", "1 - 1 / (1 + exp(2 * margin)) AS score"
-    )
+    models = tuple(models)
+    if all(model.is_finished for model in models):
+        return models
+    with temporary_tables(training.spark):
+        run = _Run(training, models, seed)
+        while not all(model.is_finished for model in models):
+            models = run.step(models)
+            after_step(models)
+    return models
+
+
+class _Run:
+    """What lasts through a call to `boost`. A model's slot is its place among the models."""
+
+    def __init__(self, training: TrainingSet, models: Models, seed: int):
+        self._training, self._seed = training, seed
+        self._bins, self._table = Bins.of(training), RollingTable()
+        self._learners = {
+            booster: TreeLearner(training.spark, booster, len(training.features))
+            for booster in {model.booster for model in models}
+        }
+        base_values = ", ".join(double_literal(model.grown.base_value) for model in models)
+        start = {"bins": self._bins.numbers, "margins": f"array({base_values})"}
+        self._rows = derive(training.rows, start).select(STUDENT, "label", "fold", *start)
+        self._trees_stored = [0] * len(models)
+
+    def step(self, models: Models) -> Models:
+        """Judge each model's latest tree, and fit its next one if that is due."""
+        spark, updated = self._training.spark, list(models)
+        workers = int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS)))
+        with _cached(self._store_margins(models)) as rows:
+            fits = [partial(self._next_tree, rows, *each) for each in enumerate(models)]
+            # Only a model whose patience is about to run out has to wait for its ROC-AUC.
+            sure = [slot for slot, model in enumerate(models) if model.may_grow]
+            tasks = [partial(self._held_out_areas, rows, models), *(fits[slot] for slot in sure)]
+            areas, *trees = concurrently(spark, tasks, workers)
+            for slot, area in areas.items():
+                updated[slot] = updated[slot].with_area(area)
+            spared = [slot for slot in areas if updated[slot].may_grow and slot not in sure]
+            trees += concurrently(spark, [fits[slot] for slot in spared], workers)
+        for slot, tree in zip(sure + spared, trees):
+            updated[slot] = updated[slot].with_tree(tree)
+        return tuple(updated)
+
+    def _store_margins(self, models: Models) -> DataFrame:
+        """Write the table anew, with the trees that were fitted since added to its margins."""
+        later = [
+            as_routes(map(self._bins.on_bins, model.grown.trees[stored:]))
+            for model, stored in zip(models, self._trees_stored)
+        ]
+        depth = max(model.booster.depth for model in models)
+        update = f"(margin, trees) -> {add_leaf_values('margin', 'trees', 'bins', depth)}"
+        trees = json_literal(later, f"array<{ROUTES_TYPE}>")
+        margins = {"margins": f"zip_with(margins, {trees}, {update})"}
+        self._rows = self._table.store(derive(self._rows, margins))
+        self._trees_stored = [len(model.grown) for model in models]
+        return self._rows
+
+    def _next_tree(self, rows: DataFrame, slot: int, model: FoldModel) -> Tree:
+        booster, number = model.booster, len(model.grown) + 1
+        turn = [{"slot": slot, "draw": draw_for(booster, model.fold, number, self._seed)}]
+        # As columns rather than constants, these leave the generated code the same for all trees.
+        turn = json_literal(turn, f"array<struct<slot: int, draw: {DRAW_TYPE}>>")
+        students = rows.selectExpr("*", f"inline({turn})").selectExpr(
+            "*", f"{logistic('margins[slot]')} AS p", f"{drawn_weight('draw', STUDENT)} AS drawn"
+        )
+        drawn = students.where("drawn > 0").selectExpr(
+            "bins", f"(label - p) / {_HESSIAN} AS target", f"drawn * {_HESSIAN} AS weight"
+        )
+        seed = seed_of(self._seed + model.fold, number)
+        tree = self._learners[booster].fit(drawn.coalesce(self._training.tree_partitions), seed)
+        return self._bins.on_values(regularised(tree, booster))
+
+    def _held_out_areas(self, rows: DataFrame, models: Models) -> dict[int, float | None]:
+        """The exact ROC-AUC of each model whose latest tree is yet to be judged, by slot."""
+        folds = {slot: model.fold for slot, model in enumerate(models) if not model.is_judged}
+        if not folds:
+            return {}
+        by_fold = [[] for _ in range(max(folds.values()) + 1)]
+        for slot, fold in folds.items():
+            by_fold[fold].append(slot)
+        slots = f"explode(get({json_literal(by_fold, 'array<array<int>>')}, fold)) AS slot"
+        scores = rows.selectExpr("label", "margins", slots)
+        scores = scores.selectExpr("slot", "label", f"{logistic('margins[slot]')} AS score")
+        with temporary_tables(rows.sparkSession):
+            metrics = ranking_metrics(scores, ["slot"], largest_group=self._training.students)
+            return dict.fromkeys(folds) | dict(metrics.select("slot", "roc_auc").collect())
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that are computed before the block, so that the jobs inside don't race to do so."""
+    try:
+        rows.cache().write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -2,27 +2,24 @@
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property, partial
+from functools import cached_property
+from itertools import product
 
 from pyspark.sql import DataFrame
 
-from labtrail.concurrency import concurrently
 from labtrail.evaluation.ranking import average_precision_by_fold, ranking_metrics
 from labtrail.features.baselines import Baselines
 from labtrail.features.students import build_features
-from labtrail.functions.literals import text_literal
+from labtrail.functions.literals import double_literal, text_literal
 from labtrail.models.blending import with_blend
-from labtrail.models.boosting import FoldModel, fit_fold, with_vectors
+from labtrail.models.boosting import boost, new_models
+from labtrail.models.fold_model import FoldModel
 from labtrail.models.settings import Settings
 from labtrail.models.training_set import TrainingSet, assign_folds
-from labtrail.operators.frames import aggregate, local_table, ranked, union_all
+from labtrail.operators.frames import aggregate, local_table, named, ranked
 from labtrail.sources.layouts import STUDENT
 from labtrail.storage.scratch import materialize
 
-# Each running fit caches its own binned copy of the training set. Lower this if memory is short.
-PARALLEL_FITS_SETTING = "spark.labtrail.parallelFits"
-DEFAULT_PARALLEL_FITS = 12
-
 
 @dataclass(frozen=True)
 class CrossValidation:
@@ -35,15 +32,12 @@ class CrossValidation:
     @cached_property
     def held_out_scores(self) -> DataFrame:
         """Each student's `label` and `fold`, each model's held-out probability, and the `blend`."""
-
-        def score_fold(fold: int) -> DataFrame:
-            rows = with_vectors(self.training.held_out(fold))
-            for model in self.models:
-                if model.fold == fold:
-                    rows = model.trees.with_probability(rows, model.booster.column)
-            return rows.select(STUDENT, "label", "fold", *self.settings.blend_weights)
-
-        scores = union_all(map(score_fold, range(self.settings.folds)))
+        branches = {column: [] for column in self.settings.blend_weights}
+        for model in self.models:
+            branch = f"WHEN {model.fold} THEN {model.trees.probability}"
+            branches[model.booster.column].append(branch)
+        by_fold = {name: f"CASE fold {' '.join(cases)} END" for name, cases in branches.items()}
+        scores = self.training.rows.select(STUDENT, "label", "fold", *named(by_fold))
         return materialize(with_blend(scores, self.settings.blend_weights))
 
     def report(self) -> DataFrame:
@@ -77,7 +71,7 @@ class CrossValidation:
     def validation_curves(self) -> DataFrame:
         """Held-out ROC-AUC by number of trees, for the models that stop early."""
         points = []
-        for model in self.models:
+        for model in (model for model in self.models if model.booster.patience):
             name, budget, kept = model.booster.name, model.booster.trees, len(model.trees)
             for trees, area in enumerate(model.curve, start=1):
                 points.append((name, model.fold, trees, budget, area, trees == kept))
@@ -88,21 +82,23 @@ class CrossValidation:
         )
 
     def feature_importance(self) -> DataFrame:
-        """Features ranked by their share of the models' impurity gain.
+        """Features ranked by their share of the gain of the models' splits.
 
-        `importance` is the mean share over all fits, weighted as in the blend, and sums to 1.
+        `importance` sums to 1. It is the mean share in fits that split, weighted as in the blend.
         `importance_std` is its spread between fits, and `fits_using` counts those that split on it.
         """
+        features = self.training.features
         shares = [
             (feature, model.booster.blend_weight, share)
             for model in self.models
-            for feature, share in zip(self.training.features, model.trees.importances())
+            for feature, share in zip(features, model.trees.importances(len(features)))
         ]
+        weight = sum(model.booster.blend_weight for model in self.models if model.trees.splits())
         by_feature = aggregate(
             local_table(self.training.spark, shares, "feature STRING, weight DOUBLE, share DOUBLE"),
             ["feature"],
             {
-                "importance": "sum(weight * share) / sum(weight)",
+                "importance": f"sum(weight * share) / {double_literal(weight or 1)}",
                 "importance_std": "stddev_pop(share)",
                 "fits_using": "count_if(share > 0)",
             },
@@ -110,11 +106,6 @@ class CrossValidation:
         return ranked(by_feature, ["-importance", "feature"], "importance_rank")
 
 
-def parallel_fits(training: TrainingSet) -> int:
-    """How many models to fit at once."""
-    return int(training.spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS)))
-
-
 def build_training_set(
     log: DataFrame, results: DataFrame, settings: Settings, as_of: datetime
 ) -> tuple[TrainingSet, Baselines]:
@@ -126,10 +117,5 @@ def build_training_set(
 
 def cross_validate(training: TrainingSet, settings: Settings) -> CrossValidation:
     """Fit each of the settings' models on each fold."""
-    fits = [
-        partial(fit_fold, training, booster, fold, settings)
-        for booster in settings.boosters
-        for fold in range(settings.folds)
-    ]
-    models = concurrently(training.spark, fits, parallel_fits(training))
-    return CrossValidation(training, settings, tuple(models))
+    models = new_models(training, list(product(settings.boosters, range(settings.folds))))
+    return CrossValidation(training, settings, boost(training, models, settings.seed))

@@ -6,17 +6,15 @@ leaves. What each leaf credits to whom is fixed, so students are joined with tha
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from labtrail.concurrency import concurrently
 from labtrail.features.students import as_cells
 from labtrail.functions.literals import double_literal
-from labtrail.models.boosting import with_vectors
 from labtrail.models.ensemble import Ensemble, scoring_matrix
-from labtrail.models.trees import Node
+from labtrail.models.trees import ROOT, Tree, children
 from labtrail.operators.frames import aggregate, local_table
 from labtrail.operators.groups import lookup
 from labtrail.sources.layouts import STUDENT
@@ -34,25 +32,19 @@ def explain_scores(ensemble: Ensemble, matrix: DataFrame) -> DataFrame:
     A student's contributions and the common `base_value` add up to `log_odds`, which is the blend
     of the models' mean log-odds over the folds. `probability` is the ensemble's final one.
     """
-    spark, rows = matrix.sparkSession, with_vectors(matrix)
-    forests = concurrently(spark, [model.trees.nodes for model in ensemble.models])
-    trees = [
-        (model.booster.blend_weight / ensemble.settings.folds, nodes)
-        for model, forest in zip(ensemble.models, forests)
-        for nodes in forest
-    ]
+    spark, folds = matrix.sparkSession, ensemble.settings.folds
+    forests = [(model.booster.blend_weight / folds, model.trees) for model in ensemble.models]
+    trees = [(weight, nodes) for weight, forest in forests for nodes in forest]
     credits = (
         (tree, leaf, feature, weight * move)
         for tree, (weight, nodes) in enumerate(trees)
-        for leaf, moves in enumerate(_moves_to_leaves(nodes, nodes[0], Counter()))
+        for leaf, moves in _moves_to_leaves(nodes, ROOT, Counter())
         for feature, move in moves.items()
     )
     credits = measure(local_table(spark, credits, "tree INT, leaf INT, feature INT, move DOUBLE"))
 
-    for number, model in enumerate(ensemble.models):
-        rows = model.trees.with_leaves(rows, f"leaves_{number}")
-    leaves = ", ".join(f"leaves_{number}" for number in range(len(ensemble.models)))
-    visits = rows.selectExpr(STUDENT, f"posexplode(concat({leaves})) AS (tree, leaf)")
+    leaves = ", ".join(forest.leaves for _, forest in forests)
+    visits = matrix.selectExpr(STUDENT, f"posexplode(concat({leaves})) AS (tree, leaf)")
     moves = lookup(visits, credits.for_join, ["tree", "leaf"]).where("feature IS NOT NULL")
     students = aggregate(
         aggregate(moves, [STUDENT, "feature"], {"move": "sum(move)"}),
@@ -61,7 +53,8 @@ def explain_scores(ensemble: Ensemble, matrix: DataFrame) -> DataFrame:
     )
     scores = ensemble.score(matrix.selectExpr("*", "feature_values AS values"))
     explained = scores.selectExpr(STUDENT, "values AS feature_values", "probability")
-    base_value = double_literal(sum(weight * nodes[0].log_odds for weight, nodes in trees))
+    start = sum(weight * forest.base_value for weight, forest in forests)
+    base_value = double_literal(start + sum(weight * nodes[ROOT].value for weight, nodes in trees))
     return as_cells(explained.join(students, STUDENT, "left"), ensemble.features).selectExpr(
         STUDENT,
         "feature",
@@ -73,11 +66,13 @@ def explain_scores(ensemble: Ensemble, matrix: DataFrame) -> DataFrame:
     )
 
 
-def _moves_to_leaves(nodes: Sequence[Node], node: Node, so_far: Counter) -> Iterator[Counter]:
-    """For each leaf below `node`, from left to right, the sum of the moves by feature."""
-    if not node.children:
-        yield so_far
-    for child in (nodes[number] for number in node.children):
+def _moves_to_leaves(nodes: Tree, number: int, so_far: Counter) -> Iterator[tuple[int, Counter]]:
+    """The number of each leaf below a node, with the sum of the moves by feature."""
+    node = nodes[number]
+    if not node.is_split:
+        yield number, so_far
+        return
+    for child in children(number):
         moves = so_far.copy()
-        moves[node.feature] += child.log_odds - node.log_odds
+        moves[node.feature] += nodes[child].value - node.value
         yield from _moves_to_leaves(nodes, child, moves)

@@ -6,7 +6,6 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from labtrail.concurrency import concurrently
 from labtrail.models.cross_validation import cross_validate
 from labtrail.models.settings import Booster, Settings
 from labtrail.models.training_set import TrainingSet
@@ -39,12 +38,11 @@ def search_settings(
         for number, (depth, gain) in enumerate(dict.fromkeys(product(depths, split_gains)))
     )
     validation = cross_validate(training, replace(settings, boosters=grid))
-    forests = concurrently(training.spark, [model.trees.nodes for model in validation.models])
     fits = []
-    for model, forest in zip(validation.models, forests):
-        gains = [node.gain for nodes in forest for node in nodes if node.children]
+    for model in validation.models:
+        kept, gains = len(model.trees), [split.gain for split in model.trees.splits()]
         choice = (model.booster.name, model.booster.depth, model.booster.min_split_gain, model.fold)
-        fits.append((*choice, booster.trees, len(forest), len(gains), min(gains, default=None)))
+        fits.append((*choice, booster.trees, kept, len(gains), min(gains, default=None)))
 
     fits = local_table(training.spark, fits, _FIT_COLUMNS)
     rows = fits.join(validation.metrics_by_fold(), ["model", "fold"], "left")

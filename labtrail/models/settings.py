@@ -16,13 +16,27 @@ class Booster:
     row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf_rows: int = 1
-    # The least by which a split must lower the variance of the residuals in its node.
+    # Penalties on a leaf's value: `l1` comes off its gradient sum, `l2` adds to its Hessian sum.
+    l1: float = 0.0
+    l2: float = 0.0
+    # The least gain of a split, which is twice the penalised log loss that it is expected to save.
     min_split_gain: float = 0.0
+    # The least Hessian sum on either side of a split. A student of weight 1 adds at most 0.25.
+    min_child_hessian: float = 0.0
     # Each row is weighted by a unit exponential draw to this power, so 0 weights all alike.
     weight_temperature: float = 0.0
+    # This many consecutive trees share one draw of rows and weights.
+    redraw_every: int = 1
     # Trees without a better held-out ROC-AUC after which to give up. None keeps all trees.
     patience: int | None = None
 
+    def __post_init__(self) -> None:
+        counts = (self.trees, self.redraw_every, 1 if self.patience is None else self.patience)
+        if min(counts) < 1:
+            raise ValueError("The tree budget, the redraw interval and the patience start at 1.")
+        if min(self.l1, self.l2, self.min_split_gain, self.min_child_hessian) < 0:
+            raise ValueError("Leaf penalties and split limits can't be negative.")
+
     @property
     def column(self) -> str:
         """The name of this model's probability in score tables."""
@@ -38,6 +52,10 @@ LARGE_LEAVES = Booster(
     row_share=0.75,
     feature_share=0.75,
     min_leaf_rows=40,
+    l1=1.0,
+    l2=1.0,
+    min_split_gain=0.01,
+    redraw_every=5,
     patience=150,
 )
 SUBSAMPLED = Booster(
@@ -48,9 +66,19 @@ SUBSAMPLED = Booster(
     row_share=0.7,
     feature_share=0.6,
     min_leaf_rows=12,
+    l1=1.0,
+    l2=1.0,
+    min_split_gain=1.5,
+    min_child_hessian=3.0,
 )
 REWEIGHTED = Booster(
-    "reweighted", trees=3000, rate=0.02, blend_weight=0.30, weight_temperature=0.5, patience=250
+    "reweighted",
+    trees=3000,
+    rate=0.02,
+    blend_weight=0.30,
+    l2=3.0,
+    weight_temperature=0.5,
+    patience=250,
 )
 
 
@@ -76,8 +104,16 @@ class Settings:
 
     def with_budget(self, trees: int, rate: float) -> Self:
         """The same settings with one tree budget and learning rate for all models."""
-        boosters = tuple(replace(booster, trees=trees, rate=rate) for booster in self.boosters)
-        return replace(self, boosters=boosters)
+        return self.for_all(trees=trees, rate=rate)
+
+    def for_all(self, **changes) -> Self:
+        """The same settings with some fields of every `Booster` changed."""
+        return replace(self, boosters=tuple(replace(each, **changes) for each in self.boosters))
+
+    def with_patience(self, patience: int) -> Self:
+        """The same settings with another patience for the models that stop early."""
+        boosters = (replace(b, patience=patience) if b.patience else b for b in self.boosters)
+        return replace(self, boosters=tuple(boosters))
 
     def only(self, *names: str) -> Self:
         """The same settings with just the named models."""
@@ -91,3 +127,5 @@ STANDARD = FULL.with_budget(trees=16, rate=0.2)
 # Long enough to show where it peaks on another log.
 EXPLORATORY = FULL.with_budget(trees=40, rate=0.2)
 QUICK = FULL.with_budget(trees=8, rate=0.2)
+# Gives up after three trees without a gain, which at this rate is seldom too soon.
+IMPATIENT = STANDARD.with_patience(3)

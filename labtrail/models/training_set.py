@@ -15,6 +15,8 @@ from labtrail.storage.scratch import materialize, measure
 
 # Tree building is many short passes, so tasks any smaller would spend their time starting up.
 STUDENTS_PER_PARTITION = 20_000
+# A pass that serves all models at once does more for each student, so its tasks can be smaller.
+STUDENTS_PER_FILE = 2_500
 # Each task of a pass ships a histogram per tree node, so beyond this many the tasks grow instead.
 MAX_PARTITIONS = 20_000
 MIN_STUDENTS = 2
@@ -88,12 +90,12 @@ class TrainingSet:
     def of(cls, table: DataFrame, folds: DataFrame) -> Self:
         """Join a feature table to the output of `assign_folds`.
 
-        Rows are placed and sorted by key, so row sampling doesn't depend on how the log is stored.
+        Rows are placed and sorted by key, so sums over them don't depend on how the log is stored.
         """
         features, students = features_of(table), folds.count()
         if students < MIN_STUDENTS:
             raise ValueError(f"Training needs at least two students, and the log has {students}.")
-        partitions = max(2, _partitions(students))
+        partitions = max(2, _partitions(students, STUDENTS_PER_FILE))
         rows = as_matrix(table, features).join(folds, STUDENT).repartition(partitions, STUDENT)
         return cls(materialize(rows.sortWithinPartitions(STUDENT)), features, students)
 
@@ -102,9 +104,10 @@ class TrainingSet:
         """The session that the rows belong to."""
         return self.rows.sparkSession
 
-    def fitted_on(self, fold: int) -> DataFrame:
-        """The students that a fold's models learn from."""
-        return self.rows.where(f"fold <> {fold}").coalesce(_partitions(self.students))
+    @property
+    def tree_partitions(self) -> int:
+        """The most tasks that a pass of tree building should take."""
+        return _partitions(self.students, STUDENTS_PER_PARTITION)
 
     def held_out(self, fold: int) -> DataFrame:
         """The students that a fold's models are judged on."""
@@ -122,5 +125,5 @@ class TrainingSet:
         return cls(spark.read.parquet(f"{folder}/rows"), **read_json(spark, f"{folder}/shape.json"))
 
 
-def _partitions(students: int) -> int:
-    return min(max(1, math.ceil(students / STUDENTS_PER_PARTITION)), MAX_PARTITIONS)
+def _partitions(students: int, each: int) -> int:
+    return min(max(1, math.ceil(students / each)), MAX_PARTITIONS)

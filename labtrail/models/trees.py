@@ -1,117 +1,154 @@
-"""A fitted MLlib boosted-tree classifier, held by its JVM object.
+"""Fitted trees as plain data, and the SQL that sends rows through them.
 
-PySpark's own wrapper can't cut a model down to its first trees, which early stopping needs. It
-also wraps every tree as soon as it is made, which takes minutes for a long model. This is the
-only module that reaches past it.
+Trees enter a plan as one constant, which a fixed expression walks. So a plan is equally deep for
+ten trees and for thousands, and scoring needs neither Python workers nor a shuffle.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
-from py4j.java_gateway import JavaObject
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from labtrail.functions.literals import double_literal
-from labtrail.storage.scratch import scratch_path, temporary_tables
+from labtrail.functions.literals import double_literal, json_literal
+from labtrail.operators.frames import derive
 
-_MODEL_CLASS = "org.apache.spark.ml.classification.GBTClassificationModel"
-_PROBABILITIES = "_probabilities"
+ROOT = 1
+# What `as_routes` makes of some trees. `left` is the place in the array of a split's first child.
+ROUTES_TYPE = (
+    "array<array<struct<number: int, value: double, feature: int, threshold: double, left: int>>>"
+)
 
 
 class Node(NamedTuple):
-    """A node of a tree, with what it would add to the `log_odds` if it were a leaf.
+    """A node with the count and the weighted sums of the drawn students who reach it.
 
-    A split has the numbers of its two `children`, the place of its `feature`, and its `gain`.
+    `value` is what it adds to the log-odds as a leaf. A split sends rows whose `feature`, a place
+    in `feature_values`, is at most `threshold` to its first child.
     """
 
-    log_odds: float
-    children: tuple[int, ...]
-    feature: int
-    gain: float
+    students: int
+    gradient_sum: float
+    hessian_sum: float
+    value: float = 0.0
+    feature: int | None = None
+    threshold: float | None = None
+    gain: float | None = None
 
+    @property
+    def is_split(self) -> bool:
+        """Whether the node has children."""
+        return self.feature is not None
 
-@dataclass(frozen=True)
-class BoostedTrees:
-    """A `GBTClassificationModel` that reads a `features` vector."""
 
-    spark: SparkSession
-    model: JavaObject
+# Nodes by number, from `ROOT`.
+Tree = dict[int, Node]
 
-    def __post_init__(self) -> None:
-        self.model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(_PROBABILITIES)
 
-    def __len__(self) -> int:
-        return self.model.getNumTrees()
+def children(number: int) -> tuple[int, int]:
+    """The numbers of a split's children."""
+    return 2 * number, 2 * number + 1
 
-    @classmethod
-    def fit(cls, classifier: GBTClassifier, vectors: DataFrame) -> Self:
-        """Run MLlib's distributed training."""
-        return cls(vectors.sparkSession, classifier._fit_java(vectors))
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        """Read a model in MLlib's format."""
-        return cls(spark, getattr(spark.sparkContext._jvm, _MODEL_CLASS).load(folder))
+@dataclass(frozen=True)
+class BoostedTrees:
+    """A classifier whose log-odds are `base_value` plus the value of one leaf of each tree."""
 
-    def save(self, folder: str) -> None:
-        """Write the model to a new folder, in MLlib's format."""
-        self.model.save(folder)
+    base_value: float
+    trees: tuple[Tree, ...] = ()
+
+    def __len__(self) -> int:
+        return len(self.trees)
+
+    def __iter__(self):
+        return iter(self.trees)
 
     def first(self, count: int) -> Self:
         """A model of only the first `count` trees."""
-        shortened = getattr(self.spark.sparkContext._jvm, _MODEL_CLASS)(
-            self.model.uid(),
-            self.model.trees()[:count],
-            self.model.treeWeights()[:count],
-            self.model.numFeatures(),
+        return replace(self, trees=self.trees[:count])
+
+    def extended(self, trees: Iterable[Tree]) -> Self:
+        """A model with further trees."""
+        return replace(self, trees=(*self.trees, *trees))
+
+    def splits(self) -> list[Node]:
+        """The splits of all trees."""
+        return [node for tree in self for node in tree.values() if node.is_split]
+
+    def importances(self, features: int) -> list[float]:
+        """Each feature's share of the gain of all splits; all 0 without a split."""
+        gains = [0.0] * features
+        for split in self.splits():
+            gains[split.feature] += split.gain
+        total = sum(gains) or 1.0
+        return [gain / total for gain in gains]
+
+    @property
+    def probability(self) -> str:
+        """SQL for the probability of label 1, given `feature_values`."""
+        start = double_literal(self.base_value)
+        return logistic(add_leaf_values(start, self._routes, "feature_values", self._depth))
+
+    @property
+    def leaves(self) -> str:
+        """SQL for the number of the leaf to which each tree sends `feature_values`."""
+        leaf = _leaf("tree", "feature_values", self._depth)
+        return f"transform({self._routes}, tree -> {leaf}.number)"
+
+    def with_probability(self, matrix: DataFrame, column: str) -> DataFrame:
+        """Add the probability of label 1."""
+        return derive(matrix, {column: self.probability})
+
+    @property
+    def _routes(self) -> str:
+        return json_literal(as_routes(self), ROUTES_TYPE)
+
+    @property
+    def _depth(self) -> int:
+        return max(map(max, self), default=ROOT).bit_length() - 1
+
+
+def logistic(log_odds: str) -> str:
+    """SQL for the probability that belongs to some log-odds."""
+    return f"(1 / (1 + exp(-{log_odds})))"
+
+
+def add_leaf_values(start: str, routes: str, values: str, depth: int) -> str:
+    """SQL that adds the leaf of each tree to `start`, always in the order of the trees."""
+    leaf = _leaf("tree", values, depth)
+    return f"aggregate({routes}, {start}, (total, tree) -> total + {leaf}.value)"
+
+
+def as_routes(trees: Iterable[Tree]) -> list[list[dict]]:
+    """What it takes to find a row's leaves, as JSON for the `ROUTES_TYPE`."""
+    routes = []
+    for tree in trees:
+        places = {number: place for place, number in enumerate(sorted(tree))}
+        routes.append(
+            [
+                {"feature": node.feature, "threshold": node.threshold, "left": places[2 * number]}
+                if node.is_split
+                else {"number": number, "value": node.value}
+                for number, node in sorted(tree.items())
+            ]
         )
-        return type(self)(self.spark, shortened)
+    return routes
 
-    def importances(self) -> list[float]:
-        """Each feature's share of the impurity gain of all splits."""
-        return list(self.model.featureImportances().toArray())
 
-    def with_probability(self, vectors: DataFrame, column: str) -> DataFrame:
-        """Add the probability of label 1."""
-        scored = DataFrame(self.model.transform(vectors._jdf), vectors.sparkSession)
-        return scored.withColumn(column, vector_to_array(_PROBABILITIES)[1]).drop(_PROBABILITIES)
-
-    def nodes(self) -> list[list[Node]]:
-        """Each tree's nodes, root first. They are read from a saved copy, all in one go."""
-        with temporary_tables(self.spark):
-            folder = scratch_path(self.spark, "model")
-            self.save(folder)
-            saved = self.spark.read.parquet(f"{folder}/data")
-            rows = saved.select("treeID", "nodeData.*").collect()
-        weights = list(self.model.treeWeights())
-        trees = [[] for _ in weights]
-        for row in sorted(rows, key=lambda row: row.id):
-            log_odds = 2 * weights[row.treeID] * row.prediction
-            children = (row.leftChild, row.rightChild) if row.leftChild >= 0 else ()
-            trees[row.treeID].append(Node(log_odds, children, row.split.featureIndex, row.gain))
-        return trees
-
-    def with_leaves(self, vectors: DataFrame, column: str) -> DataFrame:
-        """Add the number of the leaf that each tree sends a row to, counted from the left."""
-        model = self.first(len(self)).model.setProbabilityCol("").setLeafCol(column)
-        rows = DataFrame(model.transform(vectors._jdf), vectors.sparkSession)
-        return rows.withColumn(column, vector_to_array(column).cast("array<int>"))
-
-    def with_margins(self, vectors: DataFrame, trees: range) -> DataFrame:
-        """Add `margins`: the raw score after each of `trees` and all the trees before it."""
-        fitted, weights = self.model.trees(), self.model.treeWeights()
-        plan, start = vectors._jdf, F.lit(0.0)
-        if trees.start:
-            earlier = self.first(trees.start).model.setProbabilityCol("")
-            plan = earlier.setRawPredictionCol("_raw").transform(plan)
-            start = vector_to_array("_raw")[1]
-        for index in trees:
-            plan = fitted[index].setPredictionCol(f"_tree_{index}").transform(plan)
-        steps = ", ".join(f"{double_literal(weights[index])} * _tree_{index}" for index in trees)
-        add_step = "(sums, step) -> array_append(sums, element_at(sums, -1) + step)"
-        margins = f"slice(aggregate(array({steps}), array(_start), {add_step}), 2, {len(trees)})"
-        rows = DataFrame(plan, vectors.sparkSession).withColumn("_start", start)
-        return rows.selectExpr(*vectors.columns, f"{margins} AS margins")
+def as_records(trees: Iterable[Tree]) -> list[list[dict]]:
+    """All that is known of some trees, as JSON."""
+    return [[{"node": n, **node._asdict()} for n, node in sorted(tree.items())] for tree in trees]
+
+
+def from_records(records: Sequence[Sequence[dict]]) -> tuple[Tree, ...]:
+    """The inverse of `as_records`."""
+    return tuple(
+        {node["node"]: Node(*(node[name] for name in Node._fields)) for node in tree}
+        for tree in records
+    )
+
+
+def _leaf(tree: str, values: str, depth: int) -> str:
+    child = f"{tree}[node.left + IF({values}[node.feature] <= node.threshold, 0, 1)]"
+    step = f"(node, level) -> IF(node.left IS NULL, node, {child})"
+    return f"aggregate(array_repeat(0, {depth}), {tree}[0], {step})"

@@ -92,6 +92,22 @@ def result_of(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
         return _write(job(), path, {})
 
 
+class RollingTable:
+    """The state of a loop. Each table that it writes takes the place of the one before."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def store(self, rows: DataFrame, **options: str) -> DataFrame:
+        """As `materialize`. `rows` may read the previous table, but nothing later may."""
+        previous, self._path = self._path, scratch_path(rows.sparkSession)
+        stored = _write(rows, self._path, options)
+        if previous:
+            file_system, path = hadoop_path(rows.sparkSession, previous)
+            file_system.delete(path, True)
+        return stored
+
+
 @dataclass(frozen=True)
 class LookupTable:
     """One side of a join, computed once and measured."""
