@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from labtrail.features.queries import AS_OF
-from labtrail.models.ensemble import train_and_score
+from labtrail.models.ensemble import train_and_score, train_ensemble
 from labtrail.models.settings import STANDARD, Settings
 from labtrail.plans.backtest import backtest
+from labtrail.plans.rescoring import rescore_roster
 from labtrail.plans.saved_models import score_with_saved_models
 from labtrail.sources.folder import DataFolder
 from labtrail.sources.layouts import STUDENT
@@ -34,6 +35,16 @@ def saved_model_scoring(
     return reloaded.join(before, STUDENT)
 
 
+def rescore_after_updates(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD, output: str | None = None
+) -> DataFrame:
+    """The roster before and after the test log's updates. The later result is the file `output`."""
+    data, output = DataFolder(spark, folder), output or f"{scratch_path(spark, 'result')}.csv"
+    ensemble, _ = train_ensemble(data.log(), data.results(), settings, AS_OF)
+    log, updates = data.raw_log("test"), data.updates()
+    return rescore_roster(ensemble, log, updates, data.roster(), output, AS_OF)
+
+
 def early_warning_backtest(
     spark: SparkSession,
     folder: str,

@@ -1,10 +1,17 @@
 """Small files and listings on any file system that Spark can reach."""
 
 import json
+import uuid
+from collections.abc import Sequence
+from contextlib import closing
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+_COPY_BUFFER_BYTES = 2**20
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system and path of a location. PySpark has no wrapper for these."""
@@ -66,6 +73,38 @@ def write_json(spark: SparkSession, location: str, content: Any) -> None:
     write_text(spark, location, json.dumps(content, indent=2))
 
 
+def join_files(spark: SparkSession, head: bytes, parts: Sequence[str], location: str) -> None:
+    """Make the file at a location hold `head` and then the `parts`, whatever it held before.
+
+    The bytes are streamed, never parsed or held in memory. They go to a draft beside the file,
+    which takes the file's name once it is whole. Where a store won't rename onto an existing file,
+    the draft is copied over it instead.
+    """
+    file_system, target = hadoop_path(spark, location)
+    if file_system.isDirectory(target):
+        raise IsADirectoryError(f"{location} is a folder, so it can't become a file.")
+    checksummed = "org.apache.hadoop.fs.ChecksumFileSystem"
+    if is_instance_of(spark.sparkContext._gateway, file_system, checksummed):
+        # Otherwise a hidden second file would appear beside the one that was asked for.
+        file_system = file_system.getRawFileSystem()
+    copy = spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+
+    def write(path: Any, start: bytes, sources: Sequence[tuple[Any, Any]]) -> None:
+        with closing(file_system.create(path, True)) as output:
+            output.write(bytearray(start))
+            for source_system, source in sources:
+                with closing(source_system.open(source)) as content:
+                    copy(content, output, _COPY_BUFFER_BYTES)
+
+    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+    try:
+        write(draft, head, [hadoop_path(spark, part) for part in parts])
+        if not _renamed(file_system, draft, target):
+            write(target, b"", [(file_system, draft)])
+    finally:
+        file_system.delete(draft, False)
+
+
 def read_bytes(spark: SparkSession, location: str) -> bytes:
     """Read a small file whole."""
     file_system, path = hadoop_path(spark, location)
@@ -81,6 +120,16 @@ def read_json(spark: SparkSession, location: str) -> Any:
     return json.loads(read_bytes(spark, location))
 
 
+def _renamed(file_system: Any, source: Any, target: Any) -> bool:
+    """Try to rename a file. Some stores refuse by their answer, and others by an error."""
+    try:
+        return file_system.rename(source, target)
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" not in error.java_exception.getClass().getName():
+            raise
+        return False
+
+
 def _path_table(spark: SparkSession, paths: Any) -> DataFrame:
     """A list of paths as a table, without a trip through Python if it is in the JVM."""
     strings = spark.sparkContext._jvm.org.apache.spark.sql.Encoders.STRING()
