@@ -6,7 +6,7 @@ lists, so that it shares no method with the Spark code.
 
 from labtrail.features import catalog
 from labtrail.features.extras import POWERED
-from labtrail.sources.duckdb_sql import TEST_LOG, TRAIN_LOG
+from labtrail.sources.duckdb_sql import BOTH_LOGS, TEST_LOG, TRAIN_LOG
 
 
 def enriched(log: str) -> str:
@@ -290,3 +290,13 @@ SELECT user_id, event_count, value_mean, value_last, value_trend,
        max_rise_streak, max_fall_streak
 FROM users
 """
+
+RECENCY_QUANTILES_SQL = f"""
+WITH students AS (
+    SELECT cohort, date_diff('second', max(completed_at), TIMESTAMP '2024-07-01') / 3600 AS hours
+    FROM {BOTH_LOGS} WHERE student_pid IS NOT NULL GROUP BY cohort, student_pid)
+SELECT cohort, unnest([10, 25, 50, 75, 90, 99]) AS percentile,
+       unnest(quantile_cont(hours, [0.1, 0.25, 0.5, 0.75, 0.9, 0.99])) AS hours
+FROM (VALUES ('train'), ('test')) AS cohorts(cohort) LEFT JOIN students USING (cohort)
+GROUP BY cohort
+"""

@@ -6,25 +6,17 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from labtrail.functions.literals import json_literal
+from labtrail.functions.literals import json_literal, text_literal
 from labtrail.functions.numbers import finite_or
 from labtrail.operators.frames import aggregate, derive
-from labtrail.operators.holistic import Pivot
 from labtrail.operators.summaries import Measure
 from labtrail.sources.layouts import STUDENT
 
 MEAN_PREFIX = "avg_grade_"
 COUNT_PREFIX = "count_"
 WIDTH_SETTING = "spark.sql.pivotMaxValues"
-
-# Each student's grades are first gathered in one map by lab type, from which features are read.
-BY_LAB_TYPE = "_by_lab_type"
-TYPED_GRADE = {
-    "_typed_grade": (
-        "IF(lab_type IS NULL OR grade IS NULL, NULL, struct(lab_type AS label, grade AS number))"
-    )
-}
-GRADES_BY_LAB_TYPE = Measure(Pivot(*TYPED_GRADE), inputs=(*TYPED_GRADE,), zero_fill=False)
+# Up to this many features are conditional aggregates. Each costs a comparison for every row.
+FEW_FEATURES = 48
 
 
 def lab_type_features(log: DataFrame) -> list[str]:
@@ -51,19 +43,35 @@ def is_lab_type_feature(feature: str) -> bool:
     return feature.startswith((MEAN_PREFIX, COUNT_PREFIX))
 
 
-def spread_lab_types(table: DataFrame, features: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
-    """Lay out `BY_LAB_TYPE` as a vector of means and one of counts, and say where each feature is.
+def conditional_measure(feature: str) -> Measure:
+    """One of a few features, as an aggregate that shares its pass with all other features."""
+    function, prefix = ("avg", MEAN_PREFIX)
+    if not feature.startswith(prefix):
+        function, prefix = ("count", COUNT_PREFIX)
+    own_grade = f"IF(lab_type = {text_literal(feature.removeprefix(prefix))}, grade, NULL)"
+    return Measure(f"{function}({own_grade})", inputs=("lab_type", "grade"))
+
+
+def spread_lab_types(
+    table: DataFrame, log: DataFrame, features: Sequence[str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """Add many features to a table of students as two vectors, and say where each feature is.
 
+    The log is aggregated by student and lab type, which costs the same however many types it has.
     An element of a vector is far less code for Spark to generate than a lookup in a map.
     """
+    graded = log.where(f"{STUDENT} IS NOT NULL AND lab_type IS NOT NULL AND grade IS NOT NULL")
+    cell = {"cell": "named_struct('mean', avg(grade), 'count', count(*))"}
+    cells = {"_by_lab_type": "map_from_entries(collect_list(struct(lab_type, cell)))"}
+    by_student = aggregate(aggregate(graded, [STUDENT, "lab_type"], cell), [STUDENT], cells)
     vectors, places = {}, {}
     for prefix, field in ((MEAN_PREFIX, "mean"), (COUNT_PREFIX, "count")):
         own = [feature for feature in features if feature.startswith(prefix)]
         types = json_literal([feature.removeprefix(prefix) for feature in own], "array<string>")
-        values = f"transform({types}, type -> {BY_LAB_TYPE}[type].{field})"
+        values = f"transform({types}, type -> _by_lab_type[type].{field})"
         vectors[f"_{field}s"] = f"transform({values}, value -> {finite_or('value', '0')})"
         places |= {feature: f"get(_{field}s, {place})" for place, feature in enumerate(own)}
-    return derive(table, vectors), places
+    return derive(table.join(by_student, STUDENT, "left"), vectors), places
 
 
 def column_name(feature: str) -> str:

@@ -18,14 +18,18 @@ from labtrail.features.submissions import (
     with_calendar,
     with_durations,
 )
+from labtrail.functions import times
+from labtrail.functions.literals import time_literal
 from labtrail.operators import series
-from labtrail.operators.frames import named, union_tagged
+from labtrail.operators.frames import local_table, named, union_tagged
 from labtrail.operators.groups import Groups, per_group
+from labtrail.operators.order_statistics import exact_quantiles
 from labtrail.operators.scans import POSITION
 from labtrail.operators.summaries import aggregate_by_spec
 from labtrail.sources.folder import COHORTS, DataFolder
 from labtrail.sources.layouts import STUDENT, SUBMISSION_ORDER
-from labtrail.storage.scratch import scratch_path
+from labtrail.sources.ordering import store_bucketed_log
+from labtrail.storage.scratch import measure, scratch_path
 from labtrail.storage.versions import replace_table
 
 # The term that these queries report on: the moment recency is measured to, and its Mondays.
@@ -88,6 +92,32 @@ def all_student_features(
     return student_features(log, catalog.MODEL_FEATURES, AS_OF)
 
 
+def bucketed_student_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the log bucketed by student, and build the 68 features from it without a shuffle."""
+    log = store_bucketed_log(DataFolder(spark, folder).log(), scratch_path(spark, "bucketed-log"))
+    return student_features(log, catalog.MODEL_FEATURES, AS_OF)
+
+
+def recency_quantiles(
+    spark: SparkSession, folder: str, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)
+) -> DataFrame:
+    """Exact percentiles of the hours since each cohort's students last completed anything.
+
+    They show how long a silence is usual, and so after how long a reminder is due.
+    """
+
+    def of_cohort(cohort: str) -> list[tuple]:
+        latest = student_features(DataFolder(spark, folder).log(cohort), ["last_completed"])
+        hours = times.hours_between("last_completed", time_literal(AS_OF))
+        students = measure(latest.selectExpr(f"{hours} AS hours"))
+        shares = [percent / 100 for percent in percents]
+        found = exact_quantiles(students.rows, "hours", shares, students.count)
+        return [(cohort, *point) for point in zip(percents, found)]
+
+    train, test = concurrently(spark, [partial(of_cohort, cohort) for cohort in COHORTS])
+    return local_table(spark, train + test, "cohort STRING, percentile INT, hours DOUBLE")
+
+
 def grade_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The level and spread of each student's grades, with their median, first and last."""
     return _per_student(spark, folder, catalog.GRADE_LEVEL)

@@ -18,10 +18,10 @@ from labtrail.features.profile import LogProfile
 from labtrail.features.submissions import CALENDAR_COLUMNS, with_calendar
 from labtrail.functions.literals import double_literal, json_literal, quoted, time_literal
 from labtrail.operators.frames import derive
-from labtrail.operators.holistic import exact_median
+from labtrail.operators.order_statistics import exact_median
 from labtrail.operators.summaries import Measure, summarise
 from labtrail.sources.layouts import STUDENT, SUBMISSION_ORDER
-from labtrail.storage.scratch import materialize
+from labtrail.storage import scratch
 
 
 @dataclass(frozen=True)
@@ -72,8 +72,10 @@ def build_features(
     needed = [name for name in features if not is_lab_type_feature(name) and name not in formulas]
     needed += [name for formula in formulas.values() for name in formula.inputs]
     wanted = {name: _measure(name) for name in needed}
-    if per_lab_type:
-        wanted[lab_types.BY_LAB_TYPE] = lab_types.GRADES_BY_LAB_TYPE
+    places = {}
+    if len(per_lab_type) <= lab_types.FEW_FEATURES:
+        places = {name: f"_lab_type_{place}" for place, name in enumerate(per_lab_type)}
+        wanted |= {places[name]: lab_types.conditional_measure(name) for name in per_lab_type}
 
     inputs = {column for measure in wanted.values() for column in measure.inputs}
     profile = profile or LogProfile(log, with_durations="duration_minutes" in inputs)
@@ -82,11 +84,13 @@ def build_features(
     table = summarise(rows, [STUDENT], wanted, SUBMISSION_ORDER)
     if RECENCY in wanted:
         if baselines is None:
-            table = materialize(table)
-            used = replace(used, median_recency_hours=exact_median(table, RECENCY))
+            stored = scratch.measure(table)
+            table = stored.rows
+            used = replace(used, median_recency_hours=exact_median(table, RECENCY, stored.count))
         median = double_literal(used.median_recency_hours)
         table = derive(table, {RECENCY: f"coalesce({RECENCY}, {median}, 0)"})
-    table, places = lab_types.spread_lab_types(table, per_lab_type) if per_lab_type else (table, {})
+    if len(per_lab_type) > lab_types.FEW_FEATURES:
+        table, places = lab_types.spread_lab_types(table, log, per_lab_type)
     columns = (f"{places.get(name, name)} AS {quoted(column_name(name))}" for name in features)
     return FeatureTable(with_extras(table, formulas).selectExpr(STUDENT, *columns), used)
 
@@ -124,8 +128,7 @@ def _submissions(log: DataFrame, inputs: set[str], as_of: datetime) -> DataFrame
     """Add those of `inputs` that are derived from a single submission."""
     if inputs.intersection(CALENDAR_COLUMNS):
         log = with_calendar(log)
-    derived = {"as_of": time_literal(as_of), **lab_types.TYPED_GRADE}
-    return derive(log, {name: sql for name, sql in derived.items() if name in inputs})
+    return derive(log, {"as_of": time_literal(as_of)}) if "as_of" in inputs else log
 
 
 def _measure(feature: str) -> Measure:

@@ -197,12 +197,17 @@ def split_groups(rows: DataFrame, keys: Sequence[str], at_most: int | None = Non
     """The ordinary groups of `rows`, followed by the heavy ones if there are any.
 
     `rows` is read more than once, so materialize it first if it is costly to compute. Where groups
-    are known to have `at_most` a harmless number of rows, the search for heavy ones is skipped.
+    are known to have `at_most` a harmless number of rows, or the rows have a `heavy_mark`, the
+    search for heavy ones is skipped.
     """
     keys = tuple(keys)
     threshold = heavy_threshold(rows.sparkSession)
     if at_most is not None and at_most <= threshold:
         return [Groups(rows, keys)]
+    if heavy_mark(keys) in rows.columns:
+        is_marked = F.col(quoted(heavy_mark(keys)))
+        sides = [Groups(rows.where(~is_marked), keys), HeavyGroups(rows.where(is_marked), keys)]
+        return sides[:1] if sides[1].rows.isEmpty() else sides
     # Groups go by a hash of their keys. A collision only sends an ordinary group the heavy way.
     group = f"xxhash64({', '.join(map(quoted, keys))})"
     share = min(1.0, _DRAWS_AT_THRESHOLD / threshold)
@@ -224,6 +229,11 @@ def split_groups(rows: DataFrame, keys: Sequence[str], at_most: int | None = Non
     ]
 
 
+def heavy_mark(keys: Sequence[str]) -> str:
+    """The column in which a stored table may say of each row whether its group is heavy."""
+    return "_".join(["_is_heavy", *keys])
+
+
 def heavy_threshold(spark: SparkSession) -> int:
     """The number of rows above which a group is spread over several tasks."""
     return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from labtrail.functions import statistics
 from labtrail.functions.literals import quoted
 from labtrail.functions.numbers import finite_or
-from labtrail.operators.groups import Groups, Statistic, per_group
+from labtrail.operators.groups import Groups, Statistic, heavy_mark, per_group
 from labtrail.operators.holistic import DistinctCount, Median, Mode
 from labtrail.operators.scans import POSITION
 from labtrail.operators.series import Series, with_series
@@ -49,7 +49,8 @@ def summarise(
     if is_ordered and not order:
         raise ValueError("These statistics depend on the order of the rows; name it in `order`.")
     inputs = [column for measure in wanted.values() for column in measure.inputs]
-    columns = dict.fromkeys([*keys, *(order if is_ordered else ()), *inputs])
+    marks = {heavy_mark(keys)}.intersection(rows.columns)
+    columns = dict.fromkeys([*keys, *(order if is_ordered else ()), *inputs, *marks])
     rows = rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
     rows = rows.selectExpr(*map(quoted, columns))
 

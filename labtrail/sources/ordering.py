@@ -6,6 +6,7 @@ from labtrail.operators.frames import aggregate
 from labtrail.operators.groups import Groups, per_group
 from labtrail.operators.scans import POSITION, RunningSum
 from labtrail.sources.layouts import STUDENT, SUBMISSION_ORDER
+from labtrail.storage.bucketed import replace_bucketed_table
 from labtrail.storage.scratch import materialize
 from labtrail.storage.versions import replace_table
 
@@ -35,5 +36,14 @@ def store_ordered_log(log: DataFrame, location: str) -> DataFrame:
     return replace_table(with_positions(log).orderBy("log_position"), location)
 
 
+def store_bucketed_log(log: DataFrame, location: str, buckets: int | None = None) -> DataFrame:
+    """Replace the table at a location with a typed log, bucketed by student and in their order.
+
+    This is the form for a log whose features are built more than once: its times are parsed, its
+    heavy accounts are known, and no other student's rows are shuffled again.
+    """
+    return replace_bucketed_table(log, location, STUDENT, SUBMISSION_ORDER, buckets)
+
+
 def _with_rows_through(students: Groups) -> DataFrame:
     return students.ordered([STUDENT]).scan({"rows_through": RunningSum("submissions")}).rows

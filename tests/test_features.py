@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 import pytest
 
-from labtrail.features import queries
+from labtrail.features import lab_types, queries
 from labtrail.features.baselines import Baselines
 from labtrail.features.catalog import MODEL_FEATURES
 from labtrail.features.extras import with_extras
@@ -216,6 +216,16 @@ def test_too_many_lab_types_fail_instead_of_being_cut_off(spark, log):
         model_features(log)
 
 
+def test_many_lab_types_get_the_same_values_as_few(spark, odd_folder, either_way, monkeypatch):
+    log = DataFolder(spark, odd_folder).log()
+    features = ["grade_median", *lab_types.lab_type_features(log), "count_absent"]
+    as_few = student_features(log, features)
+    monkeypatch.setattr(lab_types, "FEW_FEATURES", 0)
+    assert student_features(log, features).dtypes == as_few.dtypes
+    assert_same_rows(student_features(log, features), as_few)
+    assert_same_rows(student_features(log, features[1:]), as_few.drop("grade_median"))
+
+
 def test_an_unknown_feature_is_refused(log):
     with pytest.raises(ValueError, match="shoe_size"):
         student_features(log, ["shoe_size"])

@@ -11,7 +11,7 @@ from labtrail.operators import groups as groups_module
 from labtrail.operators import series
 from labtrail.operators.frames import local_table
 from labtrail.operators.groups import HeavyGroups, lookup, number_rows, per_group, split_groups
-from labtrail.operators.holistic import exact_median
+from labtrail.operators.order_statistics import exact_median
 from labtrail.operators.scans import POSITION, LastKnown, Previous, RunningSum
 from labtrail.operators.summaries import aggregate_by_spec
 from labtrail.storage import scratch
