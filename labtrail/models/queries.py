@@ -17,19 +17,22 @@ from labtrail.features.students import (
     model_features,
     student_features,
 )
-from labtrail.functions.literals import quoted
+from labtrail.functions.literals import json_literal, quoted
 from labtrail.models import selection, training_set
+from labtrail.models.audit import node_table
+from labtrail.models.calibration import Calibration
+from labtrail.models.components import Components
 from labtrail.models.cross_validation import CrossValidation, build_training_set, cross_validate
 from labtrail.models.ensemble import train_and_score, train_ensemble
 from labtrail.models.explanation import explain_log
 from labtrail.models.resumable import ResumableTraining
 from labtrail.models.search import search_settings
-from labtrail.models.settings import EXPLORATORY, STANDARD, Settings
+from labtrail.models.settings import EXPLORATORY, IMPATIENT, STANDARD, Settings
 from labtrail.models.training_set import TrainingSet, assign_folds, with_labels
 from labtrail.operators.frames import derive, local_table, union_tagged
 from labtrail.sources.folder import COHORTS, DataFolder
 from labtrail.sources.layouts import STUDENT
-from labtrail.storage.scratch import measure, scratch_path
+from labtrail.storage.scratch import materialize, measure, scratch_path
 from labtrail.storage.versions import replace_table
 
 
@@ -151,6 +154,30 @@ def resumable_training(
     return sitting.report()
 
 
+def regularised_trees(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD, output: str | None = None
+) -> DataFrame:
+    """Every node of the fold models' trees, with its sums. They replace the table at `output`."""
+    nodes = node_table(_cross_validate(spark, folder, settings))
+    return replace_table(nodes, output or scratch_path(spark, "tree-nodes"))
+
+
+def continued_boosting(
+    spark: SparkSession, folder: str, settings: Settings = IMPATIENT, progress: str | None = None
+) -> DataFrame:
+    """Store the fold models at half their budget, grow them on in a second run, and list all trees.
+
+    Each tree comes with its run, the totals of its draw, and the held-out ROC-AUC that it led to.
+    """
+    data, progress = DataFolder(spark, folder), progress or scratch_path(spark, "training")
+    halved = tuple(replace(each, trees=(each.trees + 1) // 2) for each in settings.boosters)
+    for budget in (replace(settings, boosters=halved), settings):
+        sitting = ResumableTraining(spark, progress, budget)
+        sitting.prepare(data.log(), data.results(), AS_OF)
+        sitting.run()
+    return sitting.growth("grade_mean").withColumnRenamed("weighted_sum", "weighted_grade_sum")
+
+
 def explain_scores(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
     """Why each test student scores as they do: every feature's part of the log-odds of passing."""
     data = DataFolder(spark, folder)
@@ -189,6 +216,42 @@ def select_features(
     return local_table(spark, choices, selection.CHOICE_SCHEMA)
 
 
+def principal_components(
+    spark: SparkSession, folder: str, kept_variance: float = 0.95, output: str | None = None
+) -> DataFrame:
+    """Each student's coordinates on the components that keep most of the training variance.
+
+    Both cohorts' tables of coordinates replace those at `<output>/train` and `<output>/test`.
+    """
+    data, output = DataFolder(spark, folder), output or scratch_path(spark, "components")
+    table = student_features(data.log("train"), as_of=AS_OF)
+    features = features_of(table)
+    train = materialize(as_matrix(table, features))
+    test = as_matrix(student_features(data.log("test"), features, AS_OF), features)
+    components = Components.fit(train, kept_variance)
+    reduced = {
+        cohort: replace_table(components.project(matrix), f"{output}/{cohort}")
+        for cohort, matrix in zip(COHORTS, (train, test))
+    }
+    coordinates = f"CAST(array({', '.join(components.columns)}) AS ARRAY<DOUBLE>)"
+    shares = json_literal(components.variance_shares, "array<double>")
+    cells = union_tagged("cohort", reduced).selectExpr("*", f"posexplode({coordinates})")
+    values = ("pos + 1 AS component", "col AS coordinate", f"{shares}[pos] AS variance_share")
+    return cells.selectExpr("cohort", STUDENT, *values)
+
+
+def calibrate_scores(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+    """Both cohorts' blends, each beside the pass rate that held-out students show for it."""
+    data = DataFolder(spark, folder)
+    train_log, test_log = map(data.log, COHORTS)
+    _, validation, scores = train_and_score(train_log, data.results(), test_log, settings, AS_OF)
+    blends = {
+        "train": validation.held_out_scores.select(STUDENT, "label", "blend"),
+        "test": scores.selectExpr(STUDENT, "int(NULL) AS label", "blend"),
+    }
+    return Calibration.fit(blends["train"], "blend").apply(union_tagged("cohort", blends))
+
+
 def _training_set(spark: SparkSession, folder: str, settings: Settings) -> TrainingSet:
     data = DataFolder(spark, folder)
     return build_training_set(data.log(), data.results(), settings, AS_OF)[0]

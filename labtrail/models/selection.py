@@ -4,21 +4,15 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from labtrail.functions.literals import double_literal
-from labtrail.operators.frames import aggregate
+from labtrail.models.moments import Moments
 
 KEPT, CONSTANT, REDUNDANT = "kept", "constant", "redundant"
 CHOICE_SCHEMA = (
     "feature STRING, feature_rank INT, label_correlation DOUBLE, status STRING,"
     " redundant_with STRING, pair_correlation DOUBLE"
 )
-# Values that span no more than this count as one.
-CONSTANT_SPAN = 1e-9
 _RANKING_DECIMALS = 6
 
 
@@ -62,19 +56,7 @@ def choose_features(
 
 def _correlations(matrix: DataFrame, width: int) -> np.ndarray:
     """The correlations among the features and, last, the label. Those of a constant are all 0."""
-    rows = matrix.selectExpr("array_append(feature_values, double(label)) AS values")
-    cells = rows.selectExpr("posexplode(values) AS (place, value)")
-    ranges = aggregate(cells, ["place"], {"low": "min(value)", "span": "max(value) - min(value)"})
-    varying = sorted(ranges.where(f"span > {CONSTANT_SPAN}").collect())
+    moments = Moments.of(matrix, "array_append(feature_values, double(label))")
     correlations = np.zeros((width + 1, width + 1))
-    if varying:
-        # MLlib takes a tiny variance for none, so each column is first stretched from 0 to 1.
-        scaled = (
-            f"(values[{place}] - {double_literal(low)}) / {double_literal(span)}"
-            for place, low, span in varying
-        )
-        vector = array_to_vector(F.array(*map(F.expr, scaled)))
-        (among_varying,) = Correlation.corr(rows.select(vector.alias("scaled")), "scaled").first()
-        places = [row.place for row in varying]
-        correlations[np.ix_(places, places)] = among_varying.toArray()
+    correlations[np.ix_(moments.places, moments.places)] = moments.correlations
     return correlations

@@ -89,6 +89,27 @@ def test_resumable_training(run):
     assert rows.roc_auc.min() > BETTER_THAN_CHANCE
 
 
+def test_regularised_trees(run):
+    fits = run(queries.regularised_trees).groupby(["model", "fold"])
+    assert len(fits) == 6
+    assert fits.roc_auc.first().min() > BETTER_THAN_CHANCE
+
+
+def test_continued_boosting(run):
+    rows = run(queries.continued_boosting)
+    assert list(rows.fitted_in_run) == [1 if tree <= 4 else 2 for tree in rows.tree]
+    assert len(rows) == 6 * 8
+    assert (rows.weighted_grade_sum / rows.weight_sum).between(3, 9).all()
+
+
+def test_calibrate_scores(run, cohort_folder):
+    test, train = (rows for _, rows in run(queries.calibrate_scores).groupby("cohort"))
+    train = train.sort_values("blend")
+    assert sorted(test.student_pid) == students(cohort_folder, "test")
+    assert np.allclose(train.calibrated, train.groupby("calibrated").label.transform("mean"))
+    assert np.allclose(test.calibrated, np.interp(test.blend, train.blend, train.calibrated))
+
+
 def test_a_backtest_sees_only_what_was_completed_before_its_cutoff(run, cohort_folder):
     cutoff = date(2024, 3, 10)
     rows = run(plans.early_warning_backtest, cutoffs=[cutoff, date(1, 1, 1)])
