@@ -4,14 +4,14 @@ import io
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -96,6 +96,32 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table], Iterable[Columns]],
+    schema: str,
+    tasks: int | None = None,
+) -> DataFrame:
+    """`applyInArrow` in the manner of `map_batches`. The caller bounds the size of a group."""
+    as_table = _table_maker(rows.sparkSession, schema)
+    return _grouped(rows, keys, tasks).applyInArrow(lambda group: as_table(compute(group)), schema)
+
+
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table, pa.Table], Iterable[Columns]],
+    schema: str,
+    tasks: int | None = None,
+) -> DataFrame:
+    """As `map_groups`, for a group's rows in two tables. It may have none in one of them."""
+    as_table = _table_maker(left.sparkSession, schema)
+    groups = _grouped(left, keys, tasks).cogroup(_grouped(right, keys, tasks))
+    return groups.applyInArrow(lambda one, other: as_table(compute(one, other)), schema)
+
+
 def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows that stay within `limit` bytes, but for their last row."""
     sizes = sizes.astype(np.int64) + _ROW_BYTES
@@ -104,6 +130,21 @@ def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.
         yield batch.slice(start, end - start)
 
 
+def _grouped(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> GroupedData:
+    return (rows.repartition(tasks, *keys) if tasks else rows).groupBy(*keys)
+
+
+def _table_maker(spark: SparkSession, schema: str) -> Callable[[Iterable[Columns]], pa.Table]:
+    _prepare_workers(spark)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def as_table(results: Iterable[Columns]) -> pa.Table:
+        batches = [pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in results]
+        return pa.Table.from_batches(batches, arrow_schema)
+
+    return as_table
+
+
 def _prepare_workers(spark: SparkSession) -> None:
     """Ship the package, and ask for small batches unless the session has chosen their size."""
     _ship_package(spark)
