@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from labtrail.llm import bpe
 from labtrail.llm.attention import AttentionModel
 from labtrail.llm.chat import format_chats
+from labtrail.llm.collocations import find_collocations
 from labtrail.llm.documents import is_held_out
 from labtrail.llm.exact_dedup import find_exact_duplicates
 from labtrail.llm.language_model import fit_language_model, score_texts
@@ -14,6 +15,7 @@ from labtrail.llm.near_dedup import find_near_duplicates
 from labtrail.llm.packing import pack_documents
 from labtrail.llm.quality_classifier import fit_quality_model, score_quality
 from labtrail.llm.quality_rules import apply_quality_rules
+from labtrail.llm.substring_dedup import remove_repeated_passages
 from labtrail.llm.token_counts import count_tokens
 from labtrail.llm.vocabularies import tokenizer_path
 from labtrail.sources.folder import DataFolder
@@ -91,6 +93,17 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _with_held_out(score_texts(docs, model), LANGUAGE_HOLDOUT)
 
 
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together most."""
+    return find_collocations(_documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of those that stay."""
+    kept = remove_repeated_passages(_documents(spark, folder))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> AttentionModel:
     """The quality classifier, fitted without the labels of the held-out fold."""
     return fit_quality_model(docs, labels.where(~is_held_out(*QUALITY_HOLDOUT)))
