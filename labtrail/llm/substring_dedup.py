@@ -7,8 +7,8 @@ Texts are parsed by `recompression`, and three rounds then find out which names
 2. The anchors of the remaining windows. A window whose anchor no other document has is original.
 3. The names of the windows that are still in doubt, which settle the ends of repeats to the word.
 
-Each round reduces its names before it shuffles them, and joins back apart from the heavy ones, so
-a passage may lie in any share of the documents.
+A round shuffles each name once. Hot names are reduced where they lie instead, so a passage may be
+in any share of the documents.
 """
 
 from collections.abc import Iterator
@@ -24,7 +24,7 @@ from labtrail.llm import recompression
 from labtrail.llm.blocks import Spans, TextBlock, lists_of, offsets_of
 from labtrail.llm.documents import annotate, document_key, fetch
 from labtrail.llm.workers import Blocks, Columns, map_blocks, map_texts
-from labtrail.operators.frames import aggregate
+from labtrail.operators.frames import aggregate, derive
 from labtrail.storage.scratch import (
     MeasuredTable,
     materialize,
@@ -34,6 +34,9 @@ from labtrail.storage.scratch import (
 )
 
 WINDOW_WORDS = 50
+# Names that occur about this often are hot. A sample finds them, which affects only the plan.
+HOT_STRETCHES = 500
+_SAMPLE_SHARE = 0.01
 
 # Stretches of a text's words, each with both halves of a name, or with an anchor.
 _NAMED = "array<struct<start: int, end: int, high: long, low: long>>"
@@ -93,8 +96,14 @@ def _with_key(texts: DataFrame, column: str) -> str:
 def _shared(stretches: DataFrame) -> DataFrame:
     """The stretches whose `name` occurs under several ids, each with the `first` of those."""
     stretches = stretches.select("doc_key", "start", "end", "name")
-    ends = aggregate(stretches, ["name"], {"first": f"min({_ORDER})", "last": f"max({_ORDER})"})
-    return fetch(stretches, measure(ends.where("first < last").drop("last")), "name")
+    ends = {"first": f"min({_ORDER})", "last": f"max({_ORDER})"}
+    draws = stretches.select("name").sample(_SAMPLE_SHARE, 0).groupBy("name").count()
+    hot = measure(draws.where(F.col("count") >= HOT_STRETCHES * _SAMPLE_SHARE))
+    hot = measure(aggregate(fetch(stretches, hot, "name"), ["name"], ends))
+    marked = annotate(stretches, hot, "name")
+    by_name = {end: f"{sql} OVER (PARTITION BY name)" for end, sql in ends.items()}
+    others = derive(marked.where("first IS NULL"), by_name)
+    return marked.where("first IS NOT NULL").union(others).where("first < last")
 
 
 def _in_later_documents(stretches: DataFrame) -> DataFrame:
