@@ -45,9 +45,9 @@ def find_collocations(docs: DataFrame, phrases: Phrases = Phrases()) -> DataFram
     counts = count_phrases(texts, phrases.min_count, phrases.max_words)
 
     own = ("array(string(word)) AS words", "array(count) AS heads", "array(count) AS tails")
-    shorter, candidates = measure(counts.words.rows.selectExpr("id", "lang", *own)), []
+    shorter, candidates = measure(counts.words.selectExpr("id", "lang", *own)), []
     for table, longer in zip(counts.phrases, [*counts.phrases[1:], None]):
-        shorter = measure(_spelt_out(table.rows, shorter))
+        shorter = measure(_spelt_out(table, shorter))
         candidates.append(_scored(_unabsorbed(shorter.rows, longer, phrases.absorbed_percent)))
 
     scored = measure(union_all(candidates).selectExpr("*", "-score AS weakness", "-a AS rarity"))
@@ -73,11 +73,11 @@ def _spelt_out(phrases: DataFrame, shorter: MeasuredTable) -> DataFrame:
     )
 
 
-def _unabsorbed(phrases: DataFrame, longer: MeasuredTable | None, percent: int) -> DataFrame:
+def _unabsorbed(phrases: DataFrame, longer: DataFrame | None, percent: int) -> DataFrame:
     """Looking one word further is enough, since no phrase is more frequent than its parts."""
     if longer is None:
         return phrases
-    parts = longer.rows.selectExpr("explode(array(left, right)) AS id", "count")
+    parts = longer.selectExpr("explode(array(left, right)) AS id", "count")
     within = measure(parts.groupBy("id").agg(F.max("count").alias("within")))
     is_own = f"within IS NULL OR 100 * within < {int(percent)} * element_at(heads, -1)"
     return lookup(phrases, within.for_join, ["id"]).where(is_own)

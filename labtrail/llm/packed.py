@@ -1,4 +1,4 @@
-"""Whole arrays as single binary values, which Spark moves without looking at each number."""
+"""Whole arrays as single compressed values, which Spark moves without looking at each element."""
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +11,19 @@ LARGE_CELLS = {
     "parquet.enable.dictionary": "false",
 }
 
-_HEAD_BYTES = 24
+# A cell begins with the number of bytes that it holds, their type, and two lengths.
+_HEAD_NUMBERS = 4
 
 
 def pack(values: np.ndarray) -> bytes:
-    """An array of numbers in one or two dimensions, behind its type and shape."""
-    head = [ord(values.dtype.char), *values.shape, -1][:3]
-    return np.array(head, np.int64).tobytes() + values.tobytes()
+    """An array of numbers in up to two dimensions, or of byte strings without line feeds."""
+    if values.dtype == object:
+        content = b"\n".join([*values.tolist(), b""])
+    else:
+        # All first bytes come first, then all second ones. High ones are alike, and so vanish.
+        content = values.ravel().view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    head = [len(content), ord(values.dtype.char), *values.shape, -1][:_HEAD_NUMBERS]
+    return np.array(head, np.int64).tobytes() + pa.compress(content, "zstd", asbytes=True)
 
 
 def pack_narrow(values: np.ndarray) -> bytes:
@@ -26,13 +32,17 @@ def pack_narrow(values: np.ndarray) -> bytes:
 
 
 def unpack(cell: pa.BinaryScalar) -> np.ndarray:
-    """A read-only view of the array that `pack` made a cell from."""
-    content = cell.as_buffer()
-    kind, *shape = np.frombuffer(content, np.int64, 3).tolist()
-    values = np.frombuffer(content, chr(kind), offset=_HEAD_BYTES)
-    return values.reshape([length for length in shape if length >= 0])
+    """The array that `pack` made a cell from."""
+    head = np.frombuffer(cell.as_buffer(), np.int64, _HEAD_NUMBERS)
+    size, code, *shape = head.tolist()
+    kind = np.dtype(chr(code))
+    content = pa.decompress(cell.as_buffer()[head.nbytes :], size, "zstd")
+    if kind == object:
+        return np.array(content.to_pybytes().split(b"\n")[:-1], object)
+    in_order = np.frombuffer(content, np.uint8).reshape(kind.itemsize, -1).T.ravel()
+    return in_order.view(kind).reshape([length for length in shape if length >= 0])
 
 
 def unpack_all(cells: pa.ChunkedArray) -> np.ndarray:
-    """The one-dimensional integer arrays of a column, end to end, as 64-bit integers."""
-    return np.concatenate([np.zeros(0, np.int64), *map(unpack, cells)], dtype=np.int64)
+    """The one-dimensional arrays of a column, end to end."""
+    return np.concatenate([unpack(cell) for cell in cells] or [np.zeros(0, np.int64)])

@@ -5,9 +5,9 @@ frequency. `pair_tiles` counts neighbouring ids, and the frequent pairs are rank
 turn. Two neighbouring pairs overlap in a phrase of three words, so the same step counts those, and
 so on. A frequent phrase has only frequent parts, so none is missed.
 
-No task needs all words or phrases. A block sends each of its distinct pairs to one shard, which
-adds up the counts and later answers with the ids of those that proved frequent. The most frequent
-pair of the corpus thus costs its shard just one entry per block.
+No table of words or phrases is broadcast. A block sends each of its distinct ones to one shard,
+which adds up the counts and later answers with the ids of those that proved frequent. The most
+frequent word of the corpus thus costs its shard just one entry per block.
 """
 
 import math
@@ -22,8 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labtrail.llm.blocks import TextBlock, is_space, lists_of
-from labtrail.llm.documents import matched
+from labtrail.llm.blocks import TextBlock, is_space
 from labtrail.llm.packed import LARGE_CELLS, pack, pack_narrow, unpack, unpack_all
 from labtrail.llm.pair_tiles import ID_BITS, count_pairs, pair_keys
 from labtrail.llm.workers import Blocks, Columns, map_batches, map_blocks, map_cogroups, map_groups
@@ -32,17 +31,17 @@ from labtrail.storage.scratch import MeasuredTable, RollingTable, measure, tempo
 
 # The characters that no phrase reaches across.
 PHRASE_ENDS = b".,;:!?\n\x0b\x0c\r"
-# A block is closed once it has this many words. A shard gets at most about as many pairs.
+# A block is closed once it has this many words. A shard gets at most about as many entries.
 BLOCK_WORDS = 1_000_000
 
 _IS_PHRASE_END = np.isin(range(256), list(PHRASE_ENDS))
 _IS_IN_WORD = ~(_IS_PHRASE_END | is_space(np.arange(256, dtype=np.uint8)))
 # Stands between two stretches of ids that are not neighbours, and at the end of a block.
 _GAP = -1
-_IDS = "block long, ids binary"
+_CODED = "ids binary, words binary, totals map<string, long>"
 _DEALT = "block long, shard long, keys binary, counts binary"
-_FREQUENT = "shard long, key long, count long"
 _ANSWERS = "block long, keys binary, ids binary"
+_RENAMED = "block long, ids binary"
 
 
 @dataclass(frozen=True)
@@ -55,63 +54,55 @@ class PhraseCounts:
     """
 
     totals: MeasuredTable
-    words: MeasuredTable
-    phrases: list[MeasuredTable]
+    words: DataFrame
+    phrases: list[DataFrame]
 
 
 def count_phrases(texts: DataFrame, min_count: int, max_words: int) -> PhraseCounts:
     """The phrases of up to `max_words` that occur `min_count` times in the `text`s of a `lang`."""
-    spark, blocks_table, pairs_table = texts.sparkSession, RollingTable(), RollingTable()
+    spark, blocks_table, dealt_table = texts.sparkSession, RollingTable(), RollingTable()
+    # Encoded like this, a language holds no white space, and can stand before a word in its key.
+    texts = texts.selectExpr("url_encode(lang) AS lang", "text")
+    blocks = map_blocks(texts, partial(_coded_blocks, block_words=BLOCK_WORDS), _CODED)
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+    blocks = blocks_table.store(blocks, **LARGE_CELLS)
+    by_lang = blocks.select(F.explode("totals")).groupBy(F.url_decode("key").alias("lang"))
+    totals = measure(by_lang.agg(F.sum("value").alias("n")))
+
+    all_words = totals.rows.agg(F.sum("n")).first()[0] or 0
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards, tables = max(math.ceil(all_words / BLOCK_WORDS), partitions), []
     with temporary_shuffles(spark):
-        schema = "codes binary, langs array<string>, words array<binary>, counts array<long>"
-        blocks = map_blocks(texts, partial(_coded_blocks, block_words=BLOCK_WORDS), schema)
-        blocks = blocks.withColumn("block", F.monotonically_increasing_id())
-        blocks = blocks_table.store(blocks, **LARGE_CELLS)
-        totals, words, known = _count_words(blocks, min_count)
-
-        all_words = totals.rows.agg(F.sum("n")).first()[0] or 0
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        shards, phrases = max(math.ceil(all_words / BLOCK_WORDS), partitions), []
-        blocks = map_cogroups(blocks["block", "codes"], known, ["block"], _word_ids, _IDS, shards)
-        for length in range(2, max_words + 1):
-            blocks = blocks_table.store(blocks, **LARGE_CELLS)
-            dealt = map_batches(blocks, partial(_dealt_pairs, shards=shards), _DEALT)
+        for length in range(1, max_words + 1):
+            dealt = map_batches(blocks, partial(_dealt, shards=shards), _DEALT)
             if length < max_words:
-                dealt = pairs_table.store(dealt, **LARGE_CELLS)
-            add_up = partial(_frequent_pairs, min_count=min_count)
-            frequent = map_groups(dealt, ["shard"], add_up, _FREQUENT, shards)
-            parts = (f"shiftright(key, {ID_BITS}) AS left", f"key & {2**ID_BITS - 1} AS right")
-            phrases.append(_ranked(frequent.selectExpr("*", *parts), "key"))
+                dealt = dealt_table.store(dealt, **LARGE_CELLS)
+            schema = f"shard long, key {'binary' if length == 1 else 'long'}, count long"
+            add_up = partial(_frequent, min_count=min_count)
+            tables.append(_ranked(map_groups(dealt, ["shard"], add_up, schema, shards)))
             if length < max_words:
-                asked, ids = dealt.drop("counts"), phrases[-1].rows["shard", "key", "id"]
-                answers = map_cogroups(asked, ids, ["shard"], _answers, _ANSWERS, shards)
-                blocks = map_cogroups(blocks, answers, ["block"], _pair_ids, _IDS, shards)
-    return PhraseCounts(totals, words, phrases)
+                asked = dealt.drop("counts")
+                answers = map_cogroups(asked, tables[-1], ["shard"], _answers, _ANSWERS, shards)
+                blocks = map_cogroups(blocks, answers, ["block"], _renamed, _RENAMED, shards)
+                blocks = blocks_table.store(blocks, **LARGE_CELLS)
 
+    lang, word = "url_decode(split_part(string(key), ' ', 1))", "split_part(string(key), ' ', 2)"
+    words = tables[0].selectExpr("id", "count", f"{lang} AS lang", f"{word} AS word")
+    parts = ("id", "count", f"shiftright(key, {ID_BITS}) AS left", f"key % {2**ID_BITS} AS right")
+    return PhraseCounts(totals, words, [table.selectExpr(*parts) for table in tables[1:]])
 
-def _count_words(
-    blocks: DataFrame, min_count: int
-) -> tuple[MeasuredTable, MeasuredTable, DataFrame]:
-    """The `totals`, the frequent `words`, and their `id` for each `code` of each `block`."""
-    entries = blocks.selectExpr("block", "posexplode(arrays_zip(langs, words, counts))")
-    entries = entries.select("block", "pos", "col.*").toDF("block", "code", "lang", "word", "n")
-    counts = measure(entries.groupBy("lang", "word").agg(F.sum("n").alias("count"))).rows
-    totals = measure(counts.groupBy("lang").agg(F.sum("count").alias("n")))
-    words = _ranked(counts.where(F.col("count") >= min_count), "lang", "word")
-    return totals, words, matched(entries, words, "lang", "word").select("block", "code", "id")
 
-
-def _ranked(frequent: DataFrame, *keys: str) -> MeasuredTable:
+def _ranked(frequent: DataFrame) -> DataFrame:
     """Add an `id` from 0, by falling `count`."""
     stored = measure(frequent.withColumn("rarity", -F.col("count")))
     if stored.count > 2**ID_BITS:
         raise OverflowError(f"Over 2^{ID_BITS} phrases are frequent. Raise min_count.")
-    numbered = number_rows(stored.rows, ["rarity", *keys], "id", at_most=stored.count)
-    return measure(numbered.withColumn("id", F.col("id") - 1).drop("rarity"))
+    numbered = number_rows(stored.rows, ["rarity", "key"], "id", at_most=stored.count)
+    return numbered.selectExpr("shard", "key", "count", "id - 1 AS id")
 
 
 def _coded_blocks(blocks: Blocks, block_words: int) -> Iterator[Columns]:
-    """Each block as `codes` into its own list of words, with their `langs` and `counts`."""
+    """Each block as `ids` that point into its own list of `words`, and its `totals` by language."""
     parts, size = [], 0
     for block, batch in blocks:
         parts.append(_coded(block, batch["lang"]))
@@ -119,91 +110,73 @@ def _coded_blocks(blocks: Blocks, block_words: int) -> Iterator[Columns]:
         if size >= block_words:
             yield _merged(parts)
             parts, size = [], 0
-    if parts:
+    if size:
         yield _merged(parts)
 
 
-def _coded(block: TextBlock, langs: pa.Array) -> tuple[np.ndarray, pa.Table]:
-    """A code for each word, with gaps where phrases end, and the language and word of each code."""
+def _coded(block: TextBlock, langs: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """A code for each word, with gaps where phrases end, and each code's language and word."""
     block = TextBlock([text.lower() for text in block.texts])
     words = block.runs(_IS_IN_WORD.take(block.data))
     spellings, vocabulary = words.distinct()
-    langs = langs.dictionary_encode()
-    codes, entries = _by_language(langs.take(words.owners), spellings, vocabulary)
-    piece = np.searchsorted(np.flatnonzero(_IS_PHRASE_END.take(block.data)), words.starts)
-    return np.insert(codes, np.flatnonzero(np.diff(piece, append=-1)) + 1, _GAP), entries
-
-
-def _by_language(
-    langs: pa.DictionaryArray, spellings: np.ndarray, vocabulary: pa.Array
-) -> tuple[np.ndarray, pa.Table]:
-    codes, distinct = pd.factorize(pair_keys(langs.indices.to_numpy(), spellings))
+    langs = langs.cast(vocabulary.type).dictionary_encode()
+    codes, distinct = pd.factorize(pair_keys(langs.indices.to_numpy()[words.owners], spellings))
     lang, spelling = np.divmod(distinct, 2**ID_BITS)
-    return codes, pa.table({"lang": langs.dictionary.take(lang), "word": vocabulary.take(spelling)})
-
-
-def _merged(parts: list[tuple[np.ndarray, pa.Table]]) -> Columns:
-    listed = pa.concat_tables(entries for _, entries in parts)
-    langs, words = (pc.dictionary_encode(column.combine_chunks()) for column in listed.columns)
-    new_codes, entries = _by_language(langs, words.indices.to_numpy(), words.dictionary)
-    own_codes = np.split(new_codes, np.cumsum([len(own) for _, own in parts]))
-    codes = np.concatenate([np.append(new, _GAP)[old] for (old, _), new in zip(parts, own_codes)])
-    counts = np.bincount(codes[codes != _GAP], minlength=len(entries))
-    lists = {f"{name}s": entries[name].combine_chunks() for name in entries.column_names}
-    whole = {name: lists_of(each, [0, len(each)]) for name, each in lists.items()}
-    whole["counts"] = lists_of(counts, [0, len(counts)])
-    return {"codes": [pack(codes.astype(np.int32))], **whole}
-
-
-def _word_ids(block: pa.Table, known: pa.Table) -> Iterator[Columns]:
-    """A block's codes as the ids of its frequent words."""
-    codes = unpack(block["codes"][0])
-    yield _renamed(block, codes, known["code"].to_numpy(), known["id"].to_numpy())
-
-
-def _pair_ids(block: pa.Table, answers: pa.Table) -> Iterator[Columns]:
-    """A block's ids as those of the frequent pairs that begin at them."""
-    ids = unpack(block["ids"][0])
-    keys = pair_keys(ids[:-1], ids[1:])
-    yield _renamed(block, keys, unpack_all(answers["keys"]), unpack_all(answers["ids"]))
-
-
-def _renamed(block: pa.Table, keys: np.ndarray, known: np.ndarray, ids: np.ndarray) -> Columns:
-    """Each key's id, or a gap. An id between two gaps begins no pair, so it is left out as well."""
-    ids = np.append(np.append(ids, _GAP)[pd.Index(known).get_indexer(keys)], _GAP)
-    is_id = ids != _GAP
-    is_paired = is_id & (np.roll(is_id, 1) | np.roll(is_id, -1))
-    ids = ids[is_paired | np.roll(is_paired, 1)]
-    return {"block": block["block"].to_numpy(), "ids": [pack(ids.astype(np.int32))]}
+    key_parts = (langs.dictionary.take(lang), vocabulary.take(spelling))
+    keys = pc.binary_join_element_wise(*key_parts, pa.scalar(b" ", vocabulary.type))
+    piece = np.searchsorted(np.flatnonzero(_IS_PHRASE_END.take(block.data)), words.starts)
+    return np.insert(codes, np.flatnonzero(np.diff(piece, append=-1)) + 1, _GAP), keys
+
+
+def _merged(parts: list[tuple[np.ndarray, pa.Array]]) -> Columns:
+    words = pa.concat_arrays([keys for _, keys in parts]).dictionary_encode()
+    own_ids = np.split(words.indices.to_numpy(), np.cumsum([len(keys) for _, keys in parts]))
+    ids = np.concatenate([np.append(new, _GAP)[old] for (old, _), new in zip(parts, own_ids)])
+    langs = pc.list_element(pc.split_pattern(words.dictionary, " "), 0).dictionary_encode()
+    totals = np.bincount(langs.indices.to_numpy()[ids[ids != _GAP]])
+    return {
+        "ids": [pack(ids.astype(np.int32))],
+        "words": [pack(words.dictionary.to_numpy(zero_copy_only=False))],
+        "totals": [list(zip(langs.dictionary.to_pylist(), totals))],
+    }
 
 
-def _dealt_pairs(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
-    """The distinct pairs of each block with their counts, in one row per shard that gets any."""
-    for batch in batches:
-        for block, ids in zip(batch["block"].to_pylist(), map(unpack, batch["ids"])):
+def _dealt(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
+    """Each block's distinct words or pairs and their counts, in one row per shard that gets any."""
+    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        ids = unpack(block["ids"][0])
+        if "words" in block.column_names:
+            keys, counts = unpack(block["words"][0]), np.bincount(ids[ids != _GAP])
+        else:
             keys = pair_keys(ids[:-1], ids[1:])
             keys, counts = count_pairs(keys[keys >= 0])
-            owners = (pd.util.hash_array(keys) % shards).astype(np.min_scalar_type(shards))
-            order = np.argsort(owners, kind="stable")
-            used, starts = np.unique(owners[order], return_index=True)
-            shares = np.split(order, starts)[1:]
-            yield {
-                "block": np.full(len(used), block),
-                "shard": used.astype(np.int64),
-                "keys": [pack(keys[share]) for share in shares],
-                "counts": [pack_narrow(counts[share]) for share in shares],
-            }
-
-
-def _frequent_pairs(dealt: pa.Table, min_count: int) -> Iterator[Columns]:
-    keys, counts = count_pairs(unpack_all(dealt["keys"]), unpack_all(dealt["counts"]))
+        owners = pd.util.hash_array(keys, categorize=False) % shards
+        order = np.argsort(owners.astype(np.min_scalar_type(shards)), kind="stable")
+        used, starts = np.unique(owners[order], return_index=True)
+        shares = np.split(order, starts)[1:]
+        yield {
+            "block": np.full(len(used), block["block"][0].as_py()),
+            "shard": used.astype(np.int64),
+            "keys": [pack(keys[share]) for share in shares],
+            "counts": [pack_narrow(counts[share]) for share in shares],
+        }
+
+
+def _frequent(dealt: pa.Table, min_count: int) -> Iterator[Columns]:
+    """Add up the counts that a shard was dealt."""
+    keys, counts = unpack_all(dealt["keys"]), unpack_all(dealt["counts"])
+    if keys.dtype == object:
+        places, keys = pd.factorize(keys)
+        counts = np.bincount(places, counts).astype(np.int64)
+    else:
+        keys, counts = count_pairs(keys, counts)
     is_frequent = counts >= min_count
     shard = np.full(is_frequent.sum(), dealt["shard"][0].as_py())
     yield {"shard": shard, "key": keys[is_frequent], "count": counts[is_frequent]}
 
 
 def _answers(dealt: pa.Table, frequent: pa.Table) -> Iterator[Columns]:
-    """For each block that sent pairs to a shard, the frequent ones among them with their ids."""
+    """For each block that dealt keys to a shard, the frequent ones among them with their ids."""
     keys, ids = frequent["key"].to_numpy(), frequent["id"].to_numpy()
     index = pd.Index(keys)
     places = (index.get_indexer(unpack(asked)) for asked in dealt["keys"])
@@ -213,3 +186,18 @@ def _answers(dealt: pa.Table, frequent: pa.Table) -> Iterator[Columns]:
         "keys": [pack(keys[each]) for each in found],
         "ids": [pack_narrow(ids[each]) for each in found],
     }
+
+
+def _renamed(block: pa.Table, answers: pa.Table) -> Iterator[Columns]:
+    """A block as the ids of the frequent words or pairs that begin at each place, and gaps."""
+    known, ids = pd.Index(unpack_all(answers["keys"])), unpack(block["ids"][0])
+    id_or_gap = np.append(unpack_all(answers["ids"]), _GAP)
+    if "words" in block.column_names:
+        ids = np.append(id_or_gap[known.get_indexer(unpack(block["words"][0]))], _GAP)[ids]
+    else:
+        ids = np.append(id_or_gap[known.get_indexer(pair_keys(ids[:-1], ids[1:]))], _GAP)
+    # An id between two gaps is part of no pair, and one gap does as well as several.
+    is_id = ids != _GAP
+    is_paired = is_id & (np.roll(is_id, 1) | np.roll(is_id, -1))
+    ids = ids[is_paired | np.roll(is_paired, 1)]
+    yield {"block": block["block"].to_numpy(), "ids": [pack(ids.astype(np.int32))]}
