@@ -7,8 +7,7 @@ Texts are parsed by `recompression`, and three rounds then find out which names
 2. The anchors of the remaining windows. A window whose anchor no other document has is original.
 3. The names of the windows that are still in doubt, which settle the ends of repeats to the word.
 
-A round shuffles each name once. Hot names are reduced where they lie instead, so a passage may be
-in any share of the documents.
+A round is one shuffle of names, which `shared_names` keeps even however many documents have one.
 """
 
 from collections.abc import Iterator
@@ -23,8 +22,8 @@ from pyspark.sql import functions as F
 from labtrail.llm import recompression
 from labtrail.llm.blocks import Spans, TextBlock, lists_of, offsets_of
 from labtrail.llm.documents import annotate, document_key, fetch
+from labtrail.llm.shared_names import ORDER, shared
 from labtrail.llm.workers import Blocks, Columns, map_blocks, map_texts
-from labtrail.operators.frames import aggregate, derive
 from labtrail.storage.scratch import (
     MeasuredTable,
     materialize,
@@ -34,15 +33,10 @@ from labtrail.storage.scratch import (
 )
 
 WINDOW_WORDS = 50
-# Names that occur about this often are hot. A sample finds them, which affects only the plan.
-HOT_STRETCHES = 500
-_SAMPLE_SHARE = 0.01
 
-# Stretches of a text's words, each with both halves of a name, or with an anchor.
+# Stretches of a text's words, each with both halves of a name. An anchor needs only one.
 _NAMED = "array<struct<start: int, end: int, high: long, low: long>>"
-_ANCHORED = "array<struct<start: int, end: int, name: long>>"
-_NAME = "struct(high, low) AS name"
-_ORDER = f"coalesce(doc_key.doc_id, {2**63 - 1}L)"
+_ANCHORED = "array<struct<start: int, end: int, high: long>>"
 # Hashes don't repeat enough to pay for a dictionary, and readers hold a row group at a time.
 _STORAGE = {"parquet.enable.dictionary": "false", "parquet.block.size": str(32 * 2**20)}
 
@@ -73,19 +67,19 @@ def _repeats(texts: DataFrame, window: int) -> DataFrame:
     """The `spans` of each `doc_key` that earlier documents have."""
     parsed = map_texts(texts, partial(_parse, window=window), f"long {_NAMED}, anchors {_ANCHORED}")
     parsed = materialize(parsed, **_STORAGE)
-    symbols = parsed.selectExpr("doc_key", "inline(long)").selectExpr("*", _NAME)
-    copied = _outermost(_in_later_documents(symbols))
+    copied = _outermost(_in_later_documents(parsed.selectExpr("doc_key", "inline(long)")))
 
     # The first copy of a window never lies within a copied symbol, so it always remains.
     is_settled = "exists(spans, span -> span.start <= each.start AND each.end <= span.end) IS TRUE"
     unsettled = f"inline(filter(anchors, each -> NOT ({is_settled})))"
     anchors = annotate(parsed.drop("long"), copied, "doc_key").selectExpr("doc_key", unsettled)
-    in_doubt = measure(_joined_up(_shared(anchors), overlap=window - 1))
+    in_doubt = shared(anchors.selectExpr("*", "0L AS low"))
+    in_doubt = measure(_joined_up(in_doubt, overlap=window - 1))
 
     name_windows = partial(_named_windows, window=window)
     named = map_blocks(fetch(texts, in_doubt, "doc_key"), name_windows, _with_key(texts, "windows"))
     named = materialize(named, **_STORAGE).selectExpr("doc_key", "inline(windows)")
-    windows = _in_later_documents(named.selectExpr("*", _NAME))
+    windows = _in_later_documents(named)
     return _joined_up(windows.union(copied.rows.selectExpr("doc_key", "inline(spans)")), overlap=0)
 
 
@@ -93,21 +87,8 @@ def _with_key(texts: DataFrame, column: str) -> str:
     return f"doc_key {texts.schema['doc_key'].dataType.simpleString()}, {column} {_NAMED}"
 
 
-def _shared(stretches: DataFrame) -> DataFrame:
-    """The stretches whose `name` occurs under several ids, each with the `first` of those."""
-    stretches = stretches.select("doc_key", "start", "end", "name")
-    ends = {"first": f"min({_ORDER})", "last": f"max({_ORDER})"}
-    draws = stretches.select("name").sample(_SAMPLE_SHARE, 0).groupBy("name").count()
-    hot = measure(draws.where(F.col("count") >= HOT_STRETCHES * _SAMPLE_SHARE))
-    hot = measure(aggregate(fetch(stretches, hot, "name"), ["name"], ends))
-    marked = annotate(stretches, hot, "name")
-    by_name = {end: f"{sql} OVER (PARTITION BY name)" for end, sql in ends.items()}
-    others = derive(marked.where("first IS NULL"), by_name)
-    return marked.where("first IS NOT NULL").union(others).where("first < last")
-
-
 def _in_later_documents(stretches: DataFrame) -> DataFrame:
-    return _shared(stretches).where(f"first < {_ORDER}").select("doc_key", "start", "end")
+    return shared(stretches).where(f"first < {ORDER}").select("doc_key", "start", "end")
 
 
 def _outermost(symbols: DataFrame) -> MeasuredTable:
@@ -145,7 +126,7 @@ def _parse(block: TextBlock, window: int) -> Columns:
     is_first = np.diff(words.owners[places], prepend=-1) > 0
     is_first[1:] |= names[1:] != names[:-1]
     starts, ends = places[is_first], places[np.roll(is_first, -1)] + window
-    return {"long": long, "anchors": _per_text(words, starts, ends, name=names[is_first])}
+    return {"long": long, "anchors": _per_text(words, starts, ends, high=names[is_first])}
 
 
 def _named_windows(blocks: Blocks, window: int) -> Iterator[Columns]:
