@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from labtrail.llm.phrase_counts import count_phrases
 from labtrail.operators.frames import union_all
-from labtrail.operators.groups import lookup, number_rows
-from labtrail.storage.scratch import LookupTable, MeasuredTable, measure
+from labtrail.operators.groups import HeavyGroups, lookup
+from labtrail.operators.scans import POSITION
+from labtrail.storage.scratch import LookupTable, MeasuredTable, materialize, measure
 
 UNKNOWN_LANGUAGE = "und"
 # The score of a phrase whose parts never occur apart.
@@ -50,9 +51,11 @@ def find_collocations(docs: DataFrame, phrases: Phrases = Phrases()) -> DataFram
         shorter = measure(_spelt_out(table, shorter))
         candidates.append(_scored(_unabsorbed(shorter.rows, longer, phrases.absorbed_percent)))
 
-    scored = measure(union_all(candidates).selectExpr("*", "-score AS weakness", "-a AS rarity"))
-    order = ["weakness", "rarity", "phrase"]
-    ranked = number_rows(scored.rows, order, "rank", ["lang"], at_most=scored.count)
+    scored = materialize(union_all(candidates))
+    scored = scored.selectExpr("*", "-score AS weakness", "-a AS rarity")
+    # There are few languages, so each is ranked by many tasks.
+    in_order = HeavyGroups(scored, ("lang",)).ordered(["weakness", "rarity", "phrase"])
+    ranked = in_order.derive({"rank": POSITION}).rows
     best = ranked.where(F.col("rank") <= phrases.per_language)
     best = lookup(best, counts.totals.for_join, ["lang"])
     return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
@@ -61,15 +64,16 @@ def find_collocations(docs: DataFrame, phrases: Phrases = Phrases()) -> DataFram
 def _spelt_out(phrases: DataFrame, shorter: MeasuredTable) -> DataFrame:
     """Each phrase's `lang` and `words`, and the counts of its first and its last 1, 2... words."""
     side = shorter.for_join
-    for part in ("left", "right"):
-        named = side.rows.selectExpr(f"id AS {part}", f"struct(*) AS {part}_part")
-        phrases = lookup(phrases, LookupTable(named, side.is_broadcast), [part])
+    of_right, of_left = ("element_at(words, -1) AS word", "tails"), ("lang", "words", "heads")
+    for part, columns in (("right", of_right), ("left", of_left)):
+        known = side.rows.selectExpr(f"id AS {part}", *columns)
+        phrases = lookup(phrases, LookupTable(known, side.is_broadcast), [part]).drop(part)
     return phrases.selectExpr(
         "id",
-        "left_part.lang",
-        "array_append(left_part.words, element_at(right_part.words, -1)) AS words",
-        "array_append(left_part.heads, count) AS heads",
-        "array_append(right_part.tails, count) AS tails",
+        "lang",
+        "array_append(words, word) AS words",
+        "array_append(heads, count) AS heads",
+        "array_append(tails, count) AS tails",
     )
 
 

@@ -83,6 +83,8 @@ def count_phrases(texts: DataFrame, min_count: int, max_words: int) -> PhraseCou
             if length < max_words:
                 asked = dealt.drop("counts")
                 answers = map_cogroups(asked, tables[-1], ["shard"], _answers, _ANSWERS, shards)
+                # Storing the answers frees the questions and their shuffle before the blocks move.
+                answers = dealt_table.store(answers, **LARGE_CELLS)
                 blocks = map_cogroups(blocks, answers, ["block"], _renamed, _RENAMED, shards)
                 blocks = blocks_table.store(blocks, **LARGE_CELLS)
 
