@@ -4,19 +4,41 @@ from typing import NamedTuple
 
 
 class Family(NamedTuple):
-    """The `names` that a family of licences goes by, and sentences of its standard `notices`."""
+    """The `names` that a family of licences goes by, and sentences of its standard `notices`.
 
+    `terms` are the words and word pairs, in lower case, that set it apart from all other families.
+    """
+
+    terms: tuple[str, ...]
     names: tuple[str, ...]
     notices: tuple[str, ...] = ()
 
 
+def _creative_commons(*variants: tuple[str, str]) -> tuple[str, ...]:
+    """The short and the full names, in each version, of licences given by both their suffixes."""
+    versions = ("", "2.0 Generic", "3.0 Unported", "4.0 International")
+    return tuple(
+        name
+        for short, full in variants
+        for version in versions
+        for name in (
+            f"CC BY{short} {version[:3] or 'license'}",
+            f"Creative Commons Attribution{full} {version} License",
+        )
+    )
+
+
 FAMILIES = {
-    "agpl": Family(("GNU Affero General Public License", "AGPL-3.0", "AGPLv3")),
+    "agpl": Family(
+        ("affero", "agpl", "agplv3"), ("GNU Affero General Public License", "AGPL-3.0", "AGPLv3")
+    ),
     "apache": Family(
+        ("apache", "in compliance"),
         ("Apache License, Version 2.0", "Apache License", "Apache Software License", "Apache-2.0"),
         ("You may not use this file except in compliance with the License.",),
     ),
     "bsd": Family(
+        ("bsd", "binary forms"),
         ("BSD License", "BSD-style license", "BSD-2-Clause", "BSD-3-Clause"),
         (
             "Redistribution and use in source and binary forms, with or without modification, are"
@@ -24,25 +46,35 @@ FAMILIES = {
         ),
     ),
     "cc-by": Family(
-        (
-            "CC BY 3.0",
-            "CC BY 4.0",
-            "Creative Commons Attribution License",
-            "Creative Commons Attribution 4.0 International License",
-        )
+        tuple(f"{word} {end}" for word in ("by", "attribution") for end in (2, 3, 4, "license")),
+        _creative_commons(("", "")),
     ),
     "cc-by-nc": Family(
+        ("by nc", "attribution noncommercial", "attribution non"),
         (
             "CC BY-NC",
-            "CC BY-NC 4.0",
-            "CC BY-NC-ND 4.0",
-            "CC BY-NC-SA 4.0",
-            "Creative Commons Attribution-NonCommercial",
-        )
+            "Creative Commons Attribution Non-Commercial",
+            *_creative_commons(
+                ("-NC", "-NonCommercial"),
+                ("-NC-ND", "-NonCommercial-NoDerivatives"),
+                ("-NC-SA", "-NonCommercial-ShareAlike"),
+            ),
+        ),
+    ),
+    "cc-by-nd": Family(
+        ("by nd", "attribution noderivatives", "attribution noderivs"),
+        (
+            "CC BY-ND",
+            "Creative Commons Attribution-NoDerivs",
+            *_creative_commons(("-ND", "-NoDerivatives")),
+        ),
+    ),
+    "cc-by-sa": Family(
+        ("by sa", "attribution sharealike"),
+        ("CC BY-SA", *_creative_commons(("-SA", "-ShareAlike"))),
     ),
-    "cc-by-nd": Family(("CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives")),
-    "cc-by-sa": Family(("CC BY-SA", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike")),
     "gpl": Family(
+        ("gnu general", "gpl", "gplv2", "gplv3"),
         ("GNU General Public License", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3"),
         (
             "This program is free software: you can redistribute it and/or modify it under the"
@@ -50,6 +82,7 @@ FAMILIES = {
         ),
     ),
     "lgpl": Family(
+        ("gnu lesser", "lgpl"),
         ("GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0"),
         (
             "This library is free software; you can redistribute it and/or modify it under the"
@@ -57,18 +90,23 @@ FAMILIES = {
         ),
     ),
     "mit": Family(
+        ("mit", "expat", "hereby granted"),
         ("MIT License", "MIT licence", "Expat License"),
         (
+            "License: MIT",
+            "Licensed under MIT.",
             "SPDX-License-Identifier: MIT",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
             " software and associated documentation files",
         ),
     ),
     "mpl": Family(
+        ("mozilla public", "mpl"),
         ("Mozilla Public License", "MPL-2.0"),
         ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     ),
     "proprietary": Family(
+        ("rights reserved", "proprietary", "unauthorized copying", "be reproduced"),
         (),
         (
             "All rights reserved.",
@@ -78,6 +116,7 @@ FAMILIES = {
         ),
     ),
     "public-domain": Family(
+        ("cc0", "unlicense", "public domain"),
         ("CC0", "CC0 1.0 Universal", "Unlicense"),
         (
             "This work is dedicated to the public domain.",
@@ -114,6 +153,14 @@ LOOKALIKES = (
     "Mozilla and BSD are names of software.",
 )
 
+# A clause that denies a licence. It runs to the end of its sentence, or to where that turns.
+DENIAL = (
+    r"(?i)(?:\bnot|\bnever|\bno\s+longer|n\Wt)\s+(?:be\s+|been\s+)?"
+    r"(?:(?:licen[sc]ed|released|distributed|published|available|offered)\s+)?"
+    r"(?:under|covered\s+by|subject\s+to|in\s+the\s+public)\b"
+    r"(?s:.*?)(?=[.;!?](?:\s|$)|\b(?:but|instead|it\s+is)\b|$)"
+)
+
 # Words that say nothing alone. They count only in a pair with another word.
 FUNCTION_WORDS = frozenset(
     "a an and any are as at be but by can for in into is it its may no not of or than that the"

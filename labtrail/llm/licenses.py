@@ -1,9 +1,10 @@
 """Find licence notices with a trained paragraph classifier, and confirm them against templates.
 
 A multinomial logistic regression over the presence of words and word pairs assigns each paragraph
-to a licence family or to `UNKNOWN`. The probability of `UNKNOWN` is calibrated on held-out examples
-by Platt scaling. A prediction is confirmed if the paragraph has most of the n-grams of one of its
-family's templates.
+to a licence family or to `UNKNOWN`. The probability of `UNKNOWN` is calibrated by Platt scaling, on
+wordings that were wholly held out. A paragraph is judged once for each family whose terms it has,
+without its denials and without what speaks only for other families, so it may grant several. A
+prediction is confirmed if the paragraph has most of the n-grams of one of its family's templates.
 
 Training uses Spark ML. The scan is one SQL expression over each text, with the model as a constant,
 so it needs no shuffle, and no Python runs on the executors.
@@ -11,6 +12,7 @@ so it needs no shuffle, and no Python runs on the executors.
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -19,7 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtrail.functions.literals import double_literal, json_literal, let, text_literal
-from labtrail.llm.license_templates import FAMILIES, FUNCTION_WORDS, LOOKALIKES, PHRASINGS, Family
+from labtrail.llm.license_templates import (
+    DENIAL,
+    FAMILIES,
+    FUNCTION_WORDS,
+    LOOKALIKES,
+    PHRASINGS,
+    Family,
+)
 from labtrail.storage.scratch import materialize
 
 UNKNOWN = "unknown"
@@ -30,7 +39,7 @@ CONFIRMING_SHARE = 0.75
 _PARAGRAPHS = r"split(coalesce(text, ''), r'\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[ \t\r]*\n))')"
 _WORDS = r"split(lower({}), r'[^\p{{L}}\p{{N}}]+')"
 _EXAMPLES_PER_CLASS = 240
-# One word in so many is left out of an example, and one example in so many is kept to calibrate.
+# One word in so many is left out of an example, and one wording in so many is kept to calibrate.
 _WORD_DROPOUT, _HELD_OUT = 10, 4
 # The examples are few, so more tasks would only slow the optimizer's many passes.
 _TRAINING_TASKS = 2
@@ -44,6 +53,9 @@ class LicenseModel:
     # The n-grams of each template of each class, and all n-grams that the classifier knows.
     templates: Sequence[Sequence[Sequence[str]]]
     vocabulary: Sequence[str]
+    # For each class, the n-grams that set it apart, and those that only other families use.
+    terms: Sequence[Sequence[str]]
+    foreign: Sequence[Sequence[str]]
     # Each n-gram's weight for each class, and the slope and intercept of the calibration.
     weights: Sequence[Sequence[float]] = ()
     intercepts: Sequence[float] = ()
@@ -82,9 +94,16 @@ class LicenseModel:
         share = f"size(array_intersect(template, {ngrams})) / size(template)"
         return f"coalesce(array_max(transform({chosen}, template -> {share})), 0D)"
 
-    def finding(self, place: str, ngrams: str, logits: str) -> str:
-        """SQL for what a paragraph says, under its likeliest family."""
-        families = f"slice({logits}, 2, {len(self.classes) - 1})"
+    def named_classes(self, ngrams: str) -> str:
+        """SQL for the numbers of the classes whose terms are among some n-grams."""
+        terms = json_literal(self.terms, "array<array<string>>")
+        if_named = f"(terms, label) -> IF(arrays_overlap(terms, {ngrams}), label, 0)"
+        return f"array_remove(transform({terms}, {if_named}), 0)"
+
+    def finding(self, place: str, ngrams: str) -> str:
+        """SQL for what a paragraph says of the family with the number `label`."""
+        own = f"array_except({ngrams}, {json_literal(self.foreign, 'array<array<string>>')}[label])"
+        logits = "logits"
         among_families = f"exp({logits}[label] - {self.family_total(logits)})"
         fields = (
             f"'paragraph', {place},"
@@ -92,8 +111,7 @@ class LicenseModel:
             f" 'probability', (1 - {self.unknown_probability(logits)}) * {among_families},"
             f" 'template_share', {self.similarity(ngrams, 'label')}"
         )
-        label = f"int(array_position({families}, array_max({families})))"
-        return let("label", label, f"named_struct({fields})")
+        return let(logits, self.logits(own), f"named_struct({fields})")
 
 
 def fit_license_model(
@@ -111,39 +129,41 @@ def fit_license_model(
     spark = docs.sparkSession
     wordings = [LOOKALIKES] + [
         [phrasing.format(name) for name in names for phrasing in PHRASINGS] + [*notices] * 4
-        for names, notices in families.values()
+        for _, names, notices in families.values()
     ]
-    texts = [(), *(names + notices for names, notices in families.values())]
+    texts = [(), *(names + notices for _, names, notices in families.values())]
     templates, worded = _template_ngrams(spark, texts), _template_ngrams(spark, wordings)
-    known = {ngram for group in worded for ngrams in group for ngram in ngrams}
-    model = LicenseModel([UNKNOWN, *families], templates, sorted(known))
+    used = [{ngram for ngrams in group for ngram in ngrams} for group in worded]
+    terms = [(), *(family.terms for family in families.values())]
+    foreign = [sorted(set().union(*used[1:]) - own) for own in used]
+    vocabulary = sorted(set().union(*used))
+    model = LicenseModel([UNKNOWN, *families], templates, vocabulary, terms, foreign)
 
     prose = materialize(_prose(docs, model, sample_docs, max_paragraphs))
-    examples = _notices(spark, wordings, model, prose, max_paragraphs).unionByName(
-        prose.selectExpr("0 AS label", "ngrams", "xxhash64(slot) AS draw")
+    examples = _notices(spark, wordings, texts, model, prose, max_paragraphs).unionByName(
+        prose.selectExpr("0 AS label", "ngrams", "xxhash64(slot) AS draw", _held_out("slot"))
     )
     in_order = examples.repartition(_TRAINING_TASKS, "draw").sortWithinPartitions("draw")
     examples = materialize(in_order).coalesce(_TRAINING_TASKS)
-    is_held_out = F.expr(f"pmod(draw, {_HELD_OUT}) = 0")
-    return _calibrated(_fitted(model, examples.where(~is_held_out)), examples.where(is_held_out))
+    return _calibrated(_fitted(model, examples.where("NOT held_out")), examples.where("held_out"))
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, min_probability: float = 0.5) -> DataFrame:
     """One row per input row, after classifying every paragraph of its text.
 
-    `findings` lists each `paragraph` (from 0) with a `family` of at least `min_probability` and its
-    `template_share`. `licenses` are the confirmed families in alphabetical order. `license` is the
-    likeliest of them, with its `probability`; among equals it is the earliest.
+    `findings` lists each `paragraph` (from 0) with each `family` of at least `min_probability` and
+    its `template_share`. `licenses` are the confirmed families in alphabetical order. `license` is
+    the likeliest of them, with its `probability`; among equals it is the earliest.
 
     A text without a confirmed notice, such as a null or empty one, is `UNKNOWN` with a null
     probability. Null and repeated ids pass through, and an empty table gives no rows.
     """
-    ngrams = model.ngrams(_WORDS.format("paragraph"))
-    describe = f"(paragraph, n) -> named_struct('n', n, 'ngrams', {ngrams})"
-    described = f"transform({_PARAGRAPHS}, {describe})"
-    # A paragraph without a known n-gram has only the intercepts, and no template could confirm it.
-    finding = let("logits", model.logits("p.ngrams"), model.finding("p.n", "p.ngrams", "logits"))
-    classified = f"transform(filter({described}, p -> size(p.ngrams) > 0), p -> {finding})"
+    is_term = _is_in("ngram", chain(*model.terms))
+    has_term = f"exists({model.ngrams(_WORDS.format('paragraph'))}, ngram -> {is_term})"
+    granted = model.ngrams(_WORDS.format(f"regexp_replace(paragraph, {text_literal(DENIAL)}, '')"))
+    by_family = f"transform({model.named_classes('said')}, label -> {model.finding('n', 'said')})"
+    judge = f"(paragraph, n) -> IF({has_term}, {let('said', granted, by_family)}, array())"
+    classified = f"flatten(transform({_PARAGRAPHS}, {judge}))"
     by_probability = "f -> named_struct('doubt', -f.probability, 'finding', f)"
     is_likely = f"f -> f.probability >= {double_literal(min_probability)}"
     return (
@@ -184,11 +204,15 @@ def _prose(docs: DataFrame, model: LicenseModel, sample_docs: int, slots: int) -
 def _notices(
     spark: SparkSession,
     wordings: Sequence[Sequence[str]],
+    templates: Sequence[Sequence[str]],
     model: LicenseModel,
     prose: DataFrame,
     slots: int,
 ) -> DataFrame:
-    """Variations of each class's wordings. One that has lost what names its family is left out."""
+    """Variations of each class's wordings. One that has lost what names its family is left out.
+
+    All variations of a wording are `held_out` or none is. Those of the `templates` never are.
+    """
     own = f"{json_literal(wordings, 'array<array<string>>')}[label]"
     text = let("own", own, "own[int(id % size(own))]")
     is_left = f"(word, place) -> pmod(xxhash64(id, place), {_WORD_DROPOUT}) > 0"
@@ -199,15 +223,20 @@ def _notices(
             "label",
             f"{model.ngrams(f'filter({_WORDS.format(text)}, {is_left})')} AS notice",
             "xxhash64(id, 'example') AS draw",
+            f"NOT {_is_in(text, chain(*templates))} AND {_held_out(text)}",
             f"pmod(xxhash64(id), {2 * slots}) AS slot",
         )
         .where(f"label = 0 OR {model.similarity('notice', 'label')} >= {CONFIRMING_SHARE}")
     )
     return varied.join(prose, "slot", "left").selectExpr(
-        "label", "array_union(notice, coalesce(ngrams, array())) AS ngrams", "draw"
+        "label", "array_union(notice, coalesce(ngrams, array())) AS ngrams", "draw", "held_out"
     )
 
 
+def _held_out(value: str) -> str:
+    return f"pmod(xxhash64({value}), {_HELD_OUT}) = 0 AS held_out"
+
+
 def _fitted(model: LicenseModel, examples: DataFrame) -> LicenseModel:
     vectorizer = CountVectorizerModel.from_vocabulary(model.vocabulary, "ngrams", "features")
     learner = LogisticRegression(

@@ -1,5 +1,6 @@
 import re
 
+import numpy as np
 import pytest
 
 from labtrail.llm.licenses import UNKNOWN, fit_license_model, scan_licenses
@@ -26,6 +27,21 @@ HELD_OUT = {
     "Licensed under the Example Widget Agreement.": UNKNOWN,
     "All tables are reserved tonight.": UNKNOWN,
 }
+COMMONS = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+# Made-up notices whose families are easily confused, added up or denied.
+DELICATE = {
+    COMMONS.format(""): ["cc-by"],
+    COMMONS.format("-NonCommercial"): ["cc-by-nc"],
+    COMMONS.format("-NonCommercial-NoDerivatives"): ["cc-by-nc"],
+    COMMONS.format("-NoDerivatives"): ["cc-by-nd"],
+    COMMONS.format("-ShareAlike"): ["cc-by-sa"],
+    "Dual licensed under the MIT License and the GNU General Public License.": ["gpl", "mit"],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["apache", "mit"],
+    "Text under CC BY 4.0, pictures under CC BY-NC 4.0.": ["cc-by", "cc-by-nc"],
+    "License: MIT": ["mit"],
+    "This file is not licensed under the MIT License.": [],
+    "It isn't released under CC BY 4.0 but under the Mozilla Public License.": ["mpl"],
+}
 SAMPLE_NOTICES = {
     "MIT License": "mit",
     "Apache License": "apache",
@@ -51,6 +67,37 @@ def test_unseen_wordings_get_their_family(spark, model):
     assert {notice: found[number].license for number, notice in enumerate(HELD_OUT)} == HELD_OUT
 
 
+def test_similar_several_and_denied_licences_are_told_apart(spark, model):
+    found = by_key(scan_licenses(corpus.documents(spark, enumerate(DELICATE)), model), "doc_id")
+    assert {notice: found[number].licenses for number, notice in enumerate(DELICATE)} == DELICATE
+
+
+def plain_findings(model, text):
+    words = re.findall(r"[^\W_]+", text.lower())
+    ngrams = {*words, *map(" ".join, zip(words, words[1:]))}.intersection(model.vocabulary)
+    for label, family in enumerate(model.classes):
+        if ngrams.intersection(model.terms[label]):
+            is_present = np.isin(model.vocabulary, list(ngrams.difference(model.foreign[label])))
+            odds = np.exp(is_present @ np.array(model.weights) + model.intercepts)
+            slope, intercept = model.calibration
+            is_notice = 1 / (1 + np.exp(slope * np.log(odds[0] / odds[1:].sum()) + intercept))
+            share = max(len(ngrams.intersection(own)) / len(own) for own in model.templates[label])
+            yield pytest.approx((0, family, is_notice * odds[label] / odds[1:].sum(), share))
+
+
+def test_findings_equal_a_plain_computation_and_are_calibrated(spark, model):
+    texts = [*HELD_OUT, *list(DELICATE)[:-2]]
+    found = by_key(scan_licenses(corpus.documents(spark, enumerate(texts)), model, 0), "doc_id")
+    for number, text in enumerate(texts):
+        assert list(map(tuple, found[number].findings)) == list(plain_findings(model, text))
+    errors = [
+        finding.probability - (finding.family == family)
+        for number, family in enumerate(HELD_OUT.values())
+        for finding in found[number].findings
+    ]
+    assert np.mean(np.square(errors)) < 0.05
+
+
 def test_the_scan_finds_the_samples_notices_in_the_jvm_alone(sample_docs, sample_texts, model):
     scan = scan_licenses(sample_docs, model)
     assert not re.search("Exchange|Python|Pandas|Arrow", physical_plan(scan))
