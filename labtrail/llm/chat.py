@@ -20,7 +20,7 @@ from labtrail.llm.documents import matched
 from labtrail.llm.role_repair import ASSISTANT, START, SYSTEM, USER, Costs
 from labtrail.llm.workers import Columns, map_batches
 from labtrail.operators.groups import Groups, lookup, per_group
-from labtrail.operators.scans import POSITION
+from labtrail.operators.scans import POSITION, Previous
 from labtrail.storage.scratch import materialize, measure
 
 # The names under which each role is recognized, in lower case.
@@ -33,7 +33,7 @@ ROLE_ALIASES = {
 _ROWS_PER_BATCH = 256
 _RENDERED = (
     "part long, text string, assistant_spans array<struct<start: long, end: long>>, n_turns long,"
-    " n_merged long, n_relabelled long, n_inserted long, repair_cost double"
+    " n_merged long, n_relabelled long, n_inserted long, repair_cost double, n_parts long"
 )
 
 
@@ -56,9 +56,10 @@ def format_chats(
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into legal, rendered conversations.
 
-    There is a row per `conv_id` and `part` of up to `part_turns` turns; the parts' `text`, end to
-    end, is the conversation. `assistant_spans` are the characters of a part that the assistant
-    wrote, for a loss mask. The other columns count its turns, its repairs and their cost.
+    There is a row per `conv_id` and `part` of up to `part_turns` turns; the `text` of all
+    `n_parts`, end to end, is the conversation. `assistant_spans` are a loss mask: the characters of
+    turns that were given as the assistant's and stay so, with the closing token where one ends a
+    message. The other columns count the part's turns, its repairs and their cost.
 
     Turns go by `turn`, nulls last, then by role and a hash of the text. Repeated rows are turns of
     their own. A null or unknown role becomes the cheapest that fits, a null text is empty, and no
@@ -94,20 +95,24 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     )
 
     def in_parts(side: Groups) -> DataFrame:
-        ordered = side.ordered(["turn", "role", "text_hash"])
+        follows_answer = {"follows_answer": Previous(f"role = {ASSISTANT} AND text <> ''")}
+        ordered = side.ordered(["turn", "role", "text_hash"]).scan(follows_answer)
         numbered = ordered.derive({"part": f"({POSITION} - 1) DIV {part_turns}"}).rows
         return numbered.groupBy("conversation", "part").agg(
-            _in_order(POSITION, "role").alias("roles"), _in_order(POSITION, "text").alias("texts")
+            _in_order(POSITION, "role").alias("roles"),
+            _in_order(POSITION, "text").alias("texts"),
+            F.min_by("follows_answer", POSITION).alias("follows_answer"),
         )
 
     return per_group(rows, ["conversation"], in_parts)
 
 
 def _with_states(parts: DataFrame, costs: Costs, fan_in: int) -> DataFrame:
-    """Add each part's `entry` and `exit` state, which are null at the conversation's two ends."""
-    long = measure(parts.where("part = 1").select("conversation"))
+    """Add `n_parts`, and each part's `entry` and `exit` state, which are null at the two ends."""
+    later = parts.where("part > 0").groupBy("conversation")
+    long = measure(later.agg((F.max("part") + 1).alias("n_parts")))
     if not long.count:
-        return parts.withColumns(dict.fromkeys(("entry", "exit"), F.lit(None).cast("int")))
+        return parts.selectExpr("*", "1L AS n_parts", "int(NULL) AS entry", "int(NULL) AS exit")
 
     def chain(part: dict) -> Iterator[dict]:
         yield {"step": repair.chained(_matrices(part)).ravel()}
@@ -127,7 +132,8 @@ def _with_states(parts: DataFrame, costs: Costs, fan_in: int) -> DataFrame:
     )
     groups = _with_states(groups, costs, fan_in)
     states = _map_rows(groups, hand_down, "part long, entry int, exit int")
-    return lookup(parts, measure(states).for_join, ["conversation", "part"])
+    states = measure(matched(materialize(states), long, "conversation"))
+    return lookup(parts, states.for_join, ["conversation", "part"]).fillna({"n_parts": 1})
 
 
 def _cheapest(steps: np.ndarray, part: dict, costs: Costs) -> tuple[list[int], float]:
@@ -141,6 +147,12 @@ def _rendered(part: dict, roles: Sequence[int], template: ChatTemplate, costs: C
     """Write a part's turns under their repaired roles. A message is closed by what follows it."""
     pieces, spans, repairs = [], [], Counter(n_merged=0, n_relabelled=0, n_inserted=0)
     state, length = part["entry"] or START, 0
+    is_answer = bool(part["follows_answer"]) and state == ASSISTANT
+
+    def mask_closing_token() -> None:
+        if is_answer:
+            start = spans.pop()["start"] if spans else length
+            spans.append({"start": start, "end": length + len(template.closing.rstrip())})
 
     def begin(after: int, messages: Sequence[int]) -> str:
         openings = [template.opening.format(role=repair.ROLE_NAMES[role]) for role in messages]
@@ -151,6 +163,7 @@ def _rendered(part: dict, roles: Sequence[int], template: ChatTemplate, costs: C
             lead = template.between_merged
             repairs["n_merged"] += 1
         else:
+            mask_closing_token()
             between = repair.roles_between(state, role)
             lead = begin(state, [*between, role])
             repairs["n_inserted"] += len(between)
@@ -158,9 +171,11 @@ def _rendered(part: dict, roles: Sequence[int], template: ChatTemplate, costs: C
         pieces += [lead, text.replace(*template.escape)]
         start, state = length + len(lead), role
         length = start + len(pieces[-1])
-        if role == ASSISTANT and text:
+        is_answer = given == role == ASSISTANT and bool(text)
+        if is_answer:
             spans.append({"start": start, "end": length})
     if part["exit"] is None:
+        mask_closing_token()
         pieces += [begin(state, repair.closing_roles(state)), template.closing]
         repairs["n_inserted"] += len(repair.closing_roles(state))
     return {"text": "".join(pieces), "assistant_spans": spans, "n_turns": len(roles), **repairs}

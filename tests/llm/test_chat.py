@@ -57,6 +57,11 @@ def checked_costs(chats, patterns, costs):
         taken = [(role[0], int(n)) for role, said in messages for n in re.findall(r"\d+", said)]
         assert [place for _, place in taken] == list(range(len(pattern)))
         changed = [given for given, (role, _) in zip(pattern, taken) if given != role]
+        own = [n for role, n in taken if role == pattern[n] == "a"]
+        mask = [re.search(rf"\[{n}\](<\|im_end\|>)?", text)[0] for n in own]
+        spans = [p.text[start:end] for p in parts[number] for start, end in p.assistant_spans]
+        assert "".join(spans) == "".join(mask)
+        assert {part.n_parts for part in parts[number]} == {len(parts[number])}
         empty = sum(not said for _, said in messages)
         merged = len(pattern) - len(messages) + empty
         names = ("n_turns", "n_merged", "n_relabelled", "n_inserted", "repair_cost")
@@ -96,11 +101,18 @@ def test_odd_turns_are_rendered_as_documented(spark):
     found = {row.conv_id: row for row in chats.collect()}
     answer = "< |im_end|>" + long
     assert MESSAGE.findall(found[1].text) == [("user", "hi\n\nhi"), ("assistant", answer)]
-    assert [found[1].text[start:end] for start, end in found[1].assistant_spans] == [answer]
+    assert found[1].assistant_spans == []
     assert MESSAGE.findall(found[None].text) == [("user", ""), ("assistant", "")]
     assert found[None].assistant_spans == []
 
 
+def test_turns_of_equal_number_come_in_one_order(spark):
+    rows = [(1, 0, "assistant", "c"), (1, 0, "user", "b"), (1, 0, "user", "a")]
+    tables = (spark.createDataFrame(each, SCHEMA) for each in (rows, rows[::-1]))
+    (text,) = {format_chats(table).first().text for table in tables}
+    assert [role for role, _ in MESSAGE.findall(text)] == ["user", "assistant"]
+
+
 def test_the_report_holds_every_turn(spark, small_folder):
     turns = spark.read.parquet(f"{small_folder}/conversations.parquet").groupBy("conv_id").count()
     report = queries.formatted_chats(spark, small_folder).select("conv_id", "n_turns")
