@@ -59,19 +59,20 @@ class Rules:
 
 
 def apply_quality_rules(
-    docs: DataFrame, host_column: str = "source", rules: Rules = Rules()
+    docs: DataFrame, host_column: str | None = None, rules: Rules = Rules()
 ) -> DataFrame:
     """One row per input row: its measures, its host's shrunk failure rate, and if it is `kept`.
 
     The `MEASURES` count words, their code points, `SYMBOLS`, lines with a word that equal an
     earlier line, and words in five-word runs that the text has more than once. A document is kept
     unless it is `base_failed` or its host is `host_rejected`. `host_column` holds names or URLs.
+    By default it is `source`, and in a table without that column no document has a host.
 
     A null or empty text measures 0 throughout and fails. A document without a host is judged on its
     own, with a null `host_failure_rate`. Null and repeated ids pass through, each row counting for
     its host. A rate equal to its limit passes. An empty table gives no rows.
     """
-    rows = docs.select("doc_id", host_of(host_column).alias("host"), "text")
+    rows = docs.select("doc_id", _host(docs, host_column), "text")
     measured = materialize(_measured(rows))
     verdicts = measure(host_verdicts(measured, rules).drop("documents", "failures"))
     is_rejected = F.coalesce("host_rejected", F.lit(False))
@@ -87,14 +88,14 @@ def apply_quality_rules(
 
 
 def filter_by_rules(
-    docs: DataFrame, host_column: str = "source", rules: Rules = Rules()
+    docs: DataFrame, host_column: str | None = None, rules: Rules = Rules()
 ) -> DataFrame:
     """The rows that `apply_quality_rules` keeps, with all their columns.
 
     Only the rejected hosts are joined back. The base rules are applied anew to each text where it
     lies, since joining a verdict per document would shuffle the texts of a large corpus.
     """
-    host = host_of(host_column).alias("host")
+    host = _host(docs, host_column)
     verdicts = host_verdicts(_measured(docs.select(host, "text")), rules)
     rejected = measure(verdicts.where("host_rejected").select("host", "host_rejected"))
     marked = annotate(docs.select(host, F.struct("*").alias("row")), rejected, "host")
@@ -112,7 +113,11 @@ def host_of(column: str) -> Column:
 
 
 def host_verdicts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per `host`: `documents`, `failures`, the shrunk `host_failure_rate` and `host_rejected`."""
+    """Per `host`: `documents`, `failures`, the shrunk `host_failure_rate` and `host_rejected`.
+
+    A host is rejected if its own rate and the shrunk one both exceed the limit. So the prior can
+    spare a host, but in a corpus full of junk it can't condemn one.
+    """
     hosts = materialize(
         measured.where("host IS NOT NULL")
         .groupBy("host")
@@ -120,8 +125,9 @@ def host_verdicts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     )
     mean, strength = beta_prior(hosts)
     rate = (F.col("failures") + mean * strength) / (F.col("documents") + strength)
+    lower_rate = F.least(rate, F.col("failures") / F.col("documents"))
     return hosts.withColumns(
-        {"host_failure_rate": rate, "host_rejected": rate > rules.max_host_failure_rate}
+        {"host_failure_rate": rate, "host_rejected": lower_rate > rules.max_host_failure_rate}
     )
 
 
@@ -143,6 +149,12 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean, min(max(strength, weakest), strongest)
 
 
+def _host(docs: DataFrame, column: str | None) -> Column:
+    if column is None and "source" not in docs.columns:
+        return F.lit(None).cast("string").alias("host")
+    return host_of(column or "source").alias("host")
+
+
 def _measured(rows: DataFrame) -> DataFrame:
     return map_texts(rows, _measures, ", ".join(f"{name} long" for name in MEASURES))
 

@@ -96,6 +96,14 @@ def test_filtering_odd_rows_moves_no_text(odd_docs, nothing_is_small):
     assert corpus.unordered(row[:2] for row in kept.collect()) == corpus.unordered(expected)
 
 
+def test_clean_hosts_stay_in_a_corpus_of_mostly_junk_and_so_do_texts_without_a_source(spark):
+    rows = [(key, corpus.prose(key) if key < 40 else "junk", f"host{key}") for key in range(100)]
+    docs = corpus.documents(spark, rows)
+    for table in (docs, docs.drop("source")):
+        assert sorted(row.doc_id for row in filter_by_rules(table).collect()) == list(range(40))
+        assert apply_quality_rules(table).where("kept").count() == 40
+
+
 def test_the_prior_recovers_the_spread_of_the_true_rates(spark):
     draw = np.random.default_rng(0)
     sizes = draw.integers(1, 60, 5_000)
