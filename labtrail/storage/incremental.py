@@ -3,22 +3,21 @@
 A write may name its version, as a stream does with its batch number. Writing a version that is
 already committed does nothing, which makes a replayed batch harmless.
 
-A table consists of a few parts, which each version lists. Small parts are merged like the digits of
-a counter, so their number grows only with the logarithm of the writes. A large part is a folder per
-hash bucket of the column that rows are looked up by, and a lookup opens only its own buckets.
+A table is partitioned by a hash `bucket` of the column that rows are looked up by. A write rewrites
+the buckets that it touches into a new version, and notes in which versions the others lie.
 """
 
-import math
-from dataclasses import KW_ONLY, asdict, dataclass
+from collections.abc import Collection
+from dataclasses import KW_ONLY, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labtrail.operators.frames import local_table
+from labtrail.operators.frames import local_table, union_all
 from labtrail.operators.groups import rows_of
-from labtrail.storage.files import matching_paths, read_json, write_json
-from labtrail.storage.scratch import measure, temporary_tables
+from labtrail.storage.files import read_json, write_json
+from labtrail.storage.scratch import materialize, temporary_tables
 from labtrail.storage.versions import (
     CHANGES,
     SNAPSHOT,
@@ -28,94 +27,84 @@ from labtrail.storage.versions import (
     next_number,
 )
 
-# A part of n rows has about sqrt(n / this) buckets, so buckets grow in both size and number.
-ROWS_PER_SQUARED_BUCKET = 128
-_MOST_BUCKETS = 2**16
-_PARTS_FILE = "_parts.json"
-
-
-@dataclass(frozen=True)
-class _Part:
-    """What one version wrote. It is the merger of `level` generations of earlier parts."""
-
-    folder: str
-    level: int
-    rows: int
-    buckets: int
+# The buckets of a new table. It pays to have many more of them than a batch has keys.
+BUCKETS_SETTING = "spark.labtrail.tableBuckets"
+DEFAULT_BUCKETS = 32
+_HOMES_FILE = "_homes.json"
 
 
 @dataclass(frozen=True)
 class _Table:
-    """`schema` is DDL text, and `lookup_by` the column by which a read can skip most rows."""
+    """`schema` is DDL text, and `lookup_by` the column by which a read can skip most rows.
+
+    If that column holds rising integers, a `run_length` keeps so many in a row in one bucket.
+    """
 
     spark: SparkSession
     location: str
     schema: str
     _: KW_ONLY
-    lookup_by: str | None = None
-    compact_every: int = 8
+    lookup_by: str
+    run_length: int | None = None
 
     def next_version(self) -> int:
         """The number after the last committed version; 0 for a table never written."""
         return next_number(self.spark, self.location)
 
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before a version.
+
+        `matching` holds distinct values of `lookup_by`, and narrows the table to them at once.
+        """
+        homes = self._homes(before)
+        if matching is None:
+            return self._scan(homes, range(len(homes)))
+        return rows_of(self._scan(homes, self._buckets_of(matching, len(homes))), matching)
+
     def superseded_folders(self) -> list[str]:
         """The folders that neither a read nor a replay of the last write needs any more."""
         versions = committed_versions(self.spark, self.location)
-        needed = {p.folder for version in versions[-2:] for p in self._parts(version.number + 1)}
-        return [v.folder for v in versions if v.folder.rpartition("/")[2] not in needed]
+        needed = {home for version in versions[-2:] for home in self._homes(version.number + 1)}
+        return [v.folder for v in versions[:-2] if v.folder.rpartition("/")[2] not in needed]
 
-    def _parts(self, before: int | None = None) -> list[_Part]:
-        """The parts in force, oldest first."""
+    def _homes(self, before: int | None = None) -> list[str | None]:
+        """For each bucket, the folder of the version that last wrote it, if any has."""
         latest = latest_version(self.spark, self.location, before)
-        listed = read_json(self.spark, f"{latest.folder}/{_PARTS_FILE}") if latest else []
-        return [_Part(**part) for part in listed]
-
-    def _next_merger(self, parts: list[_Part]) -> tuple[int, int]:
-        """How many of `parts` the next write leaves as they are, and the level of its own."""
-        levels, level, others = [part.level for part in parts], 0, self.compact_every - 1
-        while levels and levels[-others:] == [level] * others:
-            levels, level = levels[:-others], level + 1
-        return len(levels), level
-
-    def _write(self, rows: DataFrame, version: int, left: list[_Part], level: int) -> None:
-        """Commit a version whose parts are those `left`, and then `rows`."""
-        kind = CHANGES if left else SNAPSHOT
-        with (
-            temporary_tables(self.spark),
-            new_version(self.spark, self.location, kind, version) as folder,
-        ):
-            stored = measure(rows)
-            doublings = int(math.log2(max(stored.count / ROWS_PER_SQUARED_BUCKET, 1)) / 2)
-            buckets = min(2**doublings, _MOST_BUCKETS) if self.lookup_by else 1
-            if buckets == 1:
-                stored.rows.write.parquet(folder)
-            else:
-                # Rebalancing spreads the bucket of a very frequent value over several tasks.
-                dealt = stored.rows.withColumn("bucket", self._bucket(buckets))
-                dealt.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
-            own = _Part(folder.rpartition("/")[2], level, stored.count, buckets)
-            write_json(self.spark, f"{folder}/{_PARTS_FILE}", [*map(asdict, left), asdict(own)])
-
-    def _scan(self, parts: list[_Part], schema: str, matching: DataFrame | None) -> DataFrame:
-        folders, wanted = [], None
-        for part in parts:
-            folder = f"{self.location}/{part.folder}"
-            if matching is None or part.buckets == 1 or self.lookup_by not in matching.columns:
-                folders.append(folder)
-                continue
-            if wanted is None:
-                wanted = matching.select(self._bucket(_MOST_BUCKETS)).distinct().collect()
-            own = ",".join({str(bucket % part.buckets) for (bucket,) in wanted})
-            folders += matching_paths(self.spark, f"{folder}/bucket={{{own}}}")
-        if not folders:
-            return local_table(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-        return rows if matching is None else rows_of(rows, matching)
+        return read_json(self.spark, f"{latest.folder}/{_HOMES_FILE}") if latest else self._blank()
+
+    def _blank(self) -> list[None]:
+        return [None] * int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+    def _scan(self, homes: list[str | None], buckets: Collection[int]) -> DataFrame:
+        scans = [local_table(self.spark, [], self.schema)]
+        for home in sorted({homes[bucket] for bucket in buckets} - {None}):
+            reader = self.spark.read.schema(f"{self.schema}, bucket BIGINT")
+            is_own = F.col("bucket").isin([bucket for bucket in buckets if homes[bucket] == home])
+            scans.append(reader.parquet(f"{self.location}/{home}").where(is_own).drop("bucket"))
+        return union_all(scans)
+
+    def _write(
+        self, rows: DataFrame, version: int, homes: list[str | None], buckets: Collection[int]
+    ) -> None:
+        """Commit a version in which `rows` are all that some buckets hold."""
+        is_whole = not any(home for bucket, home in enumerate(homes) if bucket not in buckets)
+        kind = SNAPSHOT if is_whole else CHANGES
+        with new_version(self.spark, self.location, kind, version) as folder:
+            # Rebalancing spreads the bucket of a very frequent value over several tasks.
+            dealt = rows.withColumn("bucket", self._bucket(len(homes))).hint("rebalance", "bucket")
+            dealt.write.partitionBy("bucket").parquet(folder)
+            own = folder.rpartition("/")[2]
+            homes = [own if bucket in buckets else home for bucket, home in enumerate(homes)]
+            write_json(self.spark, f"{folder}/{_HOMES_FILE}", homes)
+
+    def _buckets_of(self, rows: DataFrame, buckets: int) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self._bucket(buckets)).distinct().collect()}
 
     def _bucket(self, buckets: int) -> Column:
-        kind = StructType.fromDDL(self.schema)[self.lookup_by].dataType
-        return F.pmod(F.xxhash64(F.col(self.lookup_by).cast(kind)), F.lit(buckets))
+        value = F.col(self.lookup_by).cast(StructType.fromDDL(self.schema)[self.lookup_by].dataType)
+        if self.run_length:
+            value -= value % self.run_length
+        return F.pmod(F.xxhash64(value), F.lit(buckets))
 
 
 class AppendTable(_Table):
@@ -124,30 +113,22 @@ class AppendTable(_Table):
     def append(self, rows: DataFrame, version: int) -> None:
         """Add `rows` as `version`."""
         if version >= self.next_version():
-            parts = self._parts()
-            left, level = self._next_merger(parts)
-            merged = self._scan(parts[left:], self.schema, None).unionByName(rows)
-            self._write(merged, version, parts[:left], level)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """All rows added so far, or those with the distinct values in `matching`."""
-        return self._scan(self._parts(), self.schema, matching)
+            with temporary_tables(self.spark):
+                homes, rows = self._homes(), materialize(rows)
+                touched = self._buckets_of(rows, len(homes))
+                self._write(self._scan(homes, touched).unionByName(rows), version, homes, touched)
 
 
 @dataclass(frozen=True)
 class KeyedTable(_Table):
-    """A table with one row per non-null key, under upserts and removals.
-
-    An upsert writes only its own rows, and a read lays the later parts over the first. Once they
-    have outgrown it, all are folded into one, so the cost of rewriting stays in proportion to what
-    was upserted. `lookup_by` must be one of the keys.
-    """
+    """A table with one row per non-null key. `lookup_by` must be one of the keys."""
 
     keys: tuple[str, ...]
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._write(rows, self.next_version(), [], 0)
+        """Make `rows` the whole table, with as many buckets as a new table gets."""
+        homes = self._blank()
+        self._write(rows, self.next_version(), homes, range(len(homes)))
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None
@@ -157,41 +138,9 @@ class KeyedTable(_Table):
         version = due if version is None else version
         if version < due:
             return
-        parts = self._parts()
-        if not parts:
-            return self._write(rows, version, [], 0)
-        changes = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            removals = removed.select(*self.keys).withColumn("_removed", F.lit(True))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.selectExpr("*", f"{version}L AS _version")
-
-        first, *later = parts
-        left, level = self._next_merger(later)
-        if level and sum(part.rows for part in later) >= first.rows:
-            stored = self._scan([first], self.schema, None)
-            whole = self._overlay(stored, self._changes(later).unionByName(changes))
-            return self._write(whole, version, [], 0)
-        if level:
-            changes = self._newest(self._changes(later[left:]).unionByName(changes))
-        self._write(changes, version, [first, *later[:left]], level)
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a version.
-
-        `matching` holds distinct values of key columns, and narrows the table to them at once.
-        """
-        parts = self._parts(before)
-        stored = self._scan(parts[:1], self.schema, matching)
-        return self._overlay(stored, self._changes(parts[1:], matching)) if parts[1:] else stored
-
-    def _changes(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
-        return self._scan(parts, f"{self.schema}, _version BIGINT, _removed BOOLEAN", matching)
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
-
-    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        changed = self._newest(changes).where("NOT _removed").select(stored.columns)
-        return changed.unionByName(stored.join(changes, list(self.keys), "left_anti"))
+        with temporary_tables(self.spark):
+            homes, rows, keys = self._homes(), materialize(rows), list(self.keys)
+            changed = rows[keys] if removed is None else rows[keys].union(removed[keys])
+            touched = self._buckets_of(changed, len(homes))
+            others = self._scan(homes, touched).join(changed, keys, "left_anti")
+            self._write(others.unionByName(rows), version, homes, touched)

@@ -6,6 +6,9 @@ from labtrail.sources.layouts import TYPED_FIELDS, typed_log
 from labtrail.storage.incremental import AppendTable
 from labtrail.streaming.job import StreamJob
 
+# So many consecutive ids share a bucket, which lets a batch rewrite only a few of them.
+IDS_PER_RUN = 100_000
+
 
 class UpdateHistory(StreamJob):
     """Appends each update once, however often and however late it is redelivered.
@@ -28,4 +31,5 @@ class UpdateHistory(StreamJob):
     @property
     def _table(self) -> AppendTable:
         schema = f"update_id BIGINT, changed_at TIMESTAMP_NTZ, row_id BIGINT, {TYPED_FIELDS}"
-        return AppendTable(self.spark, f"{self.location}/updates", schema)
+        buckets = {"lookup_by": "update_id", "run_length": IDS_PER_RUN}
+        return AppendTable(self.spark, f"{self.location}/updates", schema, **buckets)

@@ -2,12 +2,9 @@
 
 import re
 from datetime import datetime
-from pathlib import Path
 from types import SimpleNamespace
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameReader
 
 from labtrail.features.duckdb_sql import enriched, features
 from labtrail.operators.frames import local_table
@@ -15,6 +12,7 @@ from labtrail.sources.duckdb_sql import MERGED_LOG_SQL, TRAIN_LOG, typed
 from labtrail.sources.feeds import submission_feed, update_feed
 from labtrail.sources.folder import DataFolder
 from labtrail.sources.updates import SUBMISSION_SCHEMA, UPDATE_SCHEMA
+from labtrail.storage import incremental
 from labtrail.streaming.feature_upserts import FeatureUpserts
 from labtrail.streaming.ingest import UpdateHistory
 from labtrail.streaming.pass_scores import PassScores
@@ -117,14 +115,15 @@ def test_a_small_batch_reads_a_small_share_of_what_is_stored(spark, tmp_path, mo
     else:
         job.apply(job.prepare(history), 1)
 
-    opened, read = [], DataFrameReader.parquet
+    scans, scan = [], incremental._Table._scan
 
-    def recording(reader, *folders, **options):
-        opened.extend(Path(f.removeprefix("file:")) for f in folders if str(tmp_path) in f)
-        return read(reader, *folders, **options)
+    def recording(*arguments):
+        scans.append(scan(*arguments))
+        return scans[-1]
 
-    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    monkeypatch.setattr(incremental._Table, "_scan", recording)
     change = ("*", "1L AS update_id", "TIMESTAMP_NTZ '2024-06-01' AS changed_at")
     job.apply(job.prepare(history.where("row_id = 7").selectExpr(*change)), 2)
-    files = [file for folder in opened for file in folder.rglob("*.parquet")]
-    assert 0 < sum(pq.read_metadata(file).num_rows for file in files) < 0.3 * 40_000
+    assert 0 < sum(rows.count() for rows in scans) < 0.3 * 40_000
+    for pruning in re.findall(r"PartitionFilters: \[(.*?)\]", "".join(map(physical_plan, scans))):
+        assert "bucket" in pruning
