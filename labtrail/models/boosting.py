@@ -65,8 +65,9 @@ def boost(
 ) -> Models:
     """Grow new or partly grown models until each is finished, and return them in the same order.
 
-    A model comes out the same alone or beside others, and in one call or in several. `after_step`
-    sees all models after each further tree; any of them can be saved then and continued later.
+    A model comes out the same alone or beside others, and in one call or in several; on many
+    partitions, rounding may yet break a tie between two splits differently. `after_step` sees all
+    models after each further tree, and any of them can be saved then and continued later.
     """
     models = tuple(models)
     if all(model.is_finished for model in models):
@@ -98,7 +99,9 @@ class _Run:
         """Judge each model's latest tree, and fit its next one if that is due."""
         spark, updated = self._training.spark, list(models)
         workers = int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS)))
-        with _cached(self._store_margins(models)) as rows:
+        stored = self._store_margins(models).coalesce(self._training.tree_partitions)
+        # Rounding decides between equally good splits, so the rows are summed in a fixed order.
+        with _cached(stored.sortWithinPartitions(STUDENT)) as rows:
             fits = [partial(self._next_tree, rows, *each) for each in enumerate(models)]
             # Only a model whose patience is about to run out has to wait for its ROC-AUC.
             sure = [slot for slot, model in enumerate(models) if model.may_grow]
@@ -137,8 +140,7 @@ class _Run:
         drawn = students.where("drawn > 0").selectExpr(
             "bins", f"(label - p) / {_HESSIAN} AS target", f"drawn * {_HESSIAN} AS weight"
         )
-        seed = seed_of(self._seed + model.fold, number)
-        tree = self._learners[booster].fit(drawn.coalesce(self._training.tree_partitions), seed)
+        tree = self._learners[booster].fit(drawn, seed_of(self._seed + model.fold, number))
         return self._bins.on_values(regularised(tree, booster))
 
     def _held_out_areas(self, rows: DataFrame, models: Models) -> dict[int, float | None]:

@@ -175,14 +175,15 @@ def test_the_growth_report_totals_each_draw(validation, students, weights):
         assert (row.train_students, row.weight_sum, row.weighted_sum) == pytest.approx(totals)
 
 
-def test_fits_end_where_patience_runs_out(spark, validation):
-    for model in (model for model in validation.models if model.booster == REWEIGHTED):
+def test_fits_end_where_patience_runs_out(spark, training, validation):
+    impatient = [m.with_budget(3000) for m in validation.models if m.booster == REWEIGHTED]
+    for model in boost(training, impatient, SETTINGS.seed):
         # Better trees at the end of the curve would be found if the search went on.
         points = enumerate([*model.curve, 1.0], start=1)
         curve = local_table(spark, points, "iteration INT, roc_auc DOUBLE")
         choice = best_iterations(curve, [], [model.booster.patience]).first()
         assert len(model.trees) == choice.best_iteration
-        assert len(model.grown) == choice.stop_iteration < BUDGET
+        assert len(model.grown) == choice.stop_iteration < 30
 
 
 def test_stored_models_grow_on_as_if_never_stopped(spark, training, validation, tmp_path, fits):
