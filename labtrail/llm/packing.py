@@ -40,7 +40,8 @@ def pack_documents(
     a sequence, or if padding would otherwise exceed the share `max_padding` by over one sequence.
 
     A null or empty text is the end id alone. Every row is packed, whether its id is null or
-    repeated, and equal lengths go by id. An empty table gives no rows.
+    repeated. Pieces of equal length may trade places under another partitioning. An empty table
+    gives no rows.
     """
     if capacity < 1 or not 0 <= max_padding < 1:
         raise ValueError("The capacity must be positive and the padding a share below 1.")

@@ -1,6 +1,6 @@
 """Parse texts into ever longer symbols, in such a way that equal passages get equal symbols.
 
-Rounds alternate between naming each run of one symbol, and naming each pair of a left-hand and a
+Some rounds name each run of one symbol, and the others each pair of a left-hand and a
 right-hand symbol. A name is a 128-bit hash of what it stands for, and a symbol's hand in a round is
 one bit of a hash of its name. So all tasks give the same names without a shared dictionary.
 
