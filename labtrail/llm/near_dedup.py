@@ -2,59 +2,53 @@
 
 Texts with the same weighted shingles are one node. Two nodes are linked if they share a band's
 bucket and their probability Jaccard similarity reaches the threshold; classes are the connected
-components. Buckets are settled in passes, without a cap and without listing their pairs:
+components. Buckets of any size are settled in two passes, without a cap, without listing their
+pairs, and without comparing a pair twice:
 
-1. Each bucket names a few pivots, which are compared with its nodes of other classes and leave.
-2. A bucket whose remaining nodes are all of one class is done. Copies settle in the first pass.
-3. The similarity of two texts is at most 1 / (1/a + 1/b - 1), where a and b are the shares of
-   their weight on shingles that any other class has. That bound empties the buckets of texts with
-   only a passage in common. Nodes with the highest share become pivots first.
+1. The first node of each bucket, its pivot, is compared with the others and leaves. A bucket whose
+   remaining nodes are all of one class is done, as those of close copies are.
+2. The nodes of the other buckets are cut into blocks, which meet in tiles (see `tiling`). The
+   similarity of two texts is at most 1 / (1/a + 1/b - 1), where a and b are the shares of their
+   weight on shingles that any other class has. That bound keeps texts with only a passage in
+   common from travelling at all.
 
 What stays costly is a large bucket of texts that all fall just short of one another.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtrail.llm.blocks import TextBlock, lists_of
 from labtrail.llm.components import combined, connected_components, relabelled
 from labtrail.llm.documents import document_key, fetch, keep_documents, matched, with_keepers
 from labtrail.llm.shingles import Shingles
-from labtrail.llm.verification import TOLERANCE, verified_links
+from labtrail.llm.tiling import block_visits, pivot_visits
+from labtrail.llm.verification import verified_links
 from labtrail.llm.workers import Columns, map_texts
 from labtrail.operators.groups import lookup
 from labtrail.storage.scratch import MeasuredTable, materialize, measure, result_of
 
+# What a text takes in a tile: a hash and a weight per shingle, and its lists of buckets and pivots.
+_SHINGLE_BYTES, _NODE_BYTES = 12, 1024
+
 
 @dataclass(frozen=True)
 class Similarity:
     """What counts as a near duplicate, and how it is searched for.
 
     A pair right at the threshold shares no bucket with the probability
-    (1 - threshold**band_slots) ** bands, which is 3 in a million by default. `pivots` are those
-    taken from each side of a bucket in the passes after the first; they affect only speed.
+    (1 - threshold**band_slots) ** bands, which is 3 in a million by default. A task holds the shingles
+    of one block at a time, about `block_bytes` or one longer text. That affects only speed.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     band_slots: int = 5
-    pivots: tuple[int, ...] = (32, 256)
-
-    def can_reach(self, share: str, other_share: str) -> str:
-        """SQL for whether texts with these shares of common shingles might be similar enough."""
-        both = f"{share} * {other_share}"
-        least = f"{self.threshold - TOLERANCE}D * ({share} + {other_share} - {both})"
-        return f"({both} > 0 AND {both} >= {least})"
-
-    def pivots_per_pass(self) -> Iterator[int]:
-        """The numbers in `pivots`, the last of them for ever."""
-        return chain(self.pivots, repeat(self.pivots[-1]))
+    block_bytes: int = 4 * 2**20
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -90,40 +84,52 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """`doc_key`, the `digest` of the shingles, the `buckets` and a number `row`, for each text."""
+    """Each text's `doc_key`, its shingles' `digest` and `bytes`, its `buckets` and a `row`."""
 
     def sign(block: TextBlock) -> Columns:
         shingles = Shingles.of(block, similarity.shingle_words)
         buckets = shingles.buckets(similarity.bands, similarity.band_slots)
         offsets = np.arange(len(block) + 1) * similarity.bands
-        return {"digest": shingles.digests(), "buckets": lists_of(buckets.ravel(), offsets)}
+        return {
+            "digest": shingles.digests(),
+            "bytes": np.diff(shingles.offsets) * _SHINGLE_BYTES + _NODE_BYTES,
+            "buckets": lists_of(buckets.ravel(), offsets),
+        }
 
-    signed = map_texts(texts, sign, "digest binary, buckets array<long>")
+    signed = map_texts(texts, sign, "digest binary, bytes long, buckets array<long>")
     return signed.withColumn("row", F.monotonically_increasing_id())
 
 
 def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> MeasuredTable | None:
     """Settle every bucket, and return the root of each node that is linked to a smaller one."""
-    entries = nodes.selectExpr("explode(buckets) AS bucket", "node", "group", "1D AS share")
-    first_pivot = "array(named_struct('node', first, 'group', first, 'share', 1D)) AS pivots"
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"))
-    shared = measure(sizes.where("size > 1"))
+    threshold, block_bytes = similarity.threshold, similarity.block_bytes
+    entries = nodes.selectExpr("explode(buckets) AS bucket", "node", "bytes")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
+    shared = measure(sizes.where("size > 1").drop("size"))
     if not shared.count:
         return None
     entries = materialize(fetch(entries, shared, "bucket"))
     bags = _bags(nodes.join(entries.select("node").distinct(), "node"), texts, similarity)
-    entries, roots = _compare(entries.selectExpr("*", first_pivot), bags, similarity)
 
+    entries = entries.where(F.col("node") != F.col("pivot"))
+    # A node has one entry per band at most, which bounds the lists made of them.
+    pivots = F.collect_set("pivot").alias("pivots")
+    requests = materialize(entries.groupBy("node", "bytes").agg(pivots))
+    visits = pivot_visits(requests, block_bytes)
+    roots = connected_components(verified_links(visits, bags, threshold))
+
+    entries = relabelled(entries.selectExpr("bucket", "node", "node AS group"), "group", roots)
     buckets = _open_buckets(entries)
-    if buckets.count:
-        entries, bags = _with_shares(materialize(_entries_in(buckets, entries)), bags)
-        buckets = _open_buckets(entries)
-    for pivots in similarity.pivots_per_pass():
-        if not buckets.count:
-            return roots
-        hopeful = matched(entries, buckets, "bucket").where(similarity.can_reach("share", "best"))
-        entries, linked = _compare(_with_pivots(materialize(hopeful), pivots), bags, similarity)
-        roots, buckets = combined(roots, linked), _open_buckets(entries)
+    if not buckets.count:
+        return roots
+    unsettled = (
+        matched(entries, buckets, "bucket")
+        .groupBy("node", "group")
+        .agg(F.collect_list("bucket").alias("keys"), F.min("first").alias("first"))
+    )
+    unsettled, bags = _with_shares(materialize(unsettled.join(requests, "node")), bags)
+    visits = block_visits(unsettled, threshold, block_bytes)
+    return combined(roots, connected_components(verified_links(visits, bags, threshold)))
 
 
 def _bags(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> MeasuredTable:
@@ -144,63 +150,22 @@ def _bags(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Measure
     return measure(map_texts(once.select("node", "text"), shingle, added))
 
 
-def _compare(
-    entries: DataFrame, bags: MeasuredTable, similarity: Similarity
-) -> tuple[DataFrame, MeasuredTable | None]:
-    """Compare entries with their `pivots`. Returns the other entries, and the groups' new roots."""
-    is_pivot = "array_contains(pivots.node, node)"
-    # Of two pivots, only the later asks for the other.
-    offered = f"IF({is_pivot}, filter(pivots, p -> p.node < node), pivots)"
-    is_in_reach = similarity.can_reach("share", "p.share")
-    hopeful = f"filter({offered}, p -> p.group <> group AND {is_in_reach})"
-    partners = f"transform({hopeful}, p -> named_struct('node', p.node, 'group', p.group))"
-    # Unlike a filter on its size, a generator doesn't make Spark compute the list twice.
-    if_any = f"explode(filter(array({partners}), list -> size(list) > 0)) AS partners"
-    requests = entries.selectExpr("node", "group", "size", if_any)
-    roots = connected_components(verified_links(requests, bags, similarity.threshold))
-    others = entries.where(f"NOT {is_pivot}").select("bucket", "node", "group", "share")
-    return materialize(relabelled(others, "group", roots)), roots
-
-
 def _open_buckets(entries: DataFrame) -> MeasuredTable:
-    """The buckets with several groups: their `size`, `largest` group and `best` share."""
-    groups = entries.groupBy("bucket", "group").agg(
-        F.count("*").alias("size"), F.max("share").alias("best")
-    )
-    buckets = groups.groupBy("bucket").agg(
-        F.count("*").alias("groups"),
-        F.sum("size").alias("size"),
-        F.max_by("group", "size").alias("largest"),
-        F.max("best").alias("best"),
+    """The buckets with several groups, each with its `first` node."""
+    buckets = entries.groupBy("bucket").agg(
+        (F.min("group") < F.max("group")).alias("several"), F.min("node").alias("first")
     )
-    return measure(buckets.where("groups > 1").drop("groups"))
-
-
-def _entries_in(buckets: MeasuredTable, entries: DataFrame) -> DataFrame:
-    return matched(entries, buckets, "bucket").select(entries.columns)
+    return measure(buckets.where("several").drop("several"))
 
 
-def _with_shares(entries: DataFrame, bags: MeasuredTable) -> tuple[DataFrame, MeasuredTable]:
-    """The entries with the `share` of their weight that other groups have too, and their bags."""
-    bags = measure(matched(bags.rows, measure(entries.select("node", "group").distinct()), "node"))
+def _with_shares(nodes: DataFrame, bags: MeasuredTable) -> tuple[DataFrame, MeasuredTable]:
+    """The nodes with the `share` of their weight that other groups have too, and their bags."""
+    bags = measure(matched(bags.rows, measure(nodes.select("node", "group")), "node"))
     total = "aggregate(weights, 0D, (sum, weight) -> sum + weight) AS total"
     shingles = bags.rows.selectExpr("*", total).selectExpr(
         "node", "group", "total", "inline(arrays_zip(hashes, weights)) AS (shingle, weight)"
     )
     owners = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("several"))
     common = matched(shingles, measure(owners.where("several").drop("several")), "shingle")
-    shares = measure(common.groupBy("node").agg(F.expr("sum(weight) / max(total) AS share")))
-    entries = materialize(matched(entries.drop("share"), shares, "node"))
-    return entries, MeasuredTable(bags.rows.drop("group"), bags.count, bags.size)
-
-
-def _with_pivots(entries: DataFrame, number: int) -> DataFrame:
-    """Give entries their bucket's `pivots`: the best `number` of its largest group and of the rest.
-
-    Spark keeps only that many of a bucket in each task before it shuffles them.
-    """
-    side = Window.partitionBy("bucket", F.col("group") == F.col("largest"))
-    place = F.row_number().over(side.orderBy(F.desc("share"), "node"))
-    best = entries.withColumn("place", place).where(F.col("place") <= number)
-    pivots = F.collect_list(F.struct("node", "group", "share")).alias("pivots")
-    return matched(entries, measure(best.groupBy("bucket").agg(pivots)), "bucket")
+    shares = common.groupBy("node").agg(F.expr("sum(weight) / max(total) AS share"))
+    return nodes.join(shares, "node"), MeasuredTable(bags.rows.drop("group"), bags.count, bags.size)

@@ -1,11 +1,11 @@
-"""Compare texts with their pivots by exact similarity, in cells of bounded size.
+"""Compare texts by exact similarity, tile by tile.
 
-A cell is a few texts that mostly wait for the same pivots. Each text travels once, to its cell, and
-stays in memory there while the cell's pivots stream past. No row is ever made for a pair.
+A tile's hosts are one block of texts, which stays in memory while its guests stream past. A guest
+is compared with the hosts that have one of its keys. No row is ever made for a pair.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import chain, groupby, islice, pairwise
 from operator import attrgetter
@@ -14,93 +14,83 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from labtrail.llm.shingles import Bag, probability_jaccard
 from labtrail.llm.workers import Columns, map_batches
 from labtrail.operators.groups import lookup
-from labtrail.storage.scratch import MeasuredTable, materialize, measure
+from labtrail.storage.scratch import MeasuredTable, measure
 
 # Sums of fractions may fall just short of a similarity that is met exactly.
 TOLERANCE = 1e-9
-# A bucket is dealt into cells of about this many texts.
-_CELL_TEXTS = 128
-# For a pivot with this many texts waiting, screening them together is cheaper than one by one.
+# The roles in a tile, in order of arrival. A peer is a host, and the guest of all smaller nodes.
+HOST, PEER, GUEST = range(3)
+# For a guest with this many hosts, screening them together is cheaper than one by one.
 _SCREENED_FROM = 8
 _LINKS_PER_BATCH = 10_000
 
 
-class _Visitor(NamedTuple):
-    """A text in a cell. One that waits for no pivots is there as a pivot."""
+class Visitor(NamedTuple):
+    """A text in a tile. `met` lists nodes that it has been compared with before."""
 
-    cell: int
+    tile: int
+    role: int
     node: int
     group: int
-    waits_for: list[int] | None
+    keys: list[int]
+    met: list[int]
     bag: Bag
 
 
-def verified_links(requests: DataFrame, bags: MeasuredTable, threshold: float) -> DataFrame:
-    """Links between the groups `first` and `second`, enough to connect all similar requests.
+def verified_links(visits: DataFrame, bags: MeasuredTable, threshold: float) -> DataFrame:
+    """Links between the groups `first` and `second`, enough to connect all similar candidates.
 
-    A request names a `node`, its `group`, the `size` of one of its buckets, and its `partners`
-    there, each with node and group. `bags` has the `hashes` and `weights` of every node involved.
+    `visits` has the fields of `Visitor` but its bag. `bags` has the `hashes` and `weights` of every
+    node involved.
     """
-    # Texts of one cluster mostly agree on their smallest partner and on this rounded number.
-    cells = F.expr(f"bigint(pow(2, ceil(log2(ceil(max(size) / {_CELL_TEXTS}))))) AS cells")
-    cell = F.xxhash64(F.array_min("partners.node"), F.pmod(F.xxhash64("node"), F.col("cells")))
-    # A node has one request per band at most, and each has a bounded number of partners.
-    partners = F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners")
-    waiting = materialize(
-        requests.groupBy("node", "group")
-        .agg(cells, partners)
-        .select(cell.alias("cell"), "node", "group", "partners")
-    )
-    pivots = waiting.groupBy("cell").agg(partners).select("cell", F.inline("partners"))
-    waiting = waiting.withColumn("waits_for", F.col("partners.node")).drop("partners")
-    visits = measure(waiting.unionByName(pivots, allowMissingColumns=True)).for_join
-    if visits.is_broadcast:
-        visitors = bags.rows.join(visits.rows, "node")
+    side = measure(visits).for_join
+    if side.is_broadcast:
+        visitors = bags.rows.join(side.rows, "node")
     else:
-        visitors = lookup(visits.rows, bags.for_join, ["node"])
+        visitors = lookup(side.rows, bags.for_join, ["node"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        cells = groupby(chain.from_iterable(map(_visitors, batches)), attrgetter("cell"))
-        links = chain.from_iterable(_cell_links(cell, threshold) for _, cell in cells)
+        tiles = groupby(chain.from_iterable(map(_visitors, batches)), attrgetter("tile"))
+        links = chain.from_iterable(_tile_links(tile, threshold) for _, tile in tiles)
         while some := list(islice(links, _LINKS_PER_BATCH)):
             yield dict(zip(("first", "second"), zip(*some)))
 
-    in_cells = visitors.repartition("cell").sortWithinPartitions("cell", F.isnull("waits_for"))
-    return map_batches(in_cells, compare, "first long, second long")
-
-
-def _visitors(batch: pa.RecordBatch) -> Iterator[_Visitor]:
-    hashes, weights = (batch[name].values.to_numpy() for name in Bag._fields)
-    edges = pairwise(batch["hashes"].offsets.to_pylist())
-    bags = (Bag(hashes[start:end], weights[start:end]) for start, end in edges)
-    return map(_Visitor, *(batch[name].to_pylist() for name in _Visitor._fields[:-1]), bags)
-
-
-class _Cell:
-    """The texts that wait in a cell. All of them arrive before the first pivot."""
-
-    def __init__(self) -> None:
-        self._texts: list[_Visitor] = []
-        self._waiting: dict[int, list[int]] = defaultdict(list)
-
-    def admit(self, text: _Visitor) -> None:
-        place = len(self._texts)
-        self._texts.append(text)
-        for pivot in text.waits_for:
-            self._waiting[pivot].append(place)
-
-    def contenders(self, pivot: _Visitor, least: float) -> list[_Visitor]:
-        """The texts that wait for a pivot, less any that share too little weight with it."""
-        places = np.array(self._waiting.pop(pivot.node))
-        if len(places) >= _SCREENED_FROM:
-            own, pivots = (shares[places] for shares in self._shares(pivot.bag))
-            places = places[own * pivots >= least * (own + pivots - own * pivots)]
-        return [self._texts[place] for place in places]
+    in_tiles = visitors.repartition("tile").sortWithinPartitions("tile", "role")
+    return map_batches(in_tiles, compare, "first long, second long")
+
+
+class Hosts:
+    """The texts that stay in a tile, indexed by their keys and by their shingles."""
+
+    def __init__(self, texts: Sequence[Visitor]):
+        self.texts = texts
+        self._nodes = np.array([text.node for text in texts], np.int64)
+        self._by_node = _places([text.node] for text in texts)
+        self._by_key = _places(text.keys for text in texts)
+        self._by_met = _places(text.met for text in texts)
+
+    def candidates(self, guest: Visitor) -> np.ndarray:
+        """The places of the texts that share a key with a guest, and haven't met it yet."""
+        is_candidate = np.zeros(len(self.texts), bool)
+        for key in guest.keys:
+            is_candidate[self._by_key.get(key, [])] = True
+        for node in guest.met:
+            is_candidate[self._by_node.get(node, [])] = False
+        is_candidate[self._by_met.get(guest.node, [])] = False
+        if guest.role == PEER:
+            is_candidate &= self._nodes < guest.node
+        return np.flatnonzero(is_candidate)
+
+    def screened(self, places: np.ndarray, bag: Bag, least: float) -> np.ndarray:
+        """`places`, less any whose text shares too little weight with a bag to be that similar."""
+        if len(places) < _SCREENED_FROM:
+            return places
+        own, other = (shares[places] for shares in self._shares(bag))
+        return places[own * other >= least * (own + other - own * other)]
 
     def _shares(self, bag: Bag) -> list[np.ndarray]:
         """For each text, the share of its own weight and of the bag's on their common shingles."""
@@ -109,12 +99,12 @@ class _Cell:
         counts = np.searchsorted(hashes, bag.hashes, "right") - starts
         hits = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         both = (shares[hits], np.repeat(bag.weights / bag.weights.sum(), counts))
-        return [np.bincount(owners[hits], each, len(self._texts)) for each in both]
+        return [np.bincount(owners[hits], each, len(self.texts)) for each in both]
 
     @cached_property
     def _index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All texts' shingles in order, each with its text and its share of that text's weight."""
-        hashes, weights = zip(*(text.bag for text in self._texts))
+        hashes, weights = zip(*(text.bag for text in self.texts))
         owners = np.repeat(np.arange(len(hashes)), list(map(len, hashes)))
         shares = np.concatenate([each / each.sum() for each in weights])
         hashes = np.concatenate(hashes)
@@ -122,22 +112,47 @@ class _Cell:
         return hashes[order], owners[order], shares[order]
 
 
-def _cell_links(visitors: Iterable[_Visitor], threshold: float) -> Iterator[tuple[int, int]]:
-    """A spanning forest of one cell's similar pairs. Groups already linked aren't compared."""
-    cell, least = _Cell(), threshold - TOLERANCE
-    parents: dict[int, int] = {}
+def seated(visitors: Iterator[Visitor]) -> tuple[Hosts, Iterator[Visitor]]:
+    """The hosts of a tile whose visitors come in order of role, and its guests as they arrive."""
+    staying, arrived = [], []
+    for visitor in visitors:
+        if visitor.role != HOST:
+            arrived.append(visitor)
+        if visitor.role == GUEST:
+            break
+        staying.append(visitor)
+    return Hosts(staying), chain(arrived, visitors)
 
-    def root(group: int) -> int:
-        while group in parents:
-            group = parents[group]
-        return group
 
-    for visitor in visitors:
-        if visitor.waits_for is not None:
-            cell.admit(visitor)
-            continue
-        for other in cell.contenders(visitor, least):
-            low, high = sorted((root(visitor.group), root(other.group)))
-            if low != high and probability_jaccard(visitor.bag, other.bag) >= least:
-                parents[high] = low
+def _places(values: Iterable[list[int]]) -> dict[int, np.ndarray]:
+    """For each value, the numbers of the lists that hold it."""
+    found = defaultdict(list)
+    for place, own in enumerate(values):
+        for value in own:
+            found[value].append(place)
+    return {value: np.array(places) for value, places in found.items()}
+
+
+def _visitors(batch: pa.RecordBatch) -> Iterator[Visitor]:
+    hashes, weights = (batch[name].values.to_numpy() for name in Bag._fields)
+    edges = pairwise(batch["hashes"].offsets.to_pylist())
+    bags = (Bag(hashes[start:end], weights[start:end]) for start, end in edges)
+    return map(Visitor, *(batch[name].to_pylist() for name in Visitor._fields[:-1]), bags)
+
+
+def _tile_links(visitors: Iterator[Visitor], threshold: float) -> Iterator[tuple[int, int]]:
+    """A spanning forest of one tile's similar pairs. Groups already linked aren't compared."""
+    (hosts, guests), least = seated(visitors), threshold - TOLERANCE
+    roots = np.array([text.group for text in hosts.texts], np.int64)
+    parents: dict[int, int] = {}
+    for guest in guests:
+        root = guest.group
+        while root in parents:
+            root = parents[root]
+        places = hosts.candidates(guest)
+        for place in hosts.screened(places[roots[places] != root], guest.bag, least).tolist():
+            low, high = sorted((root, int(roots[place])))
+            if low != high and probability_jaccard(guest.bag, hosts.texts[place].bag) >= least:
+                parents[high] = root = low
+                roots[roots == high] = low
                 yield low, high

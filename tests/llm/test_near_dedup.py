@@ -1,10 +1,14 @@
 import random
-from collections import defaultdict
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, groupby
+from operator import attrgetter
+
+import pytest
 
 from labtrail.llm import near_dedup
 from labtrail.llm.components import connected_components
 from labtrail.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
+from labtrail.llm.verification import Visitor, seated
 from tests.llm import corpus
 from tests.llm.test_shingles import plain_bag, plain_similarity
 
@@ -60,27 +64,66 @@ def assert_as_brute_force(spark, rows, similarity=Similarity()):
     assert corpus.unordered(found.drop("doc_key").collect()) == corpus.unordered(brute_force(rows))
 
 
-def test_classes_are_those_of_comparing_all_pairs(spark):
-    assert_as_brute_force(spark, planted_rows(), Similarity(pivots=(2, 64)))
+@pytest.fixture
+def passes(monkeypatch):
+    """Filled with the tiles of each pass, as lists of visitors without their bags."""
+    recorded, verify = [], near_dedup.verified_links
+
+    def recording(visits, *arguments):
+        rows = sorted(Visitor(**row.asDict(), bag=None) for row in visits.collect())
+        recorded.append([list(tile) for _, tile in groupby(rows, attrgetter("tile"))])
+        return verify(visits, *arguments)
+
+    monkeypatch.setattr(near_dedup, "verified_links", recording)
+    return recorded
+
+
+def requested_pairs(passes):
+    """How often each pair of nodes is put up for comparison."""
+    seatings = (seated(iter(tile)) for tiles in passes for tile in tiles)
+    return Counter(
+        frozenset((guest.node, hosts.texts[place].node))
+        for hosts, guests in seatings
+        for guest in guests
+        for place in hosts.candidates(guest)
+    )
+
+
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(block_bytes=20_000)])
+def test_classes_are_those_of_comparing_all_pairs(spark, similarity):
+    assert_as_brute_force(spark, planted_rows(), similarity)
+
+
+def test_near_misses_take_two_passes_of_small_tiles_and_no_pair_meets_twice(spark, passes):
+    original = corpus.prose(3, 100)
+    rows = [(seed, edited(original, 2, seed)) for seed in range(700)]
+    find_near_duplicates(corpus.documents(spark, rows), Similarity(block_bytes=100_000))
+    pairs = requested_pairs(passes)
+    assert len(passes) == 2 and max(map(len, passes[1])) < len(rows) / 5
+    assert len(pairs) > 100_000 and set(pairs.values()) == {1}
+
+
+def test_a_near_miss_does_not_set_the_blocks_of_a_large_class_against_each_other(spark, passes):
+    original = corpus.prose(4, 200)
+    rows = [(key, f"{original} end{key}") for key in range(600)]
+    rows += [(600 + seed, edited(original, 7, seed)) for seed in range(3)]
+    rows += [(700 + seed, edited(original, 7, seed) + " end") for seed in range(3)]
+    kept = drop_near_duplicates(corpus.documents(spark, rows), Similarity(block_bytes=50_000))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 600, 601, 602]
+    assert sum(map(len, passes[1])) < 4 * len(rows)
 
 
 def test_nothing_needs_to_be_broadcast(spark, nothing_is_small):
     original = corpus.prose(1, 200)
     rows = [(seed, edited(original, seed % 3, seed)) for seed in range(60)]
+    rows += [(seed, edited(original, 4 + seed % 3, seed)) for seed in range(61, 80)]
     assert_as_brute_force(spark, [*rows, (60, corpus.prose(2))])
 
 
-def test_a_shared_passage_does_not_get_all_its_pairs_compared(spark, monkeypatch):
-    requested, verify = [], near_dedup.verified_links
-
-    def counting(requests, *arguments):
-        requested.append(requests.selectExpr("node", "explode(partners)").distinct().count())
-        return verify(requests, *arguments)
-
-    monkeypatch.setattr(near_dedup, "verified_links", counting)
+def test_a_shared_passage_does_not_get_all_its_pairs_compared(spark, passes):
     rows = [(key, corpus.prose(0, 90) + " " + corpus.prose(key, 40)) for key in range(1, 401)]
     assert drop_near_duplicates(corpus.documents(spark, rows)).count() == len(rows)
-    assert 0 < sum(requested) < 10 * len(rows)
+    assert 0 < requested_pairs(passes).total() < 10 * len(rows)
 
 
 def test_components_of_paths_stars_and_random_links(spark):
