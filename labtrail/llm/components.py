@@ -2,12 +2,17 @@
 
 Each pass hooks every node to its smallest smaller neighbour and contracts the trees that result.
 Two passes at least halve the nodes that still have a link. No step gathers a node's neighbours.
+Once the links left are counted to be no more than an ordinary group's rows, one task joins them.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labtrail.operators.groups import lookup
+from labtrail.llm.workers import Columns, map_batches
+from labtrail.operators.groups import heavy_threshold, lookup
 from labtrail.storage.scratch import LookupTable, MeasuredTable, measure
 
 
@@ -16,13 +21,17 @@ def connected_components(links: DataFrame) -> MeasuredTable | None:
 
     The root of a component is its smallest node, and has no row of its own.
     """
-    roots, edges = None, _edges(links)
-    while edges.count:
+    roots, edges = None, measure(_edges(links))
+    while edges.count > heavy_threshold(links.sparkSession):
         hooks = edges.rows.groupBy(F.col("first").alias("node")).agg(F.min("second").alias("root"))
         trees = _flattened(measure(hooks))
         roots = combined(roots, trees)
-        edges = _edges(relabelled(relabelled(edges.rows, "first", trees), "second", trees))
-    return roots
+        contracted = relabelled(relabelled(edges.rows, "first", trees), "second", trees)
+        edges = measure(_edges(contracted).distinct())
+    if not edges.count:
+        return roots
+    last = map_batches(edges.rows.coalesce(1), _union_find, "node long, root long")
+    return combined(roots, measure(last))
 
 
 def relabelled(rows: DataFrame, column: str, roots: MeasuredTable | None) -> DataFrame:
@@ -40,9 +49,26 @@ def combined(earlier: MeasuredTable | None, later: MeasuredTable | None) -> Meas
     return measure(relabelled(earlier.rows, "root", later).unionByName(later.rows))
 
 
-def _edges(links: DataFrame) -> MeasuredTable:
+def _edges(links: DataFrame) -> DataFrame:
     ends = ("greatest(first, second) AS first", "least(first, second) AS second")
-    return measure(links.where("first <> second").selectExpr(*ends).distinct())
+    return links.where("first <> second").selectExpr(*ends)
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for ends in zip(batch["first"].to_pylist(), batch["second"].to_pylist()):
+            low, high = sorted(map(root, ends))
+            if low != high:
+                parents[high] = low
+    yield {"node": list(parents), "root": list(map(root, parents))}
 
 
 def _flattened(parents: MeasuredTable) -> MeasuredTable:

@@ -40,8 +40,8 @@ class Similarity:
     """What counts as a near duplicate, and how it is searched for.
 
     A pair right at the threshold shares no bucket with the probability
-    (1 - threshold**band_slots) ** bands, which is 3 in a million by default. A task holds the shingles
-    of one block at a time, about `block_bytes` or one longer text. That affects only speed.
+    (1 - threshold**band_slots) ** bands, which is 3 in a million by default. A task holds one
+    block of shingles at a time, of about `block_bytes` or one longer text. That affects only speed.
     """
 
     threshold: float = 0.8
@@ -109,15 +109,15 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> M
     if not shared.count:
         return None
     entries = materialize(fetch(entries, shared, "bucket"))
-    bags = _bags(nodes.join(entries.select("node").distinct(), "node"), texts, similarity)
-
-    entries = entries.where(F.col("node") != F.col("pivot"))
     # A node has one entry per band at most, which bounds the lists made of them.
-    pivots = F.collect_set("pivot").alias("pivots")
+    pivots = F.collect_set(F.nullif("pivot", "node")).alias("pivots")
     requests = materialize(entries.groupBy("node", "bytes").agg(pivots))
-    visits = pivot_visits(requests, block_bytes)
+    bags = _bags(nodes.join(requests.select("node"), "node"), texts, similarity)
+
+    visits = pivot_visits(requests.where("size(pivots) > 0"), block_bytes)
     roots = connected_components(verified_links(visits, bags, threshold))
 
+    entries = entries.where(F.col("node") != F.col("pivot"))
     entries = relabelled(entries.selectExpr("bucket", "node", "node AS group"), "group", roots)
     buckets = _open_buckets(entries)
     if not buckets.count:
@@ -143,9 +143,11 @@ def _bags(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Measure
         }
 
     wanted = measure(nodes.select("doc_key", "node", "has_copies"))
-    fetched = materialize(fetch(texts, wanted, "doc_key"))
+    fetched = measure(fetch(texts, wanted, "doc_key"))
+    once = fetched.rows
     # A repeated row shares its key, and so is fetched along with the node's own.
-    once = fetched.where("NOT has_copies").union(fetched.where("has_copies").distinct())
+    if fetched.count > wanted.count:
+        once = once.where("NOT has_copies").union(once.where("has_copies").distinct())
     added = "hashes array<long>, weights array<int>"
     return measure(map_texts(once.select("node", "text"), shingle, added))
 

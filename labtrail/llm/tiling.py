@@ -50,7 +50,7 @@ def block_visits(nodes: DataFrame, threshold: float, block_bytes: int) -> DataFr
     nodes = lookup(nodes, large.for_join, ["group"])
     nodes = nodes.withColumn("lot", F.expr(f"IF(count IS NULL, {family}, group)")).drop("count")
     spread = F.least(F.count("*") / _SPREAD_NODES, F.lit(_SPREAD_BLOCKS))
-    nodes = _in_blocks(nodes, block_bytes, spread)
+    nodes = materialize(_in_blocks(nodes, block_bytes, spread))
 
     blocks = "transform(sequence(0L, other_parts - 1), part -> xxhash64(other_lot, part))"
     trips = _meetings(nodes, threshold).join(nodes, "node")
@@ -65,7 +65,7 @@ def block_visits(nodes: DataFrame, threshold: float, block_bytes: int) -> DataFr
 
 
 def _in_blocks(nodes: DataFrame, block_bytes: int, fewest: Column) -> DataFrame:
-    """Cut each `lot` into `parts`, at least the aggregate `fewest`, and name each node's `block`."""
+    """Cut each `lot` into `parts`, at least the aggregate `fewest`, and give nodes a `block`."""
     parts = F.ceil(F.greatest(F.sum("bytes") / block_bytes, fewest)).alias("parts")
     sized = matched(nodes, measure(nodes.groupBy("lot").agg(parts)), "lot")
     part = F.pmod(F.xxhash64("node"), F.col("parts"))

@@ -126,7 +126,7 @@ def test_a_shared_passage_does_not_get_all_its_pairs_compared(spark, passes):
     assert 0 < requested_pairs(passes).total() < 10 * len(rows)
 
 
-def test_components_of_paths_stars_and_random_links(spark):
+def test_components_of_paths_stars_and_random_links(spark, either_way):
     draw = random.Random(0)
     path = draw.sample(range(40), 40)
     links = [*zip(path, path[1:]), *((99, leaf) for leaf in range(50, 70)), (80, 80)]
