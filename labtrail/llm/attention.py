@@ -1,7 +1,8 @@
 """Multiple-instance learning with gated attention (Ilse, Tomczak and Welling, 2018).
 
-A document is a bag of passages, and only the bag has a label. Each passage x is encoded as
-h = tanh(W x). Its attention is a softmax, over the bag, of w . (tanh(V h) * sigmoid(U h)). The
+A document is a bag of passages, and only the bag has a label. Each passage is encoded as
+h = tanh(W x), where x is its measures and one more number: the sum of the learnt weights of its
+hashed words. Its attention is a softmax, over the bag, of w . (tanh(V h) * sigmoid(U h)). The
 score is a logistic function of the attention-weighted mean of the h.
 """
 
@@ -12,11 +13,12 @@ from typing import NamedTuple, Self
 import numpy as np
 
 from labtrail.llm.blocks import offsets_of
+from labtrail.llm.passages import WORD_BUCKETS
 
 # The decay of Adam's two running means, and the guard of its division.
 _MOMENTUM, _SQUARE_MOMENTUM, _EPSILON = 0.9, 0.999, 1e-8
-# Decay in the other layers would flatten the attention before it has learnt anything.
-_DECAYING = ("encode", "classify")
+# Keeps the sum of a passage's word weights on the scale of its measures.
+_WORD_SCALE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -31,12 +33,20 @@ class Training:
     batch_passages: int = 2_048
     learning_rate: float = 0.02
     weight_decay: float = 2e-4
+    # This is higher, so that a word counts only if it tells of many documents' labels.
+    word_decay: float = 2e-3
     seed: int = 0
 
+    def decay(self, layer: str) -> float:
+        """A layer's weight decay. In the attention, any would flatten it before it has learnt."""
+        dense = dict.fromkeys(("encode", "classify"), self.weight_decay)
+        return (dense | {"words": self.word_decay}).get(layer, 0.0)
+
 
 class Pass(NamedTuple):
-    """What the network computes for some bags. The first four have a row per passage."""
+    """What the network computes for some bags. The first five have a row per passage."""
 
+    inputs: np.ndarray
     encoded: np.ndarray
     signal: np.ndarray
     gate: np.ndarray
@@ -47,7 +57,7 @@ class Pass(NamedTuple):
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """The weights of each layer, with its biases as the last row."""
+    """The weights of each layer, with its biases as the last row, and those of the `words`."""
 
     layers: dict[str, np.ndarray]
 
@@ -56,7 +66,7 @@ class AttentionModel:
         """A randomly started network, which gives every bag the same `log_odds`."""
         hidden, inner = training.hidden_units, training.attention_units
         shapes = {
-            "encode": (features, hidden),
+            "encode": (features + 1, hidden),
             "signal": (hidden, inner),
             "gate": (hidden, inner),
             "attend": (inner, 1),
@@ -66,23 +76,26 @@ class AttentionModel:
             name: np.vstack([draw.normal(0, inputs**-0.5, (inputs, outputs)), np.zeros(outputs)])
             for name, (inputs, outputs) in shapes.items()
         }
-        return cls(layers | {"classify": np.vstack([np.zeros((hidden, 1)), [log_odds]])})
+        layers["classify"] = np.vstack([np.zeros((hidden, 1)), [log_odds]])
+        return cls(layers | {"words": np.zeros(WORD_BUCKETS)})
 
     @classmethod
     def fit(cls, bags: Sequence[np.ndarray], labels: np.ndarray, training: Training) -> Self:
         """Minimize the log loss of the bags' labels with Adam, at a rate that falls to zero."""
-        model = cls.untrained(bags[0].shape[1], training)
+        model = cls.untrained(bags[0]["features"].shape[1], training)
         means, squares = dict.fromkeys(model.layers, 0.0), dict.fromkeys(model.layers, 0.0)
         draw, sizes = np.random.default_rng(training.seed), np.array([len(bag) for bag in bags])
+        everything, starts = np.concatenate(bags), offsets_of(sizes)
         for step in range(1, training.steps + 1):
             chosen = draw.choice(len(bags), min(training.batch_bags, len(bags)), replace=False)
             chosen = chosen[offsets_of(sizes[chosen])[:-1] < training.batch_passages]
-            passages = np.concatenate([bags[number] for number in chosen])
+            rows = [np.arange(starts[number], starts[number + 1]) for number in chosen]
+            passages = everything.take(np.concatenate(rows))
             gradients = model.gradients(passages, offsets_of(sizes[chosen]), labels[chosen])
             rate = training.learning_rate * (1 - (step - 1) / training.steps)
             rate *= (1 - _SQUARE_MOMENTUM**step) ** 0.5 / (1 - _MOMENTUM**step)
             for name, layer in model.layers.items():
-                gradient = gradients[name] + training.weight_decay * layer * (name in _DECAYING)
+                gradient = gradients[name] + training.decay(name) * layer
                 means[name] += (1 - _MOMENTUM) * (gradient - means[name])
                 squares[name] += (1 - _SQUARE_MOMENTUM) * (gradient**2 - squares[name])
                 layer -= rate * means[name] / (np.sqrt(squares[name]) + _EPSILON)
@@ -91,7 +104,9 @@ class AttentionModel:
     def run(self, passages: np.ndarray, offsets: np.ndarray) -> Pass:
         """Score the non-empty bags that `offsets` mark among `passages`."""
         starts, sizes = offsets[:-1], np.diff(offsets)
-        encoded = np.tanh(self._apply("encode", passages))
+        wording = _WORD_SCALE * self.layers["words"].take(passages["words"]).sum(axis=1)
+        inputs = np.column_stack([passages["features"], wording])
+        encoded = np.tanh(self._apply("encode", inputs))
         signal = np.tanh(self._apply("signal", encoded))
         gate = _sigmoid(self._apply("gate", encoded))
         energy = self._apply("attend", signal * gate)
@@ -99,13 +114,13 @@ class AttentionModel:
         attention = raised / np.repeat(np.add.reduceat(raised, starts), sizes, axis=0)
         pooled = np.add.reduceat(attention * encoded, starts)
         scores = _sigmoid(self._apply("classify", pooled))[:, 0]
-        return Pass(encoded, signal, gate, attention, pooled, scores)
+        return Pass(inputs, encoded, signal, gate, attention, pooled, scores)
 
     def gradients(
         self, passages: np.ndarray, offsets: np.ndarray, labels: np.ndarray
     ) -> dict[str, np.ndarray]:
         """The gradient of the bags' mean log loss, layer by layer."""
-        encoded, signal, gate, attention, pooled, scores = self.run(passages, offsets)
+        inputs, encoded, signal, gate, attention, pooled, scores = self.run(passages, offsets)
         owners = np.repeat(np.arange(len(labels)), np.diff(offsets))
         at_classify = ((scores - labels) / len(labels))[:, None]
         at_pooled = self._back("classify", at_classify)[owners]
@@ -116,15 +131,18 @@ class AttentionModel:
         through_attention = self._back("signal", at_signal) + self._back("gate", at_gate)
         at_encode = (attention * at_pooled + through_attention) * (1 - encoded**2)
         inputs_and_errors = {
-            "encode": (passages, at_encode),
+            "encode": (inputs, at_encode),
             "signal": (encoded, at_signal),
             "gate": (encoded, at_gate),
             "attend": (signal * gate, at_attend),
             "classify": (pooled, at_classify),
         }
-        return {
-            name: np.vstack([inputs.T @ errors, errors.sum(axis=0)])
-            for name, (inputs, errors) in inputs_and_errors.items()
+        words, at_wording = passages["words"], _WORD_SCALE * self._back("encode", at_encode)[:, -1]
+        at_words = np.bincount(words.ravel(), np.repeat(at_wording, words.shape[1]), WORD_BUCKETS)
+        at_words[0] = 0
+        return {"words": at_words} | {
+            name: np.vstack([given.T @ errors, errors.sum(axis=0)])
+            for name, (given, errors) in inputs_and_errors.items()
         }
 
     def _apply(self, layer: str, inputs: np.ndarray) -> np.ndarray:

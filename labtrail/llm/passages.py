@@ -1,4 +1,4 @@
-"""Cut texts into passages, and describe each by numbers that don't depend on its language."""
+"""Cut texts into passages, and describe each by its hashed words and by measures of its form."""
 
 import string
 
@@ -25,13 +25,15 @@ _KIND_OF = np.array(
 )
 _SHORT_WORD_BYTES, _LONG_WORD_BYTES = 3, 24
 _REPEAT_WINDOW = 5
-_WORD_BUCKETS = 16
 
-FEATURE_COUNT = len(_KINDS) + 8 + _WORD_BUCKETS
+FEATURE_COUNT = len(_KINDS) + 8
+# Words are hashed to the buckets from 1 on. Bucket 0 fills up a short passage.
+WORD_BUCKETS = 2**15
+PASSAGE = np.dtype([("features", "<f4", FEATURE_COUNT), ("words", "<u2", PASSAGE_WORDS)])
 
 
 def passage_features(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """A row of features per passage, and the offsets of the texts among those rows.
+    """A `PASSAGE` record for each passage, and the offsets of the texts among those records.
 
     A text is cut evenly into passages of at most `PASSAGE_WORDS`. One without words is one passage.
     """
@@ -60,7 +62,6 @@ def passage_features(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     kind_rates = rates(passage_of_byte, kinds[counted] - 1, len(_KINDS))
 
     codes = codes_within_texts(words)
-    buckets = (words.hashes() % np.uint64(_WORD_BUCKETS)).astype(np.int64)
     columns = [
         np.log1p(kind_rates),
         np.log1p(kind_rates[:, -len(string.punctuation) :].sum(axis=1)),
@@ -71,6 +72,9 @@ def passage_features(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         mean(np.diff(codes, prepend=-1) == 0),
         mean(is_repeat(paired(passage_of_word, codes))),
         mean(in_repeated_windows(words, codes, _REPEAT_WINDOW)),
-        rates(passage_of_word, buckets, _WORD_BUCKETS),
     ]
-    return np.column_stack(columns).astype(np.float32), offsets
+    passages = np.zeros(len(sizes), PASSAGE)
+    passages["features"] = np.column_stack(columns)
+    is_word = np.arange(PASSAGE_WORDS) < sizes[:, None]
+    passages["words"][is_word] = words.hashes() % np.uint64(WORD_BUCKETS - 1) + np.uint64(1)
+    return passages, offsets

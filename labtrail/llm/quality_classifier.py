@@ -4,6 +4,7 @@ The model is fitted on a bounded sample of labelled documents, whose passages Sp
 is map-side, and reads nothing but the text.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from labtrail.llm.attention import AttentionModel, Training
 from labtrail.llm.blocks import TextBlock
 from labtrail.llm.documents import matched
-from labtrail.llm.passages import FEATURE_COUNT, passage_features
+from labtrail.llm.passages import FEATURE_COUNT, PASSAGE, passage_features
 from labtrail.llm.workers import Columns, map_texts, text_column
 from labtrail.storage.scratch import materialize, measure
 
@@ -21,6 +22,8 @@ ACCEPTING_SCORE = 0.7
 # What a model without a single example says of every text: no evidence, so no rejection.
 _UNINFORMED_LOG_ODDS = 3.0
 
+logger = logging.getLogger(__name__)
+
 
 def fit_quality_model(
     docs: DataFrame,
@@ -34,7 +37,7 @@ def fit_quality_model(
 
     At most `max_docs` labelled documents with `max_passages` in all are drawn, each of them whole,
     from those of up to `max_doc_passages`. Other labels and null ids are ignored, and the labels of
-    one id are averaged. Without any example, the model gives every text a score of 0.95.
+    one id are averaged. Without any example, a warning is logged and every text scores 0.95.
     """
     usable = labels.where(F.col("quality").isin(0, 1))
     per_id = usable.groupBy("doc_id").agg(F.avg("quality").alias("label"))
@@ -48,12 +51,10 @@ def fit_quality_model(
     sizes = encoded.select("draw", "passages").orderBy("draw").take(max_docs)
     chosen = ", ".join(map(str, _within(sizes, max_passages)))
     if not chosen:
+        logger.warning("No document has a usable quality label, so the classifier rejects none.")
         return AttentionModel.untrained(FEATURE_COUNT, training, _UNINFORMED_LOG_ODDS)
     sample = encoded.where(f"draw IN ({chosen})").toArrow().sort_by("draw")
-    bags = [
-        np.frombuffer(features, np.float32).reshape(-1, FEATURE_COUNT)
-        for features in sample["features"].to_pylist()
-    ]
+    bags = [np.frombuffer(features, PASSAGE) for features in sample["features"].to_pylist()]
     return AttentionModel.fit(bags, sample["label"].to_numpy(), training)
 
 

@@ -1,3 +1,9 @@
+import math
+import re
+import string
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -5,7 +11,7 @@ from labtrail.llm import quality_classifier, queries
 from labtrail.llm.attention import AttentionModel, Training
 from labtrail.llm.blocks import TextBlock
 from labtrail.llm.documents import is_held_out
-from labtrail.llm.passages import FEATURE_COUNT, PASSAGE_WORDS, passage_features
+from labtrail.llm.passages import FEATURE_COUNT, PASSAGE_WORDS, WORD_BUCKETS, passage_features
 from labtrail.llm.quality_classifier import filter_by_quality, fit_quality_model, score_quality
 from tests.llm import corpus
 from tests.support import physical_plan
@@ -21,6 +27,65 @@ def labelled_text(key):
     return "\n".join(passages)
 
 
+def advertising_text(key):
+    """Made-up prose. With an odd id, a fifth of its words are from a list of plain-looking ones."""
+    jargon = [first + second for first in "fi go pu xe wy".split() for second in "m nax z".split()]
+    words = corpus.prose(key, 100).split(" ")
+    for place in range(key % 5, len(words), 5):
+        other = jargon[(key * 7 + place * place) % len(jargon)]
+        words[place] = other if key % 2 else other[::-1]
+    return " ".join(words)
+
+
+def plain_passages(text):
+    """The measures and the words of each passage, worked out word by word and byte by byte."""
+    data = (text or "").encode()
+    found = list(re.finditer(rb"[^\x20\x09-\x0D]+", data))
+    words, count = [each[0] for each in found], max(math.ceil(len(found) / PASSAGE_WORDS), 1)
+    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+    seen = Counter(windows)
+    repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
+    for first, end in pairwise(place * len(words) // count for place in range(count + 1)):
+        last_byte = found[end].start() if end < len(words) else None
+        own_bytes = Counter(data[found[first].start() if first else 0 : last_byte])
+        own, size = words[first:end], max(end - first, 1)
+        kinds = [range(65, 91), range(48, 58), [10], {*range(32), 127} - {10}, range(192, 256)]
+        kinds += [*([mark] for mark in string.punctuation.encode()), string.punctuation.encode()]
+        measures = [
+            *(math.log1p(sum(own_bytes[byte] for byte in kind) / size) for kind in kinds),
+            len(own) / PASSAGE_WORDS,
+            math.log1p(sum(map(len, own)) / size) / 2,
+            sum(len(word) <= 3 for word in own) / size,
+            sum(len(word) >= 24 for word in own) / size,
+            sum(words[at] == words[at - 1] for at in range(max(first, 1), end)) / size,
+            (len(own) - len(set(own))) / size,
+            len(repeated.intersection(range(first, end))) / size,
+        ]
+        yield measures, own
+
+
+def plain_verdict(model, text):
+    """A text's score and its greatest attention weight, one passage and one unit at a time."""
+
+    def layer(name, values):
+        return [np.dot([*values, 1], unit) for unit in model.layers[name].T]
+
+    def sigmoid(value):
+        return 1 / (1 + math.exp(-value))
+
+    encoded, raised = [], []
+    for measures, words in plain_passages(text):
+        hashes = TextBlock([b" ".join(words)]).words().hashes().tolist()
+        wording = sum(model.layers["words"][each % (WORD_BUCKETS - 1) + 1] for each in hashes) / 16
+        hidden = [math.tanh(value) for value in layer("encode", [*measures, wording])]
+        both = zip(layer("signal", hidden), layer("gate", hidden))
+        (energy,) = layer("attend", [math.tanh(signal) * sigmoid(gate) for signal, gate in both])
+        encoded.append(hidden)
+        raised.append(math.exp(energy))
+    pooled = [np.dot(unit, raised) / sum(raised) for unit in zip(*encoded)]
+    return sigmoid(*layer("classify", pooled)), max(raised) / sum(raised)
+
+
 def labels_of(spark, rows):
     return spark.createDataFrame(list(rows), "doc_id long, quality int")
 
@@ -61,6 +126,29 @@ def test_odd_rows_are_scored_by_their_text_alone(odd_docs, model):
     assert max(row.n_passages for row in found) == 40_000 // PASSAGE_WORDS
 
 
+def test_scores_are_those_of_plain_python(spark, model):
+    texts = [*corpus.ODD_TEXTS, *map(labelled_text, range(4)), corpus.prose(9, 700), "so so " * 90]
+    found = score_quality(corpus.documents(spark, enumerate(texts)), model).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        expected = plain_verdict(model, texts[row.doc_id])
+        assert (row.score, row.key_attention) == pytest.approx(expected, abs=1e-5)
+
+
+def test_texts_that_differ_only_in_vocabulary_are_told_apart(spark):
+    docs = corpus.documents(spark, [(key, advertising_text(key)) for key in range(600)])
+    model = fit_quality_model(docs, labels_of(spark, ((key, 1 - key % 2) for key in range(400))))
+    unseen = score_quality(docs.where("doc_id >= 400"), model).collect()
+    assert np.mean([row.predicted == 1 - row.doc_id % 2 for row in unseen]) >= 0.97
+
+
+def test_the_first_of_equal_passages_is_the_key_one(spark):
+    indifferent = AttentionModel.untrained(FEATURE_COUNT, Training())
+    indifferent.layers["attend"][:] = 0
+    (row,) = score_quality(corpus.documents(spark, [(1, labelled_text(1))]), indifferent).collect()
+    assert (row.key_passage, row.key_attention) == (0, 1 / 8)
+
+
 def test_filtering_keeps_whole_rows(docs, model):
     kept = filter_by_quality(docs, model)
     assert kept.dtypes == docs.dtypes
@@ -71,7 +159,9 @@ def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
     model = AttentionModel.untrained(5, Training(hidden_units=4, attention_units=3))
     model.layers["classify"] += draw.normal(size=(5, 1))
-    passages = draw.normal(size=(7, 5))
+    model.layers["words"][1:] += draw.normal(size=WORD_BUCKETS - 1)
+    passages = np.zeros(7, [("features", float, 5), ("words", int, 4)])
+    passages["features"], passages["words"] = draw.normal(size=(7, 5)), draw.integers(1, 12, (7, 4))
     offsets, labels = np.array([0, 1, 4, 7]), np.array([1, 0, 1])
 
     def loss():
@@ -79,7 +169,8 @@ def test_gradients_match_finite_differences():
         return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
     for name, gradient in model.gradients(passages, offsets, labels).items():
-        for place in np.ndindex(gradient.shape):
+        assert not gradient[12:].any()
+        for place in np.ndindex(gradient[:12].shape):
             before = loss()
             model.layers[name][place] += 1e-7
             assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
@@ -89,11 +180,12 @@ def test_gradients_match_finite_differences():
 def test_the_training_sample_is_bounded(spark, docs, monkeypatch, bounds, bags):
     monkeypatch.setattr(quality_classifier.AttentionModel, "fit", lambda sample, *_: sample)
     sample = fit_quality_model(docs, labels_of(spark, ((key, 1) for key in range(900))), **bounds)
-    assert [bag.shape for bag in sample] == [(8, FEATURE_COUNT)] * bags
+    assert [bag["features"].shape for bag in sample] == [(8, FEATURE_COUNT)] * bags
 
 
-def test_without_examples_nothing_is_rejected(spark, no_docs, odd_docs):
+def test_without_examples_nothing_is_rejected(spark, no_docs, odd_docs, caplog):
     model = fit_quality_model(no_docs, labels_of(spark, []))
+    assert "rejects none" in caplog.text
     assert score_quality(no_docs, model).collect() == []
     assert filter_by_quality(odd_docs, model).count() == odd_docs.count()
 
