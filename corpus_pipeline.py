@@ -1,9 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return those rows of their input that stay, with all their columns. What a stage does
-with nulls, empty texts and repeated rows is said by the operator that it calls; an empty table
-passes through all of them.
+but the last return those rows of their input that stay, with all their columns. No text is cut
+short, however long, and an empty table passes through every stage.
 """
 
 from functools import partial
@@ -20,27 +19,43 @@ from labtrail.storage.scratch import result_of
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the quality classifier accepts, having fitted it on the folder's `labels`."""
+    """Keep what the quality classifier accepts, having fitted it on the folder's `labels`.
+
+    A null or empty text is scored as a passage without words, and repeated rows fare alike. Without
+    any usable label, all rows stay and a warning is logged.
+    """
     return filter_by_quality(docs, quality_model(docs, DataFolder(spark, sf_dir).table("labels")))
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are very short or repetitive, and sources that mostly break the rules."""
+    """Drop texts that are very short or repetitive, and sources that mostly break the rules.
+
+    Null and empty texts are too short, and repeated rows fare alike.
+    """
     return filter_by_rules(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of the texts that differ in white space at most."""
+    """Keep the smallest id of the texts that differ in white space at most.
+
+    A null text is empty, a null id counts as the largest, and one of repeated rows stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of near duplicates."""
+    """Keep the smallest id of each class of near duplicates.
+
+    Null, empty and blank texts are one class. Null ids and repeated rows fare as in `drop_copies`.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a training sequence."""
+    """Tokenize the documents, and give each piece its place in a training sequence.
+
+    Every row is packed, a null or empty text as the end id alone. Equal lengths go by id.
+    """
     return pack_for_training(docs)
 
 
