@@ -61,7 +61,10 @@ _NO_SYMBOL = -1
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """`doc_id` and `ids`. No special token is added, but those spelled out in a text are found."""
+    """`doc_id` and `ids`. No special token is added, but those spelled out in a text are found.
+
+    Each row gives one row, so an empty table gives none. A null or empty text has no ids.
+    """
     codec = _share_codec(docs.sparkSession, tokenizer_file)
     return map_texts(
         docs.select("doc_id", "text"),

@@ -42,6 +42,22 @@ def test_each_stage_removes_its_own_and_the_rest_is_packed(spark, tmp_path):
     assert_manifest_of(pieces, {-1 if key is None else key: text for key, text in CLEAN.items()})
 
 
+@pytest.mark.slow
+def test_the_whole_run_packs_the_clean_documents(spark, tmp_path):
+    clean = {key: CLEAN[key] for key in range(80)}
+    rows = [*clean.items(), *(row for planted in PLANTED.values() for row in planted.items())]
+    pieces = corpus_pipeline.run(spark, write_folder(spark, tmp_path, rows))
+    assert_manifest_of(pieces.collect(), clean)
+
+
+def test_the_later_stages_take_null_and_blank_texts(spark, tmp_path):
+    rows = [(1, None), (2, ""), (3, " \n"), (None, None), (4, CLEAN[4]), (4, CLEAN[4])]
+    docs = corpus.with_clashes(corpus.documents(spark, rows))
+    for _, stage in corpus_pipeline.STAGES[2:]:
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert_manifest_of(docs.collect(), {1: None, 4: CLEAN[4]})
+
+
 @pytest.mark.slow
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).collect() == []
