@@ -2,25 +2,28 @@
 
 Texts are tokenized once, into pieces of at most one sequence. The histogram of the pieces' lengths
 is packed by `packing_plan`, and each piece finds its place in that plan by its rank among the
-pieces of its length.
+pieces of its length. Ranking shuffles a few numbers per piece, and leaves the ids where they lie.
 """
 
-import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtrail.llm.packing_plan import Slot, plan_slots
+from labtrail.llm.sieve import sift
 from labtrail.llm.tokenizer_files import load_tokenizer
 from labtrail.llm.vocabularies import ENCODING_BLOCK_BYTES, ID_TYPE, SharedEncoder
 from labtrail.llm.workers import Blocks, Columns, map_blocks
-from labtrail.storage.scratch import lookup_table, materialize
+from labtrail.operators.groups import number_rows
+from labtrail.storage.scratch import MeasuredTable, lookup_table, materialize, measure
 
-# Pieces are ranked in buckets of about equal size. With several a task, the tasks are even too.
-_BUCKETS_PER_TASK = 16
+_MANIFEST = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+_PLACE = ("piece", "skipped", "length", "sequence_id", "offset")
+# The number `piece` depends on partitioning, but decides only between pieces that look the same.
+_TIE_ORDER = ("doc_id", "start", "doc_tokens", "ids_crc32", "piece")
 # Half of the bytes of 32-bit ids are zero, which this codec drops and the default one doesn't.
 _STORAGE = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
@@ -31,50 +34,51 @@ def pack_documents(
     end_id: int,
     capacity: int = 4096,
     max_padding: float = 0.002,
+    with_ids: bool = True,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of `capacity` tokens.
 
     A document is its ids followed by `end_id`, `doc_tokens` in all. A piece is the `length` of them
-    after the first `start`; `ids` holds them as unsigned little-endian 32-bit integers. It lies at
-    `offset` in `sequence_id`. Both count from 0 without gaps. Documents are cut only if they exceed
-    a sequence, or if padding would otherwise exceed the share `max_padding` by over one sequence.
+    after the first `start`; `ids` holds them as unsigned little-endian 32-bit integers, with the
+    checksum `ids_crc32`. It lies at `offset` in `sequence_id`. Both count from 0 without gaps.
+    Documents are cut only if they exceed a sequence, or if padding would otherwise exceed the share
+    `max_padding` by over one sequence. Unless `with_ids`, the result is only the manifest, which
+    spares the join with all ids.
 
     A null or empty text is the end id alone. Every row is packed, whether its id is null or
-    repeated. Pieces of equal length may trade places under another partitioning. An empty table
-    gives no rows.
+    repeated. Pieces of equal length go by id, null last, and then by start and content, so the
+    result is the same for any partitioning. An empty table gives no rows.
     """
     if capacity < 1 or not 0 <= max_padding < 1:
         raise ValueError("The capacity must be positive and the padding a share below 1.")
-    spark = docs.sparkSession
-    encoder = load_tokenizer(spark, tokenizer_file)
+    encoder = load_tokenizer(docs.sparkSession, tokenizer_file)
     pieces = materialize(_pieces(docs, encoder, end_id, capacity), **_STORAGE)
-    # The histogram has at most `capacity` rows.
-    histogram = dict(sorted(pieces.groupBy("piece_length").count().collect()))
-    slots = _table(spark, plan_slots(histogram, capacity, max_padding), Slot._fields)
-    placed = _ranked(pieces, histogram).join(slots, "piece_length")
-    width = ID_TYPE.itemsize
-    return placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
-        "doc_id",
-        "start + skipped AS start",
-        "length",
-        f"substring(ids, int({width} * skipped + 1), int({width} * length)) AS ids",
-        "doc_tokens",
-        "first_sequence + (rank - first_rank) DIV repeats AS sequence_id",
-        "first_offset + (rank - first_rank) % repeats * length AS offset",
-    )
+    placed = _placed(pieces.drop("ids"), capacity, max_padding)
+    if with_ids:
+        return _with_ids(pieces, measure(placed.select(*_PLACE)))
+    placed = materialize(placed)
+    whole = placed.where("length = piece_length").select(*_MANIFEST)
+    cuts = measure(placed.where("length < piece_length").select(*_PLACE))
+    if not cuts.count:
+        return whole
+    return whole.union(_with_ids(sift(pieces, cuts, "piece").likely, cuts).drop("ids"))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0, capacity: int = 4096) -> DataFrame:
-    """One row per `sequence_id`: its padded `ids`, and its pieces' `doc_ids` and `lengths`."""
+    """One row per `sequence_id`: its padded `ids`, and its pieces' `doc_ids` and `lengths`.
+
+    A sequence is padded to `capacity`, unless its length is a power of two already.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
     joined = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda head, ids: F.concat(head, ids))
     padding = F.lit(np.array([pad_id], ID_TYPE).tobytes())
+    size = F.expr(f"int(IF(bit_count(filled) = 1, filled, {capacity}) * {ID_TYPE.itemsize})")
     return (
         pieces.groupBy("sequence_id")
-        .agg(in_order.alias("pieces"))
+        .agg(in_order.alias("pieces"), F.sum("length").alias("filled"))
         .select(
             "sequence_id",
-            F.rpad(joined, capacity * ID_TYPE.itemsize, padding).alias("ids"),
+            F.rpad(joined, size, padding).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )
@@ -103,29 +107,41 @@ def _pieces(docs: DataFrame, encoder: SharedEncoder, end_id: int, capacity: int)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, start long, piece_length long, doc_tokens long, ids binary"
     pieces = map_blocks(texts, cut, schema, ENCODING_BLOCK_BYTES)
-    return pieces.withColumn("piece", F.monotonically_increasing_id())
-
-
-def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0. A length gets buckets by its share of the tokens."""
-    spark = pieces.sparkSession
-    tokens = {length: length * number for length, number in histogram.items()}
-    wanted = _BUCKETS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket_tokens = sum(tokens.values()) / wanted
-    widths = [(length, math.ceil(total / bucket_tokens)) for length, total in tokens.items()]
-    bucket = ["piece_length", "salt"]
-    salted = pieces.join(_table(spark, widths, ("piece_length", "salts")), "piece_length")
-    salted = salted.withColumn("salt", F.pmod(F.xxhash64("piece"), F.col("salts"))).drop("salts")
-
-    by_salt = Window.partitionBy("piece_length").orderBy("salt")
-    earlier = (F.sum("count").over(by_salt) - F.col("count")).alias("earlier")
-    before = lookup_table(salted.groupBy(*bucket).count().select(*bucket, earlier)).rows
-    within = F.row_number().over(Window.partitionBy(*bucket).orderBy("doc_id", "piece"))
-    numbered = salted.withColumn("within", within).join(before, bucket)
-    return numbered.withColumn("rank", F.col("earlier") + F.col("within") - 1)
-
-
-def _table(spark: SparkSession, rows: list[tuple], names: tuple[str, ...]) -> DataFrame:
-    """Integers of the plan as one side of a join, broadcast if their measured size allows."""
-    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
-    return lookup_table(spark.createDataFrame(pa.table(dict(zip(names, columns))))).rows
+    return pieces.withColumns(
+        {"ids_crc32": F.crc32("ids"), "piece": F.monotonically_increasing_id()}
+    )
+
+
+def _placed(pieces: DataFrame, capacity: int, max_padding: float) -> DataFrame:
+    """Each piece with its place in the plan, or with the place of each part if it is cut."""
+    # The histogram has at most `capacity` rows.
+    histogram = dict(sorted(pieces.groupBy("piece_length").count().collect()))
+    slots = _slot_table(pieces.sparkSession, plan_slots(histogram, capacity, max_padding))
+    commonest = max(histogram.values(), default=0)
+    numbered = number_rows(pieces, _TIE_ORDER, "number", ["piece_length"], at_most=commonest)
+    placed = numbered.withColumn("rank", F.col("number") - 1).join(slots, "piece_length")
+    return placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
+        *pieces.columns,
+        "skipped",
+        "length",
+        "first_sequence + (rank - first_rank) DIV repeats AS sequence_id",
+        "first_offset + (rank - first_rank) % repeats * length AS offset",
+    )
+
+
+def _with_ids(pieces: DataFrame, places: MeasuredTable) -> DataFrame:
+    """The manifest's rows for `places`, each with its stretch of its piece's ids."""
+    width = ID_TYPE.itemsize
+    stretch = F.expr(f"substring(ids, int({width} * skipped + 1), int({width} * length))")
+    return (
+        pieces.join(places.for_join.rows, "piece")
+        .withColumns({"start": F.col("start") + F.col("skipped"), "ids": stretch})
+        .withColumn("ids_crc32", F.crc32("ids"))
+        .select(*_MANIFEST, "ids")
+    )
+
+
+def _slot_table(spark: SparkSession, slots: list[Slot]) -> DataFrame:
+    """The plan as one side of a join, broadcast if its measured size allows."""
+    columns = np.array(slots, np.int64).reshape(-1, len(Slot._fields)).T
+    return lookup_table(spark.createDataFrame(pa.table(dict(zip(Slot._fields, columns))))).rows

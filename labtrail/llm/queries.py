@@ -44,7 +44,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' CRC-32."""
-    return pack_for_training(_documents(spark, folder)).drop("ids")
+    return pack_for_training(_documents(spark, folder), with_ids=False)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,19 +109,10 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> AttentionModel:
     return fit_quality_model(docs, labels.where(~is_held_out(*QUALITY_HOLDOUT)))
 
 
-def pack_for_training(docs: DataFrame) -> DataFrame:
-    """`pack_documents` with the standard tokenizer and length, and a checksum of each piece."""
+def pack_for_training(docs: DataFrame, with_ids: bool = True) -> DataFrame:
+    """`pack_documents` with the standard tokenizer and length."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER)
-    return pack_documents(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS).select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32("ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-        "ids",
-    )
+    return pack_documents(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS, with_ids=with_ids)
 
 
 def _with_held_out(scores: DataFrame, holdout: tuple[int, int]) -> DataFrame:

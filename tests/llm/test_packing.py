@@ -112,6 +112,28 @@ def test_many_copies_of_an_awkward_length_are_cut_to_fit(spark, path, nothing_is
     assert_well_packed([(p.sequence_id, p.offset, p.length) for p in pieces], 100, 0.002)
 
 
+def test_the_manifest_is_the_same_for_any_partitioning_and_without_ids(spark, path, either_way):
+    rows = [(key, "the " * 58 + "and or".split()[key % 2]) for key in range(120)]
+    rows += [(None, rows[0][1]), (None, rows[1][1]), rows[5], (5, None), (7, corpus.prose(7, 300))]
+
+    def packed(rows, partitions, with_ids):
+        docs = corpus.documents(spark, rows, partitions)
+        return pack_documents(docs, path, end_id=2, capacity=100, with_ids=with_ids).collect()
+
+    whole, manifest = packed(rows, 1, True), packed(rows[::-1], 7, False)
+    assert any(piece.start for piece in manifest if piece.doc_tokens < 100)
+    assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in whole)
+    assert corpus.unordered(manifest) == corpus.unordered(piece[:-1] for piece in whole)
+
+
+def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
+    rows = [(0, 0, 0, 3), (1, 0, 3, 5), (2, 1, 0, 7), (3, 2, 0, 16), (4, 3, 0, 1)]
+    schema = "doc_id long, sequence_id long, offset long, length long, ids binary"
+    pieces = spark.createDataFrame([(*row, bytes(4 * row[-1])) for row in rows], schema)
+    sequences = assemble_sequences(pieces, capacity=16).orderBy("sequence_id").collect()
+    assert [len(sequence.ids) // 4 for sequence in sequences] == [8, 16, 16, 1]
+
+
 def test_the_report_has_a_checksum_per_piece(spark, small_folder, sample_texts):
     report = queries.packed_pieces(spark, small_folder)
     names = "doc_id start length ids_crc32 doc_tokens sequence_id offset".split()
@@ -121,3 +143,4 @@ def test_the_report_has_a_checksum_per_piece(spark, small_folder, sample_texts):
 
 def test_an_empty_table_gives_no_rows(no_docs, path):
     assert pack_documents(no_docs, path, end_id=2).collect() == []
+    assert pack_documents(no_docs, path, end_id=2, with_ids=False).collect() == []
