@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Parsing times is costly for its bytes, so a log of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # One run of the feature job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Boosting runs thousands of short stages. Each allocates a whole broadcast block, and each
