@@ -1,4 +1,5 @@
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -117,6 +118,19 @@ def test_every_notice_of_a_long_text_is_listed(spark, model):
     assert row.probability == max(finding.probability for finding in row.findings) > 0.9
 
 
+def test_the_earliest_of_equally_likely_notices_names_the_licence(spark, model):
+    zeros = [0.0] * len(model.classes)
+    undecided = replace(model, weights=[zeros] * len(model.vocabulary), intercepts=zeros)
+    # Made-up notices, in both orders.
+    notices = ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0."]
+    docs = corpus.documents(spark, enumerate(["\n".join(notices), "\n".join(reversed(notices))]))
+    found = by_key(scan_licenses(docs, undecided, min_probability=0), "doc_id")
+    for row in found.values():
+        assert row.licenses == ["apache", "mit"]
+        assert {finding.probability for finding in row.findings} == {row.probability}
+    assert [found[0].license, found[1].license] == ["mit", "apache"]
+
+
 def test_a_prediction_needs_a_template_to_confirm_it(spark, model):
     docs = corpus.documents(spark, [(1, "This work is licensed under the GNU Affero terms.")])
     (row,) = scan_licenses(docs, model, min_probability=0.2).collect()
