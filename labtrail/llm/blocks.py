@@ -110,7 +110,7 @@ class Spans:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def __getitem__(self, chosen: np.ndarray) -> Self:
+    def __getitem__(self, chosen: np.ndarray | slice) -> Self:
         return Spans(self.block, self.starts[chosen], self.ends[chosen])
 
     @cached_property

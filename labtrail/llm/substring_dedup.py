@@ -19,11 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labtrail.functions.literals import let
 from labtrail.llm import recompression
-from labtrail.llm.blocks import Spans, TextBlock, lists_of, offsets_of
+from labtrail.llm.blocks import Spans, lists_of, offsets_of
 from labtrail.llm.documents import annotate, document_key, fetch
 from labtrail.llm.shared_names import ORDER, shared
-from labtrail.llm.workers import Blocks, Columns, map_blocks, map_texts
+from labtrail.llm.workers import Blocks, Columns, map_blocks
 from labtrail.storage.scratch import (
     MeasuredTable,
     materialize,
@@ -33,6 +34,8 @@ from labtrail.storage.scratch import (
 )
 
 WINDOW_WORDS = 50
+# All levels of a parse together take some 300 bytes a word.
+PART_WORDS = 2**18
 
 # Stretches of a text's words, each with both halves of a name. An anchor needs only one.
 _NAMED = "array<struct<start: int, end: int, high: long, low: long>>"
@@ -41,7 +44,9 @@ _ANCHORED = "array<struct<start: int, end: int, high: long>>"
 _STORAGE = {"parquet.enable.dictionary": "false", "parquet.block.size": str(32 * 2**20)}
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = WINDOW_WORDS, part_words: int = PART_WORDS
+) -> DataFrame:
     """One row per input row: `n_words`, `n_removed`, the `removed` spans and the `text` that stays.
 
     Words are the runs between ASCII white space. One is removed if it lies in `window` consecutive
@@ -51,40 +56,44 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
     A null or empty text has no words. Rows with equal ids, repeated rows among them, take nothing
     from each other, and a row without an id comes after all others. An empty table gives no rows.
+    A very long text is parsed in overlapping parts of `part_words`, which changes no result.
     """
-    if window < 1:
-        raise ValueError("A window has at least one word.")
+    if min(window, part_words) < 1:
+        raise ValueError("A window and a part have at least one word.")
     spark, texts = docs.sparkSession, docs.select(document_key().alias("doc_key"), "text")
     with temporary_shuffles(spark):
-        repeats = measure(result_of(spark, partial(_repeats, texts, window)))
+        repeats = measure(result_of(spark, partial(_repeats, texts, window, part_words)))
     spans = "removed array<struct<start: int, end: int>>"
     schema = f"doc_id long, n_words long, n_removed long, {spans}, text binary"
     kept = map_blocks(annotate(texts, repeats, "doc_key"), _without_spans, schema)
     return kept.withColumn("text", F.col("text").cast("string"))
 
 
-def _repeats(texts: DataFrame, window: int) -> DataFrame:
+def _repeats(texts: DataFrame, window: int, part_words: int) -> DataFrame:
     """The `spans` of each `doc_key` that earlier documents have."""
-    parsed = map_texts(texts, partial(_parse, window=window), f"long {_NAMED}, anchors {_ANCHORED}")
+    parse = partial(_parsed_parts, window=window, part_words=part_words)
+    parsed = map_blocks(texts, parse, _with_key(texts, f"long {_NAMED}, anchors {_ANCHORED}"))
     parsed = materialize(parsed, **_STORAGE)
     copied = _outermost(_in_later_documents(parsed.selectExpr("doc_key", "inline(long)")))
 
     # The first copy of a window never lies within a copied symbol, so it always remains.
-    is_settled = "exists(spans, span -> span.start <= each.start AND each.end <= span.end) IS TRUE"
-    unsettled = f"inline(filter(anchors, each -> NOT ({is_settled})))"
-    anchors = annotate(parsed.drop("long"), copied, "doc_key").selectExpr("doc_key", unsettled)
-    in_doubt = shared(anchors.selectExpr("*", "0L AS low"))
+    first, last = "get(anchors, 0)", "try_element_at(anchors, -1)"
+    near = f"filter(spans, span -> span.end > {first}.start AND span.start < {last}.end)"
+    is_settled = "exists(near, span -> span.start <= each.start AND each.end <= span.end) IS TRUE"
+    unsettled = let("near", near, f"filter(anchors, each -> NOT ({is_settled}))")
+    anchors = annotate(parsed.drop("long"), copied, "doc_key")
+    in_doubt = shared(anchors.selectExpr("doc_key", f"inline({unsettled})", "0L AS low"))
     in_doubt = measure(_joined_up(in_doubt, overlap=window - 1))
 
-    name_windows = partial(_named_windows, window=window)
-    named = map_blocks(fetch(texts, in_doubt, "doc_key"), name_windows, _with_key(texts, "windows"))
+    name_windows, listed = partial(_named_windows, window=window), f"windows {_NAMED}"
+    named = map_blocks(fetch(texts, in_doubt, "doc_key"), name_windows, _with_key(texts, listed))
     named = materialize(named, **_STORAGE).selectExpr("doc_key", "inline(windows)")
     windows = _in_later_documents(named)
     return _joined_up(windows.union(copied.rows.selectExpr("doc_key", "inline(spans)")), overlap=0)
 
 
-def _with_key(texts: DataFrame, column: str) -> str:
-    return f"doc_key {texts.schema['doc_key'].dataType.simpleString()}, {column} {_NAMED}"
+def _with_key(texts: DataFrame, fields: str) -> str:
+    return f"doc_key {texts.schema['doc_key'].dataType.simpleString()}, {fields}"
 
 
 def _in_later_documents(stretches: DataFrame) -> DataFrame:
@@ -109,24 +118,46 @@ def _joined_up(stretches: DataFrame, overlap: int) -> DataFrame:
     )
 
 
-def _parse(block: TextBlock, window: int) -> Columns:
-    """Each text's `long` symbols, and its stretches of windows that share their anchor."""
-    words = block.words()
-    parse, long = list(recompression.levels(words.hashes(), words.offsets)), []
+def _parsed_parts(blocks: Blocks, window: int, part_words: int) -> Iterator[Columns]:
+    """A row for each text in each part of a block's words. Every window lies in just one part."""
+    for block, batch in blocks:
+        words = block.words()
+        for before in range(0, len(words), part_words):
+            part = words[before : before + part_words + window - 1]
+            parse = list(recompression.levels(part.hashes(), part.offsets))
+            starts, ends, high, low = _long_symbols(parse, window, part_words)
+            long = _per_text(words, before + starts, before + ends, high=high, low=low)
+            starts, ends, high = _anchored_stretches(part, parse, window)
+            anchors = _per_text(words, before + starts, before + ends, high=high)
+            columns = {"doc_key": batch["doc_key"], "long": long, "anchors": anchors}
+            yield {name: values.filter(part.per_text >= window) for name, values in columns.items()}
+
+
+def _long_symbols(parse: list[recompression.Level], window: int, end: int) -> list[np.ndarray]:
+    """The starts, ends and both name halves of the symbols of at least a window, up to `end`.
+
+    One that reached into the next part could overlap a symbol of that part without nesting.
+    """
+    long = []
     for level in parse:
         new = level.new
-        new = new[level.edges[new + 1] - level.edges[new] >= window]
+        ends = level.edges[new + 1]
+        new = new[(ends - level.edges[new] >= window) & (ends <= end)]
         long.append((level.edges[new], level.edges[new + 1], *level.names[:, new].view(np.int64)))
-    starts, ends, high, low = map(np.concatenate, zip(*long))
-    order = np.argsort(starts)
-    long = _per_text(words, starts[order], ends[order], high=high[order], low=low[order])
+    columns = list(map(np.concatenate, zip(*long)))
+    order = np.argsort(columns[0])
+    return [values[order] for values in columns]
+
 
+def _anchored_stretches(
+    words: Spans, parse: list[recompression.Level], window: int
+) -> list[np.ndarray]:
+    """The starts, ends and anchors of the stretches of windows that share their anchor."""
     places = _ranges(words.offsets[:-1], words.offsets[1:] - window + 1)
     names = recompression.anchors(parse, window)[places].view(np.int64)
     is_first = np.diff(words.owners[places], prepend=-1) > 0
     is_first[1:] |= names[1:] != names[:-1]
-    starts, ends = places[is_first], places[np.roll(is_first, -1)] + window
-    return {"long": long, "anchors": _per_text(words, starts, ends, high=names[is_first])}
+    return [places[is_first], places[np.roll(is_first, -1)] + window, names[is_first]]
 
 
 def _named_windows(blocks: Blocks, window: int) -> Iterator[Columns]:
