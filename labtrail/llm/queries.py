@@ -73,10 +73,12 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the text that they decode to."""
     coded = bpe.round_trip(_documents(spark, folder), tokenizer_path(BYTE_TOKENIZER))
+    # JSON is written as one text, where a cast would hold a string object for every id.
+    listed = F.expr("substring_index(substring(to_json(ids), 2), ']', 1)")
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

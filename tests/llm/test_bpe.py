@@ -37,12 +37,20 @@ def test_broken_id_lists_decode_as_in_the_library(spark, path):
     assert found == dict(enumerate(expected)) | {10: "", 11: "ab"}
 
 
-def test_the_report_has_digests_of_ids_and_text(spark, small_folder, sample_texts):
-    def digests(text):
-        ids = library_ids(text)
-        parts = (",".join(map(str, ids)), text)
-        return len(ids), *(sha256(part.encode()).hexdigest() for part in parts)
+def digests(text):
+    ids = library_ids(text)
+    parts = (",".join(map(str, ids)), text or "")
+    return len(ids), *(sha256(part.encode()).hexdigest() for part in parts)
+
+
+def test_the_report_has_digests_of_odd_rows(spark, tmp_path):
+    corpus.documents(spark, corpus.odd_rows()).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(key, *digests(text)) for key, text in corpus.odd_rows()]
+    report = queries.bpe_round_trip(spark, str(tmp_path))
+    assert corpus.unordered(report.collect()) == corpus.unordered(expected)
+
 
+def test_the_report_has_digests_of_ids_and_text(spark, small_folder, sample_texts):
     report = queries.bpe_round_trip(spark, small_folder)
     assert report.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
     expected = [(key, *digests(text)) for key, text in sample_texts.items()]
