@@ -1,12 +1,6 @@
 """Run array code over the texts of a table, a small block at a time."""
 
-import io
-import threading
-import uuid
-import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from pathlib import Path
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,24 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import labtrail
 from labtrail.llm.blocks import TextBlock
-from labtrail.storage.files import write_bytes
-from labtrail.storage.scratch import application_folder
+from labtrail.operators.batches import Columns, map_batches, prepare_workers
 
 # Work on a block takes some tens of times its size in memory. A longer text is never cut.
 BLOCK_BYTES = 2**20
 # Each row counts as this much more, so that a block of tiny texts is bounded as well.
 _ROW_BYTES = 256
-# Batches are copied several times on their way to Python. Spark's own limit for one is 64 MB.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
-Columns = Mapping[str, Any]
 Blocks = Iterator[tuple[TextBlock, pa.RecordBatch]]
 
-_shipped_to: set[str] = set()
-_shipping_lock = threading.Lock()
-
 
 def map_texts(
     rows: DataFrame,
@@ -56,7 +42,7 @@ def text_column(
     spark: SparkSession, compute: Callable[[TextBlock], Columns], fields: str
 ) -> Column:
     """A struct of the `fields` that `compute` gives for `text`. Other columns stay in the JVM."""
-    _prepare_workers(spark)
+    prepare_workers(spark)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
@@ -79,23 +65,6 @@ def map_blocks(
     return map_batches(as_bytes, lambda batches: compute(_blocks(batches, block_bytes)), schema)
 
 
-def map_batches(
-    rows: DataFrame,
-    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
-    schema: str | StructType,
-) -> DataFrame:
-    """`mapInArrow` for functions of this package that yield their columns by name."""
-    _prepare_workers(rows.sparkSession)
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(batches):
-            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
-
-    return rows.mapInArrow(run, schema)
-
-
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -135,7 +104,7 @@ def _grouped(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> Grouped
 
 
 def _table_maker(spark: SparkSession, schema: str) -> Callable[[Iterable[Columns]], pa.Table]:
-    _prepare_workers(spark)
+    prepare_workers(spark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_table(results: Iterable[Columns]) -> pa.Table:
@@ -145,30 +114,6 @@ def _table_maker(spark: SparkSession, schema: str) -> Callable[[Iterable[Columns
     return as_table
 
 
-def _prepare_workers(spark: SparkSession) -> None:
-    """Ship the package, and ask for small batches unless the session has chosen their size."""
-    _ship_package(spark)
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Let Python workers import labtrail where it isn't installed. Acts once per application."""
-    context, package = spark.sparkContext, Path(labtrail.__file__).parent
-    with _shipping_lock:
-        # A package that is no folder came in an archive, which spark-submit has shipped already.
-        if context.applicationId in _shipped_to or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        location = f"{application_folder(spark)}/labtrail-{uuid.uuid4().hex}.zip"
-        write_bytes(spark, location, content.getvalue())
-        context.addPyFile(location)
-        _shipped_to.add(context.applicationId)
-
-
 def _text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
 

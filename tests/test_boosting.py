@@ -13,10 +13,10 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from labtrail.evaluation.early_stopping import best_iterations
 from labtrail.features.queries import AS_OF
 from labtrail.functions.literals import json_literal
-from labtrail.models import resumable
+from labtrail.models import held_out, resumable, training_set
 from labtrail.models.audit import growth_report, node_table
 from labtrail.models.binning import BINS, Bins
-from labtrail.models.boosting import boost, new_models
+from labtrail.models.boosting import PARALLEL_FITS_SETTING, boost, new_models
 from labtrail.models.cross_validation import cross_validate
 from labtrail.models.draws import DRAW_TYPE, draw_for, drawn_weight
 from labtrail.models.fold_model import FoldModel
@@ -29,6 +29,8 @@ from labtrail.models.trees import Node
 from labtrail.operators.frames import derive, local_table
 from labtrail.sources.folder import DataFolder
 from labtrail.storage.files import read_json
+from labtrail.storage.scratch import BROADCAST_SETTING
+from tests import support
 from tests.support import pairwise_auc
 
 pytestmark = pytest.mark.slow
@@ -81,7 +83,7 @@ def weights(training) -> dict[tuple[str, int, int], np.ndarray]:
 
 @pytest.fixture
 def fits(monkeypatch) -> list[int]:
-    """Grows by one entry for each tree that MLlib is asked for."""
+    """Grows by one entry for each tree that the learner is asked for."""
     seeds, fit = [], TreeLearner.fit
 
     def counted(self, rows, seed):
@@ -204,6 +206,30 @@ def test_a_model_depends_neither_on_partitioning_nor_on_its_company(training, va
     assert_same_models(boost(scattered, alone, SETTINGS.seed), [expected])
 
 
+def test_more_models_take_no_more_passes(spark, training):
+    context, booster = spark.sparkContext, replace(REWEIGHTED, trees=2)
+
+    def jobs(models: int) -> int:
+        group = f"boosting-{models}"
+        context.setJobGroup(group, "")
+        boost(training, new_models(training, [(booster, n % 2) for n in range(models)]), 0)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(6) <= jobs(1) + 2
+
+
+def test_totals_that_are_spread_over_tasks_give_the_same_models(
+    spark, training, validation, monkeypatch
+):
+    monkeypatch.setattr(training_set, "STUDENTS_PER_PARTITION", 400)
+    monkeypatch.setattr(held_out, "STUDENTS_PER_RANGE", 100)
+    expected = [model.with_budget(2) for model in validation.models]
+    models = new_models(training, [(model.booster, model.fold) for model in expected])
+    with support.settings(spark, {BROADCAST_SETTING: "0", PARALLEL_FITS_SETTING: "4"}):
+        assert_same_models(boost(training, models, SETTINGS.seed), expected)
+
+
 def test_a_model_is_not_continued_on_other_students(training, validation):
     doubled = {"feature_values": "transform(feature_values, value -> 2 * value)"}
     others = replace(training, rows=derive(training.rows, doubled))
