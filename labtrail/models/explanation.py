@@ -2,23 +2,22 @@
 
 On a student's way down a tree, each split moves the prediction from that of a node to that of its
 child, and the split's feature is credited with the move. All moves and the roots add up to the
-leaves. What each leaf credits to whom is fixed, so students are joined with that by their leaves.
+leaves. What each leaf credits to whom is fixed, so students look that up where they lie.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from labtrail.features.students import as_cells
 from labtrail.functions.literals import double_literal
 from labtrail.models.ensemble import Ensemble, scoring_matrix
-from labtrail.models.trees import ROOT, Tree, children
-from labtrail.operators.frames import aggregate, local_table
-from labtrail.operators.groups import lookup
+from labtrail.models.trees import ROOT, Tree, children, leaf_marks, with_array
 from labtrail.sources.layouts import STUDENT
-from labtrail.storage.scratch import measure
 
 
 def explain_log(ensemble: Ensemble, log: DataFrame, as_of: datetime) -> DataFrame:
@@ -32,40 +31,36 @@ def explain_scores(ensemble: Ensemble, matrix: DataFrame) -> DataFrame:
     A student's contributions and the common `base_value` add up to `log_odds`, which is the blend
     of the models' mean log-odds over the folds. `probability` is the ensemble's final one.
     """
-    spark, folds = matrix.sparkSession, ensemble.settings.folds
+    folds = ensemble.settings.folds
     forests = [(model.booster.blend_weight / folds, model.trees) for model in ensemble.models]
     trees = [(weight, nodes) for weight, forest in forests for nodes in forest]
-    credits = (
-        (tree, leaf, feature, weight * move)
-        for tree, (weight, nodes) in enumerate(trees)
-        for leaf, moves in _moves_to_leaves(nodes, ROOT, Counter())
-        for feature, move in moves.items()
-    )
-    credits = measure(local_table(spark, credits, "tree INT, leaf INT, feature INT, move DOUBLE"))
-
-    leaves = ", ".join(forest.leaves for _, forest in forests)
-    visits = matrix.selectExpr(STUDENT, f"posexplode(concat({leaves})) AS (tree, leaf)")
-    moves = lookup(visits, credits.for_join, ["tree", "leaf"]).where("feature IS NOT NULL")
-    students = aggregate(
-        aggregate(moves, [STUDENT, "feature"], {"move": "sum(move)"}),
-        [STUDENT],
-        {"moves": "map_from_entries(collect_list(struct(feature, move)))", "total": "sum(move)"},
-    )
-    scores = ensemble.score(matrix.selectExpr("*", "feature_values AS values"))
-    explained = scores.selectExpr(STUDENT, "values AS feature_values", "probability")
+    credited = with_array(matrix, partial(_moves, trees), "moves")
+    scores = ensemble.score(credited.selectExpr("*", "feature_values AS values"))
+    explained = scores.selectExpr(STUDENT, "values AS feature_values", "moves", "probability")
     start = sum(weight * forest.base_value for weight, forest in forests)
     base_value = double_literal(start + sum(weight * nodes[ROOT].value for weight, nodes in trees))
-    return as_cells(explained.join(students, STUDENT, "left"), ensemble.features).selectExpr(
+    return as_cells(explained, ensemble.features).selectExpr(
         STUDENT,
         "feature",
         "feature_value",
-        "coalesce(moves[feature_index], 0) AS contribution",
+        "moves[feature_index] AS contribution",
         f"{base_value} AS base_value",
-        f"{base_value} + coalesce(total, 0) AS log_odds",
+        f"{base_value} + element_at(moves, -1) AS log_odds",
         "probability",
     )
 
 
+def _moves(trees: Sequence[tuple[float, Tree]], values: np.ndarray) -> np.ndarray:
+    """What weighted trees credit to each feature of each student, above a row with the totals."""
+    moves = np.zeros(values.shape)
+    for weight, nodes in trees:
+        credits = dict(_moves_to_leaves(nodes, ROOT, Counter()))
+        places = leaf_marks(nodes, values, list(credits)).astype(np.intp)
+        for feature in set().union(*credits.values()):
+            moves[feature] += np.take([weight * own[feature] for own in credits.values()], places)
+    return np.vstack([moves, sum(moves)])
+
+
 def _moves_to_leaves(nodes: Tree, number: int, so_far: Counter) -> Iterator[tuple[int, Counter]]:
     """The number of each leaf below a node, with the sum of the moves by feature."""
     node = nodes[number]
