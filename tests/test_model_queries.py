@@ -5,12 +5,16 @@ They run with two folds here. How folds are dealt for any number is tested on it
 
 from dataclasses import replace
 from datetime import date
+from threading import Barrier
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
+from labtrail.features.extras import EXTRAS
 from labtrail.models import queries
 from labtrail.models.settings import QUICK
+from labtrail.models.training_set import TrainingSet
 from labtrail.plans import queries as plans
 from labtrail.sources.duckdb_sql import TRAIN_LOG
 from tests.support import pairwise_auc, plain_average_precision, run_sql
@@ -127,3 +131,18 @@ def test_a_backtest_sees_only_what_was_completed_before_its_cutoff(run, cohort_f
     precision = plain_average_precision(rows.label, rows.probability)
     assert np.allclose(rows.average_precision, precision)
     assert pairwise_auc(rows.label, rows.probability) > BETTER_THAN_CHANCE
+
+
+def test_both_feature_sets_are_tried_side_by_side(spark, monkeypatch):
+    features, together = ["grade_mean", *EXTRAS], Barrier(2)
+    rows = spark.sql(f"SELECT array_repeat(0D, {len(features)}) AS feature_values")
+
+    def cross_validate(training, settings):
+        together.wait(timeout=20)
+        columns = ("0 fold", "size(feature_values) students", "0 positives", "0D average_precision")
+        return SimpleNamespace(report=lambda: training.rows.selectExpr(*columns))
+
+    monkeypatch.setattr(queries, "_training_set", lambda *_: TrainingSet(rows, features, 1))
+    monkeypatch.setattr(queries, "cross_validate", cross_validate)
+    found = queries.extra_feature_trial(spark, "unused")["feature_set", "feature_count", "students"]
+    assert sorted(found.collect()) == [("base", 1, 1), ("extended", 17, 17)]
