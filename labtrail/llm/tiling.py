@@ -19,6 +19,9 @@ _BLOCK_REQUESTS = 512
 _SPREAD_BLOCKS, _SPREAD_NODES = 8, 128
 # A class of this many nodes is a lot of its own, whose blocks need not meet one another.
 _LARGE_CLASS = 32
+# Of related classes, only so many of the largest are, so that a bucket's lots don't grow with it.
+# The others share their family's blocks.
+_CLASS_LOTS = 8
 
 
 def pivot_visits(requests: DataFrame, block_bytes: int) -> DataFrame:
@@ -44,7 +47,10 @@ def block_visits(nodes: DataFrame, threshold: float, block_bytes: int) -> DataFr
     is a pair of blocks. A node goes only to those of the lots in which it has a candidate.
     """
     nodes = materialize(nodes)
-    large = measure(nodes.groupBy("group").count().where(f"count >= {_LARGE_CLASS}"))
+    classes = nodes.groupBy("group").agg(F.count("*").alias("count"), F.min("first").alias("first"))
+    place = F.expr("row_number() OVER (PARTITION BY first ORDER BY count DESC, group)")
+    ranked = classes.where(f"count >= {_LARGE_CLASS}").withColumn("place", place)
+    large = measure(ranked.where(f"place <= {_CLASS_LOTS}").select("group", "count"))
     # Nodes with too small a share to match one another are a lot apart, which never meets itself.
     family = f"xxhash64(first, {_can_reach('share', 'share', threshold)})"
     nodes = lookup(nodes, large.for_join, ["group"])
@@ -73,16 +79,22 @@ def _in_blocks(nodes: DataFrame, block_bytes: int, fewest: Column) -> DataFrame:
 
 
 def _meetings(nodes: DataFrame, threshold: float) -> DataFrame:
-    """Each `node` with every `other_lot`, its own included, in which it has a candidate."""
+    """Each `node` with every `other_lot`, its own included, in which it has a candidate.
+
+    A node finds much the same lots in all its buckets, so they are merged before they become rows.
+    """
     entries = nodes.withColumn("bucket", F.explode("keys"))
     lot = (F.col("lot").alias("other_lot"), F.col("parts").alias("other_parts"))
     present = entries.groupBy("bucket", *lot).agg(
         F.max("share").alias("best"),
         F.expr("IF(min(group) = max(group), min(group), NULL) AS only_group"),
     )
-    offers = matched(entries.select("bucket", "node", "group", "share"), measure(present), "bucket")
-    is_hopeful = f"NOT (only_group <=> group) AND {_can_reach('share', 'best', threshold)}"
-    return offers.where(is_hopeful).select("node", "other_lot", "other_parts").distinct()
+    offer = F.struct(F.struct("other_lot", "other_parts").alias("lot"), "best", "only_group")
+    offers = present.groupBy("bucket").agg(F.sort_array(F.collect_list(offer)).alias("offers"))
+    entries = matched(entries.select("bucket", "node", "group", "share"), measure(offers), "bucket")
+    is_hopeful = f"NOT (o.only_group <=> group) AND {_can_reach('share', 'o.best', threshold)}"
+    lots = f"array_distinct(flatten(collect_set(filter(offers, o -> {is_hopeful}).lot))) AS lots"
+    return entries.groupBy("node").agg(F.expr(lots)).selectExpr("node", "inline(lots)")
 
 
 def _can_reach(share: str, other_share: str, threshold: float) -> str:

@@ -5,7 +5,7 @@ from operator import attrgetter
 
 import pytest
 
-from labtrail.llm import near_dedup
+from labtrail.llm import near_dedup, tiling
 from labtrail.llm.components import connected_components
 from labtrail.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
 from labtrail.llm.verification import Visitor, seated
@@ -113,6 +113,33 @@ def test_a_near_miss_does_not_set_the_blocks_of_a_large_class_against_each_other
     assert sum(map(len, passes[1])) < 4 * len(rows)
 
 
+def test_many_classes_in_a_bucket_multiply_no_rows_and_still_all_meet(spark, monkeypatch):
+    classes, size = 24, 32
+    nodes = spark.range(classes * size).selectExpr(
+        "id AS node",
+        f"id - id % {size} AS group",
+        "1000L AS bytes",
+        "CAST(array() AS array<long>) AS pivots",
+        "array(1L, 2L, 3L) AS keys",
+        "0L AS first",
+        "1D AS share",
+    )
+    growth, match = [], tiling.matched
+
+    def recording(rows, *arguments):
+        joined = match(rows, *arguments)
+        growth.append(joined.count() / rows.count())
+        return joined
+
+    monkeypatch.setattr(tiling, "matched", recording)
+    visits = tiling.block_visits(nodes, 0.8, 2**22).collect()
+    assert max(growth) == 1 and len(visits) < 0.6 * classes * classes * size
+    visitors = sorted(Visitor(**row.asDict(), bag=None) for row in visits)
+    pairs = requested_pairs([[list(tile) for _, tile in groupby(visitors, attrgetter("tile"))]])
+    across = [times for pair, times in pairs.items() if len({node // size for node in pair}) == 2]
+    assert across == [1] * (classes * (classes - 1) // 2 * size**2)
+
+
 def test_nothing_needs_to_be_broadcast(spark, nothing_is_small):
     original = corpus.prose(1, 200)
     rows = [(seed, edited(original, seed % 3, seed)) for seed in range(60)]
