@@ -1,61 +1,5 @@
-"""A Bloom filter of a table's keys, which spares most rows the shuffle of a join with that table.
+"""The Bloom filter that keeps most texts out of the shuffle of a join with their keys."""
 
-The filter is a table of blocks of 64-bit words, and all bits of a key lie in one word. It takes two
-bytes a key at most, where the keys themselves take about seventy, and its number of blocks is set
-by the broadcast limit. A row that it lets through by mistake is left to the exact join.
-"""
+from labtrail.operators.sieve import Sifted, sift
 
-import math
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from labtrail.storage.scratch import MeasuredTable, broadcast_limit, materialize
-
-_WORD_BITS, _BLOCK_WORDS = 64, 512
-_BLOCK_BITS = _WORD_BITS * _BLOCK_WORDS
-# With the most bits a key, one other row in 200 gets through; with the fewest, two in five.
-_FEWEST_BITS, _MOST_BITS = 2, 16
-_MOST_PROBES = 5
-
-
-class Sifted(NamedTuple):
-    """The rows whose key may be in a table, and those whose key surely isn't."""
-
-    likely: DataFrame
-    others: DataFrame
-
-
-def sift(rows: DataFrame, table: MeasuredTable, key: str) -> Sifted:
-    """Part `rows` where they lie. Each row, repeated or without a key, is on exactly one side.
-
-    All rows are `likely` if the table can be broadcast as it is, or has too many keys to filter by.
-    """
-    most_blocks = max(8 * broadcast_limit(rows.sparkSession) // _BLOCK_BITS, 1)
-    if table.for_join.is_broadcast or table.count * _FEWEST_BITS > most_blocks * _BLOCK_BITS:
-        return Sifted(rows, rows.where("false"))
-    words = _BLOCK_WORDS * min(math.ceil(table.count * _MOST_BITS / _BLOCK_BITS), most_blocks)
-    probes = min(round(math.log(2) * words * _WORD_BITS / table.count), _MOST_PROBES)
-
-    # Equal numbers of different widths hash differently.
-    hashed = F.xxhash64(F.col(key).try_cast(table.rows.schema[key].dataType))
-    word = f"pmod(_hash, {words})"
-    bits = (f"int(pmod(xxhash64(_hash, {probe}), {_WORD_BITS}))" for probe in range(probes))
-    mask = " | ".join(f"shiftleft(1L, {bit})" for bit in bits)
-    marks = table.rows.select(hashed.alias("_hash")).selectExpr(word, mask)
-    joined = rows.withColumn("_hash", hashed).join(
-        F.broadcast(_blocks(marks, words)), F.expr(f"{word} DIV {_BLOCK_WORDS} = _block"), "left"
-    )
-    is_likely = F.expr(f"(({mask}) & ~_words[int({word} % {_BLOCK_WORDS})]) = 0")
-    sides = (joined.where(is_likely), joined.where(~is_likely))
-    return Sifted(*(side.drop("_hash", "_block", "_words") for side in sides))
-
-
-def _blocks(marks: DataFrame, words: int) -> DataFrame:
-    """Each `_block` with all its `_words`, given pairs of a word's number and bits to set in it."""
-    blank = marks.sparkSession.range(words).selectExpr("id AS word", "0L AS bits")
-    filled = blank.union(marks).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]
-    block = F.expr(f"word DIV {_BLOCK_WORDS} AS _block")
-    return materialize(filled.groupBy(block).agg(in_order.alias("_words")))
+__all__ = ["Sifted", "sift"]

@@ -1,7 +1,8 @@
 """Helpers that several test modules share."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -79,6 +80,26 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Do some work, and return Spark's record of each stage that it took."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return [store.lastStageAttempt(stage) for stage in stages]
+
+
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do some work, and count the rows that it shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
+
+
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """ROC-AUC by looking at every pair of a positive and a negative."""
     labels, scores = np.asarray(labels), np.asarray(scores)
