@@ -18,7 +18,7 @@ from labtrail.streaming.ingest import UpdateHistory
 from labtrail.streaming.pass_scores import PassScores
 from labtrail.streaming.recent_form import RecentForm, end_entries
 from labtrail.streaming.totals import DailyActivity, GradeStats
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql, stages_of
 from tests.unreliable_feed import feed_with_a_crash
 
 
@@ -127,3 +127,29 @@ def test_a_small_batch_reads_a_small_share_of_what_is_stored(spark, tmp_path, mo
     assert 0 < sum(rows.count() for rows in scans) < 0.3 * 40_000
     for pruning in re.findall(r"PartitionFilters: \[(.*?)\]", "".join(map(physical_plan, scans))):
         assert "bucket" in pruning
+
+
+def test_a_large_batch_rescores_its_students_without_copying_their_rows(spark, tmp_path):
+    history = spark.range(4000).selectExpr(
+        "id AS row_id",
+        "string(id % 100) AS student_pid",
+        "'-' AS started",
+        "'-' AS completed_on",
+        "5D AS grade",
+    )
+
+    def apply(rows, version):
+        dating = SimpleNamespace(
+            score_log=lambda log, *_, frozen: log.groupBy("student_pid")
+            .count()
+            .selectExpr("student_pid", "count AS submissions", f"{version}D / 4 AS probability")
+        )
+        job = PassScores(spark, str(tmp_path), dating, None)
+        job.apply(job.prepare(rows), version)
+        return job
+
+    job = apply(history, 1)
+    stages = stages_of(spark, lambda: apply(history.where("row_id < 70"), 2))
+    assert sum(stage.outputRecords() for stage in stages) < 1.2 * 4000
+    expected = [(str(n), 41, 0.5) if n < 70 else (str(n), 40, 0.25) for n in range(100)]
+    assert sorted(job.result().collect()) == sorted(expected)
