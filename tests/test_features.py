@@ -291,3 +291,9 @@ def test_simple_features_read_two_columns_and_do_not_sort(spark, small_folder):
     assert "ReadSchema: struct<student_pid:string,grade:double>" in plan
     assert "PushedFilters: [IsNotNull(student_pid)]" in plan
     assert "Sort" not in plan
+
+
+def test_medians_and_modes_come_from_the_sort_that_orders_the_rows(log):
+    plan = physical_plan(student_features(log, None, AS_OF, build_features(log).baselines))
+    # Beyond its first few groups, this aggregate sorts all rows again.
+    assert "ObjectHashAggregate" not in plan
