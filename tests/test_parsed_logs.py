@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, physical_plan
 QUERIES = [
     plans.saved_model_scoring,
     plans.rescore_after_updates,
+    queries.explain_scores,
 ]
 
 
