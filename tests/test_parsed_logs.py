@@ -11,6 +11,7 @@ QUERIES = [
     plans.saved_model_scoring,
     plans.rescore_after_updates,
     queries.explain_scores,
+    queries.calibrate_scores,
 ]
 
 
