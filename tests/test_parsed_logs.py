@@ -12,6 +12,7 @@ QUERIES = [
     plans.rescore_after_updates,
     queries.explain_scores,
     queries.calibrate_scores,
+    queries.continued_boosting,
 ]
 
 
