@@ -305,3 +305,22 @@ def test_the_learner_grows_the_tree_of_the_public_estimator(spark, training):
 def test_senseless_settings_are_refused(change):
     with pytest.raises(ValueError):
         FULL.for_all(**change)
+
+
+def test_models_that_finish_together_are_scored_in_one_pass(spark, training, tmp_path, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    watched = replace(training, rows=training.rows.mapInArrow(counted, training.rows.schema))
+    monkeypatch.setattr(ResumableTraining, "_training_set", lambda self: watched)
+    sitting = ResumableTraining(spark, str(tmp_path), SETTINGS.for_all(trees=1))
+    assert sitting.run() == 6
+    # The other three passes count the labels, find the bins and fill the blocks.
+    assert rows_read.value == 4 * STUDENTS
+    areas = {(row.model, row.fold): row.roc_auc for row in sitting.report().collect()}
+    models = sitting.result().models
+    assert areas == pytest.approx({(m.booster.name, m.fold): m.curve[0] for m in models})

@@ -13,6 +13,7 @@ QUERIES = [
     queries.explain_scores,
     queries.calibrate_scores,
     queries.continued_boosting,
+    queries.resumable_training,
 ]
 
 
