@@ -14,6 +14,7 @@ QUERIES = [
     queries.calibrate_scores,
     queries.continued_boosting,
     queries.resumable_training,
+    queries.cross_validation_report,
 ]
 
 
