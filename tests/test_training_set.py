@@ -4,8 +4,9 @@ from collections import Counter
 
 import pytest
 
-from labtrail.models.training_set import with_folds, with_labels
+from labtrail.models.training_set import TrainingSet, with_folds, with_labels
 from labtrail.operators.frames import local_table
+from tests.support import settings, shuffled_rows
 
 
 def cohort(spark, passes, failures):
@@ -48,3 +49,10 @@ def test_folds_depend_on_the_seed_and_on_nothing_else(spark, request):
 def test_one_fold_is_refused(spark):
     with pytest.raises(ValueError, match="two folds"):
         with_folds(cohort(spark, 3, 3), 1, 42)
+
+
+def test_features_and_folds_are_each_shuffled_once(spark):
+    folds = cohort(spark, 600, 400).selectExpr("*", "0 AS fold")
+    table = folds.selectExpr("student_pid", "double(label) AS grade_mean")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(spark, lambda: TrainingSet.of(table, folds)) < 2.5 * 1000
