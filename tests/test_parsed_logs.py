@@ -15,6 +15,7 @@ QUERIES = [
     queries.continued_boosting,
     queries.resumable_training,
     queries.cross_validation_report,
+    queries.ensemble_scores,
 ]
 
 
