@@ -315,7 +315,8 @@ def test_models_that_finish_together_are_scored_in_one_pass(spark, training, tmp
             rows_read.add(batch.num_rows)
             yield batch
 
-    watched = replace(training, rows=training.rows.mapInArrow(counted, training.rows.schema))
+    rows = derive(training.rows, {"label": "int(label)", "fold": "int(fold)"})
+    watched = replace(training, rows=rows.mapInArrow(counted, rows.schema))
     monkeypatch.setattr(ResumableTraining, "_training_set", lambda self: watched)
     sitting = ResumableTraining(spark, str(tmp_path), SETTINGS.for_all(trees=1))
     assert sitting.run() == 6
