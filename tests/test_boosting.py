@@ -20,6 +20,7 @@ from labtrail.models.boosting import PARALLEL_FITS_SETTING, boost, new_models
 from labtrail.models.cross_validation import cross_validate
 from labtrail.models.draws import DRAW_TYPE, draw_for, drawn_weight
 from labtrail.models.fold_model import FoldModel
+from labtrail.models.histograms import HistogramSource
 from labtrail.models.penalties import regularised
 from labtrail.models.regression_tree import TreeLearner
 from labtrail.models.resumable import ResumableTraining
@@ -325,3 +326,20 @@ def test_models_that_finish_together_are_scored_in_one_pass(spark, training, tmp
     areas = {(row.model, row.fold): row.roc_auc for row in sitting.report().collect()}
     models = sitting.result().models
     assert areas == pytest.approx({(m.booster.name, m.fold): m.curve[0] for m in models})
+
+
+def test_models_share_histograms_until_their_least_gains_part_them(training, monkeypatch):
+    counted_trees, histograms = [], HistogramSource.histograms
+
+    def counted(self, requests):
+        counted_trees.append(len(requests))
+        return histograms(self, requests)
+
+    monkeypatch.setattr(HistogramSource, "histograms", counted)
+    stumps = replace(LARGE_LEAVES, trees=2, depth=1)
+    grid = [(replace(stumps, name=str(gain), min_split_gain=gain), 0) for gain in (0, 0.01, 1e9)]
+    models = new_models(training, grid)
+    together = boost(training, models, SETTINGS.seed)
+    assert counted_trees == [1, 2]
+    assert [len(model.grown.splits()) for model in together] == [2, 2, 0]
+    assert_same_models(together[1:], [boost(training, [m], SETTINGS.seed)[0] for m in models[1:]])
