@@ -343,3 +343,18 @@ def test_models_share_histograms_until_their_least_gains_part_them(training, mon
     assert counted_trees == [1, 2]
     assert [len(model.grown.splits()) for model in together] == [2, 2, 0]
     assert_same_models(together[1:], [boost(training, [m], SETTINGS.seed)[0] for m in models[1:]])
+
+
+def test_passes_read_cached_blocks_without_constant_margins(spark, training, monkeypatch):
+    tables, margin_bytes, histograms = [], [], HistogramSource.histograms
+
+    def watched(self, requests):
+        assert self.table.storageLevel.useMemory and self.table.storageLevel.useDisk
+        tables.append(self.table)
+        margin_bytes.append(sum(len(row.margins) for row in self.table.collect()))
+        return histograms(self, requests)
+
+    monkeypatch.setattr(HistogramSource, "histograms", watched)
+    cross_validate(training, SETTINGS.only("subsampled").for_all(depth=1))
+    assert margin_bytes == [0] * 6 + [2 * 8 * STUDENTS]
+    assert not any(table.storageLevel.useMemory for table in tables)
