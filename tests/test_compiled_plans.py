@@ -3,16 +3,19 @@
 import re
 from contextlib import ExitStack
 
+import pyarrow.parquet as pq
 import pytest
 
 from labtrail.features.queries import AS_OF
 from labtrail.features.students import build_features
+from labtrail.models.training_set import TrainingSet
 from labtrail.session import preferring
 from labtrail.sources.folder import DataFolder
 from labtrail.storage import scratch
 from tests.support import physical_plan, settings
 
 FIELDS = "spark.sql.codegen.maxFields"
+METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit"
 FIXED_PLANS = {"spark.sql.adaptive.enabled": "false"}
 
 
@@ -45,3 +48,19 @@ def test_a_preference_yields_to_the_session(spark):
         with preferring(spark, FIELDS, 300):
             assert spark.conf.get(FIELDS) == "70"
         assert spark.conf.get(FIELDS) == "70"
+
+
+def test_the_training_matrix_is_written_by_short_methods_without_a_dictionary(spark, monkeypatch):
+    limits, materialize = [], scratch.materialize
+
+    def recorded(rows, **options):
+        limits.append(spark.conf.get(METHOD_BYTES))
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(scratch, "materialize", recorded)
+    folds = spark.range(200).selectExpr("string(id) AS student_pid", "1 AS label", "0 AS fold")
+    rows = TrainingSet.of(folds.selectExpr("student_pid", "7.5D AS grade_mean"), folds).rows
+    assert (limits, spark.conf.get(METHOD_BYTES, None)) == (["8000"], None)
+    assert [row.feature_values for row in rows.collect()] == [[7.5]] * 200
+    values = pq.read_metadata(rows.inputFiles()[0]).row_group(0).column(1)
+    assert values.path_in_schema.startswith("feature_values") and not values.has_dictionary_page
