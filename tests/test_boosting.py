@@ -26,7 +26,7 @@ from labtrail.models.regression_tree import TreeLearner
 from labtrail.models.resumable import ResumableTraining
 from labtrail.models.settings import FULL, Booster
 from labtrail.models.training_set import TrainingSet
-from labtrail.models.trees import Node
+from labtrail.models.trees import BoostedTrees, Node
 from labtrail.operators.frames import derive, local_table
 from labtrail.sources.folder import DataFolder
 from labtrail.storage.files import read_json
@@ -358,3 +358,20 @@ def test_passes_read_cached_blocks_without_constant_margins(spark, training, mon
     cross_validate(training, SETTINGS.only("subsampled").for_all(depth=1))
     assert margin_bytes == [0] * 6 + [2 * 8 * STUDENTS]
     assert not any(table.storageLevel.useMemory for table in tables)
+
+
+def test_a_model_scores_only_the_students_that_it_holds_out(spark, validation):
+    scored = spark.sparkContext.accumulator(0)
+
+    class Counted(BoostedTrees):
+        def log_odds(self, values):
+            scored.add(values.shape[1])
+            return BoostedTrees.log_odds(self, values)
+
+    models = tuple(replace(m, grown=Counted(**vars(m.grown))) for m in validation.models)
+    scores = replace(validation, models=models).held_out_scores.toArrow().to_pandas()
+    assert scored.value == len(SETTINGS.boosters) * STUDENTS
+    for model in validation.models:
+        own = scores[scores.fold == model.fold]
+        area = pairwise_auc(own.label, own[model.booster.column])
+        assert area == pytest.approx(model.curve[len(model.trees) - 1])
