@@ -13,7 +13,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from labtrail.evaluation.early_stopping import best_iterations
 from labtrail.features.queries import AS_OF
 from labtrail.functions.literals import json_literal
-from labtrail.models import held_out, resumable, training_set
+from labtrail.models import boosting, held_out, resumable, training_set
 from labtrail.models.audit import growth_report, node_table
 from labtrail.models.binning import BINS, Bins
 from labtrail.models.boosting import PARALLEL_FITS_SETTING, boost, new_models
@@ -375,3 +375,20 @@ def test_a_model_scores_only_the_students_that_it_holds_out(spark, validation):
         own = scores[scores.fold == model.fold]
         area = pairwise_auc(own.label, own[model.booster.column])
         assert area == pytest.approx(model.curve[len(model.trees) - 1])
+
+
+def test_patient_models_have_several_trees_judged_in_one_pass(training, students, monkeypatch):
+    points = []
+
+    def counted(training, blocks, models):
+        points.append(len(models))
+        return held_out.held_out_areas(training, blocks, models)
+
+    monkeypatch.setattr(boosting, "held_out_areas", counted)
+    patient = replace(LARGE_LEAVES, trees=8, depth=1, patience=150)
+    (model,) = boost(training, new_models(training, [(patient, 0)]), SETTINGS.seed)
+    assert points == [6, 2]
+    own = students[students.fold == 0]
+    values = own[training.features].to_numpy().T
+    margins = (model.grown.first(trees).log_odds(values) for trees in range(1, 9))
+    assert model.curve == pytest.approx([pairwise_auc(own.label, each) for each in margins])
